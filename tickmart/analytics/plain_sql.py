@@ -190,8 +190,10 @@ FROM (
 """
 
 DAILY_RETURNS = f"""(
-    SELECT symbol, trade_date, close / lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS r
-    FROM {bars_sql(PRICED_TICKS, "symbol, trade_date")} QUALIFY r IS NOT NULL
+    SELECT * FROM (
+        SELECT symbol, trade_date, close / lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS r
+        FROM {bars_sql(PRICED_TICKS, "symbol, trade_date")}
+    ) WHERE r IS NOT NULL
 )"""
 
 RETURN_CORRELATIONS = f"""
