@@ -38,3 +38,12 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(params=["sample_dir", "rough_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def small_pieces(spark, monkeypatch):
+    """Cut small inputs into many partitions and segments, as large ones would be."""
+    monkeypatch.setattr("tickmart.operators.ordering.SEGMENT_BITS", 3)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -9,7 +9,6 @@ from tickmart.functions import clock
 from tickmart.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, Instant
 from tickmart.functions.prices import change_rate, is_priced, moves_money
 from tickmart.ingest.analyst import is_equity
-from tickmart.marts.dashboard import traded_between
 from tickmart.operators.bars import TRADE_ORDER, bars, daily_bars, hourly_bars, ordered_trade, roll_up
 from tickmart.operators.ordering import segment, with_position
 from tickmart.operators.running import with_earlier_sum
@@ -116,7 +115,7 @@ def downsample(ticks: DataFrame, start: Instant, end: Instant, buckets: int) ->
         "high": F.min(F.struct(-F.col("price"), "timestamp", "price")),
     }
     return (
-        traded_between(ticks.where(is_priced()), start, end)
+        ticks.where(is_priced() & clock.traded_between(start_ms, start_ms + span_ms))
         .groupBy("symbol", bucket_no.alias("bucket_no"))
         .agg(*[point(trade).alias(kind) for kind, trade in points.items()])
         .unpivot(["symbol", "bucket_no"], list(points), "point_kind", "point")

@@ -28,8 +28,8 @@ def moving_average_bands(ticks: DataFrame, short: int = 20, long: int = 50, devi
 
     centre, width = F.col(f"sma_{short}"), deviations * F.col("deviation")
     return (
-        hourly_bars(ticks.where(is_priced()))
-        .select("symbol", "window_start", "close", F.row_number().over(history).alias("bar_no"))
+        _histories(ticks, ["close"])
+        .withColumn("bar_no", F.row_number().over(history))
         .withColumns(
             {
                 f"sma_{short}": trailing(F.avg, short),
@@ -122,5 +122,8 @@ def _per_symbol(
     def in_time_order(bars: pd.DataFrame) -> pd.DataFrame:
         return compute(bars.sort_values("window_start", ignore_index=True))
 
-    hourly = hourly_bars(ticks.where(is_priced())).select("symbol", "window_start", *columns)
-    return spread(hourly, "symbol").groupBy("symbol").applyInPandas(in_time_order, f"symbol string, {schema}")
+    return _histories(ticks, columns).groupBy("symbol").applyInPandas(in_time_order, f"symbol string, {schema}")
+
+
+def _histories(ticks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return spread(hourly_bars(ticks.where(is_priced())).select("symbol", "window_start", *columns), "symbol")

@@ -66,6 +66,11 @@ def trade_date() -> Column:
     return date_of(F.col("timestamp")).alias("trade_date")
 
 
+def traded_between(start_ms: int, end_ms: int) -> Column:
+    """Whether a tick traded in a span whose end is excluded. As a filter it reaches the Parquet scan."""
+    return (F.col("timestamp") >= start_ms) & (F.col("timestamp") < end_ms)
+
+
 def ingest_date() -> Column:
     """The day on which a row was stored, as ``ingest_date``."""
     return utc_date("ingested_at").alias("ingest_date")

@@ -1,7 +1,7 @@
 """Strict JSON reading on Spark's variant type.
 
 A typed ``from_json`` does not fit a feed whose fields change type: it nulls quoted numbers, loses a
-whole array to one odd element and accepts single quotes. Here each value is judged on its own, and
+whole array to one odd element and accepts single quotes. Here each value is read on its own, and
 every accessor gives null for a value that is absent or of the wrong kind.
 """
 

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from tickmart.ingest.raw_store import BATCH_INTERVAL_SECONDS, RawStore
 from tickmart.ingest.watchlists import watched_symbols
 from tickmart.session import run_together
-from tickmart.sources.dataset import read_files, stream_files
+from tickmart.sources.dataset import read_files, read_payloads, stream_files
 from tickmart.sources.scratch import materialize
+from tickmart.sources.sinks import run_until
 
 log = logging.getLogger(__name__)
 
-STOP_POLL_SECONDS = 0.25
-
 
 @dataclass(frozen=True)
 class CollectorSettings:
@@ -57,7 +56,7 @@ def run_collector(spark: SparkSession, settings: CollectorSettings, stop: Event
     watched = materialize(watched_symbols(_watchlists(spark, settings)))
 
     def watched_responses(path: str, table: str) -> DataFrame:
-        responses = read_files(spark, path, table, settings.file_format)
+        responses = read_payloads(spark, path, table, settings.file_format)
         return responses.join(watched, F.col("request_symbol") == F.col("symbol"), "left_semi")
 
     run_together(
@@ -67,17 +66,8 @@ def run_collector(spark: SparkSession, settings: CollectorSettings, stop: Event
     )
 
     frames = stream_files(spark, settings.frames_path, "feed_frames", settings.file_format)
-    if stop is not None:
-        log.info("storing trades every %s seconds", settings.batch_interval)
-        query = store.ingest_trades(frames, watched=watched, interval=settings.batch_interval)
-        try:
-            while query.isActive and not stop.wait(STOP_POLL_SECONDS):
-                pass
-        finally:
-            query.stop()
-        query.awaitTermination()
-    # A closing run ends even while frames keep landing, which waiting for an idle stream would not.
-    store.ingest_trades(frames, watched=watched, interval=None).awaitTermination()
+    log.info("analyst data is loaded; storing trades from %s", settings.frames_path)
+    run_until(partial(store.ingest_trades, frames, watched=watched), settings.batch_interval, stop)
     return store
 
 

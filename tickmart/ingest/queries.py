@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.ingest import analyst, assets, collector, frames
 from tickmart.ingest.raw_store import RawStore
-from tickmart.sources.dataset import follow, load, table_path
+from tickmart.sources.dataset import follow, load, load_payloads, table_path
 from tickmart.sources.scratch import scratch_path
 from tickmart.sources.table import Table
 
@@ -30,33 +30,35 @@ def stream_ingest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the landed frames in batch, to see what ingestion would store without storing it."""
-    return frames.valid_ticks(load(spark, data_dir, "feed_frames"))
+    return frames.valid_ticks(load_payloads(spark, data_dir, "feed_frames"))
 
 
 def frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the frames that lose something in ingestion and list each loss with its reason."""
     quarantine = Table(spark, scratch_path(spark, "quarantine"))
-    quarantine.append(frames.rejected_frames(load(spark, data_dir, "feed_frames")))
+    quarantine.append(frames.rejected_frames(load_payloads(spark, data_dir, "feed_frames")))
     return frames.list_rejects(quarantine.read())
 
 
 def load_price_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid price-target responses to their raw table and return its rows."""
     store = RawStore(spark, scratch_path(spark, "raw"))
-    store.load_price_targets(load(spark, data_dir, "target_responses"))
+    store.load_price_targets(load_payloads(spark, data_dir, "target_responses"))
     return store.price_targets.read()
 
 
 def load_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid recommendation responses to their raw table and return its rows."""
     store = RawStore(spark, scratch_path(spark, "raw"))
-    store.load_recommendations(load(spark, data_dir, "rating_responses"))
+    store.load_recommendations(load_payloads(spark, data_dir, "rating_responses"))
     return store.recommendations.read()
 
 
 def analyst_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily outcomes of the analyst requests: loaded, rate-limited, failed or rejected."""
-    return analyst.fetch_health(load(spark, data_dir, "target_responses"), load(spark, data_dir, "rating_responses"))
+    return analyst.fetch_health(
+        load_payloads(spark, data_dir, "target_responses"), load_payloads(spark, data_dir, "rating_responses")
+    )
 
 
 def load_dim_assets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,11 +42,7 @@ class RawStore:
         self.recommendations.append(analyst.recommendations(responses))
 
     def ingest_trades(
-        self,
-        frames: DataFrame,
-        *,
-        watched: DataFrame | None = None,
-        interval: float | None = BATCH_INTERVAL_SECONDS,
+        self, frames: DataFrame, interval: float | None = BATCH_INTERVAL_SECONDS, watched: DataFrame | None = None
     ) -> StreamingQuery:
         """Start appending a frame stream's valid ticks, of all symbols or of the ``watched`` ones.
 

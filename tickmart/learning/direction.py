@@ -85,7 +85,7 @@ def walk_forward(examples: DataFrame, models_path: str, min_training_days: int =
 
     months = _months_with_history(days, min_training_days)
     predictions = run_together(days.sparkSession, *[partial(predict, month) for month in months])
-    return reduce(DataFrame.unionByName, predictions, report(days.limit(0), F.lit(None).cast("double")))
+    return reduce(DataFrame.unionByName, predictions, report(days.where(F.lit(False)), F.lit(None).cast("double")))
 
 
 def _months_with_history(days: DataFrame, min_training_days: int) -> list[date]:

@@ -58,8 +58,9 @@ def _assign(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
     laid_out = points.repartition(math.ceil(size / PROFILES_PER_TASK), "symbol").sortWithinPartitions("symbol")
 
     def run(seed: int) -> tuple[int, float, int, KMeansModel]:
-        kmeans = KMeans(k=clusters, seed=seed, initSteps=clusters - 1, maxIter=300, tol=1e-9, predictionCol="group")
-        model = kmeans.fit(laid_out)
+        # Only the row solver copes with fewer distinct profiles than clusters.
+        kmeans = KMeans(k=clusters, seed=seed, initSteps=clusters - 1, maxIter=300, tol=1e-9, solver="row")
+        model = kmeans.setPredictionCol("group").fit(laid_out)
         unused = clusters - sum(members > 0 for members in model.summary.clusterSizes)
         return unused, model.summary.trainingCost, seed, model
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions.advice import position_columns
-from tickmart.functions.clock import Instant, at, epoch_ms
+from tickmart.functions.clock import Instant, at
 from tickmart.functions.prices import percent_change, turnover
 from tickmart.ingest.watchlists import entries_of
 from tickmart.operators.bars import daily_bars
@@ -58,11 +58,6 @@ def of_symbols(rows: DataFrame, symbols: DataFrame | Iterable[str]) -> DataFrame
     return rows.where(F.col("symbol").isin(list(symbols)))
 
 
-def traded_between(ticks: DataFrame, start: Instant, end: Instant) -> DataFrame:
-    """Ticks from ``start`` up to, not including, ``end``. The filter reaches the Parquet scan."""
-    return ticks.where((F.col("timestamp") >= epoch_ms(start)) & (F.col("timestamp") < epoch_ms(end)))
-
-
 def trend_series(bars: DataFrame, symbols: DataFrame | Iterable[str], start: Instant, end: Instant) -> DataFrame:
     """Chart points: the hourly bars of ``symbols`` that start in the range, numbered in time order."""
     in_range = (F.col("window_start") >= at(start)) & (F.col("window_start") < at(end))

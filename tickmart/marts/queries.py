@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import Instant
+from tickmart.functions.clock import HOUR_MS, Instant, epoch_ms, traded_between
 from tickmart.marts import advisor, dashboard, ohlcv, staging
 from tickmart.operators.bars import hourly_bars
 from tickmart.sources.dataset import load
@@ -64,10 +64,11 @@ def trend_series(
     start: Instant = "2025-03-01",
     end: Instant = "2025-04-01",
 ) -> DataFrame:
-    """Hourly chart series between two whole hours, for some symbols or else for all crypto pairs."""
+    """Hourly chart series over a time range, for some symbols or else for all crypto pairs."""
     if symbols is None:
         symbols = load(spark, data_dir, "assets").where(F.col("category") == "Crypto")
-    ticks = dashboard.traded_between(load(spark, data_dir, "raw_trades"), start, end)
+    # The last bar that starts in the range may reach up to an hour beyond it.
+    ticks = load(spark, data_dir, "raw_trades").where(traded_between(epoch_ms(start), epoch_ms(end) + HOUR_MS))
     return dashboard.trend_series(hourly_bars(ticks), symbols, start, end)
 
 

@@ -10,7 +10,7 @@ then they are all replayed side by side.
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ from tickmart.operators.running import earlier_rows
 
 _SUMMARY = "symbol string, segment bigint, extremes array<double>, exits array<double>, moves array<bigint>"
 _ENTRY = "symbol string, segment bigint, anchor double, moves_before bigint"
-_MOVE = "symbol string, move_no bigint, trade_id string, timestamp bigint, price double, anchor_price double"
+_MOVE = "symbol string, trade_id string, timestamp bigint, price double, move_no bigint, anchor_price double"
 
 
 @dataclass(frozen=True)
@@ -37,8 +37,8 @@ class Band:
 def anchor_moves(ticks: DataFrame, band: Band) -> DataFrame:
     """Each symbol's first tick as ``move_no`` 0, then its moves with the ``anchor_price`` that they left.
 
-    ``ticks`` are stored rows with a ``position`` that rises by symbol, then arrival. A tick that is
-    older than one before it is ignored.
+    ``ticks`` are stored rows with positive prices and a ``position`` that rises by symbol, then by
+    arrival. A tick that is older than one before it is ignored.
     """
     piece = ["symbol", "segment"]
     ticks = ticks.select("symbol", "position", "trade_id", "timestamp", "price", segment().alias("segment"))
@@ -54,24 +54,24 @@ def anchor_moves(ticks: DataFrame, band: Band) -> DataFrame:
     not_overtaken = F.col("timestamp") >= F.coalesce("newest_before", "timestamp")
     rows = ticks.join(neighbours, piece).where(not_overtaken).drop("newest_before")
 
-    def summarize(part: pd.DataFrame) -> pd.DataFrame:
-        outcomes = _outcomes(_in_order(part)["price"].to_numpy(), band)
-        return pd.DataFrame([(part["symbol"].iat[0], part["next_segment"].iat[0], *outcomes)])
+    def summarize(part: pa.Table) -> pa.Table:
+        return _summary(_in_order(part), band)
 
-    def walk(summaries: pd.DataFrame) -> pd.DataFrame:
-        return _entries(summaries.sort_values("segment"), band)
+    def walk(summaries: pa.Table) -> pa.Table:
+        return _entries(summaries.sort_by("segment"), band)
 
-    def replay(part: pd.DataFrame) -> pd.DataFrame:
+    def replay(part: pa.Table) -> pa.Table:
         return _moves(_in_order(part), band)
 
     followed = rows.where(F.isnotnull("next_segment")).drop("trade_id")
-    entries = followed.groupBy(*piece).applyInPandas(summarize, _SUMMARY).groupBy("symbol").applyInPandas(walk, _ENTRY)
-    return rows.drop("next_segment").join(entries, piece, "left").groupBy(*piece).applyInPandas(replay, _MOVE)
+    entries = followed.groupBy(*piece).applyInArrow(summarize, _SUMMARY).groupBy("symbol").applyInArrow(walk, _ENTRY)
+    return rows.drop("next_segment").join(entries, piece, "left").groupBy(*piece).applyInArrow(replay, _MOVE)
 
 
-def _in_order(part: pd.DataFrame) -> pd.DataFrame:
-    ordered = part.sort_values("position")
-    return ordered[ordered["timestamp"] == ordered["timestamp"].cummax()]
+def _in_order(part: pa.Table) -> pa.Table:
+    order = part["position"].to_numpy().argsort()
+    times = part["timestamp"].to_numpy()[order]
+    return part.take(order[times == np.maximum.accumulate(times)])
 
 
 def _next_moves(prices: np.ndarray, band: Band) -> np.ndarray:
@@ -89,41 +89,56 @@ def _next_moves(prices: np.ndarray, band: Band) -> np.ndarray:
     return found
 
 
-def _outcomes(prices: np.ndarray, band: Band) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The running extremes, and for each as anchor the segment's final anchor and number of moves."""
+def _summary(part: pa.Table, band: Band) -> pa.Table:
+    """The running extremes and, for each as anchor, the final anchor and the number of further moves.
+
+    The summary is filed under the segment that follows, which is the one that needs it.
+    """
+    prices = part["price"].to_numpy()
     following = _next_moves(prices, band)
     has_next = following < len(prices)
     last, moves = np.where(has_next, following, np.arange(len(prices))), has_next.astype(np.int64)
     while moves[last].any():
         last, moves = last[last], moves + moves[last]
-    is_extreme = np.ones(len(prices), dtype=bool)
-    is_extreme[1:] = (prices[1:] > np.maximum.accumulate(prices)[:-1]) | (prices[1:] < np.minimum.accumulate(prices)[:-1])
-    return prices[is_extreme], prices[last[is_extreme]], moves[is_extreme]
-
-
-def _entries(summaries: pd.DataFrame, band: Band) -> pd.DataFrame:
-    """Anchor and number of moves after each summarized segment, filed under the segment that follows it."""
-    anchor, count, entries = None, 0, []
-    for part in summaries.itertuples():
-        if anchor is None:
-            anchor, count = part.exits[0], part.moves[0]
-        elif (leaving := band.is_left(anchor, part.extremes, part.extremes)).any():
-            first = leaving.argmax()
-            anchor, count = part.exits[first], count + 1 + part.moves[first]
-        entries.append((part.symbol, part.segment, anchor, count))
-    return pd.DataFrame(entries)
-
-
-def _moves(part: pd.DataFrame, band: Band) -> pd.DataFrame:
-    prices = part["price"].tolist()
-    if pd.isna(part["anchor"].iat[0]):
-        anchor, first_no, rows, anchors = prices[0], 0, [0], [np.nan]
-    else:
-        anchor, first_no, rows, anchors = float(part["anchor"].iat[0]), int(part["moves_before"].iat[0]) + 1, [], []
-    for row, price in enumerate(prices):
-        if band.is_left(anchor, price, price):
+    widens = (prices[1:] > np.maximum.accumulate(prices)[:-1]) | (prices[1:] < np.minimum.accumulate(prices)[:-1])
+    extremes = np.append(True, widens)
+    return pa.table(
+        {
+            "symbol": part["symbol"][:1],
+            "segment": part["next_segment"][:1],
+            "extremes": [prices[extremes]],
+            "exits": [prices[last[extremes]]],
+            "moves": [moves[extremes]],
+        }
+    )
+
+
+def _entries(summaries: pa.Table, band: Band) -> pa.Table:
+    """The anchor and the number of moves so far with which each segment is entered."""
+    anchor, count, anchors, counts = None, -1, [], []
+    for row in range(len(summaries)):
+        extremes, exits, moves = (summaries[name][row].values.to_numpy() for name in ("extremes", "exits", "moves"))
+        leaving = [0] if anchor is None else np.flatnonzero(band.is_left(anchor, extremes, extremes))
+        if len(leaving):
+            anchor, count = exits[leaving[0]], count + 1 + moves[leaving[0]]
+        anchors.append(anchor)
+        counts.append(count)
+    return pa.table(
+        {"symbol": summaries["symbol"], "segment": summaries["segment"], "anchor": anchors, "moves_before": counts}
+    )
+
+
+def _moves(part: pa.Table, band: Band) -> pa.Table:
+    anchor, rows, anchors = part["anchor"][0].as_py(), [], []
+    first_no = 0 if anchor is None else part["moves_before"][0].as_py() + 1
+    for row, price in enumerate(part["price"].to_numpy().tolist()):
+        if anchor is None or band.is_left(anchor, price, price):
             rows.append(row)
             anchors.append(anchor)
             anchor = price
-    moves = part.iloc[rows][["symbol", "trade_id", "timestamp", "price"]]
-    return moves.assign(move_no=first_no + np.arange(len(rows)), anchor_price=np.array(anchors, dtype=float))
+    return (
+        part.select(["symbol", "trade_id", "timestamp", "price"])
+        .take(pa.array(rows, pa.int64()))
+        .append_column("move_no", pa.array(first_no + np.arange(len(rows))))
+        .append_column("anchor_price", pa.array(anchors, pa.float64()))
+    )

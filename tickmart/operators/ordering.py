@@ -13,7 +13,7 @@ from tickmart.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
 ROW_BITS = 33
-SEGMENT_BITS = 18
+SEGMENT_BITS = 16
 
 
 def sort_by_range(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -39,7 +39,7 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def segment() -> Column:
-    """Rising number of a row's run of consecutive positions; a run has at most 262,144 rows."""
+    """Rising number of a row's run of consecutive positions; a run has at most 65,536 rows."""
     return F.shiftright("position", SEGMENT_BITS)
 
 

@@ -23,7 +23,7 @@ def compact_trades(ticks: DataFrame, path: str) -> Table:
             raise RuntimeError(f"compaction wrote {written} rows for {expected}")
 
     table = Table(ticks.sparkSession, path, partition_by="ingest_date", sort_by=FILE_ORDER, clustered=True)
-    table.replace(ticks.select("*", ingest_date()), audit=confirm_count)
+    table.replace(ticks.withColumn("ingest_date", ingest_date()), audit=confirm_count)
     return table
 
 

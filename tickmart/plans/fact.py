@@ -1,5 +1,7 @@
 """Two ways to load the trade fact: append by ingestion time, or upsert by trade."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +54,15 @@ class IncrementalFact:
                 loaded = self.table.read().where(at_mark).select("trade_key")
                 fresh = fresh.unionByName(rows.where(at_mark).join(loaded, "trade_key", "left_anti"))
             rows = fresh
+        self._store(self.table.append, rows, audit)
+
+    def reload(self, staged_trades: DataFrame, *, audit: Audit | None = None) -> None:
+        """Replace the whole fact, for when a backfill has added raw rows behind the high-water mark."""
+        self._store(self.table.replace, trade_facts(staged_trades), audit)
+
+    def _store(self, write: Callable[..., None], rows: DataFrame, audit: Audit | None) -> None:
         run = (self.table.last_batch() or 0) + 1
-        self.table.append(rows.withColumn("load_run", F.lit(run)), audit=audit, batch=run)
+        write(rows.withColumn("load_run", F.lit(run)), audit=audit, batch=run)
 
 
 class MergedFact:

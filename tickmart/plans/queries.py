@@ -8,7 +8,7 @@ from tickmart.plans import compaction
 from tickmart.plans.dimension import AssetDimension, edition_of
 from tickmart.plans.warehouse import Sources, Warehouse, query_live
 from tickmart.session import run_together
-from tickmart.sources.dataset import follow, load
+from tickmart.sources.dataset import follow, load, load_payloads
 from tickmart.sources.scratch import scratch_path
 
 ADVISOR_SUMMARY = """
@@ -34,8 +34,8 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         lambda: store.ingest_trades(follow(spark, data_dir, "feed_frames"), interval=None).awaitTermination(),
-        lambda: store.load_price_targets(load(spark, data_dir, "target_responses")),
-        lambda: store.load_recommendations(load(spark, data_dir, "rating_responses")),
+        lambda: store.load_price_targets(load_payloads(spark, data_dir, "target_responses")),
+        lambda: store.load_recommendations(load_payloads(spark, data_dir, "rating_responses")),
     )
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     report = warehouse.refresh(Sources.of_store(store, load(spark, data_dir, "assets")))

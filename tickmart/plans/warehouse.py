@@ -115,10 +115,11 @@ class BuildReport:
 
 
 class Warehouse:
-    """The analytics tables under one folder."""
+    """The analytics tables under one folder. With ``full_refresh`` builds reload the fact instead of appending."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, full_refresh: bool = False):
         self.spark = configure(spark)
+        self.full_refresh = full_refresh
         self.fact = IncrementalFact(spark, f"{root}/fct_trades")
         self.tables = {
             "dim_assets": Table(spark, f"{root}/dim_assets", sort_by=("symbol",)),
@@ -203,10 +204,12 @@ class Warehouse:
         try:
             if model.materialization == "view":
                 audit(self._views[model.name])
-            elif model.materialization == "incremental":
-                self.fact.load(*inputs, recheck_mark=True, audit=audit)
-            else:
+            elif model.materialization == "table":
                 self.tables[model.name].replace(_rows_of(model, sources, inputs), audit=audit)
+            elif self.full_refresh:
+                self.fact.reload(*inputs, audit=audit)
+            else:
+                self.fact.load(*inputs, recheck_mark=True, audit=audit)
         except QualityError as error:
             log.error("%s: %s", model.name, error)
             return error.failures

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickmart.operators.ordering import spread
 from tickmart.session import configure
+from tickmart.sources import files
 from tickmart.sources.schemas import SCHEMAS
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
+_PAYLOAD_IDS = {"feed_frames": "frame_id", "target_responses": "response_id", "rating_responses": "response_id"}
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Location of an input table in a dataset."""
@@ -18,6 +22,11 @@ def read_files(spark: SparkSession, path: str, table: str, file_format: str = "p
     return configure(spark).read.schema(SCHEMAS[table]).format(file_format).load(path)
 
 
+def read_payloads(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
+    """Read landed frames or responses in order to decode them."""
+    return _for_decoding(read_files(spark, path, table, file_format), path, table)
+
+
 def stream_files(
     spark: SparkSession,
     path: str,
@@ -25,15 +34,15 @@ def stream_files(
     file_format: str = "parquet",
     batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
-    """Follow ``path`` as a stream with the declared schema of ``table``, oldest file first.
+    """Follow a folder, or replay one file, as a stream with the declared schema of ``table``.
 
-    A backlog is worked off in batches of about ``batch_bytes``, and of at least one file.
+    A backlog is worked off oldest file first, in batches of about ``batch_bytes`` and at least one file.
     """
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    # The file source insists on a folder unless it is given a pattern, which may match a lone file too.
-    pattern = f"{parent}{separator}{{{name}}}"
+    parent, separator, name = path.rpartition("/")
+    # The file source refuses a lone file unless its name is written as a pattern.
+    source = f"{parent}{separator}{{{name}}}" if files.is_file(spark, path) else path
     reader = configure(spark).readStream.schema(SCHEMAS[table]).format(file_format)
-    return reader.option("maxBytesPerTrigger", batch_bytes).load(pattern)
+    return _for_decoding(reader.option("maxBytesPerTrigger", batch_bytes).load(source), path, table)
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -41,6 +50,21 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, table), table)
 
 
+def load_payloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A dataset's landed frames or responses, to be decoded."""
+    return read_payloads(spark, table_path(data_dir, table), table)
+
+
 def follow(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a dataset as a stream."""
     return stream_files(spark, table_path(data_dir, table), table)
+
+
+def _for_decoding(rows: DataFrame, path: str, table: str) -> DataFrame:
+    """Deal out a lone file's JSON payloads to all cores: decoding costs far more than the shuffle.
+
+    A folder of landed files is parallel as it is, and is never shuffled.
+    """
+    if table in _PAYLOAD_IDS and files.is_file(rows.sparkSession, path):
+        return spread(rows, _PAYLOAD_IDS[table])
+    return rows

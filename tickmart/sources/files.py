@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one existing file, as opposed to a folder or a pattern."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder if it is absent."""
     system, location = _locate(spark, path)

@@ -5,7 +5,9 @@ landed and then ends by itself. Progress is kept inside the output folder, so th
 record of what it holds cannot be separated.
 """
 
+import time
 from collections.abc import Callable
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickmart.sources.scratch import cached
 from tickmart.sources.table import Table
 
+STOP_POLL_SECONDS = 0.25
+
 
 def append_stream(
     rows: DataFrame, path: str, interval: float | None, *, partition_by: str | None = None
@@ -40,6 +44,23 @@ def upsert_stream(aggregates: DataFrame, table: Table, key: str, interval: float
     return for_each_batch(aggregates, table.path, interval, store)
 
 
+def run_until(start: Callable[[float | None], StreamingQuery], interval: float, stop: Event | None) -> None:
+    """Run ``start(interval)`` until ``stop`` is set, then write what is pending. Without ``stop``, only that.
+
+    The closing run ends even while input keeps landing, which waiting for an idle stream would not.
+    """
+    if stop is not None:
+        query = start(interval)
+        try:
+            while query.isActive and not stop.is_set():
+                time.sleep(STOP_POLL_SECONDS)
+            if not query.isActive:
+                query.awaitTermination()
+        finally:
+            query.stop()
+    start(None).awaitTermination()
+
+
 def _paced(rows: DataFrame, path: str, interval: float | None) -> DataStreamWriter:
     writer = rows.writeStream.option("checkpointLocation", f"{path}/_checkpoint")
     if interval is None:

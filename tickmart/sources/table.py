@@ -142,7 +142,7 @@ class Table:
         """Superseded, rejected or unfinished data folders, for the site's retention job."""
         current = set(self._pointer().folders)
         writes = files.matching_names(self.spark, f"{self.path}/write_id=*")
-        stored = [folder for write in writes for folder in self._folders_of(write)]
+        stored = [folder for write in writes for folder in self._partition_folders(write) or [write]]
         return [f"{self.path}/{folder}" for folder in stored if folder not in current]
 
     def _write(self, rows: DataFrame, keep: Callable[[str], bool], audit: Audit | None, batch: int | None) -> None:
@@ -153,7 +153,7 @@ class Table:
         after = _Pointer(
             number=before.number + 1,
             schema=rows.schema.jsonValue(),
-            folders=[*filter(keep, before.folders), *self._folders_of(write)],
+            folders=[*filter(keep, before.folders), *(self._partition_folders(write) if self.partition_by else [write])],
             batch=before.batch if batch is None else batch,
         )
         if audit is not None:
@@ -169,11 +169,8 @@ class Table:
             rows = rows.hint("rebalance", self.partition_by)
         return rows.sortWithinPartitions(*order) if order else rows
 
-    def _folders_of(self, write: str) -> list[str]:
-        if self.partition_by is None:
-            return [write]
-        names = files.matching_names(self.spark, f"{self.path}/{write}/{self.partition_by}=*")
-        return [f"{write}/{name}" for name in names]
+    def _partition_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in files.matching_names(self.spark, f"{self.path}/{write}/*=*")]
 
     def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
         columns = StructType.fromJson(schema)
