@@ -91,14 +91,17 @@ def _targets(draw: random.Random) -> list[tuple]:
         spellings = [f"{day} 00:00:00"] * 6 + [f"{day}", "", "2025-02-30", "2025-1-5"][: 4 if symbol == "CRUX" else 3]
         revised = "None" if symbol == "BOLT" and draw.random() < 0.05 else draw.choice(spellings)
         median = draw.choice((0.0, 50.0, 90.0, 100.0, 110.0, 400.0))
-        rows.append((symbol, draw.choice((101.0, 120.0)), draw.choice((99.0, 130.0)), 105.0, median, 7, revised, stored))
+        high, low = draw.choice((101.0, 120.0)), draw.choice((99.0, 130.0))
+        rows.append((symbol, high, low, 105.0, median, 7, revised, stored))
     return rows + rows[:20]
 
 
 def _recommendations(draw: random.Random) -> list[tuple]:
     periods = ("2024-11-01", "2024-12-01", "2025-01-01", "2025-03-01", "2025-04-01", "2025-03", "2024-13-01", "")
     counts = ((30, 33, 27, 0, 0), (3, 4, 3, 0, 0), (2, 3, 5, 0, 0), (0, 1, 5, 2, 2), (0, 1, 6, 2, 1), (0, 0, 0, 0, 0))
-    rows = [(draw.choice(SYMBOLS[:6]), draw.choice(periods), *draw.choice(counts), _some_time(draw)) for _ in range(200)]
+    rows = [
+        (draw.choice(SYMBOLS[:6]), draw.choice(periods), *draw.choice(counts), _some_time(draw)) for _ in range(200)
+    ]
     return rows + rows[:20]
 
 
@@ -133,7 +136,8 @@ def _frames(draw: random.Random) -> list[tuple]:
             }
             for _ in range(draw.choice((0, 1, 3, 18)))
         ]
-        message = {"data": [_spoiled(draw, one) for one in ticks], "type": draw.choice(["trade"] * 8 + ["ping", "Trade"])}
+        data = [_spoiled(draw, one) for one in ticks]
+        message = {"data": data, "type": draw.choice(["trade"] * 8 + ["ping", "Trade"])}
         rows.append((frame_id, _sent(draw, _spoiled(draw, message)), instant(received)))
     return rows
 
@@ -201,8 +205,9 @@ def _csv_lines() -> list[str]:
 
 
 def _watchlists(draw: random.Random) -> list[tuple]:
-    entries = (*SYMBOLS[1:], "\tBOLT ", "\x0bCRUX\x0c", " CRUX", "", "UNKNOWN", "ZERO", "MINUS")
-    lists = [None, "", " , ,", "STILL", "BOLT", *[",".join(draw.choices(entries, k=draw.randint(1, 14))) for _ in range(25)]]
+    entries = (*SYMBOLS[1:], "\tBOLT ", "\x0bCRUX\x0c", "\xa0CRUX", "", "UNKNOWN", "ZERO", "MINUS")
+    lists = [None, "", " , ,", "STILL", "BOLT"]
+    lists += [",".join(draw.choices(entries, k=draw.randint(1, 14))) for _ in range(25)]
     return list(enumerate(lists))
 
 

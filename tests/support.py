@@ -31,7 +31,8 @@ def instant(millis: float) -> datetime:
 def tick(trade_id, symbol="ACME", price=100.0, volume=1.0, at=0, stored=None, conditions=()) -> tuple:
     """A raw trade row; ``at`` and ``stored`` are milliseconds after ``T0``."""
     stored_ms = T0 + (at if stored is None else stored)
-    return str(trade_id), symbol, float(price), float(volume), T0 + at, list(conditions), instant(stored_ms // 1000 * 1000)
+    ingested_at = instant(stored_ms // 1000 * 1000)
+    return str(trade_id), symbol, float(price), float(volume), T0 + at, list(conditions), ingested_at
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:

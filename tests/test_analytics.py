@@ -32,7 +32,8 @@ def histories(data_dir) -> dict:
 @pytest.fixture
 def returns(data_dir):
     """Days by symbols with at least 20 returns."""
-    table = run_sql(data_dir, f"FROM {DAILY_RETURNS}").to_pandas().pivot(index="trade_date", columns="symbol", values="r")
+    rows = run_sql(data_dir, f"FROM {DAILY_RETURNS}").to_pandas()
+    table = rows.pivot(index="trade_date", columns="symbol", values="r")
     return table.loc[:, table.count() >= 20]
 
 

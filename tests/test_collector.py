@@ -25,7 +25,8 @@ def frame_row(frame_id: int, *symbols: str) -> tuple:
 def settings(spark, tmp_path):
     prices = dict.fromkeys(("targetHigh", "targetLow", "targetMean", "targetMedian", "numberOfAnalyst"), 5)
     body = json.dumps({"symbol": "ACME.X", "lastUpdated": "2025-01-01", **prices})
-    land(tmp_path / "targets", "target_responses", [(1, "ACME", 200, body, instant(T0)), (2, "CRUX", 200, body, instant(T0))])
+    responses = [(1, "ACME", 200, body, instant(T0)), (2, "CRUX", 200, body, instant(T0))]
+    land(tmp_path / "targets", "target_responses", responses)
     land(tmp_path / "ratings", "rating_responses", [])
     land(tmp_path / "frames", "feed_frames", [frame_row(1, "ACME", "acme", "CRUX")])
     paths = [str(tmp_path / name) for name in ("raw", "frames", "targets", "ratings")]
@@ -41,7 +42,7 @@ def test_incomplete_settings_are_refused(settings, missing):
 def test_new_tables_are_readable_and_empty(spark, tmp_path):
     store = RawStore(spark, str(tmp_path))
     store.create_tables()
-    assert [rows.count() for rows in (store.trades(), store.price_targets.read(), store.recommendations.read())] == [0] * 3
+    assert all(rows.isEmpty() for rows in (store.trades(), store.price_targets.read(), store.recommendations.read()))
 
 
 def test_a_restart_keeps_stored_rows_and_takes_another_analyst_snapshot(spark, settings, tmp_path):

@@ -17,6 +17,7 @@ from tickmart.sources.table import Table
 GOOD_TICK = {"s": "ACME", "p": 12.5, "v": 3, "t": T0, "c": ["1"]}
 GOOD_ROW = ("ACME", 12.5, 3.0, T0, ["1"])
 TICK_VALUES = ("symbol", "price", "volume", "timestamp", "conditions")
+CSV_FIELDS = st.text('a,"\\# \té', max_size=4)
 
 
 def trade_frame(*ticks) -> str:
@@ -140,7 +141,7 @@ def test_only_the_first_three_periods_of_a_response_matter(spark):
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.lists(st.text('a,"\\# \té', max_size=4), min_size=2, max_size=4), st.booleans()), min_size=60))
+@given(st.lists(st.tuples(st.lists(CSV_FIELDS, min_size=2, max_size=4), st.booleans()), min_size=60))
 def test_csv_records_survive_writing_and_parsing(spark, records):
     def line(fields: list[str], quote_all: bool) -> str:
         text = io.StringIO()
@@ -167,7 +168,7 @@ def test_loading_an_asset_file_replaces_the_table_and_reports_bad_keys(spark, tm
 
 @pytest.mark.parametrize(
     ("symbols", "entries"),
-    [(None, []), (" ,\t,", []), ("A, a,\tA\r\n,,B C", ["A", "a", "B C"]), (" A", [" A"])],
+    [(None, []), (" ,\t,", []), ("A, a,\tA\r\n,,B C", ["A", "a", "B C"]), ("\xa0A", ["\xa0A"])],
 )
 def test_watchlist_entries(spark, symbols, entries):
     assert spark.range(1).select(entries_of(F.lit(symbols).cast("string"))).first()[0] == entries

@@ -90,7 +90,8 @@ def test_direction_learns_planted_momentum_month_by_month(spark, tmp_path):
             step *= 1 if draw.random() < 0.85 else -1
             price *= 1 + step
             ticks.append(tick(day, symbol, price, at=day * DAY_MS))
-    inputs = frame(spark, "raw_trades", ticks), frame(spark, "raw_price_targets", []), frame(spark, "raw_recommendations", [])
+    no_analysts = [frame(spark, name, []) for name in ("raw_price_targets", "raw_recommendations")]
+    inputs = frame(spark, "raw_trades", ticks), *no_analysts
     calls = direction.walk_forward(direction.direction_examples(*inputs), str(tmp_path)).toPandas()
     settled = calls.dropna()
     assert sorted(folder.name for folder in tmp_path.iterdir()) == ["2025-02", "2025-03"]
@@ -103,7 +104,8 @@ def test_direction_calls_ignore_later_trades_and_snapshots(spark, rough_dir, tmp
         predicted = direction.walk_forward(direction.direction_examples(*inputs), str(tmp_path / name))
         return rows_of(predicted.where("trade_date < '2025-03-02'").drop("went_up"))
 
-    ticks, *analysts = (load(spark, rough_dir, name) for name in ("raw_trades", "raw_price_targets", "raw_recommendations"))
+    ticks = load(spark, rough_dir, "raw_trades")
+    analysts = [load(spark, rough_dir, name) for name in ("raw_price_targets", "raw_recommendations")]
     earlier = [snapshots.where("ingested_at < '2025-03-02'") for snapshots in analysts]
     expected = calls("real", ticks, *analysts)
     assert len(expected) > 100
@@ -151,7 +153,8 @@ def test_anomalies_are_relative_to_their_own_symbol(spark):
         for symbol, size in (("SMALL", 10), ("LARGE", 50_000), ("NO VOLUME", 0))
         for hour in range(200)
     ]
-    ticks += [tick("block", "SMALL", 100, 75_000, at=200 * HOUR_MS), tick("jump", "LARGE", 150, 75_000, at=200 * HOUR_MS)]
+    ticks.append(tick("block", "SMALL", 100, 75_000, at=200 * HOUR_MS))
+    ticks.append(tick("jump", "LARGE", 150, 75_000, at=200 * HOUR_MS))
     bars = materialize(anomalies.measured_bars(frame(spark, "raw_trades", [*ticks, tick("only", "RARE")])))
     scored = materialize(anomalies.score_bars(bars, anomalies.learn_norms(bars)))
     assert_rows(scored.where("is_anomaly").select("symbol", "most_unusual"), [("SMALL", "volume"), ("LARGE", "return")])
@@ -167,7 +170,8 @@ def test_regimes_recover_planted_states_across_scales(spark, tmp_path):
             rows.append((f"S{number:02}", day, draw.gauss(0, (number + 1) * (0.005 if turbulent else 0.001))))
             truth.append("turbulent" if turbulent else "calm")
     rows += [("STILL", day, 0.0) for day in range(30)]
-    series = materialize(regimes.scaled_series(frame(spark, "symbol string, trade_date date, daily_return double", rows)))
+    returns = frame(spark, "symbol string, trade_date date, daily_return double", rows)
+    series = materialize(regimes.scaled_series(returns))
     regimes.fit_regimes(series).save(spark, str(tmp_path / "model.json"))
     model = regimes.RegimeModel.load(spark, str(tmp_path / "model.json"))
     labels = regimes.label_days(series, model).toPandas().sort_values(["symbol", "trade_date"])["regime"]

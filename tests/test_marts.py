@@ -72,7 +72,8 @@ def test_consensus_thresholds(spark):
         (2**31 - 1, 2**31 - 1, 0, 0, 0): "Strong Buy",
     }
     counts = frame(spark, "strong_buy int, buy int, hold int, sell int, strong_sell int", cases)
-    assert rows_of(counts.withColumns(consensus_columns())) == [(*row, sum(row), rating) for row, rating in cases.items()]
+    expected = [(*row, sum(row), rating) for row, rating in cases.items()]
+    assert rows_of(counts.withColumns(consensus_columns())) == expected
 
 
 def test_the_advisor_prefers_newer_facts_to_later_arrivals(spark):
@@ -82,7 +83,10 @@ def test_the_advisor_prefers_newer_facts_to_later_arrivals(spark):
         ("ACME", 1.0, 1.0, 1.0, 1.0, 1, "2025-01-01", instant(T0 + DAY_MS)),
         ("IDLE", 1.0, 1.0, 1.0, 1.0, 1, "2025-01-01", instant(T0)),
     ]
-    ratings = [("ACME", "2025-01-01", 8, 0, 2, 0, 0, instant(T0)), ("ACME", "2024-12-01", 0, 0, 0, 0, 9, instant(T0 + 5000))]
+    ratings = [
+        ("ACME", "2025-01-01", 8, 0, 2, 0, 0, instant(T0)),
+        ("ACME", "2024-12-01", 0, 0, 0, 0, 9, instant(T0 + 5000)),
+    ]
     mart = advisor.advisor_mart(
         frame(spark, "raw_trades", ticks),
         frame(spark, "raw_price_targets", targets),
@@ -100,7 +104,12 @@ def test_the_advisor_prefers_newer_facts_to_later_arrivals(spark):
 
 def test_what_if_ranks_every_asset(spark):
     schema = "symbol string, current_price double, estimated_gain_3m_percent double, consensus_rating string"
-    advice = [("LOSS", 200.0, -6.25, "Sell"), ("b", 4.0, 0.0, "Hold"), ("C", 0.0, 0.0, "Hold"), ("WIN", 100.0, 4.0, "Buy")]
+    advice = [
+        ("LOSS", 200.0, -6.25, "Sell"),
+        ("b", 4.0, 0.0, "Hold"),
+        ("C", 0.0, 0.0, "Hold"),
+        ("WIN", 100.0, 4.0, "Buy"),
+    ]
     assert_rows(
         dashboard.what_if(frame(spark, schema, advice), budget=2000, target_profit=4),
         [

@@ -34,7 +34,8 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
 
 
 def test_a_mass_of_copies_is_spread_over_tasks(spark):
-    rows = spark.range(24_000, numPartitions=16).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("x"))
+    half_sevens = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id"))
+    rows = spark.range(24_000, numPartitions=16).select(half_sevens.alias("x"))
     sizes = rows_of(sort_by_range(rows, "x").groupBy(F.spark_partition_id()).count())
     assert max(size for _, size in sizes) < 24_000 / 4
 
@@ -71,8 +72,10 @@ def test_first_crossing(spark):
     def some_time() -> int:
         return draw.choice((0, 1, 40, 400)) * DAY_MS + draw.choice((0, 5, 600)) * MINUTE_MS + draw.randint(-3, 3)
 
-    ticks = sorted((tick(n, price=draw.randint(1, 60), at=some_time()) for n in range(100, 300)), key=lambda row: row[4])
-    probes = {("ACME", T0 + some_time(), T0 + some_time(), float(draw.randint(0, 61)), draw.random() < 0.5) for _ in range(500)}
+    ticks = [tick(n, price=draw.randint(1, 60), at=some_time()) for n in range(100, 300)]
+    ticks.sort(key=lambda row: row[4])
+    spans = [(T0 + some_time(), T0 + some_time()) for _ in range(500)]
+    probes = {("ACME", *span, float(draw.randint(0, 61)), draw.random() < 0.5) for span in spans}
     expected = []
     for probe in probes:
         _, after, until, level, upward = probe

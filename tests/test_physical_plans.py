@@ -46,7 +46,8 @@ def test_frames_are_parsed_once_and_never_shuffled(spark, sample_dir):
 
 def test_time_filters_reach_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(timestamp," in plan_of(marts.trend_series(spark, sample_dir))
-    fresh = stage_trades(load(spark, sample_dir, "raw_trades")).where(F.col("ingested_at") > F.timestamp_micros(F.lit(0)))
+    staged = stage_trades(load(spark, sample_dir, "raw_trades"))
+    fresh = staged.where(F.col("ingested_at") > F.timestamp_micros(F.lit(0)))
     assert "GreaterThan(ingested_at," in plan_of(fresh)
 
 
@@ -61,5 +62,6 @@ def test_trades_meet_their_targets_without_a_shuffle(spark, sample_dir):
 
 
 def test_top_rows_are_chosen_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"WindowGroupLimit .* 100, Partial", plan_of(analytics.sample_trades_per_symbol(spark, sample_dir)))
+    sample = analytics.sample_trades_per_symbol(spark, sample_dir)
+    assert re.search(r"WindowGroupLimit .* 100, Partial", plan_of(sample))
     assert "TakeOrderedAndProject" in plan_of(marts.recent_trades_preview(spark, sample_dir))

@@ -62,15 +62,19 @@ def test_neither_a_crash_nor_a_failed_audit_is_published(table, rows):
     assert not table.has_batch(2)
 
 
-def test_a_batch_is_merged_once_whatever_its_partitions(table, rows):
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.union(new).groupBy("day").agg(F.sum("value").cast("int").alias("value"))
+def test_a_batch_is_upserted_once_whatever_its_partitions(spark, table):
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "key").agg(F.sum("value").alias("value"))
 
-    days = (None, date(1, 1, 1), date(9999, 12, 31))
-    table.merge(rows((MONDAY, 5), *[(day, 1) for day in days]), add_up, 0)
+    def upsert(batch: int, *rows: tuple) -> None:
+        table.upsert(frame(spark, "day date, key string, value bigint", rows), ["key"], batch, add_up)
+
+    days = (None, date(1, 1, 1), TUESDAY, date(9999, 12, 31))
+    bystanders = [(MONDAY, "other day", 5), (TUESDAY, "same day", 5)]
+    upsert(0, *bystanders, *[(day, str(day), 1) for day in days])
     for batch in (1, 1, 0):
-        table.merge(rows(*[(day, 10) for day in days]), add_up, batch)
-    assert_rows(table.read(), [(MONDAY, 5), *[(day, 11) for day in days]])
+        upsert(batch, *[(day, str(day), 10) for day in days])
+    assert_rows(table.read(), [*bystanders, *[(day, str(day), 11) for day in days]])
 
 
 def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(table, rows):

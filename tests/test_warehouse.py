@@ -33,7 +33,8 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def sources(spark):
     def build(*ticks, assets=(ACME,)) -> Sources:
-        return Sources(*[frame(spark, name, rows) for name, rows in zip(Sources._fields, (ticks, [], [], assets), strict=True)])
+        tables = zip(Sources._fields, (ticks, [], [], assets), strict=True)
+        return Sources(*[frame(spark, name, rows) for name, rows in tables])
 
     return build
 
@@ -70,7 +71,8 @@ def test_two_incremental_builds_equal_the_marts_of_all_trades(spark, warehouse,
 
 def test_a_failed_check_leaves_dependent_tables_as_they_were(warehouse, sources):
     warehouse.refresh(sources(tick(1)))
-    report = warehouse.refresh(sources(tick(1), tick(2, at=5000), tick(2, at=5000), assets=[ACME, ("NEW", "New", "Fund")]))
+    twice = [tick(2, at=5000)] * 2
+    report = warehouse.refresh(sources(tick(1), *twice, assets=[ACME, ("NEW", "New", "Fund")]))
     assert not report.succeeded
     assert report.results["stg_trades"]["trade_id", "unique"] == 1
     counts = {name: table.read().count() for name, table in warehouse.tables.items()}
@@ -109,7 +111,8 @@ def test_a_retry_finishes_a_stopped_build_without_loading_twice(warehouse, sourc
 def test_the_high_water_mark_follows_ingestion_time(spark, tmp_path, recheck_mark, added):
     fact = IncrementalFact(spark, str(tmp_path))
     first = [tick("loaded", stored=5000)]
-    later = [*first, tick("same second", stored=5000), tick("behind", stored=4000), tick("late", at=-DAY_MS, stored=6000)]
+    later = [*first, tick("same second", stored=5000), tick("behind", stored=4000)]
+    later.append(tick("late", at=-DAY_MS, stored=6000))
     for ticks in ([], first, later, later):
         fact.load(stage_trades(frame(spark, "raw_trades", ticks)), recheck_mark=recheck_mark)
     assert_rows(fact.table.read().select("trade_key", "load_run"), [("loaded", 2), *[(key, 3) for key in added]])
@@ -180,4 +183,5 @@ def test_the_layout_report_finds_disorder_inside_and_between_blocks(spark, tmp_p
     ticks = [tick(n, at=time, volume=2) for n, time in enumerate([1, 3, 2, 1, 5, 4, 4])]
     table = Table(spark, str(tmp_path), partition_by="ingest_date", sort_by=("trade_id",))
     table.replace(frame(spark, "raw_trades", ticks).withColumn("ingest_date", F.to_date("ingested_at")))
-    assert rows_of(compaction.layout_report(table, block_rows=2)) == [(date(2025, 1, 6), 7, 1, T0 + 1, T0 + 5, 14.0, 3, 1)]
+    report = compaction.layout_report(table, block_rows=2)
+    assert rows_of(report) == [(date(2025, 1, 6), 7, 1, T0 + 1, T0 + 5, 14.0, 3, 1)]

@@ -10,6 +10,14 @@ from tickmart.operators.bars import hourly_bars
 
 NO_CODE = "(none)"
 
+# The columns that each level keeps, in the order of Spark's grouping ids.
+ROLLUP_LEVELS = {
+    "category_month": ("asset_category", "trade_month"),
+    "category": ("asset_category",),
+    "month": ("trade_month",),
+    "total": (),
+}
+
 
 def condition_code_totals(ticks: DataFrame) -> DataFrame:
     """Trades and volume per symbol and condition code. A trade counts once under each of its codes."""
@@ -38,12 +46,12 @@ def category_turnover(ticks: DataFrame, assets: DataFrame) -> DataFrame:
     monthly = ticks.groupBy("symbol", F.trunc(trade_date(), "month").alias("month")).agg(
         F.count("*").alias("trades"), F.sum(turnover()).alias("turnover")
     )
-    levels = F.lit(["category_month", "category", "month", "total"])
+    levels = F.lit(list(ROLLUP_LEVELS))
     per_symbol = (
         with_asset(monthly, assets)
         .withColumn("trade_month", F.date_format("month", "yyyy-MM"))
         .groupingSets(
-            [["symbol", "asset_category", "trade_month"], ["symbol", "asset_category"], ["symbol", "trade_month"], ["symbol"]],
+            [["symbol", *kept] for kept in ROLLUP_LEVELS.values()],
             "symbol",
             "asset_category",
             "trade_month",
@@ -65,13 +73,14 @@ def category_turnover(ticks: DataFrame, assets: DataFrame) -> DataFrame:
 
 def intraday_profile(ticks: DataFrame) -> DataFrame:
     """How much each symbol trades and moves at each UTC hour of the day. A median spans one bar per day."""
+    symbol_trades = F.sum(F.sum("trade_count")).over(Window.partitionBy("symbol"))
     return (
         hourly_bars(ticks.where(is_priced()))
         .groupBy("symbol", hour_of_day(F.unix_millis("window_start")).alias("hour_of_day"))
         .agg(
             F.count("*").alias("bar_count"),
             F.sum("trade_count").alias("trade_count"),
-            (F.sum("trade_count") / F.sum(F.sum("trade_count")).over(Window.partitionBy("symbol"))).alias("trade_share"),
+            (F.sum("trade_count") / symbol_trades).alias("trade_share"),
             F.median("volume").alias("median_volume"),
             F.median("relative_spread").alias("median_relative_spread"),
         )

@@ -35,7 +35,9 @@ def minute_bars(ticks: DataFrame, lengths: Sequence[int] = (1, 5, 15)) -> DataFr
 def calendar_bars(ticks: DataFrame) -> DataFrame:
     """Daily, weekly (from Monday) and monthly bars, each with its change from the symbol's preceding one."""
     day = F.col("trade_date")
-    periods = F.create_map(F.lit("day"), day, F.lit("week"), F.trunc(day, "week"), F.lit("month"), F.trunc(day, "month"))
+    periods = F.map_from_arrays(
+        F.lit(["day", "week", "month"]), F.array(day, F.trunc(day, "week"), F.trunc(day, "month"))
+    )
     days = daily_bars(ticks).select("*", F.explode(periods).alias("grain", "period_start"))
     previous_close = F.lag("close").over(Window.partitionBy("symbol", "grain").orderBy("period_start"))
     key = ("grain", "symbol", "period_start")

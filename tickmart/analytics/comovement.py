@@ -58,7 +58,7 @@ def correlation_clusters(
     members = (
         series.join(components, "symbol", "left")
         .join(condensed.groupBy("symbol").agg(F.sum("links").alias("links")), "symbol", "left")
-        .select("symbol", F.coalesce("component", "symbol").alias("cluster_id"), F.zeroifnull("links").alias("link_count"))
+        .withColumns({"cluster_id": F.coalesce("component", "symbol"), "link_count": F.zeroifnull("links")})
     )
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return members.join(sizes, "cluster_id").select("symbol", "cluster_id", "cluster_size", "link_count")

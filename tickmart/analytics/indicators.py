@@ -50,7 +50,8 @@ def macd(ticks: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> D
         averages = {f"ema_{length}": _smooth(close, 2 / (length + 1)) for length in (fast, slow)}
         line = averages[f"ema_{fast}"] - averages[f"ema_{slow}"]
         lines = {"macd": line, "macd_signal": _smooth(line, 2 / (signal + 1))}
-        denoised = {name: np.where(abs(values) < close / MACD_RESOLUTION, 0.0, values) for name, values in lines.items()}
+        noise = close / MACD_RESOLUTION
+        denoised = {name: np.where(abs(values) < noise, 0.0, values) for name, values in lines.items()}
         return bars.assign(**averages, **denoised)
 
     added = f"ema_{fast} double, ema_{slow} double, macd double, macd_signal double"

@@ -118,7 +118,9 @@ CONDITION_CODE_TOTALS = """
 SELECT symbol, code, count(*) AS trade_count, sum(volume) AS volume, count(*) / any_value(all_trades) AS trade_share
 FROM (
     SELECT *, unnest(if(len(codes) = 0, ['(none)'], codes)) AS code
-    FROM (SELECT *, list_distinct(conditions) AS codes, count(*) OVER (PARTITION BY symbol) AS all_trades FROM raw_trades)
+    FROM (
+        SELECT *, list_distinct(conditions) AS codes, count(*) OVER (PARTITION BY symbol) AS all_trades FROM raw_trades
+    )
 ) GROUP BY symbol, code
 """
 
@@ -168,7 +170,8 @@ WITH bars AS {PRICED_HOURLY_BARS}
 SELECT symbol, max_drawdown,
        (SELECT min(window_start) FROM bars WHERE symbol = w.symbol AND close = w.peak) AS peak_at,
        peak AS peak_price, window_start AS trough_at, close AS trough_price,
-       (SELECT min(window_start) FROM bars WHERE symbol = w.symbol AND window_start > w.window_start AND close >= w.peak)
+       (SELECT min(window_start) FROM bars
+        WHERE symbol = w.symbol AND window_start > w.window_start AND close >= w.peak)
            AS recovered_at
 FROM (
     SELECT DISTINCT ON (symbol) *, 1 - close / peak AS max_drawdown
@@ -245,7 +248,8 @@ SELECT symbol, row_number() OVER versions::INT AS version, revision_date AS vali
 FROM (
     SELECT * FROM (
         SELECT DISTINCT ON (symbol, revision_date) * FROM {_DATED_TARGETS} ORDER BY (ingested_at, {TARGET_VALUES}) DESC
-    ) QUALIFY [{TARGET_VALUES}] IS DISTINCT FROM lag([{TARGET_VALUES}]) OVER (PARTITION BY symbol ORDER BY revision_date)
+    )
+    QUALIFY [{TARGET_VALUES}] IS DISTINCT FROM lag([{TARGET_VALUES}]) OVER (PARTITION BY symbol ORDER BY revision_date)
 ) WINDOW versions AS (PARTITION BY symbol ORDER BY revision_date)
 """
 
@@ -308,12 +312,14 @@ def _known_each_day(rows: str, columns: str, order: str) -> str:
     )"""
 
 
+_TARGET_ORDER = f"last_updated, ingested_at, {TARGET_VALUES}"
+
 ADVISOR_DAILY_HISTORY = f"""
 SELECT symbol, as_of_date, current_price, target_median, {OUTLOOK}, {CONSENSUS}
 FROM (
     SELECT * REPLACE (coalesce(target_median, 0) AS target_median)
     FROM {_known_each_day(TICKS, "price AS current_price", "seq")}
-    LEFT JOIN {_known_each_day(f"({STG_PRICE_TARGETS})", "target_median", f"last_updated, ingested_at, {TARGET_VALUES}")}
+    LEFT JOIN {_known_each_day(f"({STG_PRICE_TARGETS})", "target_median", _TARGET_ORDER)}
         USING (symbol, as_of_date)
     LEFT JOIN {_known_each_day(f"({STG_RECOMMENDATIONS})", RATING_COUNTS, f"period, ingested_at, {RATING_COUNTS}")}
         USING (symbol, as_of_date)

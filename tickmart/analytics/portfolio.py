@@ -30,13 +30,14 @@ def watchlist_risk(
         .agg(F.avg("daily_return").alias("list_return"))
     )
     tail_place = F.ceil(F.count("*") * tail_percent / 100).cast("int")
+    tail_return = F.element_at(F.sort_array(F.collect_list("list_return")), tail_place)
     return (
         daily.groupBy("watchlist_id")
         .agg(
             F.count("*").alias("day_count"),
             F.stddev_samp("list_return").alias("volatility"),
             F.min("list_return").alias("worst_return"),
-            (0.0 - budget * F.element_at(F.sort_array(F.collect_list("list_return")), tail_place)).alias("value_at_risk"),
+            (0.0 - budget * tail_return).alias("value_at_risk"),
         )
         .where(F.col("day_count") >= MIN_RETURNS)
     )

@@ -207,7 +207,8 @@ def fit_gain_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 def advisor_bulk_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all logged what-if questions."""
     current = current_advice(_ticks(spark, data_dir), _targets(spark, data_dir))
-    return advice.answer_requests(load(spark, data_dir, "advisor_requests"), load(spark, data_dir, "watchlists"), current)
+    requests, watchlists = load(spark, data_dir, "advisor_requests"), load(spark, data_dir, "watchlists")
+    return advice.answer_requests(requests, watchlists, current)
 
 
 def approx_trade_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

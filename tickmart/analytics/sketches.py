@@ -54,7 +54,8 @@ def distinct_activity(sketches: DataFrame) -> DataFrame:
     ).unpivot(sketches.columns, ["day", "month", "all"], "grain", "period_label")
     return labelled.groupBy("grain", "period_label").agg(
         F.sum("row_count").alias("row_count"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"distinct_{name}") for name in ("trades", "price_levels")],
+        F.hll_sketch_estimate(F.hll_union_agg("trades")).alias("distinct_trades"),
+        F.hll_sketch_estimate(F.hll_union_agg("price_levels")).alias("distinct_price_levels"),
     )
 
 

@@ -138,7 +138,8 @@ def revision_impact(ticks: DataFrame, targets: DataFrame, days: int = 3) -> Data
         revision_days.join(daily, ["symbol", "trade_date"], "left")
         .groupBy("symbol", "revision_date")
         .agg(
-            *[F.zeroifnull(total(name, side)).alias(f"{name}_{side}") for name in ("trades", "volume") for side in sides],
+            *[F.zeroifnull(total("trades", side)).alias(f"trades_{side}") for side in sides],
+            *[F.zeroifnull(total("volume", side)).alias(f"volume_{side}") for side in sides],
             *[(total("turnover", side) / total("volume", side)).alias(f"vwap_{side}") for side in sides],
         )
         .withColumn("price_ratio", F.try_divide("vwap_after", "vwap_before"))

@@ -23,7 +23,9 @@ def volatility_leaders(ticks: DataFrame, assets: DataFrame, top: int = 5) -> Dat
         with_asset(peaks.select("symbol", "trade_date", "peak.*"), assets)
         .withColumn("spread_rank", F.row_number().over(widest_first))
         .where(F.col("spread_rank") <= top)
-        .select("trade_date", "asset_category", "spread_rank", "symbol", "window_start", "relative_spread", "trade_count")
+        .select(
+            "trade_date", "asset_category", "spread_rank", "symbol", "window_start", "relative_spread", "trade_count"
+        )
     )
 
 

@@ -124,7 +124,7 @@ def _live(options: argparse.Namespace) -> None:
     spark = get_session()
     job_type, table = LIVE_JOBS[options.job]
     job, stream = job_type(spark, options.table), stream_files(spark, options.input, table)
-    run_until(lambda interval: job.start(stream, interval), options.interval, None if options.once else _stop_on_signal())
+    run_until(partial(job.start, stream), options.interval, None if options.once else _stop_on_signal())
 
 
 def _archive(options: argparse.Namespace) -> None:

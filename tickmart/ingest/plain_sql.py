@@ -127,7 +127,8 @@ FROM (
     SELECT 'price_targets', symbol, ingested_at FROM ({LOAD_PRICE_TARGETS}) JOIN target_responses USING (response_id)
     WHERE request_symbol IN (FROM watched)
     UNION ALL
-    SELECT 'recommendations', symbol, ingested_at FROM ({LOAD_RECOMMENDATIONS}) JOIN rating_responses USING (response_id)
+    SELECT 'recommendations', symbol, ingested_at
+    FROM ({LOAD_RECOMMENDATIONS}) JOIN rating_responses USING (response_id)
     WHERE request_symbol IN (FROM watched)
 ) GROUP BY ALL
 """

@@ -40,7 +40,8 @@ def measured_bars(ticks: DataFrame) -> DataFrame:
     return (
         hourly_bars(ticks.where(is_priced()))
         .withColumns({"log_return": F.log(F.col("close") / F.lag("close").over(history)), "hours": hours})
-        .select("symbol", "window_start", "log_return", "relative_spread", "volume", "trade_count", measures.alias("measures"))
+        .withColumn("measures", measures)
+        .select("symbol", "window_start", "log_return", "relative_spread", "volume", "trade_count", "measures")
     )
 
 
@@ -71,7 +72,7 @@ def score_bars(bars: DataFrame, norms: DataFrame) -> DataFrame:
 
 def _norms(bars: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
     values = [F.col("measures")[i] for i in range(len(MEASURES))]
-    scales = [F.greatest(F.stddev_pop(value), F.lit(least)) for value, least in zip(values, MEASURES.values(), strict=True)]
+    scales = [F.greatest(F.stddev_pop(values[i]), F.lit(least)) for i, least in enumerate(MEASURES.values())]
 
     def correlation(i: int, j: int) -> Column:
         return F.covar_pop(values[i], values[j]) / (scales[i] * scales[j])

@@ -35,7 +35,8 @@ def direction_examples(ticks: DataFrame, targets: DataFrame, recommendations: Da
     history = Window.partitionBy("symbol").orderBy("trade_date")
 
     def move(value: Column, base: Column) -> Column:
-        return F.greatest(F.least(F.zeroifnull(F.log(F.try_divide(value, base))), F.lit(LARGEST_MOVE)), F.lit(-LARGEST_MOVE))
+        log_ratio = F.zeroifnull(F.log(F.try_divide(value, base)))
+        return F.greatest(F.least(log_ratio, F.lit(LARGEST_MOVE)), F.lit(-LARGEST_MOVE))
 
     def before(value: Column, days: int) -> Column:
         return F.lag(value, days).over(history)
@@ -77,7 +78,7 @@ def walk_forward(examples: DataFrame, models_path: str, min_training_days: int =
         return rows.select("symbol", "trade_date", "model_month", "close", *predicted, "went_up")
 
     def predict(month: date) -> DataFrame:
-        known = days.where(F.col("next_date") < month).select("features", F.col("went_up").cast("double").alias("label"))
+        known = days.where(F.col("next_date") < month).withColumn("label", F.col("went_up").cast("double"))
         path = f"{models_path}/{month:%Y-%m}"
         LogisticRegression(family="binomial", regParam=RIDGE, tol=1e-4).fit(known).save(path)
         scored = LogisticRegressionModel.load(path).transform(days.where(F.col("model_month") == month))

@@ -45,7 +45,8 @@ def cluster_profiles(profiles: DataFrame, means: Table, clusters: int = 5, resta
 
     squares = F.zip_with("profile", "mean_profile", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(means.read(), "group").select("symbol", "trade_count", "cluster_no", distance.alias("distance"))
+    members = assigned.join(means.read(), "group")
+    return members.select("symbol", "trade_count", "cluster_no", distance.alias("distance"))
 
 
 def _assign(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:

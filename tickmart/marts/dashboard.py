@@ -63,7 +63,8 @@ def trend_series(bars: DataFrame, symbols: DataFrame | Iterable[str], start: Ins
     in_range = (F.col("window_start") >= at(start)) & (F.col("window_start") < at(end))
     point_no = F.row_number().over(Window.partitionBy("symbol").orderBy("window_start"))
     values = ("open", "high", "low", "close", "avg_price", "price_spread", "relative_spread")
-    return of_symbols(bars, symbols).where(in_range).select("symbol", "window_start", point_no.alias("point_no"), *values)
+    chosen = of_symbols(bars, symbols).where(in_range)
+    return chosen.select("symbol", "window_start", point_no.alias("point_no"), *values)
 
 
 def quote_board(ticks: DataFrame) -> DataFrame:

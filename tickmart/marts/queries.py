@@ -54,7 +54,8 @@ def advisor_what_if(
 
 def asset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total volume, trades and hourly bars of each traded asset."""
-    return dashboard.asset_totals(ohlcv.ohlcv_mart(load(spark, data_dir, "raw_trades"), load(spark, data_dir, "assets")))
+    mart = ohlcv.ohlcv_mart(load(spark, data_dir, "raw_trades"), load(spark, data_dir, "assets"))
+    return dashboard.asset_totals(mart)
 
 
 def trend_series(

@@ -16,15 +16,16 @@ ROW_BITS = 33
 SEGMENT_BITS = 16
 
 
-def sort_by_range(rows: DataFrame, *order: Column | str) -> DataFrame:
+def sort_by_range(rows: DataFrame, *order: Column | str, partitions: int | None = None) -> DataFrame:
     """Sort into partitions of about equal size that follow each other in ``order``.
 
     Rows that tie on the whole order are told apart by their input partition, so that even a mass of
-    identical copies is spread over several tasks.
+    identical copies is spread over several tasks. Without ``partitions`` they are sized by their bytes.
     """
+    count = [partitions] if partitions else []
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*count, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
     )
@@ -35,7 +36,8 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
 
     Range bounds are sampled anew on each evaluation: materialize the result before reading it twice.
     """
-    return sort_by_range(rows, *order).withColumn("position", F.monotonically_increasing_id())
+    ordered = sort_by_range(rows, *order, partitions=_shuffle_partitions(rows))
+    return ordered.withColumn("position", F.monotonically_increasing_id())
 
 
 def segment() -> Column:
@@ -58,4 +60,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     The count is explicit because adaptive execution sizes partitions by their bytes before that step.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -27,15 +27,14 @@ class BarTable:
                 "trade_month": F.trunc(utc_date("window_start"), "month"),
             }
         )
-        self.table.merge(summaries, _combine, run)
+        self.table.upsert(summaries, ["symbol", "window_start"], run, _combine)
 
     def read(self) -> DataFrame:
         """The bars, with the first and last run that brought each a trade."""
         return finish(self.table.read())
 
 
-def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-    summaries = stored.unionByName(new)
+def _combine(summaries: DataFrame) -> DataFrame:
     return summaries.groupBy("symbol", "window_start", "trade_month").agg(
         *combined_summary(), F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")
     )

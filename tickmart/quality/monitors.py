@@ -98,7 +98,9 @@ def feed_outages(ticks: DataFrame, min_gap_seconds: int = 300, late_after_ms: in
     slots = ticks.groupBy((stored_us - F.pmod(stored_us, min_gap_us)).alias("slot")).agg(
         F.min("ingested_at").alias("gap_end"), F.max("ingested_at").alias("last_stored")
     )
-    edges = with_earlier_max(slots, "gap_start", keys=[], segment=utc_date("gap_end"), order="slot", value="last_stored")
+    edges = with_earlier_max(
+        slots, "gap_start", keys=[], segment=utc_date("gap_end"), order="slot", value="last_stored"
+    )
     gap_seconds = F.floor((F.unix_micros("gap_end") - F.unix_micros("gap_start")) / MICROS_PER_SECOND)
     gaps = edges.select("gap_start", "gap_end", gap_seconds.alias("gap_seconds")).where(
         F.col("gap_seconds") >= min_gap_seconds

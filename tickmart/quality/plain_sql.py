@@ -4,7 +4,8 @@ from tickmart.operators.plain_sql import HOURLY_BARS, PRICED_TICKS, TICKS, bars_
 
 DQ_NOT_NULL = " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, column_name, row_count, row_count - filled AS null_count, filled = row_count AS passed
+    SELECT '{table}' AS table_name, column_name, row_count, row_count - filled AS null_count,
+           filled = row_count AS passed
     FROM (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM {table})
     UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE row_count)))
     """

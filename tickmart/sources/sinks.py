@@ -39,7 +39,7 @@ def upsert_stream(aggregates: DataFrame, table: Table, key: str, interval: float
         with cached(changed):
             # The aggregation's state is only saved if the batch is computed, even when it is a repeat.
             changed.count()
-            table.upsert(changed, key, batch)
+            table.upsert(changed, [key], batch)
 
     return for_each_batch(aggregates, table.path, interval, store)
 

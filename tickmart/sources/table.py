@@ -118,25 +118,28 @@ class Table:
         retired = set(map(str, partitions))
         self._write(rows, lambda folder: _partition_of(folder) not in retired, audit, batch)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int) -> None:
-        """Replace the partitions that ``rows`` fall in with ``combine(stored, rows)``, once per batch.
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: list[str],
+        batch: int,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Put ``rows`` in place of the stored rows with the same non-null ``keys``, once per batch.
 
-        Other partitions are neither read nor written. An empty table takes ``rows`` as they are.
+        With ``combine``, both are kept and reduced by it. Only the partitions that ``rows`` fall in are
+        read and rewritten, and in those the rows of other keys are merely copied.
         """
         if self.has_batch(batch):
             return
         if not self.partitions():
             self.replace(rows, batch=batch)
-        elif self.partition_by is None:
-            self.replace(combine(self.read(), rows), batch=batch)
-        else:
-            with cached(rows):
-                touched = partition_values(rows, self.partition_by)
-                self.replace_partitions(combine(self.read(touched), rows), touched, batch=batch)
-
-    def upsert(self, rows: DataFrame, key: str, batch: int) -> None:
-        """Insert ``rows`` in place of the stored rows with the same key, once per batch."""
-        self.merge(rows, lambda stored, new: new.unionByName(stored.join(new, key, "left_anti")), batch)
+            return
+        with cached(rows):
+            touched = partition_values(rows, self.partition_by) if self.partition_by else self.partitions()
+            stored = self.read(touched)
+            revised = combine(rows.unionByName(stored.join(rows, keys, "left_semi"))) if combine else rows
+            self.replace_partitions(revised.unionByName(stored.join(rows, keys, "left_anti")), touched, batch=batch)
 
     def unpublished_folders(self) -> list[str]:
         """Superseded, rejected or unfinished data folders, for the site's retention job."""
@@ -150,10 +153,11 @@ class Table:
         before = self._pointer()
         write = f"write_id={before.number + 1}-{uuid4().hex[:8]}"
         self._arrange(rows).write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+        written = self._partition_folders(write) if self.partition_by else [write]
         after = _Pointer(
             number=before.number + 1,
             schema=rows.schema.jsonValue(),
-            folders=[*filter(keep, before.folders), *(self._partition_folders(write) if self.partition_by else [write])],
+            folders=[*filter(keep, before.folders), *written],
             batch=before.batch if batch is None else batch,
         )
         if audit is not None:

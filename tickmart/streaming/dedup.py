@@ -30,7 +30,9 @@ class UniqueTrades(LiveTable):
             return
         with cached(trades):
             stored = self.table.read(partition_values(trades, "trade_date"))
-            self.table.append(trades.join(stored, TRADE_COLUMNS, "left_anti"), batch=batch)
+            # In this direction a small batch is broadcast, and the stored days are scanned but not shuffled.
+            known = stored.join(trades, TRADE_COLUMNS, "left_semi")
+            self.table.append(trades.join(known, TRADE_COLUMNS, "left_anti"), batch=batch)
 
     def read(self) -> DataFrame:
         """The stored trades."""

@@ -1,5 +1,7 @@
 """Live tumbling, sliding and session windows over trade time."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,12 +35,13 @@ class SlidingActivity(LiveTable):
             .withColumn("start", F.col("first_step") * self.step_ms)
             .withColumn("start_date", date_of(F.col("start")))
         )
-        self.table.merge(self._total(periods), lambda stored, new: self._total(stored.unionByName(new)), batch)
+        self.table.upsert(self._total(periods), ["symbol", "start"], batch, self._total)
 
     def read(self) -> DataFrame:
         """One row per symbol and period with trades."""
         price_spread = (F.col("high") - F.col("low")).alias("price_spread")
-        return self.table.read().select("symbol", F.timestamp_millis("start").alias("window_start"), *ACTIVITY, price_spread)
+        window_start = F.timestamp_millis("start").alias("window_start")
+        return self.table.read().select("symbol", window_start, *ACTIVITY, price_spread)
 
     @staticmethod
     def _total(periods: DataFrame) -> DataFrame:
@@ -63,15 +66,15 @@ class TradeBursts(LiveTable):
             .groupBy("symbol", trade_date(), period_no(F.col("timestamp"), self.pause_ms))
             .agg(F.min("timestamp").alias("first_ms"), F.max("timestamp").alias("last_ms"), *_total_activity())
         )
-        day = ("symbol", "trade_date")
-        self.table.merge(self._unite(spans, *day), lambda stored, new: self._unite(stored.unionByName(new), *day), batch)
+        day = ["symbol", "trade_date"]
+        self.table.upsert(self._unite(spans, day), day, batch, partial(self._unite, keys=day))
 
     def read(self) -> DataFrame:
         """One row per burst, including each symbol's last, which may still grow."""
         pieces = self.table.read().drop("trade_date")
         earliest, latest = F.col("first_ms") - self.pause_ms, F.col("last_ms") + self.pause_ms
         near_midnight = period_no(earliest, DAY_MS) != period_no(latest, DAY_MS)
-        bursts = pieces.where(~near_midnight).unionByName(self._unite(pieces.where(near_midnight), "symbol"))
+        bursts = pieces.where(~near_midnight).unionByName(self._unite(pieces.where(near_midnight), ["symbol"]))
         return bursts.select(
             "symbol",
             F.timestamp_millis("first_ms").alias("first_trade_at"),
@@ -79,7 +82,7 @@ class TradeBursts(LiveTable):
             *ACTIVITY,
         )
 
-    def _unite(self, spans: DataFrame, *keys: str) -> DataFrame:
+    def _unite(self, spans: DataFrame, keys: list[str]) -> DataFrame:
         """Merge the spans of a group that overlap or are at most one pause apart."""
         pause = F.col("first_ms") - F.max("last_ms").over(earlier_rows(keys, "first_ms"))
         burst_no = F.count_if("follows_pause").over(Window.partitionBy(*keys).orderBy("first_ms"))
