@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import run_sql
+from tests.support import assert_rows, run_sql
 from tickmart.cli import main
 from tickmart.ingest.plain_sql import INGEST_TRADES
 from tickmart.sources.table import Table
@@ -27,10 +27,17 @@ def test_from_landed_files_to_answers(spark, rough_dir, tmp_path, monkeypatch, c
     run("what-if", "--warehouse", warehouse, "--budget", 500, "--target-profit", 1)
     assert "BOLT" in capsys.readouterr().out
 
-    run("live", "unique-trades", "--once", "--input", raw / "trades", "--table", tmp_path / "unique")
+    run("live", "unique-trades", "--once", "--trades", raw / "trades", "--table", tmp_path / "unique")
     run("compact", "--input", raw / "trades", "--table", tmp_path / "compact")
     assert [Table(spark, str(tmp_path / name)).read().count() for name in ("unique", "compact")] == [watched] * 2
 
+    analysts = ("--targets", raw / "price_targets", "--recommendations", raw / "recommendations")
+    run("live", "advisor", "--once", "--trades", raw / "trades", *analysts, "--table", tmp_path / "live")
+    live = Table(spark, str(tmp_path / "live")).read().drop("last_trade_at")
+    run("sql", "SELECT * FROM raw.price_targets LIMIT 3", "--catalog", "--raw", raw, "--warehouse", warehouse)
+    assert_rows(live, spark.table("analytics.mart_investment_advisor").select(live.columns))
+    assert spark.table("raw.trades").count() == spark.table("analytics.fct_trades").count() == watched
+
 
 def test_a_replayed_day_leaves_one_unpublished_folder(spark, rough_dir, tmp_path, capsys):
     places = ("--archive", tmp_path / "archive", "--table", tmp_path / "trades")

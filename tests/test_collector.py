@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tests.support import T0, assert_rows, instant, land, rows_of
 from tickmart.ingest.collector import CollectorSettings, run_collector
 from tickmart.ingest.raw_store import RawStore
+from tickmart.plans.catalog import register_raw_tables
 from tickmart.sources.dataset import stream_files
+from tickmart.streaming.windows import LiveBars
 
 
 def frame_row(frame_id: int, *symbols: str) -> tuple:
@@ -45,6 +47,21 @@ def test_new_tables_are_readable_and_empty(spark, tmp_path):
     assert all(rows.isEmpty() for rows in (store.trades(), store.price_targets.read(), store.recommendations.read()))
 
 
+def test_registered_trades_and_a_follower_see_what_is_stored_later(spark, settings, tmp_path):
+    store, bars = RawStore(spark, settings.raw_root), LiveBars(spark, str(tmp_path / "bars"))
+    register_raw_tables(store, "early")
+    following = bars.start(stream_files(spark, store.trades_path, "raw_trades"), interval=0.2)
+    try:
+        assert spark.table("early.trades").isEmpty()
+        run_collector(spark, settings)
+        following.processAllAvailable()
+    finally:
+        following.stop()
+    register_raw_tables(store, "early")
+    assert [spark.table(f"early.{name}").count() for name in ("trades", "price_targets")] == [1, 1]
+    assert_rows(bars.read().select("symbol", "trade_count"), [("ACME", 1)])
+
+
 def test_a_restart_keeps_stored_rows_and_takes_another_analyst_snapshot(spark, settings, tmp_path):
     run_collector(spark, settings)
     land(tmp_path / "frames", "feed_frames", [frame_row(2, "BOLT")])

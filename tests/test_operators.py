@@ -12,8 +12,10 @@ from tickmart.analytics import comovement
 from tickmart.analytics import plain_sql as analytics_sql
 from tickmart.analytics import queries as analytics
 from tickmart.analytics.returns import daily_returns
-from tickmart.functions.clock import DAY_MS, MINUTE_MS
+from tickmart.functions.clock import DAY_MS, MINUTE_MS, trade_window
+from tickmart.operators import closes
 from tickmart.operators.asof import asof_join
+from tickmart.operators.bars import hourly_bars
 from tickmart.operators.components import connected_components
 from tickmart.operators.crossing import first_crossing
 from tickmart.operators.ordering import sort_by_range, with_position, with_row_no
@@ -57,6 +59,18 @@ def test_exact_percentiles(spark):
     assert_rows(exact_percentiles(rows, "key", "x", percents), expected)
 
 
+@pytest.mark.parametrize("words", [2, 2**20])
+def test_sifting_for_closes_loses_no_last_trade(spark, rough_dir, monkeypatch, words):
+    monkeypatch.setattr(closes, "MIN_INPUT_BYTES", 0)
+    monkeypatch.setattr(closes, "BITMAP_WORDS", words)
+    ticks = load(spark, rough_dir, "raw_trades")
+    assert closes.closing_ticks(ticks).count() < ticks.count() / 4
+    expected = hourly_bars(ticks).select("symbol", "window_start", "close")
+    assert_rows(closes.closes(ticks, trade_window()).drop("closed_at"), expected)
+    history = analytics.advisor_daily_history(spark, rough_dir)
+    assert_matches_sql(history, rough_dir, analytics_sql.ADVISOR_DAILY_HISTORY)
+
+
 def test_asof_join(spark):
     timelines = {"one": [5], "dense": [*range(40), 10**9], "sparse": [-(10**11), 0, 10**10], "none": []}
     times = [-(10**12), -1, 0, 4, 5, 6, 39, 40, 10**9 - 1, 10**9, 10**10, 10**13]

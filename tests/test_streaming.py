@@ -1,5 +1,6 @@
 """Live tables fed in several batches, with stops, restarts and a repeated batch."""
 
+import random
 from collections import defaultdict
 from pathlib import Path
 
@@ -110,6 +111,17 @@ def test_anchors_carry_across_segments_batches_and_restarts(spark, small_pieces,
     assert_rows(alerts.read(), alerts_by_brute_force(ticks))
 
 
+def test_anchors_pass_through_quiet_segments_and_backlogs(spark, small_pieces, tmp_path):
+    draw, price, ticks = random.Random(0), 100.0, []
+    for number in range(2000):
+        price *= 1 + draw.gauss(0, (0, 0.002, 0.02)[number // 70 % 3])
+        delay = DAY_MS if number % 200 >= 160 else 0
+        ticks.append(tick(number, price=price, at=number * 1000 - delay, stored=number * 1000))
+    alerts = PriceAlerts(spark, str(tmp_path))
+    alerts.add(frame(spark, "raw_trades", ticks), 0)
+    assert_rows(alerts.read(), alerts_by_brute_force(ticks))
+
+
 def test_a_crash_between_alerts_and_anchors_doubles_nothing(spark, tmp_path, monkeypatch):
     def crash(*_, **__):
         raise OSError("cluster lost")

@@ -49,6 +49,14 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(table, rows):
     assert not any(name.startswith("day=") for name in os.listdir(empty_write))
 
 
+def test_the_sql_form_reads_only_what_is_published(spark, table, rows):
+    table.create("day date, value int")
+    assert spark.sql(table.as_sql()).dtypes == table.read().dtypes
+    table.append(rows((MONDAY, 1), (TUESDAY, 2)))
+    table.replace_partitions(rows((TUESDAY, 3)), [TUESDAY])
+    assert_rows(spark.sql(table.as_sql()), [(MONDAY, 1), (TUESDAY, 3)])
+
+
 def test_neither_a_crash_nor_a_failed_audit_is_published(table, rows):
     def refuse(candidate: DataFrame) -> None:
         raise ValueError(f"{candidate.count()} rows")

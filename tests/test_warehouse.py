@@ -107,14 +107,16 @@ def test_a_retry_finishes_a_stopped_build_without_loading_twice(warehouse, sourc
     assert seen == [(2, 1), (2, 2)]
 
 
-@pytest.mark.parametrize(("recheck_mark", "added"), [(False, ["late"]), (True, ["late", "same second"])])
-def test_the_high_water_mark_follows_ingestion_time(spark, tmp_path, recheck_mark, added):
+@pytest.mark.parametrize(
+    ("lookback", "added"), [(None, ["late"]), (0, ["late", "same second"]), (1, ["late", "same second", "behind"])]
+)
+def test_the_high_water_mark_follows_ingestion_time(spark, tmp_path, lookback, added):
     fact = IncrementalFact(spark, str(tmp_path))
     first = [tick("loaded", stored=5000)]
     later = [*first, tick("same second", stored=5000), tick("behind", stored=4000)]
     later.append(tick("late", at=-DAY_MS, stored=6000))
     for ticks in ([], first, later, later):
-        fact.load(stage_trades(frame(spark, "raw_trades", ticks)), recheck_mark=recheck_mark)
+        fact.load(stage_trades(frame(spark, "raw_trades", ticks)), lookback_seconds=lookback)
     assert_rows(fact.table.read().select("trade_key", "load_run"), [("loaded", 2), *[(key, 3) for key in added]])
 
     fact.reload(stage_trades(frame(spark, "raw_trades", later)))

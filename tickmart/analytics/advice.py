@@ -10,6 +10,7 @@ from tickmart.functions.clock import utc_date
 from tickmart.functions.prices import percent_change
 from tickmart.ingest.watchlists import watchlist_entries
 from tickmart.marts.advisor import KNOWLEDGE, advise, newest, news
+from tickmart.operators.closes import closing_ticks
 from tickmart.operators.running import with_earlier_sum
 from tickmart.sources.scratch import materialize
 
@@ -23,9 +24,10 @@ def daily_history(ticks: DataFrame, targets: DataFrame, recommendations: DataFra
     """What the advisor would have shown at the end of each day on which a symbol's trades were stored.
 
     Only rows ingested by then count. Inputs are reduced to one row per symbol and day before the
-    running maximum, so all days together cost one scan.
+    running maximum, so all days together cost no more than one.
     """
-    daily = newest(news(ticks, targets, recommendations), "symbol", utc_date("ingested_at").alias("as_of_date"))
+    day = utc_date("ingested_at").alias("as_of_date")
+    daily = newest(news(closing_ticks(ticks, day), targets, recommendations), "symbol", day)
     so_far = Window.partitionBy("symbol").orderBy("as_of_date").rowsBetween(Window.unboundedPreceding, 0)
     known = daily.select(
         "symbol",

@@ -4,15 +4,17 @@ Ticks are reduced to bars in parallel. What one task then holds for a symbol is
 year of history, however busy the symbol is.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickmart.functions.clock import trade_window
 from tickmart.functions.prices import is_priced
 from tickmart.operators.bars import hourly_bars
+from tickmart.operators.closes import closes
 from tickmart.operators.ordering import spread
 
 # A MACD value smaller than the close divided by this is floating-point noise.
@@ -28,7 +30,7 @@ def moving_average_bands(ticks: DataFrame, short: int = 20, long: int = 50, devi
 
     centre, width = F.col(f"sma_{short}"), deviations * F.col("deviation")
     return (
-        _histories(ticks, ["close"])
+        spread(_hourly_closes(ticks), "symbol")
         .withColumn("bar_no", F.row_number().over(history))
         .withColumns(
             {
@@ -55,7 +57,7 @@ def macd(ticks: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> D
         return bars.assign(**averages, **denoised)
 
     added = f"ema_{fast} double, ema_{slow} double, macd double, macd_signal double"
-    return _per_symbol(ticks, ["close"], compute, f"window_start timestamp, close double, {added}")
+    return _per_symbol(_hourly_closes(ticks), compute, f"window_start timestamp, close double, {added}")
 
 
 def rsi_atr(ticks: DataFrame, length: int = 14) -> DataFrame:
@@ -75,7 +77,8 @@ def rsi_atr(ticks: DataFrame, length: int = 14) -> DataFrame:
         return bars.iloc[length:].drop(columns=["high", "low"]).assign(rsi=rsi, atr=atr)
 
     schema = "window_start timestamp, close double, rsi double, atr double"
-    return _per_symbol(ticks, ["close", "high", "low"], compute, schema)
+    hourly = hourly_bars(ticks.where(is_priced())).select("symbol", "window_start", "close", "high", "low")
+    return _per_symbol(hourly, compute, schema)
 
 
 def price_swings(ticks: DataFrame, fall: float = 0.95, rise: float = 1.05) -> DataFrame:
@@ -92,14 +95,14 @@ def price_swings(ticks: DataFrame, fall: float = 0.95, rise: float = 1.05) -> Da
         )
 
     schema = "turn_no bigint, turn_kind string, turn_at timestamp, turn_price double, confirmed_at timestamp"
-    return _per_symbol(ticks, ["close"], compute, schema)
+    return _per_symbol(_hourly_closes(ticks), compute, schema)
 
 
-def _turning_points(closes: list[float], fall: float, rise: float) -> tuple[list[int], list[int]]:
+def _turning_points(prices: list[float], fall: float, rise: float) -> tuple[list[int], list[int]]:
     turns, confirmations = [], []
     rising, extreme = True, 0
-    for index, close in enumerate(closes):
-        best = closes[extreme]
+    for index, close in enumerate(prices):
+        best = prices[extreme]
         extends, reverses = (close > best, close <= best * fall) if rising else (close < best, close >= best * rise)
         if reverses:
             turns.append(extreme)
@@ -115,16 +118,14 @@ def _smooth(values: np.ndarray, weight: float) -> np.ndarray:
     return pd.Series(values).ewm(alpha=weight, adjust=False).mean().to_numpy()
 
 
-def _per_symbol(
-    ticks: DataFrame, columns: Sequence[str], compute: Callable[[pd.DataFrame], pd.DataFrame], schema: str
-) -> DataFrame:
+def _hourly_closes(ticks: DataFrame) -> DataFrame:
+    return closes(ticks.where(is_priced()), trade_window()).drop("closed_at")
+
+
+def _per_symbol(hourly: DataFrame, compute: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Run a recurrence, which no window function can express, over each symbol's bars in time order."""
 
     def in_time_order(bars: pd.DataFrame) -> pd.DataFrame:
         return compute(bars.sort_values("window_start", ignore_index=True))
 
-    return _histories(ticks, columns).groupBy("symbol").applyInPandas(in_time_order, f"symbol string, {schema}")
-
-
-def _histories(ticks: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return spread(hourly_bars(ticks.where(is_priced())).select("symbol", "window_start", *columns), "symbol")
+    return spread(hourly, "symbol").groupBy("symbol").applyInPandas(in_time_order, f"symbol string, {schema}")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickmart.functions.clock import trade_date
 from tickmart.functions.prices import change_rate, is_priced
-from tickmart.operators.bars import daily_bars
+from tickmart.operators.closes import closes
 
 # Statistics of fewer returns than this are not reported.
 MIN_RETURNS = 20
@@ -14,7 +15,7 @@ def daily_returns(ticks: DataFrame) -> DataFrame:
     """``daily_return`` per ``symbol`` and ``trade_date``: the close against that of its previous traded day."""
     previous_close = F.lag("close").over(Window.partitionBy("symbol").orderBy("trade_date"))
     return (
-        daily_bars(ticks.where(is_priced()))
+        closes(ticks.where(is_priced()), trade_date())
         .select("symbol", "trade_date", change_rate(previous_close, F.col("close")).alias("daily_return"))
         .where(F.isnotnull("daily_return"))
     )

@@ -7,6 +7,7 @@ from tickmart.functions.clock import MINUTE_MS, trade_window, utc_date
 from tickmart.functions.prices import is_priced
 from tickmart.marts.staging import with_asset
 from tickmart.operators.bars import bars, hourly_bars
+from tickmart.operators.closes import closes
 
 
 def volatility_leaders(ticks: DataFrame, assets: DataFrame, top: int = 5) -> DataFrame:
@@ -62,7 +63,7 @@ def max_drawdown(ticks: DataFrame) -> DataFrame:
     )
     has_recovered = (F.col("window_start") > F.col("worst.trough_at")) & (F.col("close") >= F.col("worst.peak_price"))
     return (
-        hourly_bars(ticks.where(is_priced()))
+        closes(ticks.where(is_priced()), trade_window())
         .withColumn("peak", F.min(peak).over(history.orderBy("window_start")))
         .withColumn("worst", F.min_by(fall, F.struct(-drawdown, "window_start")).over(history))
         .groupBy("symbol")

@@ -7,6 +7,7 @@ import os
 import signal
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from importlib import import_module
 from threading import Event
 
@@ -17,6 +18,7 @@ from tickmart.ingest.collector import CollectorSettings, run_collector
 from tickmart.ingest.raw_store import BATCH_INTERVAL_SECONDS, RawStore
 from tickmart.marts.dashboard import what_if
 from tickmart.plans.backfill import archive_frames, backfill_trades
+from tickmart.plans.catalog import register_raw_tables, register_warehouse
 from tickmart.plans.compaction import compact_trades
 from tickmart.plans.fact import first_copies
 from tickmart.plans.warehouse import Sources, Warehouse, query_live
@@ -24,7 +26,8 @@ from tickmart.session import get_session
 from tickmart.sources.dataset import read_files, stream_files
 from tickmart.sources.sinks import run_until
 from tickmart.sources.table import Table
-from tickmart.streaming.alerts import PriceAlerts
+from tickmart.streaming.advisor import LiveAdvisor
+from tickmart.streaming.alerts import PriceAlerts, TargetBreaches
 from tickmart.streaming.dedup import UniqueTrades
 from tickmart.streaming.feed_health import FeedHealth
 from tickmart.streaming.live_table import REFRESH_SECONDS
@@ -32,14 +35,22 @@ from tickmart.streaming.windows import LiveBars, SlidingActivity, TradeBursts
 
 QUERY_PACKAGES = ("ingest", "marts", "plans", "quality", "analytics", "streaming", "learning")
 
-# The live jobs that follow a single stream, with the table whose schema that stream has.
+# Each live job with the inputs that it follows as streams, and those that it reads once.
 LIVE_JOBS = {
-    "bars": (LiveBars, "raw_trades"),
-    "activity": (SlidingActivity, "raw_trades"),
-    "bursts": (TradeBursts, "raw_trades"),
-    "unique-trades": (UniqueTrades, "raw_trades"),
-    "alerts": (PriceAlerts, "raw_trades"),
-    "feed-health": (FeedHealth, "feed_frames"),
+    "bars": (LiveBars, ["trades"], []),
+    "activity": (SlidingActivity, ["trades"], []),
+    "bursts": (TradeBursts, ["trades"], []),
+    "unique-trades": (UniqueTrades, ["trades"], []),
+    "alerts": (PriceAlerts, ["trades"], []),
+    "advisor": (LiveAdvisor, ["trades", "targets", "recommendations"], []),
+    "breaches": (TargetBreaches, ["frames"], ["targets"]),
+    "feed-health": (FeedHealth, ["frames"], []),
+}
+LIVE_INPUTS = {
+    "trades": "raw_trades",
+    "targets": "raw_price_targets",
+    "recommendations": "raw_recommendations",
+    "frames": "feed_frames",
 }
 
 
@@ -97,6 +108,7 @@ def _refresh(options: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, options.warehouse, options.full_refresh)
     report = warehouse.refresh_with_retry(sources, options.retries, options.retry_delay)
     report.to_frame(spark).show(truncate=False)
+    _update_catalog(spark, options)
     return 0 if report.succeeded else 1
 
 
@@ -104,6 +116,7 @@ def _sql(options: argparse.Namespace) -> None:
     """Answer SQL text over a built warehouse, or straight from the raw tables."""
     spark = get_session()
     sources = _sources(spark, options)
+    _update_catalog(spark, options)
     if options.warehouse:
         Warehouse(spark, options.warehouse).register_views(sources)
         _deliver(spark.sql(options.text), options)
@@ -120,11 +133,16 @@ def _what_if(options: argparse.Namespace) -> None:
 
 
 def _live(options: argparse.Namespace) -> None:
-    """Keep a table current from a folder of raw trades, or of frames for feed-health."""
+    """Keep a table current from folders of raw rows or frames until stopped."""
+    job_type, followed, static = LIVE_JOBS[options.job]
+    paths = vars(options)
+    if missing := [f"--{name}" for name in followed + static if not paths[name]]:
+        raise UsageError(f"{options.job} needs {', '.join(missing)}")
     spark = get_session()
-    job_type, table = LIVE_JOBS[options.job]
-    job, stream = job_type(spark, options.table), stream_files(spark, options.input, table)
-    run_until(partial(job.start, stream), options.interval, None if options.once else _stop_on_signal())
+    inputs = [stream_files(spark, paths[name], LIVE_INPUTS[name]) for name in followed]
+    inputs += [read_files(spark, paths[name], LIVE_INPUTS[name]) for name in static]
+    start = partial(job_type(spark, options.table).start, *inputs)
+    run_until(start, options.interval, None if options.once else _stop_on_signal())
 
 
 def _archive(options: argparse.Namespace) -> None:
@@ -175,6 +193,13 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources | None
     return sources._replace(raw_trades=first_copies(sources.raw_trades)) if options.drop_copies else sources
 
 
+def _update_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.catalog and options.raw:
+        register_raw_tables(RawStore(spark, options.raw))
+    if options.catalog and options.warehouse:
+        register_warehouse(Warehouse(spark, options.warehouse))
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -206,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--assets", help="CSV asset list that goes with --raw")
     sources.add_argument("--trades", help="backfilled or compacted table to take the trades from instead")
     sources.add_argument("--drop-copies", action="store_true", help="keep only the first row of each trade id")
+    sources.add_argument("--catalog", action="store_true", help="name the tables in the databases raw and analytics")
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder for the whole result as Parquet")
@@ -241,8 +267,10 @@ def _parser() -> argparse.ArgumentParser:
     ranking.add_argument("--budget", type=float, required=True)
     ranking.add_argument("--target-profit", type=float, required=True, help="in percent")
 
-    live = command("live", _live, once, input="folder to follow", table="folder of the live table")
+    live = command("live", _live, once, table="folder of the live table")
     live.add_argument("job", choices=LIVE_JOBS)
+    for option, table in LIVE_INPUTS.items():
+        live.add_argument(f"--{option}", help=f"folder with rows like those of {table}")
     live.add_argument("--interval", type=float, default=REFRESH_SECONDS, help="seconds between batches")
 
     command("archive", _archive, frames="landed frames", archive="folder of the archive")

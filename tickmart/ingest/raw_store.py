@@ -13,6 +13,7 @@ from tickmart.sources.sinks import append_stream
 from tickmart.sources.table import Table
 
 BATCH_INTERVAL_SECONDS = 2.0
+STORED_TRADES_SCHEMA = f"{TICK_SCHEMA}, ingest_date date"
 
 
 class RawStore:
@@ -56,5 +57,4 @@ class RawStore:
 
     def trades(self) -> DataFrame:
         """The ticks of all completed batches."""
-        stored = self.spark.read.schema(f"{TICK_SCHEMA}, ingest_date date").parquet(self.trades_path)
-        return stored.drop("ingest_date")
+        return self.spark.read.schema(STORED_TRADES_SCHEMA).parquet(self.trades_path).drop("ingest_date")

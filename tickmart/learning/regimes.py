@@ -20,12 +20,15 @@ from tickmart.sources import files
 DEGREES_OF_FREEDOM = 5
 LEAST_VARIANCE = 0.01
 
+# State probabilities before a symbol's first return: turbulence is the exception.
+FIRST_DAY_ODDS = (2 / 3, 1 / 3)
+
 
 class RegimeModel(NamedTuple):
     """Per state, calm first: the squared scale of returns and the probability of staying another day."""
 
-    variances: tuple[float, float] = (0.7, 3.5)
-    persistence: tuple[float, float] = (0.85, 0.85)
+    variances: tuple[float, float] = (1.0, 4.0)
+    persistence: tuple[float, float] = (0.9, 0.8)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a new JSON file."""
@@ -122,7 +125,7 @@ def _forward_backward(
     density = np.where(present[..., None], density / np.sqrt(variances), 1.0)
 
     filtered, likelihood = np.empty_like(density), 0.0
-    expected = np.array([1 - turbulent, 1 - calm]) / (2 - calm - turbulent)
+    expected = np.array(FIRST_DAY_ODDS)
     for step in range(density.shape[1]):
         joint = expected * density[:, step]
         evidence = joint.sum(axis=1, keepdims=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickmart.functions.advice import consensus_columns, outlook_columns
 from tickmart.marts.staging import with_asset
 from tickmart.operators.bars import ordered_trade
+from tickmart.operators.closes import closing_ticks
 from tickmart.quality.checks import Checks
 from tickmart.sources.schemas import RATING_COUNTS, TARGET_VALUES
 from tickmart.sources.table import Table
@@ -78,8 +79,8 @@ def advise(known: DataFrame) -> DataFrame:
 
 
 def current_advice(ticks: DataFrame, targets: DataFrame, recommendations: DataFrame | None = None) -> DataFrame:
-    """One row of advice per traded symbol, from one shuffle and no join."""
-    return advise(newest(news(ticks, targets, recommendations), "symbol"))
+    """One row of advice per traded symbol. The three inputs share one aggregation instead of being joined."""
+    return advise(newest(news(closing_ticks(ticks), targets, recommendations), "symbol"))
 
 
 def advisor_mart(ticks: DataFrame, targets: DataFrame, recommendations: DataFrame, assets: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions.advice import position_columns
-from tickmart.functions.clock import Instant, at
+from tickmart.functions.clock import Instant, at, trade_date
 from tickmart.functions.prices import percent_change, turnover
 from tickmart.ingest.watchlists import entries_of
-from tickmart.operators.bars import daily_bars
+from tickmart.operators.closes import closes
 from tickmart.operators.ordering import with_position, with_row_no
 
 # Labels of the dashboard's target column.
@@ -71,11 +71,11 @@ def quote_board(ticks: DataFrame) -> DataFrame:
     """Each symbol's last price and its change since the close of its previous trading day."""
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
     return (
-        daily_bars(ticks)
+        closes(ticks, trade_date())
         .select(
             "symbol",
             F.col("close").alias("current_price"),
-            F.timestamp_millis("last_trade.timestamp").alias("last_trade_at"),
+            F.col("closed_at").alias("last_trade_at"),
             F.lead("close").over(newest_first).alias("previous_close"),
             F.row_number().over(newest_first).alias("age"),
         )

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.operators.ordering import segment
@@ -42,17 +42,15 @@ def anchor_moves(ticks: DataFrame, band: Band) -> DataFrame:
     """
     piece = ["symbol", "segment"]
     ticks = ticks.select("symbol", "position", "trade_id", "timestamp", "price", segment().alias("segment"))
-    neighbours = (
+    # A segment whose ticks are all overtaken drops out, so the anchor must be handed on past it.
+    live_segments = (
         ticks.groupBy(*piece)
         .agg(F.max("timestamp").alias("newest"))
-        .select(
-            *piece,
-            F.max("newest").over(earlier_rows(["symbol"], "segment")).alias("newest_before"),
-            F.lead("segment").over(Window.partitionBy("symbol").orderBy("segment")).alias("next_segment"),
-        )
+        .withColumn("newest_before", F.max("newest").over(earlier_rows(["symbol"], "segment")))
+        .where(_is_not_overtaken("newest"))
+        .withColumn("next_segment", F.lead("segment").over(Window.partitionBy("symbol").orderBy("segment")))
     )
-    not_overtaken = F.col("timestamp") >= F.coalesce("newest_before", "timestamp")
-    rows = ticks.join(neighbours, piece).where(not_overtaken).drop("newest_before")
+    rows = ticks.join(live_segments, piece).where(_is_not_overtaken("timestamp")).drop("newest", "newest_before")
 
     def summarize(part: pa.Table) -> pa.Table:
         return _summary(_in_order(part), band)
@@ -68,6 +66,10 @@ def anchor_moves(ticks: DataFrame, band: Band) -> DataFrame:
     return rows.drop("next_segment").join(entries, piece, "left").groupBy(*piece).applyInArrow(replay, _MOVE)
 
 
+def _is_not_overtaken(time: str) -> Column:
+    return F.isnull("newest_before") | (F.col(time) >= F.col("newest_before"))
+
+
 def _in_order(part: pa.Table) -> pa.Table:
     order = part["position"].to_numpy().argsort()
     times = part["timestamp"].to_numpy()[order]

@@ -1,0 +1,46 @@
+"""Last prices without sorting all ticks.
+
+Breaking ties by trade id makes Spark sort an aggregate's input, which costs several times the scan.
+When only the last trade of a group is wanted, a narrow hash aggregate first finds each group's last
+millisecond, and a bitmap of those lets little else through to the sort.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickmart.operators.bars import ordered_trade
+
+# The bitmap has at most this many 64-bit words. With more groups it only gets less selective.
+BITMAP_WORDS = 2**20
+
+# Below this size the extra pass costs more than the sort that it saves.
+MIN_INPUT_BYTES = 256 * 2**20
+
+
+def closing_ticks(ticks: DataFrame, *periods: Column) -> DataFrame:
+    """A subset of ``ticks`` that includes the last trade of every symbol in each of its ``periods``."""
+    if ticks.isStreaming or _estimated_bytes(ticks) < MIN_INPUT_BYTES:
+        return ticks
+    moment = F.xxhash64("symbol", "timestamp")
+    word, bit = F.pmod(F.shiftright(moment, 6), BITMAP_WORDS), F.pmod(moment, 64).cast("int")
+    bitmap = (
+        ticks.groupBy("symbol", *periods)
+        .agg(F.max("timestamp").alias("timestamp"))
+        .groupBy(word.alias("word"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    )
+    return ticks.join(F.broadcast(bitmap), (word == F.col("word")) & (F.bit_get("bits", bit) == 1), "left_semi")
+
+
+def closes(ticks: DataFrame, period: Column) -> DataFrame:
+    """Per ``symbol`` and ``period``, the last trade's price as ``close`` and its time as ``closed_at``."""
+    last = F.max(ordered_trade())
+    return (
+        closing_ticks(ticks, period)
+        .groupBy("symbol", period)
+        .agg(last["price"].alias("close"), F.timestamp_millis(last["timestamp"]).alias("closed_at"))
+    )
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

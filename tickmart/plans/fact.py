@@ -38,21 +38,24 @@ class IncrementalFact:
             return None
         return self.table.read([max(loads, key=int)]).agg(F.unix_micros(F.max("ingested_at"))).first()[0]
 
-    def load(self, staged_trades: DataFrame, *, recheck_mark: bool = False, audit: Audit | None = None) -> None:
+    def load(
+        self, staged_trades: DataFrame, *, lookback_seconds: int | None = None, audit: Audit | None = None
+    ) -> None:
         """Append the trades ingested after the high-water mark, or all of them to an empty table.
 
-        Ingestion stamps are whole seconds, so a trade can be stored in the mark's own second after a
-        load has run. ``recheck_mark`` picks those up too, by comparing that second's keys.
+        A trade can become visible after a load although it is stamped at or a little before the mark:
+        stamps are whole seconds, and files do not land in order. ``lookback_seconds`` picks those up
+        too, by comparing the keys stamped that long before the mark or later.
         """
         rows = trade_facts(staged_trades)
         mark_us = self.high_water_mark()
         if mark_us is not None:
-            mark = F.timestamp_micros(F.lit(mark_us))
-            fresh = rows.where(F.col("ingested_at") > mark)
-            if recheck_mark:
-                at_mark = F.col("ingested_at") == mark
-                loaded = self.table.read().where(at_mark).select("trade_key")
-                fresh = fresh.unionByName(rows.where(at_mark).join(loaded, "trade_key", "left_anti"))
+            is_new = F.col("ingested_at") > F.timestamp_micros(F.lit(mark_us))
+            fresh = rows.where(is_new)
+            if lookback_seconds is not None:
+                is_recent = F.col("ingested_at") >= F.timestamp_micros(F.lit(mark_us - lookback_seconds * 1_000_000))
+                loaded = self.table.read().where(is_recent).select("trade_key")
+                fresh = fresh.unionByName(rows.where(is_recent & ~is_new).join(loaded, "trade_key", "left_anti"))
             rows = fresh
         self._store(self.table.append, rows, audit)
 

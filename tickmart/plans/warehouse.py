@@ -22,6 +22,9 @@ from tickmart.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# How much later than its neighbours a frame may land and still reach the fact without a full refresh.
+FACT_LOOKBACK_SECONDS = 15 * 60
+
 
 class Sources(NamedTuple):
     """What the build reads. The field names are also the names of their SQL views."""
@@ -209,7 +212,7 @@ class Warehouse:
             elif self.full_refresh:
                 self.fact.reload(*inputs, audit=audit)
             else:
-                self.fact.load(*inputs, recheck_mark=True, audit=audit)
+                self.fact.load(*inputs, lookback_seconds=FACT_LOOKBACK_SECONDS, audit=audit)
         except QualityError as error:
             log.error("%s: %s", model.name, error)
             return error.failures

@@ -1,11 +1,12 @@
 """Quality reports on a dataset."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.quality import checks, monitors
+from tickmart.session import run_together
 from tickmart.sources.dataset import load
 
 _PROFILED_TABLES = ("raw_trades", "feed_frames", "target_responses", "rating_responses", "assets")
@@ -19,12 +20,12 @@ def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that repeat among trades, assets and advisor requests."""
-    reports = [
-        checks.repeated_values(load(spark, data_dir, table), key).select(
-            F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "*"
-        )
-        for table, key in _KEYS.items()
-    ]
+
+    def report(table: str, key: str) -> DataFrame:
+        repeats = checks.repeated_values(load(spark, data_dir, table), key)
+        return repeats.select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "*")
+
+    reports = run_together(spark, *[partial(report, table, key) for table, key in _KEYS.items()])
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -42,7 +42,7 @@ def stream_files(
     # The file source refuses a lone file unless its name is written as a pattern.
     source = f"{parent}{separator}{{{name}}}" if files.is_file(spark, path) else path
     reader = configure(spark).readStream.schema(SCHEMAS[table]).format(file_format)
-    return _for_decoding(reader.option("maxBytesPerTrigger", batch_bytes).load(source), path, table)
+    return _for_decoding(reader.load(source, maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True), path, table)
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -93,6 +93,19 @@ class Table:
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         return self._scan(folders, pointer.schema)
 
+    def as_sql(self) -> str:
+        """A statement that reads the rows published now without this library, for use in a view."""
+        pointer = self._pointer()
+        fields = StructType.fromJson(pointer.schema).fields
+        if not pointer.folders:
+            nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in fields)
+            return f"SELECT {nulls} WHERE false"
+        levels = ", ".join(f"'{column}=' || {column}" for column in ("write_id", self.partition_by) if column)
+        return f"""
+            SELECT {", ".join(column.name for column in fields)} FROM parquet.`{files.absolute(self.spark, self.path)}`
+            WHERE concat_ws('/', {levels}) IN ({", ".join(map(repr, pointer.folders))})
+        """
+
     def create(self, schema: str) -> None:
         """Publish an empty table with a DDL schema, unless the table exists."""
         if not self.exists():
@@ -151,7 +164,7 @@ class Table:
     def _write(self, rows: DataFrame, keep: Callable[[str], bool], audit: Audit | None, batch: int | None) -> None:
         configure(rows.sparkSession)
         before = self._pointer()
-        write = f"write_id={before.number + 1}-{uuid4().hex[:8]}"
+        write = f"write_id={before.number + 1}_{uuid4().hex[:8]}"
         self._arrange(rows).write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
         written = self._partition_folders(write) if self.partition_by else [write]
         after = _Pointer(
