@@ -52,6 +52,8 @@ def test_a_replayed_day_leaves_one_unpublished_folder(spark, rough_dir, tmp_path
 def test_repeated_trades_fail_the_build_unless_copies_are_dropped(spark, rough_dir, tmp_path):
     assert run("refresh", "--warehouse", tmp_path, "--data", rough_dir) == 1
     assert run("refresh", "--warehouse", tmp_path, "--data", rough_dir, "--drop-copies", "--full-refresh") == 0
+    assert run("reconcile", "--warehouse", tmp_path, "--data", rough_dir, "--drop-copies") == 0
+    assert run("reconcile", "--warehouse", tmp_path, "--data", rough_dir) == 1
 
 
 def test_the_collector_names_its_missing_settings(capsys):

@@ -22,7 +22,7 @@ from tickmart.operators.ordering import sort_by_range, with_position, with_row_n
 from tickmart.operators.quantiles import exact_percentiles
 from tickmart.operators.running import with_earlier_max, with_earlier_sum
 from tickmart.operators.series import leading_direction
-from tickmart.quality import monitors
+from tickmart.quality import plausibility
 from tickmart.quality.plain_sql import PRICE_SPIKES
 from tickmart.sources.dataset import load
 
@@ -147,5 +147,5 @@ def test_results_do_not_depend_on_the_segments(spark, rough_dir, name):
 
 @pytest.mark.parametrize("block_rows", [3, 16])
 def test_spikes_do_not_depend_on_the_blocks(spark, rough_dir, block_rows):
-    spikes = monitors.price_spikes(load(spark, rough_dir, "raw_trades"), block_rows=block_rows)
+    spikes = plausibility.price_spikes(load(spark, rough_dir, "raw_trades"), block_rows=block_rows)
     assert_matches_sql(spikes, rough_dir, PRICE_SPIKES)

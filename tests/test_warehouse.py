@@ -11,12 +11,13 @@ from tickmart.functions.clock import DAY_MS
 from tickmart.ingest.frames import valid_ticks
 from tickmart.marts.advisor import advisor_mart
 from tickmart.marts.ohlcv import ohlcv_mart
-from tickmart.marts.staging import stage_trades, trade_facts
+from tickmart.marts.staging import first_copies, stage_trades, trade_facts
 from tickmart.operators.bars import hourly_bars
 from tickmart.plans import backfill, compaction
 from tickmart.plans.bar_table import BarTable
 from tickmart.plans.dimension import AssetDimension
-from tickmart.plans.fact import IncrementalFact, MergedFact, first_copies
+from tickmart.plans.fact import IncrementalFact, MergedFact
+from tickmart.plans.reconciliation import reconcile
 from tickmart.plans.warehouse import MODELS, Sources, Warehouse
 from tickmart.quality.checks import Checks, QualityError
 from tickmart.sources.dataset import load
@@ -123,6 +124,14 @@ def test_the_high_water_mark_follows_ingestion_time(spark, tmp_path, lookback, a
     assert fact.table.read().count() == len(later)
 
 
+def test_reconciliation_finds_trades_behind_the_mark_but_not_those_that_are_not_due(warehouse, sources):
+    loaded = tick("loaded", stored=DAY_MS)
+    warehouse.refresh(sources(loaded))
+    ticks = sources(loaded, tick("backfilled"), tick("not due", stored=2 * DAY_MS)).raw_trades
+    differences = reconcile(ticks, warehouse.read("fct_trades"), warehouse.read("mart_ohlcv"))
+    assert rows_of(differences) == [("ACME", date(2025, 1, 6), 2, 1, 1)]
+
+
 def test_merging_keeps_the_earliest_copy_and_rewrites_only_its_day(spark, tmp_path):
     fact = MergedFact(spark, str(tmp_path))
 

@@ -76,6 +76,40 @@ def backtest(history: DataFrame) -> DataFrame:
     )
 
 
+def follow_the_ranking(history: DataFrame, picks: int = 10) -> DataFrame:
+    """Week by week, the gain in percent of holding the ``picks`` top-ranked assets in equal parts.
+
+    Picks are made from what was known at the end of the week before ``week_start``, and are shown next
+    to all assets with a target. An asset without a new price in its week is taken as unchanged.
+    """
+    advice = F.struct("current_price", "target_median", "estimated_gain_3m_percent")
+    weekly = (
+        history.where(F.col("current_price") > 0)
+        .groupBy("symbol", F.date_add(F.trunc("as_of_date", "week"), 7).alias("week_start"))
+        .agg(F.max_by(advice, "as_of_date").alias("last"))
+        .select("symbol", "week_start", "last.*")
+    )
+    week_after = Window.partitionBy("symbol").orderBy(F.unix_date("week_start")).rangeBetween(7, 7)
+    gain = percent_change(F.col("current_price"), F.first("current_price").over(week_after))
+    held = materialize(weekly.withColumn("gain", gain).where(F.col("target_median") > 0))
+
+    rank = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("estimated_gain_3m_percent"), "symbol"))
+    mean_gain = F.avg(F.zeroifnull("gain"))
+    picked = (
+        held.withColumn("rank", rank)
+        .where(F.col("rank") <= picks)
+        .groupBy("week_start")
+        .agg(F.count("*").alias("pick_count"), mean_gain.alias("picks_gain_percent"))
+    )
+    return (
+        held.groupBy("week_start")
+        .agg(F.count("*").alias("asset_count"), mean_gain.alias("all_gain_percent"), F.count("gain").alias("settled"))
+        .where(F.col("settled") > 0)
+        .drop("settled")
+        .join(picked, "week_start")
+    )
+
+
 def fit_gain_factor(history: DataFrame, horizons: Sequence[int] = (30, 60, 90)) -> DataFrame:
     """The share of the analysts' upside that was really gained, by least squares through the origin.
 

@@ -65,7 +65,7 @@ def correlation_clusters(
 
 
 def market_beta(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """How strongly each symbol follows the market, whose daily move is the median of all symbols' returns."""
+    """How strongly each symbol follows the market, whose daily move is the median of one return per symbol."""
     returns = materialize(returns)
     market = returns.groupBy("trade_date").agg(F.median("daily_return").alias("market_return"))
     both_vary = _varies("daily_return") & _varies("market_return")

@@ -343,6 +343,21 @@ SELECT consensus_rating, count(*) AS call_count, count(DISTINCT symbol) AS symbo
 FROM {_SETTLED_CALLS} WHERE horizon_days = 90 GROUP BY consensus_rating
 """
 
+ADVISOR_RANKING_BACKTEST = f"""
+WITH weekly AS (
+    SELECT DISTINCT ON (symbol, week_start) *, date_trunc('week', as_of_date)::DATE + 7 AS week_start
+    FROM ({ADVISOR_DAILY_HISTORY}) WHERE current_price > 0 ORDER BY as_of_date DESC
+)
+SELECT week_start, count(*) AS asset_count, avg(coalesce(gain, 0)) AS all_gain_percent,
+       count(*) FILTER (place <= 10) AS pick_count, avg(coalesce(gain, 0)) FILTER (place <= 10) AS picks_gain_percent
+FROM (
+    SELECT a.week_start, (b.current_price / a.current_price - 1) * 100 AS gain,
+           row_number() OVER (PARTITION BY a.week_start ORDER BY a.estimated_gain_3m_percent DESC, a.symbol) AS place
+    FROM weekly a LEFT JOIN weekly b ON a.symbol = b.symbol AND b.week_start = a.week_start + 7
+    WHERE a.target_median > 0
+) GROUP BY week_start HAVING count(gain) > 0
+"""
+
 FIT_GAIN_FACTOR = f"""
 SELECT horizon_days, count(*) AS call_count, any_value(f) AS fitted_factor, sqrt(avg((y - f * x) ** 2)) AS fitted_rmse,
        sqrt(avg((y - horizon_days / 360 * x) ** 2)) AS default_rmse

@@ -199,6 +199,11 @@ def advisor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.backtest(advisor_daily_history(spark, data_dir))
 
 
+def advisor_ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly gains from holding the dashboard's ten top-ranked assets, next to holding all."""
+    return advice.follow_the_ranking(advice.daily_history(_ticks(spark, data_dir), _targets(spark, data_dir)))
+
+
 def fit_gain_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraction of the analysts' upside that was really gained after 30, 60 and 90 days."""
     return advice.fit_gain_factor(advice.daily_history(_ticks(spark, data_dir), _targets(spark, data_dir)))

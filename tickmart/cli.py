@@ -17,13 +17,15 @@ from tickmart.ingest.assets import parse_asset_lines, read_asset_lines
 from tickmart.ingest.collector import CollectorSettings, run_collector
 from tickmart.ingest.raw_store import BATCH_INTERVAL_SECONDS, RawStore
 from tickmart.marts.dashboard import what_if
+from tickmart.marts.staging import first_copies
 from tickmart.plans.backfill import archive_frames, backfill_trades
 from tickmart.plans.catalog import register_raw_tables, register_warehouse
 from tickmart.plans.compaction import compact_trades
-from tickmart.plans.fact import first_copies
+from tickmart.plans.reconciliation import reconcile
 from tickmart.plans.warehouse import Sources, Warehouse, query_live
 from tickmart.session import get_session
 from tickmart.sources.dataset import read_files, stream_files
+from tickmart.sources.scratch import materialize
 from tickmart.sources.sinks import run_until
 from tickmart.sources.table import Table
 from tickmart.streaming.advisor import LiveAdvisor
@@ -53,6 +55,8 @@ LIVE_INPUTS = {
     "frames": "feed_frames",
 }
 
+_NO_SOURCES = "give --data, or --raw with --assets"
+
 
 class UsageError(Exception):
     """The options do not add up to a job."""
@@ -104,7 +108,7 @@ def _refresh(options: argparse.Namespace) -> int:
     spark = get_session()
     sources = _sources(spark, options)
     if sources is None:
-        raise UsageError("give --data, or --raw with --assets")
+        raise UsageError(_NO_SOURCES)
     warehouse = Warehouse(spark, options.warehouse, options.full_refresh)
     report = warehouse.refresh_with_retry(sources, options.retries, options.retry_delay)
     report.to_frame(spark).show(truncate=False)
@@ -112,6 +116,18 @@ def _refresh(options: argparse.Namespace) -> int:
     return 0 if report.succeeded else 1
 
 
+def _reconcile(options: argparse.Namespace) -> int:
+    """List the days on which raw trades, fact and bars disagree. The exit status is 1 if there are any."""
+    spark = get_session()
+    sources = _sources(spark, options)
+    if sources is None:
+        raise UsageError(_NO_SOURCES)
+    warehouse = Warehouse(spark, options.warehouse)
+    differences = materialize(reconcile(sources.raw_trades, warehouse.read("fct_trades"), warehouse.read("mart_ohlcv")))
+    _deliver(differences, options)
+    return 0 if differences.isEmpty() else 1
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Answer SQL text over a built warehouse, or straight from the raw tables."""
     spark = get_session()
@@ -259,6 +275,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--retries", type=int, default=1, help="new attempts after a crash")
     refresh.add_argument("--retry-delay", type=float, default=300, help="seconds before a new attempt")
 
+    command("reconcile", _reconcile, sources, result, warehouse="folder of the analytics tables")
+
     sql = command("sql", _sql, sources, result)
     sql.add_argument("text")
     sql.add_argument("--warehouse", help="folder of the analytics tables")

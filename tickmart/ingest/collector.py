@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickmart.ingest.raw_store import BATCH_INTERVAL_SECONDS, RawStore
 from tickmart.ingest.watchlists import watched_symbols
+from tickmart.operators.stacking import stack
 from tickmart.session import run_together
 from tickmart.sources.dataset import read_files, read_payloads, stream_files
 from tickmart.sources.scratch import materialize
@@ -80,7 +81,7 @@ def stored_per_symbol(store: RawStore) -> DataFrame:
     }
     labelled = [rows.select(F.lit(name).alias("table_name"), "symbol", "ingested_at") for name, rows in tables.items()]
     return (
-        reduce(DataFrame.unionByName, labelled)
+        stack(labelled)
         .groupBy("table_name", "symbol")
         .agg(
             F.count("*").alias("row_count"),

@@ -14,6 +14,7 @@ from tickmart.functions.clock import utc_date
 from tickmart.functions.prices import is_priced
 from tickmart.marts.advisor import rating_snapshot, target_snapshot
 from tickmart.operators.bars import daily_bars
+from tickmart.operators.stacking import stack
 from tickmart.session import run_together
 from tickmart.sources.schemas import RATING_COUNTS
 from tickmart.sources.scratch import materialize
@@ -86,7 +87,7 @@ def walk_forward(examples: DataFrame, models_path: str, min_training_days: int =
 
     months = _months_with_history(days, min_training_days)
     predictions = run_together(days.sparkSession, *[partial(predict, month) for month in months])
-    return reduce(DataFrame.unionByName, predictions, report(days.where(F.lit(False)), F.lit(None).cast("double")))
+    return stack(predictions) if predictions else report(days.where(F.lit(False)), F.lit(None).cast("double"))
 
 
 def _months_with_history(days: DataFrame, min_training_days: int) -> list[date]:

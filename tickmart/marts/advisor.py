@@ -4,8 +4,6 @@ Each input is reduced by ``max`` over a struct that sorts the newest row last. M
 that, and the same structs serve the daily mart, the live stream and the point-in-time history.
 """
 
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from tickmart.functions.advice import consensus_columns, outlook_columns
 from tickmart.marts.staging import with_asset
 from tickmart.operators.bars import ordered_trade
 from tickmart.operators.closes import closing_ticks
+from tickmart.operators.stacking import stack
 from tickmart.quality.checks import Checks
 from tickmart.sources.schemas import RATING_COUNTS, TARGET_VALUES
 from tickmart.sources.table import Table
@@ -56,7 +55,7 @@ def news(ticks: DataFrame, targets: DataFrame, recommendations: DataFrame | None
     ]
     if recommendations is not None:
         parts.append(recommendations.select("symbol", "ingested_at", rating_snapshot().alias("rating")))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stack(parts)
 
 
 def newest(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Staging views, the trade fact and the asset dimension. None of them filters or deduplicates."""
+"""Staging views, the trade fact and the asset dimension. Each has exactly one row per input row."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,13 @@ def as_ticks(trades: DataFrame) -> DataFrame:
     return ticks.withColumn("timestamp", F.unix_millis("trade_timestamp")).drop("trade_timestamp")
 
 
+def first_copies(trades: DataFrame, key: str = "trade_id") -> DataFrame:
+    """Each trade's earliest-ingested row, once. Copies are reduced before the shuffle."""
+    others = F.struct(*[name for name in trades.columns if name != key])
+    firsts = trades.groupBy(key).agg(F.min_by(others, "ingested_at").alias("first"))
+    return firsts.select(key, "first.*").select(trades.columns)
+
+
 def asset_dimension(assets: DataFrame) -> DataFrame:
     """Name and category by symbol."""
     return assets.select("symbol", "asset_name", "category")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import ingest_date
-from tickmart.marts.staging import trade_facts
+from tickmart.marts.staging import first_copies, trade_facts
 from tickmart.quality.checks import Checks
 from tickmart.sources.scratch import materialize
 from tickmart.sources.table import Audit, Table, partition_values
@@ -15,13 +15,6 @@ FACT_ORDER = ("symbol", "trade_timestamp")
 FACT_CHECKS = Checks(unique="trade_key", not_null=("trade_key", "symbol"))
 
 
-def first_copies(trades: DataFrame, key: str = "trade_id") -> DataFrame:
-    """Each trade's earliest-ingested row, once. Copies are reduced before the shuffle."""
-    others = F.struct(*[name for name in trades.columns if name != key])
-    firsts = trades.groupBy(key).agg(F.min_by(others, "ingested_at").alias("first"))
-    return firsts.select(key, "first.*").select(trades.columns)
-
-
 class IncrementalFact:
     """An append-only fact with one partition per ``load_run``.
 

@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickmart.ingest.raw_store import RawStore
 from tickmart.marts import advisor, ohlcv, staging
+from tickmart.operators.stacking import stack
 from tickmart.plans.dimension import DIMENSION_CHECKS
 from tickmart.plans.fact import FACT_CHECKS, IncrementalFact
 from tickmart.quality.checks import Checks, Failures, QualityError
@@ -199,7 +200,7 @@ class Warehouse:
                 F.lit(sum(count > 0 for count in failures.values())).alias("checks_failed"),
             )
 
-        return reduce(DataFrame.unionByName, [describe(model) for model in MODELS if report.passed(model.name)])
+        return stack([describe(model) for model in MODELS if report.passed(model.name)])
 
     def _build(self, model: Model, sources: Sources) -> Failures:
         inputs = [self.read(name) for name in model.inputs]

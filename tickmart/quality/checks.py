@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.operators.stacking import stack
 from tickmart.sources.scratch import materialize
 
 # Number of failures by column and check name.
@@ -69,7 +69,7 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         ]
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-    profiles = reduce(DataFrame.unionByName, [profile(name, rows) for name, rows in tables.items()])
+    profiles = stack([profile(name, rows) for name, rows in tables.items()])
     return profiles.withColumn("passed", F.col("null_count") == 0)
 
 

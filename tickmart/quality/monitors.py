@@ -1,17 +1,14 @@
-"""Monitors of the stored data: coverage, lag, outages, late trades and bad prints."""
+"""Monitors of the stored data: coverage, lag, outages and late trades."""
 
-from functools import partial, reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import MINUTE_MS, ingest_date, trade_date, trade_time, trade_window, utc_date
-from tickmart.functions.prices import is_priced
+from tickmart.functions.clock import MINUTE_MS, ingest_date, trade_date, trade_window, utc_date
 from tickmart.ingest.analyst import is_equity
-from tickmart.operators.bars import TRADE_ORDER, bars, combined_summary, finish
-from tickmart.operators.ordering import with_position, with_row_no
+from tickmart.operators.bars import bars, combined_summary, finish
 from tickmart.operators.quantiles import exact_percentiles
 from tickmart.operators.running import with_earlier_max
+from tickmart.operators.stacking import stack
 from tickmart.sources.scratch import materialize
 
 LATE_AFTER_MS = MINUTE_MS
@@ -24,8 +21,7 @@ def symbol_coverage(ticks: DataFrame, targets: DataFrame, recommendations: DataF
     def last_seen(name: str) -> Column:
         return F.col("ingested_at").alias(f"last_{name}_ingested_at")
 
-    sightings = reduce(
-        partial(DataFrame.unionByName, allowMissingColumns=True),
+    sightings = stack(
         [
             assets.select("symbol", F.lit(True).alias("listed")),
             ticks.select("symbol", last_seen("trade")),
@@ -127,36 +123,3 @@ def late_revisions(ticks: DataFrame) -> DataFrame:
     return finish(revised.where(F.col("late_count") > 0)).select(
         "symbol", "window_start", "late_count", "trade_count", *values, *[f"old_{name}" for name in values]
     )
-
-
-def price_spikes(
-    ticks: DataFrame, reach: int = 5, above: float = 1.2, below: float = 0.8, block_rows: int = 16_384
-) -> DataFrame:
-    """Trades priced far from the median of themselves and ``reach`` trades of their symbol on each side.
-
-    All trades are numbered in order and cut into blocks. A block also gets copies of the rows just
-    outside it, so that each is a self-contained piece of work whatever the symbols' sizes.
-    """
-    priced = ticks.where(is_priced()).select("symbol", *TRADE_ORDER, "price")
-    numbered = with_row_no(with_position(priced, "symbol", *TRADE_ORDER).drop("ingested_at"), "row_no")
-
-    def block_of(shift: int) -> Column:
-        return F.floor((F.col("row_no") + shift) / block_rows)
-
-    frame = Window.partitionBy("block", "symbol").orderBy("row_no").rowsBetween(-reach, reach)
-    price, median, size = F.col("price"), F.col("local_median"), F.array_size("neighbours")
-    spikes = (
-        numbered.withColumn("block", F.explode(F.sequence(block_of(-reach), block_of(reach))))
-        .withColumn("neighbours", F.collect_list("price").over(frame))
-        .where((F.col("block") == block_of(0)) & (size >= reach))
-        # Nearly all trades are cleared by the extremes, without sorting their neighbours.
-        .where((price > F.array_min("neighbours") * above) | (price < F.array_max("neighbours") * below))
-        .withColumn("local_median", F.sort_array("neighbours")[F.shiftright(size - 1, 1)])
-        .withColumn("direction", F.when(price > median * above, "up").when(price < median * below, "down"))
-        .where(F.isnotnull("direction"))
-    )
-    first_rows = numbered.groupBy("symbol").agg(F.min("row_no").alias("first_row_no"))
-    seq_no = (F.col("row_no") - F.col("first_row_no") + 1).alias("seq_no")
-    return spikes.join(first_rows, "symbol").select(
-        "symbol", seq_no, "trade_id", trade_time(), "price", "local_median", "direction"
-    )

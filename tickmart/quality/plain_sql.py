@@ -1,5 +1,6 @@
 """The quality reports as plain DuckDB SQL, which the tests compare them with."""
 
+from tickmart.marts.plain_sql import LATEST_PRICES, LATEST_TARGETS, MART_INVESTMENT_ADVISOR, MART_OHLCV
 from tickmart.operators.plain_sql import HOURLY_BARS, PRICED_TICKS, TICKS, bars_sql
 
 DQ_NOT_NULL = " UNION ALL ".join(
@@ -87,3 +88,57 @@ FROM (
     WINDOW nearby AS (PARTITION BY symbol ORDER BY seq ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)
 ) WHERE neighbours >= 5 AND (price > local_median * 1.2 OR price < local_median * 0.8)
 """
+
+
+def _leading_date(text: str) -> str:
+    return rf"if(regexp_matches({text}, '^\d\d\d\d-\d\d-\d\d'), try_cast({text}[:10] AS DATE), NULL)"
+
+
+_FAULTS = {
+    "raw_trades": {
+        "price_not_positive": "price <= 0",
+        "volume_negative": "volume < 0",
+        "time_in_seconds": "year(epoch_ms(timestamp)) <= 1970",
+        "time_ahead_of_arrival": "timestamp - epoch_ms(ingested_at) > 60000",
+        "symbol_untidy": r"regexp_matches(symbol, '^\s|\s$|[a-z]')",
+    },
+    "raw_price_targets": {
+        "median_not_positive": "target_median <= 0",
+        "median_outside_range": "target_median NOT BETWEEN target_low AND target_high",
+        "revision_undated": f"{_leading_date('last_updated')} IS NULL",
+    },
+    "raw_recommendations": {
+        "no_ratings": "strong_buy + buy + hold + sell + strong_sell = 0",
+        "period_undated": f"{_leading_date('period')} IS NULL",
+    },
+}
+
+DQ_VALUE_FAULTS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, timezone('UTC', ingested_at)::DATE AS ingest_date, count(*) AS row_count,
+           '{fault}' AS fault, count(*) FILTER ({test}) AS fault_count
+    FROM {table} GROUP BY ingest_date
+    """
+    for table, faults in _FAULTS.items()
+    for fault, test in faults.items()
+)
+
+ADVICE_FRESHNESS = f"""
+SELECT symbol, estimated_gain_3m_percent, (epoch_ms(now) - epoch_ms(last_trade_at)) / 3600000 AS price_age_hours,
+       (now::DATE - {_leading_date("last_updated")})::INT AS target_age_days,
+       CASE WHEN price_age_hours > 96 THEN 'stale_price'
+            WHEN contains(symbol, ':') OR target_age_days <= 45 THEN 'fresh'
+            WHEN last_updated IS NULL THEN 'no_target' ELSE 'stale_target' END AS status
+FROM (SELECT *, (SELECT max(ingested_at) FROM {TICKS}) AS now FROM ({MART_INVESTMENT_ADVISOR}))
+JOIN ({LATEST_PRICES}) USING (symbol) LEFT JOIN ({LATEST_TARGETS}) USING (symbol)
+"""
+
+OHLCV_CLEAN_BARS = f"""
+WITH sound_trades AS (
+    SELECT * FROM (SELECT DISTINCT ON (trade_id) * FROM raw_trades ORDER BY ingested_at)
+    WHERE NOT ({" OR ".join(_FAULTS["raw_trades"].values())})
+), clean_trades AS (
+    SELECT * FROM sound_trades ANTI JOIN ({PRICE_SPIKES.replace("raw_trades", "sound_trades")}) USING (trade_id)
+)
+{MART_OHLCV.replace("raw_trades", "clean_trades")}
+"""

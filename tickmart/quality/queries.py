@@ -1,11 +1,13 @@
 """Quality reports on a dataset."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.quality import checks, monitors
+from tickmart.marts.ohlcv import ohlcv_mart
+from tickmart.operators.stacking import stack
+from tickmart.quality import checks, monitors, plausibility
 from tickmart.session import run_together
 from tickmart.sources.dataset import load
 
@@ -26,7 +28,7 @@ def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
         return repeats.select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "*")
 
     reports = run_together(spark, *[partial(report, table, key) for table, key in _KEYS.items()])
-    return reduce(DataFrame.unionByName, reports)
+    return stack(reports)
 
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +54,21 @@ def ohlcv_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades priced more than 20% away from their neighbours."""
-    return monitors.price_spikes(load(spark, data_dir, "raw_trades"))
+    return plausibility.price_spikes(load(spark, data_dir, "raw_trades"))
+
+
+def dq_value_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of implausible values in the three raw tables."""
+    names = ("raw_trades", "raw_price_targets", "raw_recommendations")
+    return plausibility.daily_faults(*[load(spark, data_dir, name) for name in names])
+
+
+def advice_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which symbols' advice rests on an old price or an old target."""
+    return plausibility.advice_freshness(*[load(spark, data_dir, name) for name in ("raw_trades", "raw_price_targets")])
+
+
+def ohlcv_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly bars without copies, faulty ticks and price spikes, for charts that those would distort."""
+    ticks = plausibility.clean_ticks(load(spark, data_dir, "raw_trades"))
+    return ohlcv_mart(ticks, load(spark, data_dir, "assets"))
