@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import T0, assert_rows, frame, instant, rows_of
+from tickmart.functions.symbols import entries_of
 from tickmart.ingest import analyst, assets, frames
-from tickmart.ingest.watchlists import entries_of
 from tickmart.sources.table import Table
 
 GOOD_TICK = {"s": "ACME", "p": 12.5, "v": 3, "t": T0, "c": ["1"]}

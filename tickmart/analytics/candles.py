@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickmart.functions import clock
 from tickmart.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, Instant
 from tickmart.functions.prices import change_rate, is_priced, moves_money
-from tickmart.ingest.analyst import is_equity
+from tickmart.functions.symbols import is_equity
 from tickmart.operators.bars import TRADE_ORDER, bars, daily_bars, hourly_bars, ordered_trade, roll_up
 from tickmart.operators.ordering import segment, with_position
 from tickmart.operators.running import with_earlier_sum

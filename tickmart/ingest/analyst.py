@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickmart.functions import json_values as js
 from tickmart.functions.clock import utc_date
+from tickmart.functions.symbols import is_equity
 
 # The vendor's field names, by stored column.
 TARGET_PRICE_FIELDS = {
@@ -56,11 +57,6 @@ def fetch_health(target_responses: DataFrame, rating_responses: DataFrame) -> Da
     )
 
 
-def is_equity(symbol: str) -> Column:
-    """Whether a symbol is a plain ticker. Pairs, written ``VENUE:PAIR``, have no analyst coverage."""
-    return ~F.col(symbol).contains(":")
-
-
 def _with_target_records(responses: DataFrame) -> DataFrame:
     body = F.col("document")
     record = F.struct(

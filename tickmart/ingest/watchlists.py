@@ -1,15 +1,9 @@
 """Watchlists: hand-typed, comma-separated lists of symbols."""
 
-from string import whitespace
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def entries_of(symbols: Column) -> Column:
-    """A list's distinct, non-empty entries, trimmed but in their own case. A null list has none."""
-    trimmed = F.transform(F.split(F.coalesce(symbols, F.lit("")), ","), lambda entry: F.btrim(entry, F.lit(whitespace)))
-    return F.array_distinct(F.array_remove(trimmed, ""))
+from tickmart.functions.symbols import entries_of
 
 
 def watchlist_entries(watchlists: DataFrame) -> DataFrame:

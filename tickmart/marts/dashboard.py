@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickmart.functions.advice import position_columns
 from tickmart.functions.clock import Instant, at, trade_date
 from tickmart.functions.prices import percent_change, turnover
-from tickmart.ingest.watchlists import entries_of
+from tickmart.functions.symbols import entries_of
 from tickmart.operators.closes import closes
 from tickmart.operators.ordering import with_position, with_row_no
 

@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.session import is_local
 from tickmart.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
@@ -64,4 +65,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions; for a local session that has not set one, its cores."""
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))

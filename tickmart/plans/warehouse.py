@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -45,47 +45,45 @@ class Sources(NamedTuple):
         """What ingestion has stored up to now. A running collector does not change it afterwards."""
         return cls(store.trades(), store.price_targets.read(), store.recommendations.read(), assets)
 
-    def staged(self) -> dict[str, DataFrame]:
-        """The three staging views by name."""
-        return {
-            "stg_trades": staging.stage_trades(self.raw_trades),
-            "stg_price_targets": staging.stage_price_targets(self.raw_price_targets),
-            "stg_recommendations": staging.stage_recommendations(self.raw_recommendations),
-        }
-
 
 @dataclass(frozen=True)
 class Model:
-    """A view or table of the warehouse, with the models it is made from and what must hold for it."""
+    """A view or table of the warehouse: ``select`` makes its rows from ``inputs``, and ``checks`` must hold."""
 
     name: str
     materialization: str
+    select: Callable[..., DataFrame]
+    inputs: tuple[str, ...]
     checks: Checks = Checks()
-    inputs: tuple[str, ...] = ()
+
+
+def _bars_of(fact: DataFrame, assets: DataFrame) -> DataFrame:
+    return ohlcv.ohlcv_mart(staging.as_ticks(fact), assets)
+
+
+def _advice_of(staged_trades: DataFrame, *others: DataFrame) -> DataFrame:
+    """The advisor reads staging rather than the fact, so its price can be newer than the last bar."""
+    return advisor.advisor_mart(staging.as_ticks(staged_trades), *others)
 
 
 _STAGED_TRADE_CHECKS = Checks("trade_id", not_null=("trade_id", "symbol", "price", "volume", "trade_timestamp"))
+_ADVISOR_INPUTS = ("stg_trades", "stg_price_targets", "stg_recommendations", "dim_assets")
 
-# Models of one layer do not depend on each other and are built side by side.
-LAYERS = (
-    (
-        Model("stg_trades", "view", _STAGED_TRADE_CHECKS),
-        Model("stg_price_targets", "view"),
-        Model("stg_recommendations", "view"),
-        Model("dim_assets", "table", DIMENSION_CHECKS),
-    ),
-    (Model("fct_trades", "incremental", FACT_CHECKS, ("stg_trades",)),),
-    (
-        Model("mart_ohlcv", "table", Checks(not_null=("symbol", "window_start")), ("fct_trades", "dim_assets")),
-        Model(
-            "mart_investment_advisor",
-            "table",
-            advisor.MART_CHECKS,
-            ("stg_trades", "stg_price_targets", "stg_recommendations", "dim_assets"),
-        ),
-    ),
+STAGING = (
+    Model("stg_trades", "view", staging.stage_trades, ("raw_trades",), _STAGED_TRADE_CHECKS),
+    Model("stg_price_targets", "view", staging.stage_price_targets, ("raw_price_targets",)),
+    Model("stg_recommendations", "view", staging.stage_recommendations, ("raw_recommendations",)),
+)
+DIMENSION = Model("dim_assets", "table", staging.asset_dimension, ("assets",), DIMENSION_CHECKS)
+FACT = Model("fct_trades", "incremental", staging.trade_facts, ("stg_trades",), FACT_CHECKS)
+MARTS = (
+    Model("mart_ohlcv", "table", _bars_of, ("fct_trades", "dim_assets"), Checks(not_null=("symbol", "window_start"))),
+    Model("mart_investment_advisor", "table", _advice_of, _ADVISOR_INPUTS, advisor.MART_CHECKS),
 )
-MODELS = tuple(model for layer in LAYERS for model in layer)
+
+# Models of one layer do not depend on each other and are built side by side.
+LAYERS = ((*STAGING, DIMENSION), (FACT,), MARTS)
+MODELS = (*STAGING, DIMENSION, FACT, *MARTS)
 
 _REPORT_SCHEMA = pa.schema(
     [*[(name, pa.string()) for name in ("model", "column_name", "check_name", "status")], ("failures", pa.int64())]
@@ -144,17 +142,18 @@ class Warehouse:
         check or a crash, and running again is always safe. ``on_built`` is told each good model's name
         before the next layer starts.
         """
-        self._views = sources.staged()
+        self._views = _as_views(sources, STAGING)
         results: dict[str, Failures] = {}
         report = BuildReport(results)
         for layer in LAYERS:
-            ready = [model for model in layer if all(map(report.passed, model.inputs))]
-            outcomes = run_together(self.spark, *[partial(self._build, model, sources) for model in ready])
+            usable = {*Sources._fields, *filter(report.passed, results)}
+            ready = [model for model in layer if usable.issuperset(model.inputs)]
+            outcomes = run_together(self.spark, *[partial(self._build, model) for model in ready])
             for model, failures in zip(ready, outcomes, strict=True):
                 results[model.name] = failures
                 if on_built is not None and report.passed(model.name):
                     on_built(model.name)
-        self.register_views(sources)
+        _register(self._views | self._published())
         if not report.succeeded:
             log.error("build failed for %s", ", ".join(m.name for m in MODELS if not report.passed(m.name)))
         return report
@@ -180,10 +179,7 @@ class Warehouse:
 
     def register_views(self, sources: Sources | None = None) -> None:
         """Name the published tables for ``spark.sql``, and with ``sources`` the raw and staging layers too."""
-        views = {name: table.read() for name, table in self.tables.items() if table.exists()}
-        if sources is not None:
-            views |= sources._asdict() | sources.staged()
-        _register(views)
+        _register(self._published() | (_as_views(sources, STAGING) if sources else {}))
 
     def inventory(self, report: BuildReport) -> DataFrame:
         """Size and check counts of each model that passed in ``report``."""
@@ -202,14 +198,17 @@ class Warehouse:
 
         return stack([describe(model) for model in MODELS if report.passed(model.name)])
 
-    def _build(self, model: Model, sources: Sources) -> Failures:
+    def _published(self) -> dict[str, DataFrame]:
+        return {name: table.read() for name, table in self.tables.items() if table.exists()}
+
+    def _build(self, model: Model) -> Failures:
         inputs = [self.read(name) for name in model.inputs]
         audit = model.checks.enforce
         try:
             if model.materialization == "view":
                 audit(self._views[model.name])
             elif model.materialization == "table":
-                self.tables[model.name].replace(_rows_of(model, sources, inputs), audit=audit)
+                self.tables[model.name].replace(model.select(*inputs), audit=audit)
             elif self.full_refresh:
                 self.fact.reload(*inputs, audit=audit)
             else:
@@ -225,23 +224,15 @@ def query_live(sources: Sources, text: str) -> DataFrame:
 
     The models are views here, so only what the text asks for is computed, from the current sources.
     """
-    views = sources._asdict() | sources.staged()
-    for model in MODELS:
-        if model.name not in views:
-            views[model.name] = _rows_of(model, sources, [views[name] for name in model.inputs])
-    _register(views)
+    _register(_as_views(sources, MODELS))
     return sources.assets.sparkSession.sql(text)
 
 
-def _rows_of(model: Model, sources: Sources, inputs: list[DataFrame]) -> DataFrame:
-    """A table's full content. Bars read the fact; the advisor reads staging, so its price may be newer."""
-    if model.name == "dim_assets":
-        return staging.asset_dimension(sources.assets)
-    trades, *others = inputs
-    if model.name == "fct_trades":
-        return staging.trade_facts(trades)
-    mart = ohlcv.ohlcv_mart if model.name == "mart_ohlcv" else advisor.advisor_mart
-    return mart(staging.as_ticks(trades), *others)
+def _as_views(sources: Sources, models: Iterable[Model]) -> dict[str, DataFrame]:
+    views = sources._asdict()
+    for model in models:
+        views[model.name] = model.select(*[views[name] for name in model.inputs])
+    return views
 
 
 def _register(views: Mapping[str, DataFrame]) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import MINUTE_MS, ingest_date, trade_date, trade_window, utc_date
-from tickmart.ingest.analyst import is_equity
+from tickmart.functions.symbols import is_equity
 from tickmart.operators.bars import bars, combined_summary, finish
 from tickmart.operators.quantiles import exact_percentiles
 from tickmart.operators.running import with_earlier_max

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.clock import HOUR_MS, MINUTE_MS, date_of, epoch_ms, ingest_date, leading_date, trade_time
 from tickmart.functions.prices import is_priced
-from tickmart.ingest.analyst import is_equity
+from tickmart.functions.symbols import is_equity
 from tickmart.marts.advisor import current_advice
 from tickmart.marts.staging import first_copies
 from tickmart.operators.bars import TRADE_ORDER

@@ -16,12 +16,16 @@ REQUIRED_SETTINGS = {
     # JSON allows a repeated key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to an existing session and return it."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    # Spark lists folders with one task each, which on a single machine costs far more than the listing.
+    if is_local(spark) and spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     return spark
 
 
@@ -30,6 +34,11 @@ def get_session(app_name: str = "tickmart") -> SparkSession:
     return configure(SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Submit independent Spark jobs at once and return their results in order.
 
