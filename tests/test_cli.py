@@ -39,14 +39,14 @@ def test_from_landed_files_to_answers(spark, rough_dir, tmp_path, monkeypatch, c
     assert spark.table("raw.trades").count() == spark.table("analytics.fct_trades").count() == watched
 
 
-def test_a_replayed_day_leaves_one_unpublished_folder(spark, rough_dir, tmp_path, capsys):
+def test_a_replayed_day_leaves_one_unused_folder(spark, rough_dir, tmp_path, capsys):
     places = ("--archive", tmp_path / "archive", "--table", tmp_path / "trades")
     run("archive", "--frames", f"{rough_dir}/feed_frames.parquet", *places[:2])
     run("backfill", *places)
     run("backfill", *places, "--day", "2025-04-23")
-    run("unpublished", *places[2:])
-    (folder,) = capsys.readouterr().out.splitlines()
-    assert folder.endswith("ingest_date=2025-04-23")
+    run("unused", *places[2:])
+    folder, pointer = capsys.readouterr().out.splitlines()
+    assert folder.endswith("ingest_date=2025-04-23") and pointer.endswith("0000000001.json")
 
 
 def test_repeated_trades_fail_the_build_unless_copies_are_dropped(spark, rough_dir, tmp_path):

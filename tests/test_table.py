@@ -44,7 +44,8 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(table, rows):
     monday_files, tuesday_files = table.read([MONDAY]).inputFiles(), table.read([TUESDAY]).inputFiles()
     table.replace_partitions(rows(), [TUESDAY])
     assert table.read().inputFiles() == monday_files
-    retired, empty_write = table.unpublished_folders()
+    retired, empty_write, old_pointer = table.unused_paths()
+    assert old_pointer.endswith("0000000001.json")
     assert all(retired in file for file in tuesday_files)
     assert not any(name.startswith("day=") for name in os.listdir(empty_write))
 

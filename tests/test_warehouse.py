@@ -124,6 +124,14 @@ def test_the_high_water_mark_follows_ingestion_time(spark, tmp_path, lookback, a
     assert fact.table.read().count() == len(later)
 
 
+def test_a_load_of_stragglers_alone_does_not_lower_the_mark(spark, tmp_path):
+    fact = IncrementalFact(spark, str(tmp_path))
+    both = [tick("newest", stored=9000), tick("straggler", stored=4000)]
+    for ticks in (both[:1], both, both):
+        fact.load(stage_trades(frame(spark, "raw_trades", ticks)), lookback_seconds=60)
+    assert_rows(fact.table.read().select("trade_key", "load_run"), [("newest", 1), ("straggler", 2)])
+
+
 def test_reconciliation_finds_trades_behind_the_mark_but_not_those_that_are_not_due(warehouse, sources):
     loaded = tick("loaded", stored=DAY_MS)
     warehouse.refresh(sources(loaded))

@@ -176,10 +176,10 @@ def _compact(options: argparse.Namespace) -> None:
     compact_trades(read_files(get_session(), options.input, "raw_trades"), options.table)
 
 
-def _unpublished(options: argparse.Namespace) -> None:
-    """List the folders of a table that readers no longer use."""
-    for folder in Table(get_session(), options.table).unpublished_folders():
-        print(folder)
+def _unused(options: argparse.Namespace) -> None:
+    """List the paths in a table's folder that are not part of its published state."""
+    for path in Table(get_session(), options.table).unused_paths():
+        print(path)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -295,7 +295,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, archive="folder of the archive", table="folder of the trades table")
     backfill.add_argument("--day", type=date.fromisoformat, action="append", help="replace only this day; repeatable")
     command("compact", _compact, input="raw trades", table="folder of the compacted table")
-    command("unpublished", _unpublished, table="folder of a table")
+    command("unused", _unused, table="folder of a table")
     command("query", _query, result, data="dataset folder").add_argument("name")
     command("list", _list)
     return parser

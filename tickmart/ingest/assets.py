@@ -19,10 +19,8 @@ _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord"
 
 def read_asset_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file, with a ``line_no`` that rises from the first line to the last."""
-    lines = spark.read.text(path)
-    # A split has fewer lines than bytes, so numbers from different splits cannot overlap.
-    line_no = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % 2**33 + 1
-    return lines.select(line_no.alias("line_no"), F.col("value").alias("line_text"))
+    line_no = F.monotonically_increasing_id() + 1
+    return spark.read.text(path).select(line_no.alias("line_no"), F.col("value").alias("line_text"))
 
 
 def parse_asset_lines(lines: DataFrame) -> DataFrame:

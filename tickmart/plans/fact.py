@@ -25,11 +25,16 @@ class IncrementalFact:
         self.table = Table(spark, path, partition_by="load_run", sort_by=FACT_ORDER, clustered=True)
 
     def high_water_mark(self) -> int | None:
-        """The greatest stored ``ingested_at`` in epoch microseconds. Only the newest load is read."""
+        """The greatest stored ``ingested_at`` in epoch microseconds.
+
+        It is nearly always in the newest load, whose own maximum lets Parquet statistics skip the rest.
+        """
         loads = self.table.partitions()
         if not loads:
             return None
-        return self.table.read([max(loads, key=int)]).agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+        newest = F.max("ingested_at")
+        at_least = self.table.read([max(loads, key=int)]).agg(newest).scalar()
+        return self.table.read().where(F.col("ingested_at") >= at_least).agg(F.unix_micros(newest)).first()[0]
 
     def load(
         self, staged_trades: DataFrame, *, lookback_seconds: int | None = None, audit: Audit | None = None

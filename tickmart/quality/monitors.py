@@ -27,7 +27,7 @@ def symbol_coverage(ticks: DataFrame, targets: DataFrame, recommendations: DataF
             ticks.select("symbol", last_seen("trade")),
             targets.select("symbol", last_seen("target")),
             recommendations.select("symbol", last_seen("rating")),
-        ],
+        ]
     )
     stamps = [f"last_{name}_ingested_at" for name in ("trade", "target", "rating")]
     lacks_analysts = F.isnull("last_target_ingested_at") | F.isnull("last_rating_ingested_at")

@@ -32,17 +32,20 @@ def stream_files(
     path: str,
     table: str,
     file_format: str = "parquet",
-    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    batch_bytes: int | None = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Follow a folder, or replay one file, as a stream with the declared schema of ``table``.
 
     A backlog is worked off oldest file first, in batches of about ``batch_bytes`` and at least one file.
+    With ``None`` it is a single batch.
     """
     parent, separator, name = path.rpartition("/")
     # The file source refuses a lone file unless its name is written as a pattern.
     source = f"{parent}{separator}{{{name}}}" if files.is_file(spark, path) else path
     reader = configure(spark).readStream.schema(SCHEMAS[table]).format(file_format)
-    return _for_decoding(reader.load(source, maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True), path, table)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return _for_decoding(reader.load(source, recursiveFileLookup=True), path, table)
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -55,9 +58,9 @@ def load_payloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_payloads(spark, table_path(data_dir, table), table)
 
 
-def follow(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def follow(spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = DEFAULT_BATCH_BYTES) -> DataFrame:
     """One table of a dataset as a stream."""
-    return stream_files(spark, table_path(data_dir, table), table)
+    return stream_files(spark, table_path(data_dir, table), table, batch_bytes=batch_bytes)
 
 
 def _for_decoding(rows: DataFrame, path: str, table: str) -> DataFrame:

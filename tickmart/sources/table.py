@@ -55,7 +55,7 @@ class Table:
     ``partition_by`` names a date or integer column. Each file is ordered by ``sort_by``; with
     ``clustered`` the files of one write also hold disjoint ranges, at the price of a range shuffle.
 
-    Every writing method takes two options. ``audit`` receives the table as it would become and stops
+    Writes take two options. ``audit`` receives the table as it would become and stops
     publication by raising. ``batch`` is an ascending number that is published with the rows.
     """
 
@@ -79,7 +79,7 @@ class Table:
         return last is not None and batch <= last
 
     def partitions(self) -> set[str]:
-        """Values of the partitions that hold rows."""
+        """The values of ``partition_by`` that have rows."""
         return {_partition_of(folder) for folder in self._pointer().folders}
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
@@ -145,21 +145,28 @@ class Table:
         """
         if self.has_batch(batch):
             return
-        if not self.partitions():
+        if not self._pointer().folders:
             self.replace(rows, batch=batch)
             return
-        with cached(rows):
-            touched = partition_values(rows, self.partition_by) if self.partition_by else self.partitions()
-            stored = self.read(touched)
+
+        def merged(stored: DataFrame) -> DataFrame:
             revised = combine(rows.unionByName(stored.join(rows, keys, "left_semi"))) if combine else rows
-            self.replace_partitions(revised.unionByName(stored.join(rows, keys, "left_anti")), touched, batch=batch)
+            return revised.unionByName(stored.join(rows, keys, "left_anti"))
 
-    def unpublished_folders(self) -> list[str]:
-        """Superseded, rejected or unfinished data folders, for the site's retention job."""
-        current = set(self._pointer().folders)
+        with cached(rows):
+            if self.partition_by is None:
+                self.replace(merged(self.read()), batch=batch)
+            else:
+                touched = partition_values(rows, self.partition_by)
+                self.replace_partitions(merged(self.read(touched)), touched, batch=batch)
+
+    def unused_paths(self) -> list[str]:
+        """Superseded, rejected or unfinished folders, then old pointers, for the site's retention job."""
+        pointers = [f"_published/{name}" for name in files.matching_names(self.spark, f"{self.path}/_published/*.json")]
         writes = files.matching_names(self.spark, f"{self.path}/write_id=*")
         stored = [folder for write in writes for folder in self._partition_folders(write) or [write]]
-        return [f"{self.path}/{folder}" for folder in stored if folder not in current]
+        current = set(self._pointer().folders)
+        return [f"{self.path}/{name}" for name in stored + pointers[:-1] if name not in current]
 
     def _write(self, rows: DataFrame, keep: Callable[[str], bool], audit: Audit | None, batch: int | None) -> None:
         configure(rows.sparkSession)

@@ -15,6 +15,7 @@ class UniqueTrades(LiveTable):
 
     ``dropDuplicates`` would keep every trade in the state store for ever and send all copies of a trade
     to one task. Copies share their trade time, so looking them up in the stored days of the batch suffices.
+    That is a scan of those days per batch: the busier the feed, the longer the interval should be.
     """
 
     def __init__(self, spark: SparkSession, path: str):

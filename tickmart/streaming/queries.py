@@ -42,7 +42,8 @@ def stream_dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every 2% that a price has moved since its last alert."""
-    return _catch_up(spark, PriceAlerts, follow(spark, data_dir, "raw_trades"))
+    # A stored table's files need not be in arrival order, but a batch is sorted into it whatever its size.
+    return _catch_up(spark, PriceAlerts, follow(spark, data_dir, "raw_trades", batch_bytes=None))
 
 
 def stream_target_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
