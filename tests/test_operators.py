@@ -12,10 +12,10 @@ from tickmart.analytics import comovement
 from tickmart.analytics import plain_sql as analytics_sql
 from tickmart.analytics import queries as analytics
 from tickmart.analytics.returns import daily_returns
-from tickmart.functions.clock import DAY_MS, MINUTE_MS, trade_window
-from tickmart.operators import closes
+from tickmart.functions.clock import DAY_MS, MINUTE_MS, trade_date, trade_window
+from tickmart.operators import edges
 from tickmart.operators.asof import asof_join
-from tickmart.operators.bars import hourly_bars
+from tickmart.operators.bars import bars, hourly_bars
 from tickmart.operators.components import connected_components
 from tickmart.operators.crossing import first_crossing
 from tickmart.operators.ordering import sort_by_range, with_position, with_row_no
@@ -60,13 +60,14 @@ def test_exact_percentiles(spark):
 
 
 @pytest.mark.parametrize("words", [2, 2**20])
-def test_sifting_for_closes_loses_no_last_trade(spark, rough_dir, monkeypatch, words):
-    monkeypatch.setattr(closes, "MIN_INPUT_BYTES", 0)
-    monkeypatch.setattr(closes, "BITMAP_WORDS", words)
+def test_sifting_loses_no_first_or_last_trade(spark, rough_dir, monkeypatch, words):
+    monkeypatch.setattr(edges, "MIN_INPUT_BYTES", 0)
+    monkeypatch.setattr(edges, "BITMAP_WORDS", words)
     ticks = load(spark, rough_dir, "raw_trades")
-    assert closes.closing_ticks(ticks).count() < ticks.count() / 4
+    assert edges.closing_ticks(ticks).count() < ticks.count() / 4
     expected = hourly_bars(ticks).select("symbol", "window_start", "close")
-    assert_rows(closes.closes(ticks, trade_window()).drop("closed_at"), expected)
+    assert_rows(edges.closes(ticks, trade_window()).drop("closed_at"), expected)
+    assert_rows(edges.daily_bars(ticks), bars(ticks, "symbol", trade_date()))
     history = analytics.advisor_daily_history(spark, rough_dir)
     assert_matches_sql(history, rough_dir, analytics_sql.ADVISOR_DAILY_HISTORY)
 

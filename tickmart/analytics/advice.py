@@ -10,7 +10,7 @@ from tickmart.functions.clock import utc_date
 from tickmart.functions.prices import percent_change
 from tickmart.ingest.watchlists import watchlist_entries
 from tickmart.marts.advisor import KNOWLEDGE, advise, newest, news
-from tickmart.operators.closes import closing_ticks
+from tickmart.operators.edges import closing_ticks
 from tickmart.operators.running import with_earlier_sum
 from tickmart.sources.scratch import materialize
 

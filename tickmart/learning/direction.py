@@ -13,7 +13,7 @@ from tickmart.functions.advice import consensus_columns
 from tickmart.functions.clock import utc_date
 from tickmart.functions.prices import is_priced
 from tickmart.marts.advisor import rating_snapshot, target_snapshot
-from tickmart.operators.bars import daily_bars
+from tickmart.operators.edges import daily_bars
 from tickmart.operators.stacking import stack
 from tickmart.session import run_together
 from tickmart.sources.schemas import RATING_COUNTS

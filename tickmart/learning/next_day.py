@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions.prices import is_priced
-from tickmart.operators.bars import daily_bars
+from tickmart.operators.edges import daily_bars
 from tickmart.sources.scratch import materialize
 
 MIN_EARLIER_DAYS = 5

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickmart.functions.advice import consensus_columns, outlook_columns
 from tickmart.marts.staging import with_asset
 from tickmart.operators.bars import ordered_trade
-from tickmart.operators.closes import closing_ticks
+from tickmart.operators.edges import closing_ticks
 from tickmart.operators.stacking import stack
 from tickmart.quality.checks import Checks
 from tickmart.sources.schemas import RATING_COUNTS, TARGET_VALUES

@@ -9,7 +9,7 @@ from tickmart.functions.advice import position_columns
 from tickmart.functions.clock import Instant, at, trade_date
 from tickmart.functions.prices import percent_change, turnover
 from tickmart.functions.symbols import entries_of
-from tickmart.operators.closes import closes
+from tickmart.operators.edges import closes
 from tickmart.operators.ordering import with_position, with_row_no
 
 # Labels of the dashboard's target column.

@@ -1,0 +1,68 @@
+"""First and last prices of long periods without sorting all ticks.
+
+Breaking ties by trade id makes Spark sort an aggregate's input, which costs several times the scan.
+Here a narrow hash aggregate first finds the milliseconds at each group's edges, and a bitmap of those
+lets little else through to the sort. That pays off where groups hold many ticks.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickmart.functions.clock import trade_date
+from tickmart.operators.bars import bars, finish, ordered_trade, summarize, tick_totals
+from tickmart.sources.scratch import materialize
+
+# The bitmap has at most this many 64-bit words. With more groups it only gets less selective.
+BITMAP_WORDS = 2**20
+
+# Below this size the extra pass costs more than the sort that it saves.
+MIN_INPUT_BYTES = 256 * 2**20
+
+
+def closing_ticks(ticks: DataFrame, *periods: Column) -> DataFrame:
+    """A subset of ``ticks`` that includes the last trade of every symbol in each of its ``periods``."""
+    if not _is_worth_sifting(ticks):
+        return ticks
+    return _sift(ticks, ticks.groupBy("symbol", *periods).agg(F.max("timestamp").alias("timestamp")))
+
+
+def closes(ticks: DataFrame, period: Column) -> DataFrame:
+    """Per ``symbol`` and ``period``, the last trade's price as ``close`` and its time as ``closed_at``."""
+    last = F.max(ordered_trade())
+    return (
+        closing_ticks(ticks, period)
+        .groupBy("symbol", period)
+        .agg(last["price"].alias("close"), F.timestamp_millis(last["timestamp"]).alias("closed_at"))
+    )
+
+
+def long_bars(ticks: DataFrame, *periods: Column) -> DataFrame:
+    """The same as ``bars`` by symbol and ``periods``, for periods as long as a session or a day."""
+    if not _is_worth_sifting(ticks):
+        return bars(ticks, "symbol", *periods)
+    edges = F.array(F.min("timestamp"), F.max("timestamp")).alias("edges")
+    totals = materialize(ticks.groupBy("symbol", *periods).agg(*tick_totals(), edges))
+    at_edges = _sift(ticks, totals.select("symbol", F.explode("edges").alias("timestamp")))
+    keys = totals.columns[: 1 + len(periods)]
+    ends = summarize(at_edges, "symbol", *periods).select(*keys, "first_trade", "last_trade")
+    return finish(ends.join(totals.drop("edges"), keys))
+
+
+def daily_bars(ticks: DataFrame) -> DataFrame:
+    """One bar per ``symbol`` and UTC ``trade_date`` with trades."""
+    return long_bars(ticks, trade_date())
+
+
+def _sift(ticks: DataFrame, moments: DataFrame) -> DataFrame:
+    """The ticks whose ``symbol`` and ``timestamp`` are among ``moments``, and a few others."""
+    moment = F.xxhash64("symbol", "timestamp")
+    word, bit = F.pmod(F.shiftright(moment, 6), BITMAP_WORDS), F.pmod(moment, 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = moments.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    return ticks.join(F.broadcast(bitmap), (word == F.col("word")) & (F.bit_get("bits", bit) == 1), "left_semi")
+
+
+def _is_worth_sifting(ticks: DataFrame) -> bool:
+    if ticks.isStreaming:
+        return False
+    return int(ticks._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) >= MIN_INPUT_BYTES

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickmart.functions.clock import ingest_date
 from tickmart.marts.staging import first_copies, trade_facts
 from tickmart.quality.checks import Checks
-from tickmart.sources.scratch import materialize
+from tickmart.sources.scratch import short_lived_tables
 from tickmart.sources.table import Audit, Table, partition_values
 
 FACT_ORDER = ("symbol", "trade_timestamp")
@@ -93,11 +93,14 @@ class MergedFact:
             "trade_key", F.col("ingested_at").alias("stored_at"), F.col("ingest_date").alias("stored_date")
         )
         wins = F.isnull("stored_at") | (F.col("ingested_at") < F.col("stored_at"))
-        accepted = materialize(offered.join(known, "trade_key", "left").where(wins))
-        if accepted.isEmpty():
-            return
+        with short_lived_tables(self.table.spark) as store:
+            accepted = store(offered.join(known, "trade_key", "left").where(wins))
+            if not accepted.isEmpty():
+                self._apply(accepted)
+
+    def _apply(self, accepted: DataFrame) -> None:
         displacing = accepted.where(F.isnotnull("stored_date"))
         days = partition_values(displacing, "stored_date")
         kept = self.table.read(days).join(displacing.select("trade_key"), "trade_key", "left_anti")
-        rows = kept.unionByName(accepted.select(offered.columns))
+        rows = kept.unionByName(accepted.drop("stored_at", "stored_date"))
         self.table.replace_partitions(rows, days, audit=FACT_CHECKS.enforce)

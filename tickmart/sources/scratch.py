@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A :func:`materialize` whose tables end with the block, for streams that run indefinitely."""
+    """A :func:`materialize` whose tables end with the block, for steps that a long-running job repeats."""
     with files.temporary_folder(spark, shared_folder(spark), "batch") as folder:
         yield partial(_store, folder)
 
