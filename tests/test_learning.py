@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -62,6 +63,15 @@ def test_volatile_days_are_ranked_and_calibrated_better_than_by_yesterday(spark,
     assert ((days["probability"] - labels) ** 2).mean() < ((training["is_volatile"].mean() - labels) ** 2).mean()
 
 
+@pytest.mark.parametrize(
+    ("query", "greatest"),
+    [(queries.forecast_daily_spread, 3), (queries.forecast_trade_count, 40), (queries.classify_volatile_day, 1)],
+)
+def test_every_held_out_day_of_a_rough_market_gets_a_sane_prediction(spark, rough_dir, query, greatest):
+    _, predictions = held_out(query(spark, rough_dir), rough_dir)
+    assert len(predictions) > 100 and predictions.iloc[:, -1].between(0, greatest).all()
+
+
 def test_next_day_features_ignore_the_day_itself_and_later_ones(spark, rough_dir):
     def features(ticks):
         return next_day.examples(ticks).where("trade_date <= '2025-03-05'").select("symbol", "trade_date", "features")
@@ -180,6 +190,29 @@ def test_regimes_recover_planted_states_across_scales(spark, tmp_path):
     assert set(labels[-30:]) == {"calm"}
 
 
+def test_regime_probabilities_equal_a_sum_over_all_state_paths(spark):
+    model, returns = regimes.RegimeModel((0.5, 6.0), (0.9, 0.7)), [0.2, -3.0, 0.0, 2.5, 0.1]
+
+    def weight(path: tuple[int, ...]) -> float:
+        total = regimes.FIRST_DAY_ODDS[path[0]]
+        for before, after in pairwise(path):
+            total *= model.persistence[before] if before == after else 1 - model.persistence[before]
+        for state, value in zip(path, returns, strict=False):
+            total *= (1 + value**2 / (5 * model.variances[state])) ** -3 / model.variances[state] ** 0.5
+        return total
+
+    def turbulent(day: int, days_known: int) -> float:
+        paths = list(product((0, 1), repeat=days_known))
+        return sum(weight(path) for path in paths if path[day]) / sum(map(weight, paths))
+
+    rows = [(f"{length} days", range(length), returns[:length], 1.0) for length in (1, 3, 5)]
+    series = frame(spark, "symbol string, days array<int>, returns array<double>, scale double", rows).coalesce(1)
+    assert_rows(
+        regimes.label_days(series, model).select("symbol", "turbulent_probability", "live_probability"),
+        [(symbol, turbulent(day, len(days)), turbulent(day, day + 1)) for symbol, days, *_ in rows for day in days],
+    )
+
+
 def test_every_bar_is_scored_and_every_return_labelled(spark, data_dir):
     bars, days, symbols = rows_of(
         run_sql(

@@ -72,6 +72,13 @@ def test_each_breach_is_stored_once(spark, run_in_pieces, rough_dir):
     assert_matches_sql(breaches, rough_dir, plain_sql.STREAM_TARGET_BREACHES)
 
 
+def test_a_time_in_nanoseconds_does_not_stop_a_live_table(spark, tmp_path):
+    land(tmp_path / "ticks", "raw_trades", [tick("good"), ("absurd", "ACME", 1.0, 1.0, T0 * 10**6, [], instant(T0))])
+    bars = LiveBars(spark, str(tmp_path / "job"))
+    bars.start(stream_files(spark, str(tmp_path / "ticks"), "raw_trades"), None).awaitTermination()
+    assert_rows(bars.read().select("window_start", "trade_count"), [(instant(T0), 1)])
+
+
 def test_a_late_trade_unites_bursts_across_midnight(spark, tmp_path):
     bursts = TradeBursts(spark, str(tmp_path))
     times = (DAY_MS - MINUTE_MS, DAY_MS + MINUTE_MS, DAY_MS + 2 * MINUTE_MS + 1)

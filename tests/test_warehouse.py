@@ -6,14 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import T0, assert_rows, frame, instant, rows_of, tick
+from tests.support import T0, assert_rows, frame, instant, rows_of, run_sql, tick
 from tickmart.functions.clock import DAY_MS
 from tickmart.ingest.frames import valid_ticks
 from tickmart.marts.advisor import advisor_mart
 from tickmart.marts.ohlcv import ohlcv_mart
 from tickmart.marts.staging import first_copies, stage_trades, trade_facts
 from tickmart.operators.bars import hourly_bars
-from tickmart.plans import backfill, compaction
+from tickmart.operators.plain_sql import TICKS
+from tickmart.plans import backfill, compaction, queries
 from tickmart.plans.bar_table import BarTable
 from tickmart.plans.dimension import AssetDimension
 from tickmart.plans.fact import IncrementalFact, MergedFact
@@ -198,6 +199,14 @@ def test_compaction_keeps_every_row_and_sorts_every_file(spark, tmp_path, rough_
     assert rows_of(totals) == [(ticks.count(), 0, len(table.read().inputFiles()))]
 
 
+def test_the_report_on_compacted_trades_describes_the_input(spark, data_dir):
+    expected = f"""
+        SELECT ingest_date, count(*), count(DISTINCT symbol), min(timestamp), max(timestamp), sum(volume), 0
+        FROM {TICKS} GROUP BY ingest_date
+    """
+    assert_rows(queries.compact_raw_trades(spark, data_dir).drop("file_count"), run_sql(data_dir, expected))
+
+
 def test_the_layout_report_finds_disorder_inside_and_between_blocks(spark, tmp_path):
     ticks = [tick(n, at=time, volume=2) for n, time in enumerate([1, 3, 2, 1, 5, 4, 4])]
     table = Table(spark, str(tmp_path), partition_by="ingest_date", sort_by=("trade_id",))

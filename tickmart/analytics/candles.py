@@ -54,14 +54,14 @@ def gap_filled_bars(ticks: DataFrame, max_stale_hours: int = 72) -> DataFrame:
     is_real = F.col("stale_hours") == 0
     return (
         hourly_bars(ticks)
-        .withColumn("filled_hours", F.least(empty_hours, F.lit(max_stale_hours)).cast("int"))
+        .withColumn("filled_hours", F.least(empty_hours, F.lit(max_stale_hours)).cast("long"))
         .withColumn("stale_hours", F.explode(F.sequence(F.lit(0), "filled_hours")))
         .select(
             "symbol",
-            F.timestamp_add("HOUR", F.col("stale_hours"), "window_start").alias("window_start"),
+            F.timestamp_millis(F.unix_millis("window_start") + F.col("stale_hours") * HOUR_MS).alias("window_start"),
             *[F.when(is_real, F.col(name)).otherwise(F.col("close")).alias(name) for name in PRICES],
             *[F.when(is_real, F.col(name)).otherwise(0).alias(name) for name in ("volume", "trade_count")],
-            "stale_hours",
+            F.col("stale_hours").cast("int"),
         )
     )
 

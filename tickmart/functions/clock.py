@@ -71,6 +71,11 @@ def traded_between(start_ms: int, end_ms: int) -> Column:
     return (F.col("timestamp") >= start_ms) & (F.col("timestamp") < end_ms)
 
 
+def traded_in_calendar() -> Column:
+    """Whether a tick's time lies in the years 1 to 9999. One sent in nanoseconds would overflow a timestamp."""
+    return traded_between(epoch_ms(datetime.min), epoch_ms(datetime.max) + 1)
+
+
 def ingest_date() -> Column:
     """The day on which a row was stored, as ``ingest_date``."""
     return utc_date("ingested_at").alias("ingest_date")

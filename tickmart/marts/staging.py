@@ -3,20 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import epoch_ms
+from tickmart.functions.clock import traded_in_calendar
 from tickmart.sources.schemas import RATING_COUNTS, TARGET_VALUES
 
-CALENDAR_START_MS = epoch_ms("0001-01-01")
-CALENDAR_END_MS = epoch_ms("9999-12-31T23:59:59.999")
-
 
 def stage_trades(ticks: DataFrame) -> DataFrame:
     """Raw ticks with ``trade_timestamp`` in place of epoch milliseconds.
 
     A time outside the calendar becomes null, which the build's checks report instead of crashing.
     """
-    in_calendar = F.col("timestamp").between(CALENDAR_START_MS, CALENDAR_END_MS)
-    trade_timestamp = F.when(in_calendar, F.timestamp_millis("timestamp")).alias("trade_timestamp")
+    trade_timestamp = F.when(traded_in_calendar(), F.timestamp_millis("timestamp")).alias("trade_timestamp")
     return ticks.select("trade_id", "symbol", "price", "volume", trade_timestamp, "conditions", "ingested_at")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmart.functions.clock import trade_time
+from tickmart.functions.clock import trade_time, traded_in_calendar
 from tickmart.functions.prices import is_priced
 from tickmart.ingest.frames import valid_ticks
 from tickmart.ingest.raw_store import BATCH_INTERVAL_SECONDS
@@ -95,7 +95,7 @@ class TargetBreaches:
         side = F.when(price > F.col("target_high"), "above").when(price < F.col("target_low"), "below")
         breaches = (
             valid_ticks(frames)
-            .where(is_priced())
+            .where(is_priced() & traded_in_calendar())
             .join(ranges, "symbol")
             .withColumn("side", side)
             .where(F.isnotnull("side"))

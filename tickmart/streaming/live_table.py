@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickmart.functions.clock import traded_in_calendar
 from tickmart.sources.sinks import for_each_batch
 from tickmart.sources.table import Table
 
@@ -21,5 +22,8 @@ class LiveTable(ABC):
         """Merge one batch, unless its number shows that it is already in the table."""
 
     def start(self, ticks: DataFrame, interval: float | None = REFRESH_SECONDS) -> StreamingQuery:
-        """Follow a stream of raw ticks, with a batch every ``interval`` seconds or until it runs dry."""
-        return for_each_batch(ticks, self.table.path, interval, self.add)
+        """Follow a stream of raw ticks, with a batch every ``interval`` seconds or until it runs dry.
+
+        A tick whose time is no date at all is skipped; it would fail its batch on every restart.
+        """
+        return for_each_batch(ticks.where(traded_in_calendar()), self.table.path, interval, self.add)
