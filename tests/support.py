@@ -54,7 +54,7 @@ def land(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Plain tuples, with timestamps as UTC without a zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
 
     def plain(value):
         if isinstance(value, datetime) and value.tzinfo:
@@ -92,11 +92,15 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, to
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    expected = run_sql(data_dir, sql)
-    assert result.columns == expected.column_names, f"{result.columns} instead of {expected.column_names}"
-    assert_rows(result, expected, tolerance=1e-7)
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
+    actual, expected = _as_arrow(result), run_sql(data_dir, sql)
+    assert actual.column_names == expected.column_names, f"{actual.column_names} instead of {expected.column_names}"
+    assert_rows(actual, expected, tolerance=1e-7)
 
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result

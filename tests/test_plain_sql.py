@@ -1,7 +1,9 @@
-"""Every query that SQL can state gives the same rows as that SQL in DuckDB."""
+"""Every query that SQL can state gives the same rows as that SQL in DuckDB, and every query takes empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_matches_sql
@@ -16,15 +18,31 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def folders(sample_dir, rough_dir, empty_dir):
+    return {"sample": sample_dir, "rough": rough_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases, computed ahead and side by side: queries this small leave most cores idle."""
+
+    def run(name: str, dataset: str) -> pa.Table:
+        return QUERIES[name](spark.newSession(), folders[dataset]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+@pytest.mark.parametrize("dataset", ["sample", "rough", "empty"])
+def test_query_matches_its_sql(results, folders, name, dataset):
+    assert_matches_sql(results[name, dataset].result(), folders[dataset], STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_takes_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, empty_dir, STATEMENTS[name])
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+@pytest.mark.parametrize("dataset", ["empty"])
+def test_other_queries_give_no_rows_for_no_input(results, name, dataset):
+    assert results[name, dataset].result().num_rows == 0
