@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.support import T0, arrow_table, instant
-from tickmart.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
+from tickmart.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, epoch_ms
 from tickmart.sources.schemas import SCHEMAS
 
 # The last two are in different orders by code point and by UTF-16 code unit.
@@ -20,6 +20,8 @@ DAYS = 125
 
 _TIMES_OF_DAY = (0, 1, MINUTE_MS, 5 * MINUTE_MS, 8 * HOUR_MS, 27 * HOUR_MS // 2, 29 * HOUR_MS // 2, 20 * HOUR_MS)
 _STEPS = (0, 0, 0, 1, -1, MINUTE_MS, MINUTE_MS + 1, -MINUTE_MS, 5 * MINUTE_MS, 5 * MINUTE_MS - 1, HOUR_MS)
+_FRACTIONS = (0, 0, 0, 0, 0.5, 999.5)
+_FAR_TIMES = ("0001-01-09", "1582-10-10", "1899-12-31T23:59:59.999", "2262-05-01", "9999-12-20")
 _JUNK = (None, "", "n/a", "1,5", True, [1], {"x": 1})
 
 
@@ -63,7 +65,7 @@ def trades(draw: random.Random) -> list[tuple]:
                 delay = draw.choice((0, 1000, 1000, 61_000, -5000, 2 * HOUR_MS, 20 * DAY_MS))
                 conditions = draw.choice(([], [], ["1"], ["1", "12", "1"], [""], [None], ["8", None]))
                 volume = draw.choice((0.0, -3.0, 0.25, 1.0, 100.0, 100.0, 2500.0))
-                stored = instant((time + delay) // 1000 * 1000)
+                stored = instant((time + delay) // 1000 * 1000 + draw.choice(_FRACTIONS))
                 rows.append((f"{draw.getrandbits(40):x}", symbol, price, volume, time, conditions, stored))
     for row in draw.sample(rows, 60):
         later = row[6] + (instant(draw.choice((1000, 40 * DAY_MS))) - instant(0))
@@ -75,12 +77,15 @@ def trades(draw: random.Random) -> list[tuple]:
         ("free", "ZERO", 0.0, 1.0, T0, [], instant(T0)),
         ("owed", "MINUS", -2.0, 1.0, T0, [], instant(T0)),
     ]
+    for number, time in enumerate(_FAR_TIMES):
+        rows.append((time, "CRUX", 60.0 + 20 * number, 2.0, epoch_ms(time), [], instant(T0 + DAYS * DAY_MS + number)))
     draw.shuffle(rows)
     return rows
 
 
 def _some_time(draw: random.Random):
-    return instant(T0 + draw.randrange(0, DAYS, 5) * DAY_MS + draw.choice((0, MINUTE_MS, 8 * HOUR_MS)))
+    day = T0 + draw.randrange(0, DAYS, 5) * DAY_MS
+    return instant(day + draw.choice((0, MINUTE_MS, 8 * HOUR_MS)) + draw.choice(_FRACTIONS))
 
 
 def _targets(draw: random.Random) -> list[tuple]:

@@ -221,7 +221,7 @@ def test_every_bar_is_scored_and_every_return_labelled(spark, data_dir):
             f"count(DISTINCT symbol) FROM {PRICED_TICKS}",
         )
     )[0]
-    scores = queries.detect_anomalous_bars(spark, data_dir).toPandas()["anomaly_score"]
+    scores = queries.detect_anomalous_bars(spark, data_dir).select("anomaly_score").toPandas().squeeze()
     assert len(scores) == bars and scores.notna().mean() > 0.95
     assert (scores > anomalies.ANOMALY_DISTANCE).mean() < 0.03
     labels = queries.volatility_regimes(spark, data_dir).toPandas()

@@ -4,7 +4,7 @@ Ticks are reduced to bars in parallel. What one task then holds for a symbol is
 year of history, however busy the symbol is.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -57,7 +57,7 @@ def macd(ticks: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> D
         return bars.assign(**averages, **denoised)
 
     added = f"ema_{fast} double, ema_{slow} double, macd double, macd_signal double"
-    return _per_symbol(_hourly_closes(ticks), compute, f"window_start timestamp, close double, {added}")
+    return _per_symbol(_hourly_closes(ticks), compute, f"window_start bigint, close double, {added}")
 
 
 def rsi_atr(ticks: DataFrame, length: int = 14) -> DataFrame:
@@ -76,7 +76,7 @@ def rsi_atr(ticks: DataFrame, length: int = 14) -> DataFrame:
         atr = wilder(np.maximum(high[1:], close[:-1]) - np.minimum(low[1:], close[:-1]))
         return bars.iloc[length:].drop(columns=["high", "low"]).assign(rsi=rsi, atr=atr)
 
-    schema = "window_start timestamp, close double, rsi double, atr double"
+    schema = "window_start bigint, close double, rsi double, atr double"
     hourly = hourly_bars(ticks.where(is_priced())).select("symbol", "window_start", "close", "high", "low")
     return _per_symbol(hourly, compute, schema)
 
@@ -94,8 +94,8 @@ def price_swings(ticks: DataFrame, fall: float = 0.95, rise: float = 1.05) -> Da
             confirmed_at=bars["window_start"].to_numpy()[confirmations],
         )
 
-    schema = "turn_no bigint, turn_kind string, turn_at timestamp, turn_price double, confirmed_at timestamp"
-    return _per_symbol(_hourly_closes(ticks), compute, schema)
+    schema = "turn_no bigint, turn_kind string, turn_at bigint, turn_price double, confirmed_at bigint"
+    return _per_symbol(_hourly_closes(ticks), compute, schema, times=("turn_at", "confirmed_at"))
 
 
 def _turning_points(prices: list[float], fall: float, rise: float) -> tuple[list[int], list[int]]:
@@ -122,10 +122,24 @@ def _hourly_closes(ticks: DataFrame) -> DataFrame:
     return closes(ticks.where(is_priced()), trade_window()).drop("closed_at")
 
 
-def _per_symbol(hourly: DataFrame, compute: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Run a recurrence, which no window function can express, over each symbol's bars in time order."""
+def _per_symbol(
+    hourly: DataFrame,
+    compute: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+    times: Sequence[str] = ("window_start",),
+) -> DataFrame:
+    """Run a recurrence, which no window function can express, over each symbol's bars in time order.
+
+    ``compute`` gets ``window_start`` and returns ``times`` as epoch milliseconds, because a mis-stamped
+    trade can lie outside the few centuries that pandas timestamps cover.
+    """
 
     def in_time_order(bars: pd.DataFrame) -> pd.DataFrame:
         return compute(bars.sort_values("window_start", ignore_index=True))
 
-    return spread(hourly, "symbol").groupBy("symbol").applyInPandas(in_time_order, f"symbol string, {schema}")
+    return (
+        spread(hourly.withColumn("window_start", F.unix_millis("window_start")), "symbol")
+        .groupBy("symbol")
+        .applyInPandas(in_time_order, f"symbol string, {schema}")
+        .withColumns({name: F.timestamp_millis(name) for name in times})
+    )
