@@ -9,6 +9,8 @@ from tickmart.sources.schemas import SCHEMAS
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
+# By default Spark skips files that are a week older than the newest, as restored or copied ones are.
+_ANY_AGE = "36500000d"
 _PAYLOAD_IDS = {"feed_frames": "frame_id", "target_responses": "response_id", "rating_responses": "response_id"}
 
 
@@ -34,18 +36,28 @@ def stream_files(
     file_format: str = "parquet",
     batch_bytes: int | None = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
-    """Follow a folder, or replay one file, as a stream with the declared schema of ``table``.
+    """Follow a folder, or replay one file, as a stream with the declared schema of ``table``."""
+    return _for_decoding(file_stream(spark, path, SCHEMAS[table], file_format, batch_bytes), path, table)
+
+
+def file_stream(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    batch_bytes: int | None = DEFAULT_BATCH_BYTES,
+) -> DataFrame:
+    """Every file that is or will be at ``path``, once, however old its modification time.
 
     A backlog is worked off oldest file first, in batches of about ``batch_bytes`` and at least one file.
-    With ``None`` it is a single batch.
     """
     parent, separator, name = path.rpartition("/")
     # The file source refuses a lone file unless its name is written as a pattern.
     source = f"{parent}{separator}{{{name}}}" if files.is_file(spark, path) else path
-    reader = configure(spark).readStream.schema(SCHEMAS[table]).format(file_format)
+    reader = configure(spark).readStream.schema(schema).format(file_format)
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return _for_decoding(reader.load(source, recursiveFileLookup=True), path, table)
+    return reader.load(source, recursiveFileLookup=True, maxFileAge=_ANY_AGE)
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
