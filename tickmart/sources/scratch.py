@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickmart.session import is_local
 from tickmart.sources import files
 
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -25,8 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts as long as the Spark application."""
-    return files.make_temporary_folder(spark, shared_folder(spark), purpose)
+    """A new, empty shared folder that ends with the current :func:`scratch_scope`, or else with the application."""
+    return files.make_temporary_folder(spark, _current_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,14 +39,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     if it is below ``spark.sql.autoBroadcastJoinThreshold``, before the other side of a join has been
     shuffled, and falls back to a shuffled join above it.
     """
-    return _store(scratch_path(rows.sparkSession, "step"), rows)
+    return _store(rows.sparkSession, _current_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release all scratch tables made during the block when it ends. Scopes nest.
+
+    Consume results inside the block, or pass them to the function that it yields, which
+    materializes them outside::
+
+        with scratch_scope(spark) as keep:
+            spikes = keep(price_spikes(ticks))
+    """
+    outside = _current_folder(spark)
+    with files.temporary_folder(spark, outside, "scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield partial(_store, spark, outside)
+        finally:
+            _scope_folder.reset(token)
 
 
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A :func:`materialize` whose tables end with the block, for steps that a long-running job repeats."""
-    with files.temporary_folder(spark, shared_folder(spark), "batch") as folder:
-        yield partial(_store, folder)
+    """A scope whose function materializes rows inside it, and reads them back in the session ``spark``.
+
+    That takes a stream's batch out of the stream's own session, in which adaptive execution is off.
+    """
+    with scratch_scope(spark):
+        yield partial(_store, spark, _current_folder(spark))
 
 
 @contextmanager
@@ -59,7 +84,11 @@ def cached(rows: DataFrame) -> Iterator[None]:
         rows.unpersist()
 
 
-def _store(folder: str, rows: DataFrame) -> DataFrame:
-    path = f"{folder}/{uuid4().hex}"
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or shared_folder(spark)
+
+
+def _store(spark: SparkSession, parent: str, rows: DataFrame) -> DataFrame:
+    path = f"{files.make_temporary_folder(spark, parent, 'step')}/{uuid4().hex[:8]}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
