@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.session import is_local
+from tickmart.session import shuffle_partitions
 from tickmart.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
@@ -37,7 +37,7 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
 
     Range bounds are sampled anew on each evaluation: materialize the result before reading it twice.
     """
-    ordered = sort_by_range(rows, *order, partitions=_shuffle_partitions(rows))
+    ordered = sort_by_range(rows, *order, partitions=shuffle_partitions(rows.sparkSession))
     return ordered.withColumn("position", F.monotonically_increasing_id())
 
 
@@ -61,12 +61,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     The count is explicit because adaptive execution sizes partitions by their bytes before that step.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions; for a local session that has not set one, its cores."""
-    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
-    if is_local(spark) and spark.conf.get(setting, None) is None:
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(setting))
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -1,7 +1,10 @@
 """The Spark session: the settings that the jobs rely on, and submitting jobs side by side."""
 
-from collections.abc import Callable
+import os
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,12 +26,30 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to an existing session and return it."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    # Spark lists folders with one task each, which on a single machine costs far more than the listing.
-    if is_local(spark) and spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    if is_local(spark):
+        _show_package_to_workers(spark)
+        # Spark lists folders with one task each, which on a single machine costs far more than the listing.
+        if spark.conf.get(_LISTING_TASKS, None) is None:
+            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings during the block only."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def get_session(app_name: str = "tickmart") -> SparkSession:
     """Start or join a session. Master, memory and parallelism come from ``spark-submit``."""
     return configure(SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate())
@@ -39,6 +60,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions; for a local session that has not set one, its cores."""
+    setting = "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Submit independent Spark jobs at once and return their results in order.
 
@@ -47,3 +76,11 @@ def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def _show_package_to_workers(spark: SparkSession) -> None:
+    """Let local Python workers import a checkout that is not installed. A cluster gets it by ``--py-files``."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if root not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
