@@ -66,8 +66,9 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 
