@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from tickmart.llm.corpus import load
 from tickmart.llm.decontamination import decontaminate
 from tickmart.llm.exact_dedup import deduplicate_files
+from tickmart.llm.jaccard_join import Similarity, similar_components
+from tickmart.llm.line_dedup import deduplicate_lines
+from tickmart.llm.lm_scoring import train_language_model
 from tickmart.llm.packing import pack_documents
+from tickmart.llm.quality import classify_quality, train_quality_model
 from tickmart.llm.sharding import assign_shards
 from tickmart.llm.steps import whole_text
+from tickmart.llm.substring_dedup import deduplicate_substrings
 from tickmart.llm.tokenizing import Encoder
+from tickmart.llm.toxicity import train_toxicity_model
 from tickmart.sources.dataset import table_path
 
 SHARDS = 40
+TOXIC_SCORE = 0.3
 
 
 def word_encoder(folder: str | None = None) -> Encoder:
@@ -28,6 +35,31 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability by word counts and by a neural model, learned from six sevenths of them."""
+    docs, held_out = load(spark, data_dir, "documents"), _held_out(7)
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that are linked by sharing 90% of their three-word shingles."""
+    return similar_components(load(spark, data_dir, "documents"), Similarity(width=3, percent=90))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that share 80% of their words with an earlier line."""
+    return deduplicate_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     return pack_documents(load(spark, data_dir, "documents"), word_encoder()).select(
@@ -41,6 +73,12 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of well-rated text, and whether its language accepts that."""
+    docs = load(spark, data_dir, "documents")
+    return classify_quality(docs, train_quality_model(docs, load(spark, data_dir, "labels")))
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat a benchmark passage, and of which items."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
@@ -54,6 +92,14 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from three quarters of the labels."""
+    docs, held_out = load(spark, data_dir, "documents"), _held_out(4)
+    scores = train_toxicity_model(docs, load(spark, data_dir, "labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 40 shards of nearly equal bytes."""
     return assign_shards(load(spark, data_dir, "documents").select("doc_id", "text"), SHARDS).select(
@@ -67,5 +113,20 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents have."""
+    return deduplicate_substrings(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        _covered("spans").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _held_out(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 2
+
+
 def _covered(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])

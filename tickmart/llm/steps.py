@@ -38,6 +38,12 @@ def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return identified(docs).select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), *more)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFrame:
+    """The texts of at most ``max_docs`` labelled documents, chosen by a hash of the id, with their labels."""
+    present = labels.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
+    return texts(docs).join(F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(max_docs)), "doc_id")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A scratch scope for an operator's steps, which also frees each step's shuffle files when it ends."""
