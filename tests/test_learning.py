@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, rows_of, run_sql, tick
+from tests.support import T0, assert_rows, frame, rows_of, run_sql, tick
 from tickmart.functions.clock import DAY_MS, HOUR_MS, epoch_ms
 from tickmart.learning import anomalies, direction, next_day, queries, regimes, trading_hours
 from tickmart.operators.plain_sql import PRICED_TICKS, TICKS, bars_sql
@@ -107,6 +107,18 @@ def test_direction_learns_planted_momentum_month_by_month(spark, tmp_path):
     assert sorted(folder.name for folder in tmp_path.iterdir()) == ["2025-02", "2025-03"]
     assert len(calls) - len(settled) == 8
     assert (settled["predicted_up"] == settled["went_up"]).mean() > 0.75
+    assert calls["base_rate"].between(0.3, 0.7).all() and calls["base_rate"].nunique() == 2
+
+
+def test_a_trade_stored_on_a_later_day_changes_no_feature(spark):
+    def features(*ticks):
+        no_analysts = [frame(spark, name, []) for name in ("raw_price_targets", "raw_recommendations")]
+        return sorted(direction.direction_examples(frame(spark, "raw_trades", ticks), *no_analysts).collect())
+
+    timely = [tick(day, price=100 + day % 3, at=day * DAY_MS) for day in range(6)]
+    late = tick("late", price=500, at=2 * DAY_MS + 5, stored=3 * DAY_MS)
+    in_seconds = tick("seconds", price=1, at=T0 // 1000 - T0, stored=DAY_MS)
+    assert features(*timely, late, in_seconds) == features(*timely)
 
 
 def test_direction_calls_ignore_later_trades_and_snapshots(spark, rough_dir, tmp_path):
@@ -168,7 +180,7 @@ def test_anomalies_are_relative_to_their_own_symbol(spark):
     bars = materialize(anomalies.measured_bars(frame(spark, "raw_trades", [*ticks, tick("only", "RARE")])))
     scored = materialize(anomalies.score_bars(bars, anomalies.learn_norms(bars)))
     assert_rows(scored.where("is_anomaly").select("symbol", "most_unusual"), [("SMALL", "volume"), ("LARGE", "return")])
-    assert rows_of(scored.where(F.isnull("anomaly_score")).select("symbol")) == [("RARE",)]
+    assert rows_of(scored.where("is_pooled").select("symbol", "is_anomaly")) == [("RARE", False)]
 
 
 def test_regimes_recover_planted_states_across_scales(spark, tmp_path):
@@ -188,6 +200,8 @@ def test_regimes_recover_planted_states_across_scales(spark, tmp_path):
     assert model.persistence == pytest.approx((0.97, 0.97), abs=0.025)
     assert (labels[:-30] == truth).mean() > 0.9
     assert set(labels[-30:]) == {"calm"}
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        regimes.fit_regimes(series, max_passes=1)
 
 
 def test_regime_probabilities_equal_a_sum_over_all_state_paths(spark):
@@ -222,7 +236,7 @@ def test_every_bar_is_scored_and_every_return_labelled(spark, data_dir):
         )
     )[0]
     scores = queries.detect_anomalous_bars(spark, data_dir).select("anomaly_score").toPandas().squeeze()
-    assert len(scores) == bars and scores.notna().mean() > 0.95
+    assert len(scores) == bars and scores.notna().all()
     assert (scores > anomalies.ANOMALY_DISTANCE).mean() < 0.03
     labels = queries.volatility_regimes(spark, data_dir).toPandas()
     assert len(labels) == days - symbols and labels["turbulent_probability"].between(0, 1).all()

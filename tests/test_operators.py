@@ -7,27 +7,35 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import T0, assert_matches_sql, assert_rows, frame, rows_of, tick
+from tests.support import T0, assert_matches_sql, assert_rows, frame, plan_of, rows_of, tick
 from tickmart.analytics import comovement
 from tickmart.analytics import plain_sql as analytics_sql
 from tickmart.analytics import queries as analytics
 from tickmart.analytics.returns import daily_returns
-from tickmart.functions.clock import DAY_MS, MINUTE_MS, trade_date, trade_window
-from tickmart.operators import edges
+from tickmart.functions.clock import DAY_MS, MINUTE_MS, trade_window
+from tickmart.operators import series as series_module
 from tickmart.operators.asof import asof_join
-from tickmart.operators.bars import bars, hourly_bars
+from tickmart.operators.bars import closes, hourly_bars
 from tickmart.operators.components import connected_components
 from tickmart.operators.crossing import first_crossing
+from tickmart.operators.joins import salted_join
 from tickmart.operators.ordering import sort_by_range, with_position, with_row_no
 from tickmart.operators.quantiles import exact_percentiles
 from tickmart.operators.running import with_earlier_max, with_earlier_sum
 from tickmart.operators.series import leading_direction
 from tickmart.quality import plausibility
 from tickmart.quality.plain_sql import PRICE_SPIKES
+from tickmart.session import settings
 from tickmart.sources.dataset import load
 
 pytestmark = pytest.mark.usefixtures("small_pieces")
 
+NO_HELP_FROM_SPARK = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def largest_task(rows) -> int:
+    return max(size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count()))
+
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark):
     values = random.Random(0).choices(range(20), k=500)
@@ -59,17 +67,27 @@ def test_exact_percentiles(spark):
     assert_rows(exact_percentiles(rows, "key", "x", percents), expected)
 
 
-@pytest.mark.parametrize("words", [2, 2**20])
-def test_sifting_loses_no_first_or_last_trade(spark, rough_dir, monkeypatch, words):
-    monkeypatch.setattr(edges, "MIN_INPUT_BYTES", 0)
-    monkeypatch.setattr(edges, "BITMAP_WORDS", words)
+def test_closes_are_those_of_the_bars(spark, rough_dir):
     ticks = load(spark, rough_dir, "raw_trades")
-    assert edges.closing_ticks(ticks).count() < ticks.count() / 4
     expected = hourly_bars(ticks).select("symbol", "window_start", "close")
-    assert_rows(edges.closes(ticks, trade_window()).drop("closed_at"), expected)
-    assert_rows(edges.daily_bars(ticks), bars(ticks, "symbol", trade_date()))
-    history = analytics.advisor_daily_history(spark, rough_dir)
-    assert_matches_sql(history, rough_dir, analytics_sql.ADVISOR_DAILY_HISTORY)
+    assert_rows(closes(ticks, trade_window()).drop("closed_at"), expected)
+
+
+def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
+    rows = spark.range(24_000).select("id", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 500).alias("key"))
+    with settings(spark, NO_HELP_FROM_SPARK):
+        joined = salted_join(rows, rows.groupBy("key").count(), "key", size="count", spread_by="id")
+        assert largest_task(joined) < 24_000 / 4
+        assert_rows(joined, rows.join(rows.groupBy("key").count(), "key"))
+
+
+@pytest.mark.parametrize("hot_key", ["no changes", "long unchanged", "changes later"])
+def test_an_asof_join_spreads_rows_outside_their_timeline(spark, hot_key):
+    timelines = [("long unchanged", -9), ("long unchanged", -5), ("changes later", 10**9), ("changes later", 10**10)]
+    rows = spark.range(24_000).select(F.lit(hot_key).alias("key"), F.col("id").alias("time"))
+    with settings(spark, NO_HELP_FROM_SPARK):
+        joined = asof_join(rows, frame(spark, "key string, since bigint", timelines), "key", "time", "since")
+        assert "SortMergeJoin" in plan_of(joined) and largest_task(joined) < 24_000 / 6
 
 
 def test_asof_join(spark):
@@ -126,13 +144,16 @@ def test_correlations_survive_outliers_outside_the_common_days(spark):
     assert_rows(comovement.return_correlations(returns), expected)
 
 
-def test_the_leading_direction_converges_with_a_narrow_block(spark):
+def test_the_leading_direction_converges_with_a_narrow_block_or_says_that_it_did_not(spark, monkeypatch):
     matrix = np.random.default_rng(6).normal(1, 1, (30, 12))
     series = frame(spark, "days array<int>, returns array<double>", [(range(12), row) for row in matrix]).repartition(3)
     value, direction = leading_direction(series, np.arange(12), width=3)
     _, singular, vectors = np.linalg.svd(matrix)
     assert value == pytest.approx(singular[0] ** 2)
     assert abs(direction @ vectors[0]) == pytest.approx(1)
+    monkeypatch.setattr(series_module, "MAX_SUBSPACE_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        leading_direction(series, np.arange(12), width=3)
 
 
 @pytest.mark.parametrize("name", ["return_correlations", "correlation_clusters"])

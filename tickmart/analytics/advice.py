@@ -10,7 +10,6 @@ from tickmart.functions.clock import utc_date
 from tickmart.functions.prices import percent_change
 from tickmart.ingest.watchlists import watchlist_entries
 from tickmart.marts.advisor import KNOWLEDGE, advise, newest, news
-from tickmart.operators.edges import closing_ticks
 from tickmart.operators.running import with_earlier_sum
 from tickmart.sources.scratch import materialize
 
@@ -27,7 +26,7 @@ def daily_history(ticks: DataFrame, targets: DataFrame, recommendations: DataFra
     running maximum, so all days together cost no more than one.
     """
     day = utc_date("ingested_at").alias("as_of_date")
-    daily = newest(news(closing_ticks(ticks, day), targets, recommendations), "symbol", day)
+    daily = newest(news(ticks, targets, recommendations), "symbol", day)
     so_far = Window.partitionBy("symbol").orderBy("as_of_date").rowsBetween(Window.unboundedPreceding, 0)
     known = daily.select(
         "symbol",
@@ -76,19 +75,30 @@ def backtest(history: DataFrame) -> DataFrame:
     )
 
 
-def follow_the_ranking(history: DataFrame, picks: int = 10) -> DataFrame:
+def weekly_advice(ticks: DataFrame, targets: DataFrame) -> DataFrame:
+    """What the advisor showed just before each Monday ``week_start``, up to the week of the last stored trade.
+
+    Like the dashboard it covers every symbol that has ever traded: prices and targets carry forward
+    through weeks without news.
+    """
+    week = F.date_add(F.trunc(utc_date("ingested_at"), "week"), 7).alias("week_start")
+    weekly = materialize(newest(news(ticks, targets), "symbol", week))
+    last_week = weekly.where(F.isnotnull("trade")).agg(F.max("week_start")).scalar()
+    history = Window.partitionBy("symbol").orderBy("week_start")
+    known = weekly.withColumns({name: F.max(name).over(history) for name in ("trade", "target")})
+    known = known.withColumn("until", F.least(F.date_sub(F.lead("week_start").over(history), 7), last_week))
+    weeks = F.sequence("week_start", "until", F.expr("INTERVAL 7 DAYS"))
+    carried = advise(known).where(F.col("week_start") <= F.col("until")).withColumn("week_start", F.explode(weeks))
+    return carried.select("symbol", "week_start", "current_price", "target_median", "estimated_gain_3m_percent")
+
+
+def follow_the_ranking(weekly: DataFrame, picks: int = 10) -> DataFrame:
     """Week by week, the gain in percent of holding the ``picks`` top-ranked assets in equal parts.
 
-    Picks are made from what was known at the end of the week before ``week_start``, and are shown next
-    to all assets with a target. An asset without a new price in its week is taken as unchanged.
+    Picks are made from :func:`weekly_advice`, among the assets that have a price and a target, and are
+    shown next to all of those. An asset without a new positive price in its week is taken as unchanged.
     """
-    advice = F.struct("current_price", "target_median", "estimated_gain_3m_percent")
-    weekly = (
-        history.where(F.col("current_price") > 0)
-        .groupBy("symbol", F.date_add(F.trunc("as_of_date", "week"), 7).alias("week_start"))
-        .agg(F.max_by(advice, "as_of_date").alias("last"))
-        .select("symbol", "week_start", "last.*")
-    )
+    weekly = weekly.where(F.col("current_price") > 0)
     week_after = Window.partitionBy("symbol").orderBy(F.unix_date("week_start")).rangeBetween(7, 7)
     gain = percent_change(F.col("current_price"), F.first("current_price").over(week_after))
     held = materialize(weekly.withColumn("gain", gain).where(F.col("target_median") > 0))

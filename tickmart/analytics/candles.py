@@ -9,8 +9,7 @@ from tickmart.functions import clock
 from tickmart.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, Instant
 from tickmart.functions.prices import change_rate, is_priced, moves_money
 from tickmart.functions.symbols import is_equity
-from tickmart.operators.bars import TRADE_ORDER, bars, hourly_bars, ordered_trade, roll_up
-from tickmart.operators.edges import daily_bars, long_bars
+from tickmart.operators.bars import TRADE_ORDER, bars, daily_bars, hourly_bars, ordered_trade, roll_up
 from tickmart.operators.ordering import segment, with_position
 from tickmart.operators.running import with_earlier_sum
 from tickmart.sources.scratch import materialize
@@ -74,7 +73,8 @@ def session_bars(ticks: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
     for name, (opens, closes) in SESSION_HOURS.items():
         session = session.when((time_of_day >= opens * HOUR_MS) & (time_of_day < closes * HOUR_MS), name)
     period = (session_date.alias("session_date"), session.otherwise("closed").alias("session"))
-    return long_bars(ticks.where(is_equity("symbol")), *period).select("symbol", "session_date", "session", *CANDLE)
+    stocks = ticks.where(is_equity("symbol"))
+    return bars(stocks, "symbol", *period).select("symbol", "session_date", "session", *CANDLE)
 
 
 def turnover_bars(ticks: DataFrame, bar_turnover: int = 50_000) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.clock import trade_window
 from tickmart.functions.prices import is_priced
-from tickmart.operators.bars import hourly_bars
-from tickmart.operators.edges import closes
+from tickmart.operators.bars import closes, hourly_bars
 from tickmart.operators.ordering import spread
 
 # A MACD value smaller than the close divided by this is floating-point noise.

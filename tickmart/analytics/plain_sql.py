@@ -344,9 +344,19 @@ FROM {_SETTLED_CALLS} WHERE horizon_days = 90 GROUP BY consensus_rating
 """
 
 ADVISOR_RANKING_BACKTEST = f"""
-WITH weekly AS (
-    SELECT DISTINCT ON (symbol, week_start) *, date_trunc('week', as_of_date)::DATE + 7 AS week_start
-    FROM ({ADVISOR_DAILY_HISTORY}) WHERE current_price > 0 ORDER BY as_of_date DESC
+WITH mondays AS (
+    SELECT unnest(generate_series(min(monday), max(monday), INTERVAL 7 DAYS))::DATE AS week_start
+    FROM (SELECT date_trunc('week', ingest_date)::DATE + 7 AS monday FROM {TICKS})
+), weekly AS (
+    SELECT *, {OUTLOOK}
+    FROM (
+        SELECT symbol, week_start, arg_max(price, seq) AS current_price
+        FROM {TICKS} JOIN mondays ON ingested_at < week_start GROUP BY ALL
+    ) JOIN (
+        SELECT symbol, week_start, last(target_median ORDER BY {_TARGET_ORDER}) AS target_median
+        FROM ({STG_PRICE_TARGETS}) JOIN mondays ON ingested_at < week_start GROUP BY ALL
+    ) USING (symbol, week_start)
+    WHERE current_price > 0
 )
 SELECT week_start, count(*) AS asset_count, avg(coalesce(gain, 0)) AS all_gain_percent,
        count(*) FILTER (place <= 10) AS pick_count, avg(coalesce(gain, 0)) FILTER (place <= 10) AS picks_gain_percent

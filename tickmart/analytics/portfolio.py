@@ -18,6 +18,7 @@ COMOVEMENT_WEIGHT = 0.9
 
 # Lists of equal length are solved together, about this many members at a time.
 MEMBERS_PER_SOLVE = 4096
+MAX_NEWTON_STEPS = 1000
 
 
 def watchlist_risk(
@@ -88,13 +89,14 @@ def equal_risk_weights(returns: np.ndarray) -> np.ndarray:
 
     x = np.ones_like(scale)
     x /= np.sqrt(risk(x).mean(axis=1, keepdims=True))
-    decrement = np.inf
-    while np.any(decrement > 1e-9):
+    for _ in range(MAX_NEWTON_STEPS):
         gradient, diagonal = risk(x) - 1 / x, 1 - COMOVEMENT_WEIGHT + 1 / x**2
         scaled = factors / diagonal
         core = np.eye(factors.shape[2]) + factors.mT @ scaled
         step = gradient / diagonal - scaled @ np.linalg.solve(core, scaled.mT @ gradient)
         decrement = np.sqrt(abs(gradient.mT @ step))
         x -= step / (1 + decrement)
-    weights = (x / scale)[:, :, 0]
-    return weights / weights.sum(axis=1, keepdims=True)
+        if not np.any(decrement > 1e-9):
+            weights = (x / scale)[:, :, 0]
+            return weights / weights.sum(axis=1, keepdims=True)
+    raise ArithmeticError(f"equal-risk weights did not settle in {MAX_NEWTON_STEPS} steps")

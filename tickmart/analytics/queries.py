@@ -11,6 +11,7 @@ from tickmart.analytics import (
     indicators,
     portfolio,
     sketches,
+    strategies,
     targets,
     volatility,
 )
@@ -18,7 +19,7 @@ from tickmart.analytics.returns import daily_returns
 from tickmart.functions.clock import Instant
 from tickmart.marts.advisor import current_advice
 from tickmart.sources.dataset import load
-from tickmart.sources.scratch import scratch_path
+from tickmart.sources.scratch import scratch_path, scratch_scope
 from tickmart.sources.table import Table
 
 
@@ -56,7 +57,8 @@ def exchange_session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnover_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars that close after every 50,000 of money traded."""
-    return candles.turnover_bars(_ticks(spark, data_dir))
+    with scratch_scope(spark) as keep:
+        return keep(candles.turnover_bars(_ticks(spark, data_dir)))
 
 
 def chart_downsample(
@@ -201,7 +203,7 @@ def advisor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advisor_ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly gains from holding the dashboard's ten top-ranked assets, next to holding all."""
-    return advice.follow_the_ranking(advice.daily_history(_ticks(spark, data_dir), _targets(spark, data_dir)))
+    return advice.follow_the_ranking(advice.weekly_advice(_ticks(spark, data_dir), _targets(spark, data_dir)))
 
 
 def fit_gain_factor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,3 +238,13 @@ def approx_common_trade_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_trades_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of up to 100 trades per symbol."""
     return sketches.sample_per_symbol(_ticks(spark, data_dir))
+
+
+def advisor_gain_odds(spark: SparkSession, data_dir: str, target_profit: float = 10) -> DataFrame:
+    """Each asset's chance of the wanted three-month gain, judged by its own past daily moves."""
+    return strategies.gain_odds(_returns(spark, data_dir), target_profit)
+
+
+def trend_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine trend-following rules on every symbol, after costs, next to buying and holding."""
+    return strategies.trend_rules(_ticks(spark, data_dir))

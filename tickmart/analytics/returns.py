@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.clock import trade_date
 from tickmart.functions.prices import change_rate, is_priced
-from tickmart.operators.edges import closes
+from tickmart.operators.bars import closes
 
 # Statistics of fewer returns than this are not reported.
 MIN_RETURNS = 20

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tickmart.functions.clock import MINUTE_MS, trade_window, utc_date
 from tickmart.functions.prices import is_priced
 from tickmart.marts.staging import with_asset
-from tickmart.operators.bars import bars, hourly_bars
-from tickmart.operators.edges import closes
+from tickmart.operators.bars import bars, closes, hourly_bars
 
 
 def volatility_leaders(ticks: DataFrame, assets: DataFrame, top: int = 5) -> DataFrame:

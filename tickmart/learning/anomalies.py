@@ -46,45 +46,52 @@ def measured_bars(ticks: DataFrame) -> DataFrame:
 
 
 def learn_norms(bars: DataFrame) -> DataFrame:
-    """Each symbol's normal bar. It is fitted twice, so that outliers do not widen their own yardstick."""
-    usual = score_bars(bars, materialize(_norms(bars))).where(F.col("anomaly_score") <= TRIM_DISTANCE)
-    return _norms(usual, min_bars=1)
+    """Each symbol's normal bar. It is fitted twice, so that outliers do not widen their own yardstick.
+
+    Symbols with too few bars have no row. They share the norm of all bars, which has a null symbol.
+    """
+    rough = materialize(_norms(bars).where((F.col("bar_count") >= MIN_BARS) | F.isnull("symbol")))
+    usual = score_bars(bars, rough).where(F.col("anomaly_score") <= TRIM_DISTANCE)
+    fitted = rough.select(F.col("symbol").alias("fitted"))
+    return _norms(usual).join(fitted, F.col("symbol").eqNullSafe(F.col("fitted")), "left_semi")
 
 
 def score_bars(bars: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``, ``is_anomaly`` and the measure that is ``most_unusual``; null without a norm."""
+    """Add ``anomaly_score``, ``is_anomaly``, the measure that is ``most_unusual``, and whether the norm ``is_pooled``."""
+    norm = F.struct("means", "scales", "precision").alias("norm")
+    pooled = norms.where(F.isnull("symbol")).select(norm).scalar()
     places = range(len(MEASURES))
     deviations = F.array(*[(F.col("measures")[i] - F.col("means")[i]) / F.col("scales")[i] for i in places])
     z, precision = [F.col("z")[i] for i in places], F.col("precision")
     squared = reduce(add, [z[i] * z[j] * precision[i * len(places) + j] for i in places for j in places])
     largest = F.greatest(*[F.struct(F.abs(z[i]), F.lit(name).alias("name")) for i, name in enumerate(MEASURES)])
     return (
-        bars.join(norms, "symbol", "left")
+        bars.join(norms.select("symbol", norm), "symbol", "left")
+        .withColumns({"is_pooled": F.isnull("norm"), "norm": F.coalesce("norm", pooled)})
+        .select(*bars.columns, "is_pooled", "norm.*")
         .withColumn("z", deviations)
         .select(
-            *bars.columns,
-            F.sqrt(squared).alias("anomaly_score"),
-            F.when(precision.isNotNull(), largest["name"]).alias("most_unusual"),
+            *bars.columns, F.sqrt(squared).alias("anomaly_score"), largest["name"].alias("most_unusual"), "is_pooled"
         )
         .withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_DISTANCE)
     )
 
 
-def _norms(bars: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
+def _norms(bars: DataFrame) -> DataFrame:
     values = [F.col("measures")[i] for i in range(len(MEASURES))]
     scales = [F.greatest(F.stddev_pop(values[i]), F.lit(least)) for i, least in enumerate(MEASURES.values())]
 
     def correlation(i: int, j: int) -> Column:
         return F.covar_pop(values[i], values[j]) / (scales[i] * scales[j])
 
-    moments = bars.groupBy("symbol").agg(
+    moments = bars.rollup("symbol").agg(
         F.count("*").alias("bar_count"),
         F.array(*map(F.avg, values)).alias("means"),
         F.array(*scales).alias("scales"),
         F.array(*[correlation(i, j) for i, j in combinations(range(len(values)), 2)]).alias("correlations"),
     )
     invert = F.pandas_udf(_precisions, "array<double>")
-    return moments.where(F.col("bar_count") >= min_bars).withColumn("precision", invert("correlations"))
+    return moments.withColumn("precision", invert("correlations"))
 
 
 def _precisions(correlations: pd.Series) -> pd.Series:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tickmart.analytics.flow import order_flow
 from tickmart.functions.advice import consensus_columns
-from tickmart.functions.clock import utc_date
+from tickmart.functions.clock import ingest_date, trade_date, utc_date
 from tickmart.functions.prices import is_priced
 from tickmart.marts.advisor import rating_snapshot, target_snapshot
-from tickmart.operators.edges import daily_bars
+from tickmart.operators.bars import daily_bars
 from tickmart.operators.stacking import stack
 from tickmart.session import run_together
 from tickmart.sources.schemas import RATING_COUNTS
@@ -31,7 +31,8 @@ LARGEST_MOVE = 0.5
 def direction_examples(ticks: DataFrame, targets: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Per symbol and traded day, ``features`` as of that day's end and whether the next close ``went_up``.
 
-    Analyst snapshots count from the day on which they were stored, not from the date they carry.
+    A day is made of the trades stored by its end. That leaves out late ones, and with them those whose
+    time in seconds reads as 1970. Analyst snapshots count from the day on which they were stored.
     """
     history = Window.partitionBy("symbol").orderBy("trade_date")
 
@@ -56,7 +57,7 @@ def direction_examples(ticks: DataFrame, targets: DataFrame, recommendations: Da
         bullishness - 0.5,
         bullishness - before(bullishness, 20),
     ]
-    return _known_at_close(ticks, targets, recommendations).select(
+    return _known_at_close(ticks.where(ingest_date() <= trade_date()), targets, recommendations).select(
         "symbol",
         "trade_date",
         "close",
@@ -70,12 +71,16 @@ def walk_forward(examples: DataFrame, models_path: str, min_training_days: int =
     """Predict each month with a model fitted on the outcomes known before it, saved under ``models_path``.
 
     Months with too little history before them give no rows. ``went_up`` is null on a symbol's last day,
-    whose prediction is still open.
+    whose prediction is still open. ``base_rate``, the share of rises in the training days, is the guess to beat.
     """
     days = materialize(examples.withColumn("model_month", F.trunc("trade_date", "month")))
 
-    def report(rows: DataFrame, probability: Column) -> DataFrame:
-        predicted = [probability.alias("probability_up"), (probability > 0.5).alias("predicted_up")]
+    def report(rows: DataFrame, probability: Column, base_rate: Column) -> DataFrame:
+        predicted = [
+            probability.alias("probability_up"),
+            base_rate.alias("base_rate"),
+            (probability > 0.5).alias("predicted_up"),
+        ]
         return rows.select("symbol", "trade_date", "model_month", "close", *predicted, "went_up")
 
     def predict(month: date) -> DataFrame:
@@ -83,11 +88,12 @@ def walk_forward(examples: DataFrame, models_path: str, min_training_days: int =
         path = f"{models_path}/{month:%Y-%m}"
         LogisticRegression(family="binomial", regParam=RIDGE, tol=1e-4).fit(known).save(path)
         scored = LogisticRegressionModel.load(path).transform(days.where(F.col("model_month") == month))
-        return report(scored, vector_to_array(F.col("probability"))[1])
+        return report(scored, vector_to_array(F.col("probability"))[1], known.agg(F.avg("label")).scalar())
 
     months = _months_with_history(days, min_training_days)
     predictions = run_together(days.sparkSession, *[partial(predict, month) for month in months])
-    return stack(predictions) if predictions else report(days.where(F.lit(False)), F.lit(None).cast("double"))
+    unknown = F.lit(None).cast("double")
+    return stack(predictions) if predictions else report(days.where(F.lit(False)), unknown, unknown)
 
 
 def _months_with_history(days: DataFrame, min_training_days: int) -> list[date]:

@@ -47,26 +47,26 @@ def scaled_series(returns: DataFrame) -> DataFrame:
     return return_series(returns, min_returns=1).withColumn("scale", scale)
 
 
-def fit_regimes(series: DataFrame, max_passes: int = 50, tolerance: float = 1e-4) -> RegimeModel:
+def fit_regimes(series: DataFrame, max_passes: int = 500, tolerance: float = 1e-4) -> RegimeModel:
     """Baum-Welch over stored :func:`scaled_series`, until the log likelihood per return stops rising.
 
     A pass is one Spark job that sums nine expected counts over all symbols. Symbols whose price never
-    moves say nothing about regimes and take no part.
+    moves say nothing about regimes and take no part. A model that has not settled is never returned.
     """
     moving = series.where(F.exists("returns", lambda value: value != 0)).select("returns", "scale")
     model, previous = RegimeModel(), -np.inf
     for _ in range(max_passes):
         occupancy, squares, stays, departures, (likelihood,) = np.split(_expected_counts(moving, model), [2, 4, 6, 8])
         if not occupancy.all():
-            break
+            return model
         variances = np.maximum(squares / occupancy, LEAST_VARIANCE)
         persistence = (stays + 1) / (departures + 2)
         calm_first = np.argsort(variances)
         model = RegimeModel(tuple(variances[calm_first].tolist()), tuple(persistence[calm_first].tolist()))
         if likelihood - previous < tolerance * occupancy.sum():
-            break
+            return model
         previous = likelihood
-    return model
+    raise ArithmeticError(f"the regime model did not settle in {max_passes} passes")
 
 
 def label_days(series: DataFrame, model: RegimeModel) -> DataFrame:

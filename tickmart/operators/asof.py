@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import DAY_MS
+from tickmart.operators.joins import broadcast_if_few
 from tickmart.sources.scratch import materialize
 
 LONGEST_SLOT_MS = 7 * DAY_MS
@@ -17,6 +18,9 @@ def asof_join(rows: DataFrame, changes: DataFrame, key: str, time: str, changed_
     Each key's timeline is cut into slots about as long as its changes last, and a change is listed
     under every slot that it covers. That makes this an equi-join in which a row meets about two
     candidates. ``rows`` are never sorted, nor even shuffled while the changes fit a broadcast.
+
+    Rows outside their key's timeline need no slot: they take its last change, or none. If they have
+    to be shuffled they are scattered, so a busy key with few changes or none does not fill one task.
     """
     per_key = Window.partitionBy(key)
     origin = F.min(changed_at).over(per_key)
@@ -35,15 +39,14 @@ def asof_join(rows: DataFrame, changes: DataFrame, key: str, time: str, changed_
     )
     slots = F.sequence(slot_of(since), slot_of(F.coalesce(until - 1, since)))
     slotted = materialize(versions.withColumn("_slot", F.explode(slots)))
-    timelines = materialize(slotted.where(until.isNull()).select(key, "_origin", "_width", since.alias("_last")))
-
-    moment = F.col(time)
-    candidates = slotted.drop("_origin", "_width").withColumnRenamed(key, "_key")
-    applies = (
-        (F.col(key) == F.col("_key"))
-        & (slot_of(F.least(moment, "_last")) == F.col("_slot"))
-        & (moment >= since)
-        & (until.isNull() | (moment < until))
-    )
     values = [name for name in changes.columns if name != key]
-    return rows.join(timelines, key, "left").join(candidates, applies, "left").select(*rows.columns, *values)
+    last_changes = slotted.where(until.isNull()).select(key, "_origin", "_width", F.struct(*values).alias("_last"))
+
+    moment, last_at = F.col(time), F.col("_last")[changed_at]
+    nowhere = -1 - F.pmod(F.xxhash64(*rows.columns), F.lit(2**32))
+    slot = F.when((moment >= F.col("_origin")) & (moment < last_at), slot_of(moment)).otherwise(nowhere)
+    candidates = slotted.where(until.isNotNull()).drop("_origin", "_width").withColumnRenamed(key, "_key")
+    applies = (F.col(key) == F.col("_key")) & (slot == F.col("_slot")) & (moment >= since) & (moment < until)
+    joined = rows.join(broadcast_if_few(materialize(last_changes)), key, "left").join(candidates, applies, "left")
+    found = [F.when(moment >= last_at, F.col("_last")[name]).otherwise(F.col(name)).alias(name) for name in values]
+    return joined.select(*rows.columns, *found)

@@ -8,7 +8,7 @@ before the shuffle, and lets incremental and streaming jobs correct a bar with l
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import trade_window
+from tickmart.functions.clock import trade_date, trade_window
 
 # Many trades share a millisecond. The other two columns make first and last repeatable.
 TRADE_ORDER = ("timestamp", "trade_id", "ingested_at")
@@ -19,9 +19,11 @@ def ordered_trade() -> Column:
     return F.struct(*TRADE_ORDER, "price")
 
 
-def tick_totals() -> list[Column]:
-    """The aggregates of a summary that do not depend on the order of the ticks."""
+def summary() -> list[Column]:
+    """Aggregates that reduce a group of ticks to its summary."""
     return [
+        F.min(ordered_trade()).alias("first_trade"),
+        F.max(ordered_trade()).alias("last_trade"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.sum("volume").alias("volume"),
@@ -32,8 +34,7 @@ def tick_totals() -> list[Column]:
 
 def summarize(ticks: DataFrame, *keys: Column | str) -> DataFrame:
     """One summary per group of ticks."""
-    trade = ordered_trade()
-    return ticks.groupBy(*keys).agg(F.min(trade).alias("first_trade"), F.max(trade).alias("last_trade"), *tick_totals())
+    return ticks.groupBy(*keys).agg(*summary())
 
 
 def combined_summary() -> list[Column]:
@@ -60,6 +61,19 @@ def hourly_bars(ticks: DataFrame) -> DataFrame:
     return bars(ticks, "symbol", trade_window())
 
 
+def daily_bars(ticks: DataFrame) -> DataFrame:
+    """One bar per ``symbol`` and UTC ``trade_date`` with trades."""
+    return bars(ticks, "symbol", trade_date())
+
+
+def closes(ticks: DataFrame, period: Column) -> DataFrame:
+    """Per ``symbol`` and ``period``, the last trade's price as ``close`` and its time as ``closed_at``."""
+    last = F.max(ordered_trade())
+    return ticks.groupBy("symbol", period).agg(
+        last["price"].alias("close"), F.timestamp_millis(last["timestamp"]).alias("closed_at")
+    )
+
+
 def roll_up(small_bars: DataFrame, start: str, *keys: Column | str) -> DataFrame:
     """Longer bars from shorter ones that do not overlap and begin at ``start``.
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.session import shuffle_partitions
+from tickmart.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_SALTED_KEYS = 50_000
@@ -18,6 +19,19 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` hashes like one in ``others``: all that match, null included, and hardly any more."""
+    hashes = materialize(others.select(F.xxhash64(key).alias("_key_hash")).distinct())
+    return rows.join(broadcast_if_few(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+
+
+def lookup(rows: DataFrame, summary: DataFrame, key: str, *, size: str, spread_by: Column | str) -> DataFrame:
+    """:func:`salted_join` for a summary of narrow rows, which is broadcast instead if its count allows."""
+    if summary.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(summary), key)
+    return salted_join(rows, summary, key, size=size, spread_by=spread_by)
+
+
 def salted_join(rows: DataFrame, summary: DataFrame, key: str, *, size: str, spread_by: Column | str) -> DataFrame:
     """Inner join of ``rows`` with a stored ``summary`` that has one row per key.
 

@@ -17,6 +17,7 @@ from tickmart.operators.ordering import spread
 
 BLOCK_SYMBOLS = 256
 SUBSPACE_WIDTH = 128
+MAX_SUBSPACE_PASSES = 500
 
 # A variance below this share of the sum of squares has lost too many digits to cancellation.
 CANCELLATION_LIMIT = 1e-6
@@ -110,13 +111,14 @@ def leading_direction(series: DataFrame, calendar: np.ndarray, width: int = SUBS
     pass is exact when the calendar has no more days than the block has vectors.
     """
     trial = np.random.default_rng(0).standard_normal((len(calendar), min(width, len(calendar))))
-    while True:
+    for _ in range(MAX_SUBSPACE_PASSES):
         basis = np.linalg.qr(trial).Q
         trial = _gram_product(series, calendar, basis)
         values, vectors = np.linalg.eigh(basis.T @ trial)
         value, direction = values[-1], basis @ vectors[:, -1]
         if not np.linalg.norm(trial @ vectors[:, -1] - value * direction) > 1e-11 * value:
             return float(value), direction
+    raise ArithmeticError(f"the leading direction did not settle in {MAX_SUBSPACE_PASSES} passes; use a wider block")
 
 
 def _gram_product(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:

@@ -123,14 +123,22 @@ DQ_VALUE_FAULTS = " UNION ALL ".join(
     for fault, test in faults.items()
 )
 
+_ADVICE_AND_DATES = f"""
+({MART_INVESTMENT_ADVISOR}) JOIN ({LATEST_PRICES}) USING (symbol) LEFT JOIN ({LATEST_TARGETS}) USING (symbol)
+"""
+
 ADVICE_FRESHNESS = f"""
-SELECT symbol, estimated_gain_3m_percent, (epoch_ms(now) - epoch_ms(last_trade_at)) / 3600000 AS price_age_hours,
-       (now::DATE - {_leading_date("last_updated")})::INT AS target_age_days,
+WITH known_targets AS (FROM raw_price_targets WHERE ingested_at <= (SELECT max(ingested_at) FROM raw_trades))
+SELECT symbol, estimated_gain_3m_percent,
+       greatest(epoch_ms(now) - epoch_ms(last_trade_at), 0) / 3600000 AS price_age_hours,
+       if(revised > now::DATE, 0, now::DATE - revised)::INT AS target_age_days,
        CASE WHEN price_age_hours > 96 THEN 'stale_price'
             WHEN contains(symbol, ':') OR target_age_days <= 45 THEN 'fresh'
             WHEN last_updated IS NULL THEN 'no_target' ELSE 'stale_target' END AS status
-FROM (SELECT *, (SELECT max(ingested_at) FROM {TICKS}) AS now FROM ({MART_INVESTMENT_ADVISOR}))
-JOIN ({LATEST_PRICES}) USING (symbol) LEFT JOIN ({LATEST_TARGETS}) USING (symbol)
+FROM (
+    SELECT *, (SELECT max(ingested_at) FROM {TICKS}) AS now, {_leading_date("last_updated")} AS revised
+    FROM {_ADVICE_AND_DATES.replace("raw_price_targets", "known_targets")}
+)
 """
 
 OHLCV_CLEAN_BARS = f"""

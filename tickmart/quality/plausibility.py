@@ -5,7 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import HOUR_MS, MINUTE_MS, date_of, epoch_ms, ingest_date, leading_date, trade_time
+from tickmart.functions.clock import (
+    HOUR_MS,
+    MINUTE_MS,
+    Instant,
+    date_of,
+    epoch_ms,
+    ingest_date,
+    leading_date,
+    trade_time,
+)
 from tickmart.functions.prices import is_priced
 from tickmart.functions.symbols import is_equity
 from tickmart.marts.advisor import current_advice
@@ -14,7 +23,7 @@ from tickmart.operators.bars import TRADE_ORDER
 from tickmart.operators.ordering import with_position, with_row_no
 from tickmart.operators.stacking import stack
 from tickmart.sources.schemas import RATING_COUNTS
-from tickmart.sources.scratch import materialize
+from tickmart.sources.scratch import materialize, scratch_scope
 
 # A time in seconds that is read as milliseconds falls in 1970, long before any feed existed.
 EARLIEST_TRADE_MS = epoch_ms("1971-01-01")
@@ -69,14 +78,21 @@ def daily_faults(ticks: DataFrame, targets: DataFrame, recommendations: DataFram
 
 
 def advice_freshness(
-    ticks: DataFrame, targets: DataFrame, max_price_hours: int = 96, max_target_days: int = 45
+    ticks: DataFrame,
+    targets: DataFrame,
+    as_of: Instant | None = None,
+    max_price_hours: int = 96,
+    max_target_days: int = 45,
 ) -> DataFrame:
-    """How old the price and the target behind each symbol's advice were when the newest trade was stored.
+    """How old the price and the target behind each symbol's advice were, from the rows stored by ``as_of``.
 
-    The advisor uses the latest values however old they are, so a halted stock can top the ranking. The
-    default age for prices lets a long weekend pass. A target that was revised since has a negative age.
+    By default that is when the newest trade was stored. The advisor uses the latest values however old
+    they are, so a halted stock can top the ranking. The default age for prices lets a long weekend
+    pass. A value that is dated ahead of ``as_of`` has the age 0.
     """
-    now_ms = F.lit(ticks.agg(F.unix_millis(F.max("ingested_at"))).first()[0]).cast("long")
+    now = ticks.agg(F.unix_millis(F.max("ingested_at"))).first()[0] if as_of is None else epoch_ms(as_of)
+    now_ms = F.lit(now).cast("long")
+    is_known = F.col("ingested_at") <= F.timestamp_millis(now_ms)
     status = (
         F.when(F.col("price_age_hours") > max_price_hours, "stale_price")
         .when(~is_equity("symbol") | (F.col("target_age_days") <= max_target_days), "fresh")
@@ -87,7 +103,8 @@ def advice_freshness(
         "price_age_hours": (now_ms - F.col("trade.timestamp")) / HOUR_MS,
         "target_age_days": F.datediff(date_of(now_ms), leading_date("target.last_updated")),
     }
-    advice = current_advice(ticks, targets).withColumns(ages)
+    advice = current_advice(ticks.where(is_known), targets.where(is_known))
+    advice = advice.withColumns({name: F.when(age < 0, 0).otherwise(age) for name, age in ages.items()})
     return advice.select("symbol", "estimated_gain_3m_percent", *ages, status.alias("status"))
 
 
@@ -127,4 +144,6 @@ def price_spikes(
 def clean_ticks(ticks: DataFrame) -> DataFrame:
     """Each trade once, without those that have a fault of their own or are a spike among the rest."""
     sound = materialize(first_copies(ticks).where(~F.greatest(*tick_faults().values())))
-    return sound.join(materialize(price_spikes(sound).select("trade_id")), "trade_id", "left_anti")
+    with scratch_scope(ticks.sparkSession) as keep:
+        spikes = keep(price_spikes(sound).select("trade_id"))
+    return sound.join(spikes, "trade_id", "left_anti")

@@ -5,11 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmart.functions.clock import Instant
 from tickmart.marts.ohlcv import ohlcv_mart
 from tickmart.operators.stacking import stack
 from tickmart.quality import checks, monitors, plausibility
 from tickmart.session import run_together
 from tickmart.sources.dataset import load
+from tickmart.sources.scratch import scratch_scope
 
 _PROFILED_TABLES = ("raw_trades", "feed_frames", "target_responses", "rating_responses", "assets")
 _KEYS = {"raw_trades": "trade_id", "assets": "symbol", "advisor_requests": "request_id"}
@@ -54,7 +56,8 @@ def ohlcv_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades priced more than 20% away from their neighbours."""
-    return plausibility.price_spikes(load(spark, data_dir, "raw_trades"))
+    with scratch_scope(spark) as keep:
+        return keep(plausibility.price_spikes(load(spark, data_dir, "raw_trades")))
 
 
 def dq_value_faults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +66,14 @@ def dq_value_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return plausibility.daily_faults(*[load(spark, data_dir, name) for name in names])
 
 
-def advice_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def advice_freshness(spark: SparkSession, data_dir: str, as_of: Instant | None = None) -> DataFrame:
     """Which symbols' advice rests on an old price or an old target."""
-    return plausibility.advice_freshness(*[load(spark, data_dir, name) for name in ("raw_trades", "raw_price_targets")])
+    ticks, targets = load(spark, data_dir, "raw_trades"), load(spark, data_dir, "raw_price_targets")
+    return plausibility.advice_freshness(ticks, targets, as_of)
 
 
 def ohlcv_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly bars without copies, faulty ticks and price spikes, for charts that those would distort."""
-    ticks = plausibility.clean_ticks(load(spark, data_dir, "raw_trades"))
-    return ohlcv_mart(ticks, load(spark, data_dir, "assets"))
+    with scratch_scope(spark) as keep:
+        ticks = plausibility.clean_ticks(load(spark, data_dir, "raw_trades"))
+        return keep(ohlcv_mart(ticks, load(spark, data_dir, "assets")))
