@@ -2,6 +2,7 @@
 
 import math
 import os
+import time
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -45,10 +46,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
-def land(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
+def land(folder: Path, table: str, rows: Iterable[Sequence], age_days: int = 0) -> None:
     """Add one complete Parquet file to a folder that a stream follows."""
     folder.mkdir(exist_ok=True)
     pq.write_table(arrow_table(table, rows), folder / ".landing")
+    os.utime(folder / ".landing", (time.time() - age_days * 86_400,) * 2)
     (folder / ".landing").rename(folder / f"{len(os.listdir(folder)):04d}.parquet")
 
 

@@ -2,9 +2,11 @@
 
 import pytest
 
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, land, run_sql
+from tests.test_collector import frame_row
 from tickmart.cli import main
 from tickmart.ingest.plain_sql import INGEST_TRADES
+from tickmart.ingest.raw_store import RawStore
 from tickmart.sources.table import Table
 
 
@@ -39,7 +41,31 @@ def test_from_landed_files_to_answers(spark, rough_dir, tmp_path, monkeypatch, c
     assert spark.table("raw.trades").count() == spark.table("analytics.fct_trades").count() == watched
 
 
-def test_a_replayed_day_leaves_one_unused_folder(spark, rough_dir, tmp_path, capsys):
+def test_rejects_retired_assets_and_compacted_trades_in_daily_operation(spark, empty_dir, tmp_path):
+    raw, assets, landing = tmp_path / "raw", tmp_path / "assets.csv", tmp_path / "frames"
+    responses = [f"--{kind}-responses={empty_dir}/{kind}_responses.parquet" for kind in ("target", "rating")]
+    warehouse = ("--warehouse", tmp_path / "warehouse")
+
+    def day(listed: str, *frames) -> None:
+        assets.write_text(f"symbol,asset_name,category\n{listed}\n")
+        land(landing, "feed_frames", frames)
+        run("collect", "--once", "--raw", raw, "--frames", landing, "--symbols", "*", "--batch-size", 1, *responses)
+        assert run("refresh", *warehouse, "--raw", raw, "--assets", assets) == 0
+
+    day("ACME,Acme,Stock", frame_row(1, "ACME", ""), frame_row(2, "ACME"))
+    run("compact", "--raw", raw)
+    day("BOLT,Bolt,Stock", frame_row(3, "ACME"))
+    store = RawStore(spark, str(raw))
+    assert_rows(store.stored_trades().select("frame_id", "batch_no"), [(1, 1), (2, 2), (3, 3)])
+    assert any("compacted_trades" in file for file in store.trades().inputFiles())
+    assert_rows(store.quarantine().select("frame_id", "rejects.reason"), [(1, ["bad_symbol"])])
+    assert run("reconcile", *warehouse, "--raw", raw, "--assets", assets) == 0
+    run("dashboard", *warehouse, "--symbols=ACME", "--start=2025-01-01", "--end=2025-02-01", "--output", tmp_path / "out")
+    answer = spark.read.parquet(str(tmp_path / "out")).select("panel", "asset_name", "trade_count")
+    assert_rows(answer, [("series", "Acme", 3), ("total", "Acme", 3)])
+
+
+def test_a_replayed_day_leaves_one_unused_folder_that_no_reader_sees(spark, rough_dir, tmp_path, capsys):
     places = ("--archive", tmp_path / "archive", "--table", tmp_path / "trades")
     run("archive", "--frames", f"{rough_dir}/feed_frames.parquet", *places[:2])
     run("backfill", *places)
@@ -48,12 +74,22 @@ def test_a_replayed_day_leaves_one_unused_folder(spark, rough_dir, tmp_path, cap
     folder, pointer = capsys.readouterr().out.splitlines()
     assert folder.endswith("ingest_date=2025-04-23") and pointer.endswith("0000000001.json")
 
+    live_bars = ("live", "bars", "--once", "--trades", places[3], "--table", tmp_path / "bars")
+    run(*live_bars)
+    run("compact", "--input", places[3], "--table", tmp_path / "compact")
+    in_bars = Table(spark, str(tmp_path / "bars")).read().groupBy().sum("trade_count").first()[0]
+    assert in_bars == Table(spark, str(tmp_path / "compact")).read().count() == len(run_sql(rough_dir, INGEST_TRADES))
+    run("backfill", *places, "--day", "2025-04-23")
+    with pytest.raises(ValueError, match="were replaced"):
+        run(*live_bars)
+
 
 def test_repeated_trades_fail_the_build_unless_copies_are_dropped(spark, rough_dir, tmp_path):
     assert run("refresh", "--warehouse", tmp_path, "--data", rough_dir) == 1
     assert run("refresh", "--warehouse", tmp_path, "--data", rough_dir, "--drop-copies", "--full-refresh") == 0
     assert run("reconcile", "--warehouse", tmp_path, "--data", rough_dir, "--drop-copies") == 0
     assert run("reconcile", "--warehouse", tmp_path, "--data", rough_dir) == 1
+    assert run("reconcile", "--warehouse", tmp_path, "--data", rough_dir, "--repair") == 0
 
 
 def test_the_collector_names_its_missing_settings(capsys):

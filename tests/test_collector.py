@@ -1,6 +1,7 @@
 """The collector and the raw tables. The frames and responses are made up for the tests."""
 
 import json
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -10,17 +11,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import T0, assert_rows, instant, land, rows_of
-from tickmart.ingest.collector import CollectorSettings, run_collector
+from tests.support import T0, assert_rows, frame, instant, land, plan_of, rows_of, run_sql
+from tests.test_streaming import forget_last_commit
+from tickmart.functions.clock import DAY_MS
+from tickmart.ingest import queries
+from tickmart.ingest.collector import CollectorSettings, run_collector, stored_per_frame
+from tickmart.ingest.plain_sql import FRAME_QUARANTINE, INGEST_TRADES
 from tickmart.ingest.raw_store import RawStore
 from tickmart.plans.catalog import register_raw_tables
+from tickmart.plans.warehouse import Sources, Warehouse
 from tickmart.sources.dataset import stream_files
 from tickmart.streaming.windows import LiveBars
 
 
-def frame_row(frame_id: int, *symbols: str) -> tuple:
+def frame_row(frame_id: int, *symbols: str, received: int = 0) -> tuple:
     ticks = [{"s": symbol, "p": 1, "v": 1, "t": T0} for symbol in symbols]
-    return frame_id, json.dumps({"type": "trade", "data": ticks}), instant(T0)
+    return frame_id, json.dumps({"type": "trade", "data": ticks}), instant(T0 + received)
 
 
 @pytest.fixture
@@ -62,12 +68,60 @@ def test_registered_trades_and_a_follower_see_what_is_stored_later(spark, settin
     assert_rows(bars.read().select("symbol", "trade_count"), [("ACME", 1)])
 
 
-def test_a_restart_keeps_stored_rows_and_takes_another_analyst_snapshot(spark, settings, tmp_path):
+def test_a_restart_keeps_stored_rows_and_loads_only_new_responses(spark, settings, tmp_path):
     run_collector(spark, settings)
     land(tmp_path / "frames", "feed_frames", [frame_row(2, "BOLT")])
+    same_body = rows_of(spark.read.parquet(settings.target_responses_path).where("response_id = 1"))[0][1:]
+    land(tmp_path / "targets", "target_responses", [(3, *same_body)])
     store = run_collector(spark, settings)
     assert_rows(store.trades().select("frame_id", "symbol"), [(1, "ACME"), (2, "BOLT")])
-    assert_rows(store.price_targets.read().select("response_id", "symbol"), [(1, "ACME.X")] * 2)
+    assert_rows(store.price_targets.read().select("response_id", "symbol"), [(1, "ACME.X"), (3, "ACME.X")])
+
+
+def test_a_frame_weeks_behind_in_an_old_file_reaches_the_next_ordinary_build_once(spark, settings, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def collect_and_build() -> None:
+        assert warehouse.refresh(Sources.of_store(run_collector(spark, settings), frame(spark, "assets", []))).succeeded
+
+    collect_and_build()
+    land(tmp_path / "frames", "feed_frames", [frame_row(2, "ACME", received=-21 * DAY_MS)], age_days=30)
+    for _ in range(2):
+        collect_and_build()
+        loads = warehouse.read("fct_trades").select("ingested_at", "load_run")
+        assert_rows(loads, [(instant(T0), 1), (instant(T0 - 21 * DAY_MS), 2)])
+        assert_rows(warehouse.read("mart_ohlcv").select("trade_count"), [(2,)])
+    increment = plan_of(warehouse.fact.pending(warehouse.read("stg_trades")))
+    assert re.search(r"PartitionFilters: \[[^]]*store_date#\d+ >= ", increment)
+
+
+@pytest.mark.parametrize("dataset", ["sample_dir", "rough_dir"])
+def test_a_backlog_is_stored_in_order_in_batches_of_the_set_size(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    per_frame = f"""
+        SELECT frame_id, count(tick), count(*) - count(tick)
+        FROM (SELECT frame_id, 1 AS tick FROM ({INGEST_TRADES}) UNION ALL SELECT frame_id, NULL FROM ({FRAME_QUARANTINE}))
+        JOIN feed_frames USING (frame_id) GROUP BY received_at, frame_id ORDER BY received_at, frame_id
+    """
+    expected = rows_of(run_sql(data_dir, per_frame))
+    size = sum(ticks for _, ticks, _ in expected) // 4 + 1
+    stored = queries.collector_backlog_drain(spark, data_dir, batch_ticks=size)
+    assert_rows(stored.drop("batch_no"), expected)
+    batch_of = dict(rows_of(stored.select("frame_id", "batch_no")))
+    numbers = [batch_of[frame_id] for frame_id, *_ in expected]
+    assert numbers == sorted(numbers) and set(numbers) == set(range(1, numbers[-1] + 1)) and 2 <= numbers[-1] <= 4
+    for number in set(numbers):
+        assert sum([ticks for frame_id, ticks, _ in expected if batch_of[frame_id] == number][:-1]) < size
+
+
+def test_sized_batches_go_on_after_a_crash_and_cannot_be_switched_off(spark, settings, tmp_path):
+    sized = replace(settings, batch_ticks=2)
+    run_collector(spark, sized)
+    forget_last_commit(tmp_path / "raw" / "queue")
+    land(tmp_path / "frames", "feed_frames", [frame_row(4, ""), frame_row(3, "BOLT", "BOLT"), frame_row(2, "BOLT", "CRUX")])
+    assert_rows(stored_per_frame(run_collector(spark, sized)), [(1, 1, 1, 0), (2, 2, 1, 0), (3, 2, 2, 0), (4, 3, 0, 1)])
+    with pytest.raises(ValueError, match="with batch_ticks"):
+        run_collector(spark, settings)
 
 
 def test_stopping_writes_the_frames_that_wait_for_the_next_batch(spark, settings, tmp_path):

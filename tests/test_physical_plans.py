@@ -51,6 +51,11 @@ def test_time_filters_reach_the_scan(spark, sample_dir):
     assert "GreaterThan(ingested_at," in plan_of(fresh)
 
 
+def test_chart_series_choose_their_symbols_before_aggregating(spark, sample_dir):
+    plan = plan_of(marts.trend_series(spark, sample_dir))
+    assert "LeftSemi" in plan[plan.index("partial_min") : plan.index("raw_trades")]
+
+
 def test_totals_do_not_pay_for_open_and_close(spark, sample_dir):
     plan = plan_of(marts.asset_totals(spark, sample_dir))
     assert "trade_id" not in plan and "SortAggregate" not in plan

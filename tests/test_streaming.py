@@ -5,8 +5,10 @@ from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import T0, assert_matches_sql, assert_rows, frame, instant, land, rows_of, run_sql, tick
+from tickmart.cli import main
 from tickmart.functions.clock import DAY_MS, MINUTE_MS
 from tickmart.marts.staging import with_asset
 from tickmart.sources.dataset import load, stream_files
@@ -77,6 +79,18 @@ def test_a_time_in_nanoseconds_does_not_stop_a_live_table(spark, tmp_path):
     bars = LiveBars(spark, str(tmp_path / "job"))
     bars.start(stream_files(spark, str(tmp_path / "ticks"), "raw_trades"), None).awaitTermination()
     assert_rows(bars.read().select("window_start", "trade_count"), [(instant(T0), 1)])
+    assert_rows(bars.notices(), [("outside_calendar", 1)])
+
+
+def test_a_stream_adds_to_seeded_bars_but_not_to_those_of_another_stream(spark, tmp_path):
+    land(tmp_path / "ticks", "raw_trades", [tick(2), tick(3)])
+    bars, ticks = LiveBars(spark, str(tmp_path / "job")), stream_files(spark, str(tmp_path / "ticks"), "raw_trades")
+    bars.add(frame(spark, "raw_trades", [tick(1)]), 1)
+    bars.start(ticks, None).awaitTermination()
+    (tmp_path / "job" / "_checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        bars.start(ticks, None).awaitTermination()
+    assert_rows(bars.read().select("trade_count"), [(3,)])
 
 
 def test_a_late_trade_unites_bursts_across_midnight(spark, tmp_path):
@@ -109,6 +123,24 @@ def test_alerts_equal_a_sequential_scan(spark, data_dir):
     assert_rows(queries.stream_price_alerts(spark, data_dir), expected)
 
 
+def test_alerts_over_unordered_files_do_not_depend_on_the_batch_size(spark, rough_dir, tmp_path):
+    ticks, landing = rows_of(run_sql(rough_dir, IN_ARRIVAL_ORDER)), tmp_path / "raw_trades.parquet"
+    for part in ticks[1::2], ticks[::2]:
+        land(landing, "raw_trades", part)
+    expected = alerts_by_brute_force(ticks)
+    assert_rows(queries.stream_price_alerts(spark, str(tmp_path), range_ticks=len(ticks) // 3 + 1), expected)
+
+    places = ["--trades", str(landing), "--table", str(tmp_path / "job")]
+    command = ["live", "alerts", "--once", *places, "--batch-bytes", "1", "--range-ticks", str(len(ticks) // 2 + 1)]
+    main(command)
+    alerts = PriceAlerts(spark, str(tmp_path / "job"))
+    assert_rows(alerts.read(), expected)
+    assert len(alerts.table.folders()) == 2 and alerts.notices().isEmpty()
+    land(landing, "raw_trades", [tick("held up", at=-400 * DAY_MS)])
+    main(command)
+    assert_rows(alerts.notices(), [("behind_arrival", 1)])
+
+
 def test_anchors_carry_across_segments_batches_and_restarts(spark, small_pieces, rough_dir, tmp_path):
     ticks = rows_of(run_sql(rough_dir, IN_ARRIVAL_ORDER))
     for part in (ticks[:1000], ticks[999:1003], ticks[1003:]):

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
+from tickmart.session import run_together
 from tickmart.sources import files
-from tickmart.sources.scratch import materialize, shared_folder, short_lived_tables
-from tickmart.sources.table import Table
+from tickmart.sources.scratch import materialize, scratch_scope, shared_folder, short_lived_tables
+from tickmart.sources.table import Batch, Table
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 
@@ -86,6 +87,28 @@ def test_a_batch_is_upserted_once_whatever_its_partitions(spark, table):
     assert_rows(table.read(), [*bystanders, *[(day, str(day), 11) for day in days]])
 
 
+def test_each_writer_has_its_own_sequence_of_batches(table, rows):
+    table.append(rows((MONDAY, 1)), batch=5)
+    table.append(rows((MONDAY, 2)), batch=Batch(0, "stream", part=1))
+    assert all(map(table.has_batch, [4, 5, Batch(0, "stream"), Batch(0, "stream", part=1)]))
+    assert not any(map(table.has_batch, [6, Batch(0, "stream", part=2), Batch(1, "stream"), Batch(0, "other")]))
+
+
+def test_two_hundred_batches_leave_a_bounded_table_and_spare_the_files_of_others(spark, table, rows, tmp_path):
+    table.append(rows((MONDAY, -1)))
+    of_another_run = table.read()
+    live = Table(spark, table.path, partition_by="day", kept_states=3)
+    for number in range(200):
+        row = spark.range(1, numPartitions=1).select(F.lit(TUESDAY if number % 2 else MONDAY), F.lit(number))
+        live.replace_partitions(row.toDF("day", "value"), [MONDAY], batch=number)
+        live.consolidate(max_folders=20)
+        if number == 196:
+            recent = live.read()
+    assert_rows(live.read(), [(TUESDAY, number) for number in range(1, 200, 2)])
+    assert len(list(tmp_path.glob("write_id=*"))) <= 25 and len(list(tmp_path.glob("_published/*.json"))) == 5
+    assert recent.count() == 99 and of_another_run.count() == 1
+
+
 def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(table, rows):
     with pytest.raises(FileExistsError):
         table.append(rows((MONDAY, 1)), audit=lambda _: table.append(rows((TUESDAY, 2))))
@@ -110,3 +133,11 @@ def test_short_lived_tables_remove_themselves_and_nothing_else(spark):
         assert all(map(os.path.exists, paths))
     assert not any(map(os.path.exists, paths))
     assert lasting.count() == 3
+
+
+def test_a_scope_releases_the_tables_of_all_its_jobs_but_what_it_keeps(spark):
+    with scratch_scope(spark) as keep:
+        (step,) = run_together(spark, lambda: materialize(spark.range(3)))
+        kept = keep(step.where("id > 0"))
+    assert not any(os.path.exists(file.removeprefix("file:")) for file in step.inputFiles())
+    assert kept.count() == 2

@@ -1,15 +1,17 @@
 """The daily build and the jobs that maintain stored tables."""
 
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import T0, assert_rows, frame, instant, rows_of, run_sql, tick
-from tickmart.functions.clock import DAY_MS
+from tests.support import T0, assert_rows, frame, instant, plan_of, rows_of, run_sql, tick
+from tickmart.functions.clock import DAY_MS, ingest_date
 from tickmart.ingest.frames import valid_ticks
 from tickmart.marts.advisor import advisor_mart
+from tickmart.marts.dashboard import panels
 from tickmart.marts.ohlcv import ohlcv_mart
 from tickmart.marts.staging import first_copies, stage_trades, trade_facts
 from tickmart.operators.bars import hourly_bars
@@ -18,7 +20,8 @@ from tickmart.plans import backfill, compaction, queries
 from tickmart.plans.bar_table import BarTable
 from tickmart.plans.dimension import AssetDimension
 from tickmart.plans.fact import IncrementalFact, MergedFact
-from tickmart.plans.reconciliation import reconcile
+from tickmart.plans.reconciliation import audit, due_ticks, repair
+from tickmart.plans.retention import RetainedTicks
 from tickmart.plans.warehouse import MODELS, Sources, Warehouse
 from tickmart.quality.checks import Checks, QualityError
 from tickmart.sources.dataset import load
@@ -109,36 +112,81 @@ def test_a_retry_finishes_a_stopped_build_without_loading_twice(warehouse, sourc
     assert seen == [(2, 1), (2, 2)]
 
 
-@pytest.mark.parametrize(
-    ("lookback", "added"), [(None, ["late"]), (0, ["late", "same second"]), (1, ["late", "same second", "behind"])]
-)
-def test_the_high_water_mark_follows_ingestion_time(spark, tmp_path, lookback, added):
+@pytest.mark.parametrize(("strict", "added"), [(True, ["late"]), (False, ["late", "same second"])])
+def test_the_high_water_mark_follows_ingestion_time(spark, tmp_path, strict, added):
     fact = IncrementalFact(spark, str(tmp_path))
     first = [tick("loaded", stored=5000)]
     later = [*first, tick("same second", stored=5000), tick("behind", stored=4000)]
     later.append(tick("late", at=-DAY_MS, stored=6000))
     for ticks in ([], first, later, later):
-        fact.load(stage_trades(frame(spark, "raw_trades", ticks)), lookback_seconds=lookback)
+        fact.load(stage_trades(frame(spark, "raw_trades", ticks)), strict=strict)
     assert_rows(fact.table.read().select("trade_key", "load_run"), [("loaded", 2), *[(key, 3) for key in added]])
 
     fact.reload(stage_trades(frame(spark, "raw_trades", later)))
     assert fact.table.read().count() == len(later)
 
 
-def test_a_load_of_stragglers_alone_does_not_lower_the_mark(spark, tmp_path):
-    fact = IncrementalFact(spark, str(tmp_path))
-    both = [tick("newest", stored=9000), tick("straggler", stored=4000)]
-    for ticks in (both[:1], both, both):
-        fact.load(stage_trades(frame(spark, "raw_trades", ticks)), lookback_seconds=60)
-    assert_rows(fact.table.read().select("trade_key", "load_run"), [("newest", 1), ("straggler", 2)])
-
-
-def test_reconciliation_finds_trades_behind_the_mark_but_not_those_that_are_not_due(warehouse, sources):
-    loaded = tick("loaded", stored=DAY_MS)
-    warehouse.refresh(sources(loaded))
-    ticks = sources(loaded, tick("backfilled"), tick("not due", stored=2 * DAY_MS)).raw_trades
-    differences = reconcile(ticks, warehouse.read("fct_trades"), warehouse.read("mart_ohlcv"))
-    assert rows_of(differences) == [("ACME", date(2025, 1, 6), 2, 1, 1)]
+def test_an_increment_skips_old_days_and_an_empty_one_writes_nothing(spark, tmp_path):
+    ticks = frame(spark, "raw_trades", [tick(1), tick(2, stored=DAY_MS)]).select("*", ingest_date())
+    ticks.write.parquet(f"{tmp_path}/raw", partitionBy="ingest_date")
+    staged, fact = stage_trades(spark.read.parquet(f"{tmp_path}/raw")), IncrementalFact(spark, f"{tmp_path}/fact")
+    fact.load(staged)
+    assert re.search(r"PartitionFilters: \[[^]]*ingest_date#\d+ >= 2025-01-07", plan_of(fact.pending(staged)))
+    before = set(tmp_path.rglob("*"))
+    fact.load(staged)
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_a_new_key_that_repeats_an_old_one_fails_the_fact_check(warehouse, sources):
+    warehouse.refresh(sources(tick("reused")))
+    report = warehouse.refresh(sources(tick("reused", stored=DAY_MS), tick("fine", stored=DAY_MS)))
+    assert report.passed("stg_trades") and report.results["fct_trades"]["trade_key", "unique"] == 1
+    assert warehouse.read("fct_trades").count() == 1
+
+
+def test_the_dashboard_answers_from_the_last_build(warehouse, sources):
+    def ask():
+        answer = panels(warehouse.tables["mart_ohlcv"], ["ACME", "ACME", "NONE"], "2025-01-05", "2025-01-08")
+        return answer.select("panel", "window_start", "close", "volume")
+
+    ticks = tick(1, volume=2), tick(2, "BOLT"), tick("at the end", at=2 * DAY_MS)
+    warehouse.refresh(sources(*ticks))
+    first = ("series", instant(T0), 100.0, 2.0)
+    assert_rows(ask(), [first, ("total", instant(T0 - DAY_MS), None, 2.0)])
+    warehouse.refresh(sources(*ticks, tick(3, at=DAY_MS, stored=3 * DAY_MS)))
+    assert_rows(ask(), [first, ("series", instant(T0 + DAY_MS), 100.0, 1.0), ("total", instant(T0 - DAY_MS), None, 3.0)])
+
+
+def test_an_audit_finds_lost_altered_and_stray_trades_and_a_repair_spares_sound_loads(warehouse, sources):
+    sound = tick("sound", "BOLT", stored=DAY_MS)
+    warehouse.refresh(sources(sound))
+    warehouse.refresh(sources(sound, tick("altered", price=7, at=2 * DAY_MS), tick("stray", at=3 * DAY_MS)))
+    raw = sources(sound, tick("altered", at=2 * DAY_MS), *[tick("backfilled")] * 2, tick("not due", stored=4 * DAY_MS))
+    due, sound_files = due_ticks(warehouse, raw.raw_trades), warehouse.fact.table.read([1]).inputFiles()
+
+    findings = audit(warehouse, due)
+    expected = [(6, 2, 2, 0, 1), (8, 1, 1, 1, 1), (9, 0, 0, 1, 1)]
+    assert_rows(findings.faulty_days(), [("ACME", date(2025, 1, day), *counts) for day, *counts in expected])
+    repair(warehouse, findings)
+    assert audit(warehouse, due).faulty_days().isEmpty()
+    assert_rows(warehouse.read("fct_trades").drop("load_run"), trade_facts(stage_trades(due)))
+    assert_rows(warehouse.read("mart_ohlcv"), ohlcv_mart(due, raw.assets))
+    assert warehouse.fact.table.read([1]).inputFiles() == sound_files
+
+
+def test_a_crash_between_archiving_and_dropping_a_day_doubles_nothing(spark, tmp_path, monkeypatch):
+    def crash(*_, **__):
+        raise OSError("cluster lost")
+
+    retained = RetainedTicks(spark, str(tmp_path), keep_days=2)
+    first = frame(spark, "raw_trades", [tick("expires", "OLD", 5, at=9), tick("stays", at=DAY_MS), tick(3, at=2 * DAY_MS)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "replace_partitions", crash)
+        retained.add(first, 1)
+    for _ in range(2):
+        retained.add(frame(spark, "raw_trades", [tick("late", "OLD", 4, stored=2 * DAY_MS)]), 2)
+    expected = [("OLD", 1, 1, instant(T0 + 2 * DAY_MS), 1, 2, 2.0, 5.0), ("ACME", 2, 0, instant(T0 + DAY_MS), 2, 2, 2.0, 100.0)]
+    assert_rows(retained.per_symbol(), expected)
 
 
 def test_merging_keeps_the_earliest_copy_and_rewrites_only_its_day(spark, tmp_path):
@@ -163,9 +211,10 @@ def test_merged_bars_equal_a_rebuild_however_the_ticks_are_split(spark, tmp_path
         bars.add(ticks.where(F.pmod(F.hash("trade_id"), 3) == run), run)
     assert_rows(bars.read().select(hourly_bars(ticks).columns), hourly_bars(ticks))
 
-    april = bars.table.read([date(2025, 4, 1)]).inputFiles()
-    bars.add(frame(spark, "raw_trades", [tick("in January")]), 3)
-    assert april and bars.table.read([date(2025, 4, 1)]).inputFiles() == april
+    before = set(bars.table.read().inputFiles())
+    bars.add(frame(spark, "raw_trades", [tick("one more")]), 3)
+    changed = before ^ set(bars.table.read().inputFiles())
+    assert changed and all("trade_date=2025-01-06" in file for file in changed)
 
 
 def test_a_retired_asset_keeps_its_name_and_can_come_back(spark, tmp_path):
@@ -180,7 +229,8 @@ def test_a_retired_asset_keeps_its_name_and_can_come_back(spark, tmp_path):
 
 def test_a_backfill_from_the_archive_equals_ingestion_and_a_replay_touches_one_day(spark, tmp_path, rough_dir):
     frames, archive, path = load(spark, rough_dir, "feed_frames"), str(tmp_path / "archive"), str(tmp_path / "trades")
-    backfill.archive_frames(frames, archive)
+    for delivery in frames.where("frame_id % 2 = 0"), frames, frames:
+        backfill.archive_frames(delivery, archive)
     assert_rows(backfill.read_archive(spark, archive).select(frames.columns), frames)
 
     before = set(backfill.backfill_trades(spark, archive, path).read().inputFiles())

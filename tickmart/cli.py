@@ -16,20 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tickmart.ingest.assets import parse_asset_lines, read_asset_lines
 from tickmart.ingest.collector import CollectorSettings, run_collector
 from tickmart.ingest.raw_store import BATCH_INTERVAL_SECONDS, RawStore
-from tickmart.marts.dashboard import what_if
+from tickmart.marts.dashboard import panels, what_if
 from tickmart.marts.staging import first_copies
 from tickmart.plans.backfill import archive_frames, backfill_trades
 from tickmart.plans.catalog import register_raw_tables, register_warehouse
 from tickmart.plans.compaction import compact_trades
-from tickmart.plans.reconciliation import reconcile
+from tickmart.plans.reconciliation import audit, due_ticks, repair
+from tickmart.plans.retention import KEEP_DAYS, RetainedTicks
 from tickmart.plans.warehouse import Sources, Warehouse, query_live
 from tickmart.session import get_session
-from tickmart.sources.dataset import read_files, stream_files
-from tickmart.sources.scratch import materialize
+from tickmart.sources.dataset import DEFAULT_BATCH_BYTES, confirm_source, read_files, stream_files
 from tickmart.sources.sinks import run_until
 from tickmart.sources.table import Table
 from tickmart.streaming.advisor import LiveAdvisor
-from tickmart.streaming.alerts import PriceAlerts, TargetBreaches
+from tickmart.streaming.alerts import RANGE_TICKS, PriceAlerts, TargetBreaches
 from tickmart.streaming.dedup import UniqueTrades
 from tickmart.streaming.feed_health import FeedHealth
 from tickmart.streaming.live_table import REFRESH_SECONDS
@@ -97,6 +97,8 @@ def _collect(options: argparse.Namespace) -> None:
             watchlists_path=options.watchlists,
             batch_interval=float(options.interval or BATCH_INTERVAL_SECONDS),
             file_format=options.format or "parquet",
+            batch_bytes=int(options.batch_bytes or DEFAULT_BATCH_BYTES),
+            batch_ticks=int(options.batch_size) if options.batch_size else None,
         )
     except ValueError as error:
         raise UsageError(error) from error
@@ -117,15 +119,18 @@ def _refresh(options: argparse.Namespace) -> int:
 
 
 def _reconcile(options: argparse.Namespace) -> int:
-    """List the days on which raw trades, fact and bars disagree. The exit status is 1 if there are any."""
+    """List the days on which raw trades, fact and bars disagree. The exit status is 1 if any remain."""
     spark = get_session()
     sources = _sources(spark, options)
     if sources is None:
         raise UsageError(_NO_SOURCES)
     warehouse = Warehouse(spark, options.warehouse)
-    differences = materialize(reconcile(sources.raw_trades, warehouse.read("fct_trades"), warehouse.read("mart_ohlcv")))
-    _deliver(differences, options)
-    return 0 if differences.isEmpty() else 1
+    findings = audit(warehouse, due_ticks(warehouse, sources.raw_trades))
+    _deliver(findings.faulty_days(), options)
+    if options.repair:
+        repair(warehouse, findings)
+        findings = audit(warehouse, due_ticks(warehouse, sources.raw_trades))
+    return 0 if findings.faulty_days().isEmpty() else 1
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -148,6 +153,13 @@ def _what_if(options: argparse.Namespace) -> None:
     _deliver(what_if(advice, options.budget, options.target_profit).orderBy("gain_rank"), options)
 
 
+def _dashboard(options: argparse.Namespace) -> None:
+    """Show the totals and hourly series of some symbols over a time range, from a built warehouse."""
+    mart = Warehouse(get_session(), options.warehouse).tables["mart_ohlcv"]
+    answer = panels(mart, [symbol.strip() for symbol in options.symbols.split(",")], options.start, options.end)
+    _deliver(answer.orderBy(answer["panel"].desc(), "symbol", "window_start"), options)
+
+
 def _live(options: argparse.Namespace) -> None:
     """Keep a table current from folders of raw rows or frames until stopped."""
     job_type, followed, static = LIVE_JOBS[options.job]
@@ -155,10 +167,15 @@ def _live(options: argparse.Namespace) -> None:
     if missing := [f"--{name}" for name in followed + static if not paths[name]]:
         raise UsageError(f"{options.job} needs {', '.join(missing)}")
     spark = get_session()
-    inputs = [stream_files(spark, paths[name], LIVE_INPUTS[name]) for name in followed]
+    if job_type is PriceAlerts:
+        job, batch_bytes = PriceAlerts(spark, options.table, range_ticks=options.range_ticks), None
+    else:
+        job, batch_bytes = job_type(spark, options.table), options.batch_bytes
+    for name in followed:
+        confirm_source(spark, paths[name], f"{options.table}/_sources/{name}")
+    inputs = [stream_files(spark, paths[name], LIVE_INPUTS[name], batch_bytes=batch_bytes) for name in followed]
     inputs += [read_files(spark, paths[name], LIVE_INPUTS[name]) for name in static]
-    start = partial(job_type(spark, options.table).start, *inputs)
-    run_until(start, options.interval, None if options.once else _stop_on_signal())
+    run_until([partial(job.start, *inputs)], options.interval, None if options.once else _stop_on_signal())
 
 
 def _archive(options: argparse.Namespace) -> None:
@@ -172,8 +189,19 @@ def _backfill(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite raw trades into a table of large files sorted by symbol and time."""
-    compact_trades(read_files(get_session(), options.input, "raw_trades"), options.table)
+    """Rewrite raw trades into large files sorted by symbol and time, for the collector's readers or as a table."""
+    if options.raw:
+        RawStore(get_session(), options.raw).compact()
+    elif options.input and options.table:
+        compact_trades(read_files(get_session(), options.input, "raw_trades"), options.table)
+    else:
+        raise UsageError("give --raw, or --input with --table")
+
+
+def _retain(options: argparse.Namespace) -> None:
+    """Add a run's trades to a live table with bars and last prices, and archive the days that have expired."""
+    spark = get_session()
+    RetainedTicks(spark, options.root, options.keep_days).add(read_files(spark, options.input, "raw_trades"), options.number)
 
 
 def _unused(options: argparse.Namespace) -> None:
@@ -262,9 +290,11 @@ def _parser() -> argparse.ArgumentParser:
         "frames": "folder in which feed frames land",
         "target-responses": "landed price-target responses",
         "rating-responses": "landed recommendation responses",
-        "symbols": "comma-separated symbols to watch",
+        "symbols": "comma-separated symbols to watch, or * for all",
         "watchlists": "table of watchlists whose symbols to watch",
         "interval": "seconds between batches, 2 by default",
+        "batch-bytes": "most bytes of landed files in a batch",
+        "batch-size": "cut batches of this many ticks, in order of arrival",
         "format": "file format of the landed data, parquet by default",
     }.items():
         variable = f"TICKMART_{option.upper().replace('-', '_')}"
@@ -275,7 +305,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--retries", type=int, default=1, help="new attempts after a crash")
     refresh.add_argument("--retry-delay", type=float, default=300, help="seconds before a new attempt")
 
-    command("reconcile", _reconcile, sources, result, warehouse="folder of the analytics tables")
+    reconcile = command("reconcile", _reconcile, sources, result, warehouse="folder of the analytics tables")
+    reconcile.add_argument("--repair", action="store_true", help="then mend the fact and the bars where they differ")
 
     sql = command("sql", _sql, sources, result)
     sql.add_argument("text")
@@ -285,16 +316,27 @@ def _parser() -> argparse.ArgumentParser:
     ranking.add_argument("--budget", type=float, required=True)
     ranking.add_argument("--target-profit", type=float, required=True, help="in percent")
 
+    request = {"symbols": "comma-separated symbols", "start": "first instant, in UTC", "end": "instant after the last"}
+    command("dashboard", _dashboard, result, warehouse="folder of the analytics tables", **request)
+
     live = command("live", _live, once, table="folder of the live table")
     live.add_argument("job", choices=LIVE_JOBS)
     for option, table in LIVE_INPUTS.items():
         live.add_argument(f"--{option}", help=f"folder with rows like those of {table}")
     live.add_argument("--interval", type=float, default=REFRESH_SECONDS, help="seconds between batches")
+    live.add_argument("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="most bytes of files in a batch")
+    live.add_argument("--range-ticks", type=int, default=RANGE_TICKS, help="instead, for alerts: ticks per commit")
 
     command("archive", _archive, frames="landed frames", archive="folder of the archive")
     backfill = command("backfill", _backfill, archive="folder of the archive", table="folder of the trades table")
     backfill.add_argument("--day", type=date.fromisoformat, action="append", help="replace only this day; repeatable")
-    command("compact", _compact, input="raw trades", table="folder of the compacted table")
+    compact = command("compact", _compact)
+    compact.add_argument("--raw", help="folder of the collector's raw tables, whose readers then use the large files")
+    compact.add_argument("--input", help="any other raw trades")
+    compact.add_argument("--table", help="folder of the compacted table that goes with --input")
+    retain = command("retain", _retain, input="the run's raw trades", root="folder of the live table and its archive")
+    retain.add_argument("--number", type=int, required=True, help="ascending number of the run; a repeat adds nothing")
+    retain.add_argument("--keep-days", type=int, default=KEEP_DAYS)
     command("unused", _unused, table="folder of a table")
     command("query", _query, result, data="dataset folder").add_argument("name")
     command("list", _list)

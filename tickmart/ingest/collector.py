@@ -8,23 +8,31 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmart.ingest.frame_queue import FrameQueue
 from tickmart.ingest.raw_store import BATCH_INTERVAL_SECONDS, RawStore
 from tickmart.ingest.watchlists import watched_symbols
 from tickmart.operators.stacking import stack
 from tickmart.session import run_together
-from tickmart.sources.dataset import read_files, read_payloads, stream_files
+from tickmart.sources import files
+from tickmart.sources.dataset import DEFAULT_BATCH_BYTES, read_files, read_payloads, stream_files
 from tickmart.sources.scratch import materialize
 from tickmart.sources.sinks import run_until
 
 log = logging.getLogger(__name__)
 
+ALL_SYMBOLS = "*"
+
 
 @dataclass(frozen=True)
 class CollectorSettings:
     """Where the collector reads and writes, and what it watches.
 
     The watched symbols come from ``symbols``, a comma-separated list, from a table of watchlists, or
-    from both. Incomplete settings are refused before anything is created.
+    from both; ``*`` watches all. Incomplete settings are refused before anything is created.
+
+    A batch holds landed files up to about ``batch_bytes``. With ``batch_ticks``, frames instead pass
+    through a :class:`FrameQueue`, which orders them and cuts batches of that many ticks, at the price of
+    a second copy and a Spark job per batch. The number may change between starts; its presence may not.
     """
 
     raw_root: str
@@ -35,6 +43,8 @@ class CollectorSettings:
     watchlists_path: str | None = None
     batch_interval: float = BATCH_INTERVAL_SECONDS
     file_format: str = "parquet"
+    batch_bytes: int = DEFAULT_BATCH_BYTES
+    batch_ticks: int | None = None
 
     def __post_init__(self) -> None:
         required = ("raw_root", "frames_path", "target_responses_path", "rating_responses_path")
@@ -43,21 +53,27 @@ class CollectorSettings:
             missing.append("symbols or watchlists_path")
         if missing:
             raise ValueError(f"missing collector settings: {', '.join(missing)}")
-        if self.batch_interval <= 0:
-            raise ValueError("batch_interval must be positive")
+        for name in ("batch_interval", "batch_bytes", "batch_ticks"):
+            if getattr(self, name) is not None and getattr(self, name) <= 0:
+                raise ValueError(f"{name} must be positive")
 
 
 def run_collector(spark: SparkSession, settings: CollectorSettings, stop: Event | None = None) -> RawStore:
     """Collect until ``stop`` is set, store the frames that are still pending, and return the tables.
 
-    Without ``stop`` the collector only catches up with what has landed.
+    Without ``stop`` the collector only catches up with what has landed. Rejects go to the quarantine.
     """
-    store = RawStore(spark, settings.raw_root)
+    store, queue_path = RawStore(spark, settings.raw_root), f"{settings.raw_root}/queue"
+    has_queue, has_trades = (files.is_file(spark, f"{path}/_checkpoint/metadata") for path in (queue_path, store.trades_path))
+    if (has_queue or has_trades) and has_queue != (settings.batch_ticks is not None):
+        raise ValueError(f"{settings.raw_root} was started {'with' if has_queue else 'without'} batch_ticks")
     store.create_tables()
-    watched = materialize(watched_symbols(_watchlists(spark, settings)))
+    watched = None if settings.symbols == ALL_SYMBOLS else materialize(watched_symbols(_watchlists(spark, settings)))
 
     def watched_responses(path: str, table: str) -> DataFrame:
         responses = read_payloads(spark, path, table, settings.file_format)
+        if watched is None:
+            return responses
         return responses.join(watched, F.col("request_symbol") == F.col("symbol"), "left_semi")
 
     run_together(
@@ -65,13 +81,27 @@ def run_collector(spark: SparkSession, settings: CollectorSettings, stop: Event
         lambda: store.load_price_targets(watched_responses(settings.target_responses_path, "target_responses")),
         lambda: store.load_recommendations(watched_responses(settings.rating_responses_path, "rating_responses")),
     )
-
-    frames = stream_files(spark, settings.frames_path, "feed_frames", settings.file_format)
     log.info("analyst data is loaded; storing trades from %s", settings.frames_path)
-    run_until(partial(store.ingest_trades, frames, watched=watched), settings.batch_interval, stop)
+
+    landed = partial(stream_files, spark, settings.frames_path, "feed_frames", settings.file_format)
+    if settings.batch_ticks is None:
+        frames, streams = landed(settings.batch_bytes), []
+    else:
+        queue = FrameQueue(spark, queue_path, settings.batch_ticks, watched)
+        frames, streams = queue.follow(), [partial(queue.fill, landed(batch_bytes=None))]
+    streams += [partial(store.ingest_trades, frames, watched=watched), partial(store.quarantine_rejects, frames)]
+    run_until(streams, settings.batch_interval, stop)
     return store
 
 
+def stored_per_frame(store: RawStore) -> DataFrame:
+    """For each frame that left a row: the batch that wrote it, and its numbers of ticks and of rejects."""
+    ticks = store.stored_trades().select("frame_id", "batch_no", F.lit(1).alias("tick_count"))
+    rejects = store.quarantine().select("frame_id", "batch_no", F.size("rejects").alias("reject_count"))
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("tick_count", "reject_count")]
+    return stack([ticks, rejects]).groupBy("frame_id", "batch_no").agg(*totals)
+
+
 def stored_per_symbol(store: RawStore) -> DataFrame:
     """Row count and span of ingestion per raw table and symbol."""
     tables = {

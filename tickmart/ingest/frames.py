@@ -12,6 +12,7 @@ from tickmart.functions import json_values as js
 from tickmart.sources.schemas import SCHEMAS
 
 TICK_SCHEMA = f"frame_id bigint, tick_pos int, {SCHEMAS['raw_trades']}"
+QUARANTINE_SCHEMA = f"{SCHEMAS['feed_frames']}, rejects array<struct<tick_pos: int, reason: string>>"
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
@@ -30,24 +31,25 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def valid_ticks(frames: DataFrame) -> DataFrame:
-    """One typed row per valid tick. A bad element costs only itself.
+def valid_ticks(frames: DataFrame, *carried: str) -> DataFrame:
+    """One typed row per valid tick, with the ``carried`` columns of its frame. A bad element costs only itself.
 
     Zero and negative prices and volumes are valid, and equal ticks are different trades.
     """
     elements = decode_frames(frames).select(
         "frame_id",
+        *carried,
         F.date_trunc("second", "received_at").alias("ingested_at"),
         # The outer form keeps Catalyst from inferring a filter that would parse each frame again.
         F.posexplode_outer("elements").alias("tick_pos", "element"),
     )
     ticks = elements.select("*", js.fields_of(F.struct(_tick(F.col("element")).alias("tick"))))
     return ticks.where(_field_fault(F.col("tick")).isNull()).select(
-        "frame_id", "tick_pos", _trade_id().alias("trade_id"), "tick.*", "ingested_at"
+        "frame_id", "tick_pos", _trade_id().alias("trade_id"), "tick.*", "ingested_at", *carried
     )
 
 
-def rejected_frames(frames: DataFrame) -> DataFrame:
+def rejected_frames(frames: DataFrame, *carried: str) -> DataFrame:
     """Frames that lose something in ingestion, with their payload kept once for replay.
 
     ``rejects`` lists the position and reason of each bad element, or position -1 if the whole frame
@@ -72,7 +74,7 @@ def rejected_frames(frames: DataFrame) -> DataFrame:
     rejects = F.filter(verdicts, lambda verdict: verdict["reason"].isNotNull())
     return (
         decode_frames(frames)
-        .select("frame_id", "payload", "received_at", js.fields_of(F.struct(rejects.alias("rejects"))))
+        .select("frame_id", "payload", "received_at", *carried, js.fields_of(F.struct(rejects.alias("rejects"))))
         .where(F.array_size("rejects") > 0)
     )
 

@@ -8,17 +8,24 @@ from tickmart.sources.dataset import follow, load, load_payloads, table_path
 from tickmart.sources.scratch import scratch_path
 from tickmart.sources.table import Table
 
+SMALLEST_BACKLOG_BATCH = 100
+
+
+def _collect(spark: SparkSession, data_dir: str, **choices) -> RawStore:
+    landed = [table_path(data_dir, name) for name in ("feed_frames", "target_responses", "rating_responses")]
+    return collector.run_collector(spark, collector.CollectorSettings(scratch_path(spark, "raw"), *landed, **choices))
+
 
 def collector_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector for the symbols on all watchlists and show what it stored."""
-    settings = collector.CollectorSettings(
-        raw_root=scratch_path(spark, "raw"),
-        frames_path=table_path(data_dir, "feed_frames"),
-        target_responses_path=table_path(data_dir, "target_responses"),
-        rating_responses_path=table_path(data_dir, "rating_responses"),
-        watchlists_path=table_path(data_dir, "watchlists"),
-    )
-    return collector.stored_per_symbol(collector.run_collector(spark, settings))
+    return collector.stored_per_symbol(_collect(spark, data_dir, watchlists_path=table_path(data_dir, "watchlists")))
+
+
+def collector_backlog_drain(spark: SparkSession, data_dir: str, batch_ticks: int | None = None) -> DataFrame:
+    """Work off the landed frames in batches of a set size, and show each frame's ticks and rejects."""
+    if batch_ticks is None:
+        batch_ticks = max(SMALLEST_BACKLOG_BATCH, -(-load(spark, data_dir, "feed_frames").count() // 3))
+    return collector.stored_per_frame(_collect(spark, data_dir, symbols=collector.ALL_SYMBOLS, batch_ticks=batch_ticks))
 
 
 def stream_ingest_trades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""The three append-only raw tables that ingestion fills and the warehouse reads."""
+"""The append-only raw tables that ingestion fills and the warehouse reads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmart.functions.clock import ingest_date
+from tickmart.functions.clock import utc_date
 from tickmart.ingest import analyst
-from tickmart.ingest.frames import TICK_SCHEMA, valid_ticks
+from tickmart.ingest.frames import QUARANTINE_SCHEMA, TICK_SCHEMA, rejected_frames, valid_ticks
 from tickmart.session import configure
 from tickmart.sources import files
 from tickmart.sources.schemas import SCHEMAS
@@ -13,48 +14,107 @@ from tickmart.sources.sinks import append_stream
 from tickmart.sources.table import Table
 
 BATCH_INTERVAL_SECONDS = 2.0
-STORED_TRADES_SCHEMA = f"{TICK_SCHEMA}, ingest_date date"
+STORED_TRADES_SCHEMA = f"{TICK_SCHEMA}, batch_no bigint, stored_at timestamp, store_date date"
 
 
 class RawStore:
-    """Raw trades, price targets and recommendations under one folder.
+    """Raw trades, price targets, recommendations and rejected frames under one folder.
 
     Rows keep the id of the frame or response that they came from. Nothing is merged or deduplicated.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
-        self.trades_path = f"{root}/trades"
+        self.trades_path, self.quarantine_path = f"{root}/trades", f"{root}/quarantine"
         self.price_targets = Table(spark, f"{root}/price_targets", sort_by=("symbol", "last_updated"))
         self.recommendations = Table(spark, f"{root}/recommendations", sort_by=("symbol", "period"))
+        # Its batch number is the last ``stored_at`` that it covers, in microseconds.
+        self._compacted = Table(spark, f"{root}/compacted_trades", "store_date", ("symbol", "timestamp"), clustered=True)
 
     def create_tables(self) -> None:
         """Create whichever of the tables is absent. Existing rows stay."""
         files.make_folder(self.spark, self.trades_path)
+        files.make_folder(self.spark, self.quarantine_path)
         self.price_targets.create(f"response_id bigint, {SCHEMAS['raw_price_targets']}")
         self.recommendations.create(f"response_id bigint, element_pos int, {SCHEMAS['raw_recommendations']}")
 
     def load_price_targets(self, responses: DataFrame) -> None:
-        """Append the accepted price-target responses."""
-        self.price_targets.append(analyst.price_targets(responses))
+        """Append the accepted price-target responses whose id is not stored yet."""
+        self.price_targets.append(analyst.price_targets(_not_in(self.price_targets, responses)))
 
     def load_recommendations(self, responses: DataFrame) -> None:
-        """Append the accepted recommendation responses."""
-        self.recommendations.append(analyst.recommendations(responses))
+        """Append the accepted recommendation responses whose id is not stored yet."""
+        self.recommendations.append(analyst.recommendations(_not_in(self.recommendations, responses)))
 
     def ingest_trades(
         self, frames: DataFrame, interval: float | None = BATCH_INTERVAL_SECONDS, watched: DataFrame | None = None
     ) -> StreamingQuery:
         """Start appending a frame stream's valid ticks, of all symbols or of the ``watched`` ones.
 
-        A start continues where the last one ended, however it ended, and each tick is stored once.
+        A start continues where the last one ended, however it ended, and each tick is stored once. All
+        ticks of a batch get its time as ``stored_at``; batches become visible whole and in that order.
         """
         files.make_folder(self.spark, self.trades_path)
-        ticks = valid_ticks(frames)
+        ticks = valid_ticks(_numbered(frames), "batch_no")
         if watched is not None:
             ticks = ticks.join(watched, "symbol", "left_semi").select(ticks.columns)
-        return append_stream(ticks.select("*", ingest_date()), self.trades_path, interval, partition_by="ingest_date")
+        stamped = ticks.withColumn("stored_at", F.current_timestamp()).withColumn("store_date", utc_date("stored_at"))
+        return append_stream(stamped, self.trades_path, interval, partition_by="store_date")
+
+    def quarantine_rejects(self, frames: DataFrame, interval: float | None = BATCH_INTERVAL_SECONDS) -> StreamingQuery:
+        """Start appending the frames that lose something in ingestion, each once, with the reasons."""
+        files.make_folder(self.spark, self.quarantine_path)
+        rejects = rejected_frames(_numbered(frames), "batch_no").withColumn("received_date", utc_date("received_at"))
+        return append_stream(rejects, self.quarantine_path, interval, partition_by="received_date")
+
+    def stored_trades(self) -> DataFrame:
+        """The ticks of all completed batches, with when they were stored: compacted ones, and all since."""
+        until = self._compacted.last_batch()
+        if until is None:
+            return self._streamed_after(until)
+        compacted = self._compacted.read().where(F.col("stored_at") <= _instant(until))
+        return compacted.unionByName(self._streamed_after(until))
 
     def trades(self) -> DataFrame:
         """The ticks of all completed batches."""
-        return self.spark.read.schema(STORED_TRADES_SCHEMA).parquet(self.trades_path).drop("ingest_date")
+        return self.stored_trades().drop("batch_no", "stored_at", "store_date")
+
+    def quarantine(self) -> DataFrame:
+        """The rejected frames of all completed batches."""
+        return self.spark.read.schema(f"{QUARANTINE_SCHEMA}, batch_no bigint").parquet(self.quarantine_path)
+
+    def compact(self) -> None:
+        """Copy the ticks stored since the last call into large sorted files, which are read from then on.
+
+        It can run beside the collector, and publishes only a copy with the right number of rows.
+        """
+        until = self._compacted.last_batch()
+        ticks = self._streamed_after(until)
+        count, newest = ticks.agg(F.count("*"), F.unix_micros(F.max("stored_at"))).first()
+
+        def confirm_count(compacted: DataFrame) -> None:
+            written = compacted.where(F.col("stored_at") > _instant(until or 0)).count()
+            if written != count:
+                raise RuntimeError(f"compaction wrote {written} rows for {count}")
+
+        if count:
+            self._compacted.append(ticks, audit=confirm_count, batch=newest)
+
+    def _streamed_after(self, micros: int | None) -> DataFrame:
+        ticks = self.spark.read.schema(STORED_TRADES_SCHEMA).parquet(self.trades_path)
+        if micros is None:
+            return ticks
+        return ticks.where((F.col("store_date") >= utc_date(_instant(micros))) & (F.col("stored_at") > _instant(micros)))
+
+
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
+
+
+def _numbered(frames: DataFrame) -> DataFrame:
+    """Only frames from a queue of sized batches bring a ``batch_no``."""
+    return frames if "batch_no" in frames.columns else frames.withColumn("batch_no", F.lit(None).cast("bigint"))
+
+
+def _not_in(table: Table, responses: DataFrame) -> DataFrame:
+    return responses.join(table.read(), "response_id", "left_anti") if table.folders() else responses

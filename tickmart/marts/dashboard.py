@@ -2,20 +2,24 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions.advice import position_columns
 from tickmart.functions.clock import Instant, at, trade_date
 from tickmart.functions.prices import percent_change, turnover
 from tickmart.functions.symbols import entries_of
-from tickmart.operators.edges import closes
+from tickmart.operators.bars import closes
 from tickmart.operators.ordering import with_position, with_row_no
+from tickmart.operators.stacking import stack
+from tickmart.sources.table import Table
 
 # Labels of the dashboard's target column.
 MEETS_TARGET = "✅ Pass"
 MISSES_TARGET = "❌ Fail"
 
+CHART_VALUES = ("open", "high", "low", "close", "avg_price", "price_spread", "relative_spread")
+
 
 def with_gain_rank(advice: DataFrame) -> DataFrame:
     """Put ``gain_rank`` first: 1 for the greatest estimated gain, with ties in symbol order."""
@@ -60,11 +64,22 @@ def of_symbols(rows: DataFrame, symbols: DataFrame | Iterable[str]) -> DataFrame
 
 def trend_series(bars: DataFrame, symbols: DataFrame | Iterable[str], start: Instant, end: Instant) -> DataFrame:
     """Chart points: the hourly bars of ``symbols`` that start in the range, numbered in time order."""
-    in_range = (F.col("window_start") >= at(start)) & (F.col("window_start") < at(end))
     point_no = F.row_number().over(Window.partitionBy("symbol").orderBy("window_start"))
-    values = ("open", "high", "low", "close", "avg_price", "price_spread", "relative_spread")
-    chosen = of_symbols(bars, symbols).where(in_range)
-    return chosen.select("symbol", "window_start", point_no.alias("point_no"), *values)
+    chosen = of_symbols(bars, symbols).where(_starts_between(start, end))
+    return chosen.select("symbol", "window_start", point_no.alias("point_no"), *CHART_VALUES)
+
+
+def panels(mart: Table, symbols: DataFrame | Iterable[str], start: Instant, end: Instant) -> DataFrame:
+    """Answer a dashboard request from the stored hourly mart alone, as of its last build.
+
+    The ``series`` panel has the bars of ``symbols`` that start in the range, and the ``total`` panel
+    each symbol's volume and trades over those bars, dated at the range's start.
+    """
+    sums = ("volume", "trade_count")
+    chosen = of_symbols(mart.read(), symbols).where(_starts_between(start, end))
+    series = chosen.select(F.lit("series").alias("panel"), "symbol", "asset_name", "window_start", *CHART_VALUES, *sums)
+    totals = chosen.groupBy("symbol", "asset_name").agg(*[F.sum(name).alias(name) for name in sums])
+    return stack([series, totals.withColumns({"panel": F.lit("total"), "window_start": at(start)})])
 
 
 def quote_board(ticks: DataFrame) -> DataFrame:
@@ -111,3 +126,7 @@ def recent_trades(ticks: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` most recently stored ticks, newest first. Each task hands on only its own best."""
     order = [F.desc("ingested_at"), F.desc("timestamp"), F.desc("trade_id")]
     return ticks.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
+
+
+def _starts_between(start: Instant, end: Instant) -> Column:
+    return (F.col("window_start") >= at(start)) & (F.col("window_start") < at(end))

@@ -70,7 +70,8 @@ def trend_series(
         symbols = load(spark, data_dir, "assets").where(F.col("category") == "Crypto")
     # The last bar that starts in the range may reach up to an hour beyond it.
     ticks = load(spark, data_dir, "raw_trades").where(traded_between(epoch_ms(start), epoch_ms(end) + HOUR_MS))
-    return dashboard.trend_series(hourly_bars(ticks), symbols, start, end)
+    symbols = symbols if isinstance(symbols, DataFrame) else list(symbols)
+    return dashboard.trend_series(hourly_bars(dashboard.of_symbols(ticks, symbols)), symbols, start, end)
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import traded_in_calendar
-from tickmart.sources.schemas import RATING_COUNTS, TARGET_VALUES
+from tickmart.sources.schemas import DAY_OF_STAMP, RATING_COUNTS, TARGET_VALUES
 
 
 def stage_trades(ticks: DataFrame) -> DataFrame:
     """Raw ticks with ``trade_timestamp`` in place of epoch milliseconds.
 
     A time outside the calendar becomes null, which the build's checks report instead of crashing.
+    The time of storing and a day partition are passed on if the table has them, for incremental loads.
     """
     trade_timestamp = F.when(traded_in_calendar(), F.timestamp_millis("timestamp")).alias("trade_timestamp")
-    return ticks.select("trade_id", "symbol", "price", "volume", trade_timestamp, "conditions", "ingested_at")
+    marks = [name for name in ("stored_at", *DAY_OF_STAMP.values()) if name in ticks.columns]
+    return ticks.select("trade_id", "symbol", "price", "volume", trade_timestamp, "conditions", "ingested_at", *marks)
 
 
 def stage_price_targets(targets: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def stage_recommendations(recommendations: DataFrame) -> DataFrame:
 
 def trade_facts(staged_trades: DataFrame) -> DataFrame:
     """Staged trades as rows of the fact table, keyed by ``trade_key``."""
-    return staged_trades.withColumnRenamed("trade_id", "trade_key")
+    return staged_trades.withColumnRenamed("trade_id", "trade_key").drop(*DAY_OF_STAMP.values())
 
 
 def as_ticks(trades: DataFrame) -> DataFrame:

@@ -9,16 +9,24 @@ from pyspark.sql import functions as F
 from tickmart.functions.clock import ingest_date, utc_date
 from tickmart.ingest.frames import valid_ticks
 from tickmart.session import configure
+from tickmart.sources import files
 from tickmart.sources.schemas import SCHEMAS
-from tickmart.sources.table import Table
+from tickmart.sources.table import Table, partition_values
 
 # JSON timestamps default to milliseconds, which would alter the frames' arrival times.
 ARCHIVE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def archive_frames(frames: DataFrame, archive_path: str) -> None:
-    """Add frames, unchanged, to an archive of JSON-lines files with one folder per day of arrival."""
-    dated = frames.withColumn("received_date", utc_date("received_at")).hint("rebalance", "received_date")
+    """Add frames, unchanged, to an archive of JSON-lines files with one folder per day of arrival.
+
+    Frames that their day's folder already has are skipped, so a repeated or interrupted run doubles nothing.
+    """
+    files.make_folder(frames.sparkSession, archive_path)
+    dated = frames.withColumn("received_date", utc_date("received_at"))
+    is_touched = F.col("received_date").cast("string").isin(partition_values(dated, "received_date"))
+    archived = read_archive(frames.sparkSession, archive_path).where(is_touched)
+    dated = dated.join(archived, "frame_id", "left_anti").hint("rebalance", "received_date")
     dated.write.mode("append").partitionBy("received_date").json(archive_path, timestampFormat=ARCHIVE_TIME_FORMAT)
 
 

@@ -5,29 +5,26 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.clock import trade_window, utc_date
 from tickmart.operators.bars import combined_summary, finish, summarize
-from tickmart.sources.table import Table
+from tickmart.sources.table import KEPT_STATES, Batch, Table
 
 
 class BarTable:
-    """Stored bar summaries, one partition per month: at most 744 rows per symbol.
+    """Stored bar summaries, one partition per day: at most 24 rows per symbol.
 
     New ticks are summarized and combined with the stored summaries, so old ticks are never read again
     and a trade of any age corrects its own hour.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, partition_by="trade_month", sort_by=("symbol", "window_start"))
+        self.table = Table(spark, path, "trade_date", sort_by=("symbol", "window_start"), kept_states=KEPT_STATES)
 
-    def add(self, ticks: DataFrame, run: int) -> None:
-        """Merge one run's ticks. Runs are numbered upwards, and repeating one changes nothing."""
+    def add(self, ticks: DataFrame, batch: Batch | int) -> None:
+        """Merge the ticks of one run or batch. Each writer numbers upwards, and a repeat changes nothing."""
+        run = F.lit(Batch.of(batch).number)
         summaries = summarize(ticks, "symbol", trade_window()).withColumns(
-            {
-                "first_run": F.lit(run),
-                "last_run": F.lit(run),
-                "trade_month": F.trunc(utc_date("window_start"), "month"),
-            }
+            {"first_run": run, "last_run": run, "trade_date": utc_date("window_start")}
         )
-        self.table.upsert(summaries, ["symbol", "window_start"], run, _combine)
+        self.table.upsert(summaries, ["symbol", "window_start"], batch, _combine)
 
     def read(self) -> DataFrame:
         """The bars, with the first and last run that brought each a trade."""
@@ -35,6 +32,6 @@ class BarTable:
 
 
 def _combine(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy("symbol", "window_start", "trade_month").agg(
+    return summaries.groupBy("symbol", "window_start", "trade_date").agg(
         *combined_summary(), F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")
     )

@@ -30,8 +30,13 @@ class AssetDimension:
 
     def seed(self, assets: DataFrame) -> None:
         """Start from the list in use."""
-        rows = asset_dimension(assets).withColumn("change", F.lit("added"))
-        self.table.replace(rows, audit=DIMENSION_CHECKS.enforce)
+        none = F.lit(None).cast("string")
+        history = {"change": F.lit("added"), "old_asset_name": none, "old_category": none}
+        self.table.replace(asset_dimension(assets).withColumns(history), audit=DIMENSION_CHECKS.enforce)
+
+    def update(self, assets: DataFrame) -> None:
+        """Seed the dimension, or merge the list into it if it exists."""
+        (self.merge if self.table.exists() else self.seed)(assets)
 
     def merge(self, edition: DataFrame) -> None:
         """Take over a new edition. ``change`` tells each symbol's fate and ``old_*`` its former values."""

@@ -1,69 +1,90 @@
-"""Two ways to load the trade fact: append by ingestion time, or upsert by trade."""
+"""Two ways to load the trade fact: append what was newly stored, or upsert by trade."""
 
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import ingest_date
+from tickmart.functions.clock import ingest_date, utc_date
 from tickmart.marts.staging import first_copies, trade_facts
+from tickmart.operators.joins import with_keys_of
 from tickmart.quality.checks import Checks
-from tickmart.sources.scratch import short_lived_tables
-from tickmart.sources.table import Audit, Table, partition_values
+from tickmart.sources.schemas import DAY_OF_STAMP
+from tickmart.sources.scratch import scratch_scope, short_lived_tables
+from tickmart.sources.table import Table, partition_values
 
 FACT_ORDER = ("symbol", "trade_timestamp")
 FACT_CHECKS = Checks(unique="trade_key", not_null=("trade_key", "symbol"))
 
 
+def store_stamp(trades: DataFrame) -> str:
+    """The column that tells when trades were stored: the collector's ``stored_at``, or else ``ingested_at``."""
+    return "stored_at" if "stored_at" in trades.columns else "ingested_at"
+
+
 class IncrementalFact:
     """An append-only fact with one partition per ``load_run``.
 
-    Loading follows ingestion time, so a trade of any age is picked up by the first run after it is stored.
+    Loading follows the time of storing, so a trade is picked up by the first run after it reached the
+    raw table, however long before that it was made or received.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, partition_by="load_run", sort_by=FACT_ORDER, clustered=True)
 
-    def high_water_mark(self) -> int | None:
-        """The greatest stored ``ingested_at`` in epoch microseconds.
+    def next_run(self) -> int:
+        """The number after that of the last run that wrote anything."""
+        return (self.table.last_batch() or 0) + 1
+
+    def high_water_mark(self, trades: DataFrame) -> Column | None:
+        """The greatest loaded :func:`store_stamp` of ``trades``, as a literal.
 
         It is nearly always in the newest load, whose own maximum lets Parquet statistics skip the rest.
         """
-        loads = self.table.partitions()
+        loads, stamp = self.table.partitions(), store_stamp(trades)
         if not loads:
             return None
-        newest = F.max("ingested_at")
-        at_least = self.table.read([max(loads, key=int)]).agg(newest).scalar()
-        return self.table.read().where(F.col("ingested_at") >= at_least).agg(F.unix_micros(newest)).first()[0]
+        loaded = self.table.read()
+        if store_stamp(loaded) != stamp:
+            raise ValueError(f"the fact was loaded by {store_stamp(loaded)}, not {stamp}: it needs a full refresh")
+        at_least = self.table.read([max(loads, key=int)]).agg(F.max(stamp)).scalar()
+        micros = loaded.where(F.col(stamp) >= at_least).agg(F.unix_micros(F.max(stamp))).first()[0]
+        return F.timestamp_micros(F.lit(micros))
+
+    def pending(self, staged_trades: DataFrame, *, strict: bool = False) -> DataFrame:
+        """The fact rows of the trades that are not loaded yet. Day folders before the mark are not opened.
+
+        Where stamps are whole seconds, a trade can be stored after a load and yet bear the mark's own
+        stamp. Unless ``strict``, such trades are found by comparing the keys of that one instant.
+        """
+        mark, stamp = self.high_water_mark(staged_trades), store_stamp(staged_trades)
+        if mark is None:
+            return trade_facts(staged_trades)
+        if DAY_OF_STAMP[stamp] in staged_trades.columns:
+            staged_trades = staged_trades.where(F.col(DAY_OF_STAMP[stamp]) >= utc_date(mark))
+        rows = trade_facts(staged_trades)
+        later = rows.where(F.col(stamp) > mark)
+        if strict:
+            return later
+        loaded = self.table.read().where(F.col(stamp) == mark).select("trade_key")
+        return later.unionByName(rows.where(F.col(stamp) == mark).join(loaded, "trade_key", "left_anti"))
 
     def load(
-        self, staged_trades: DataFrame, *, lookback_seconds: int | None = None, audit: Audit | None = None
+        self, staged_trades: DataFrame, *, run: int | None = None, strict: bool = False, checks: Checks = Checks()
     ) -> None:
-        """Append the trades ingested after the high-water mark, or all of them to an empty table.
+        """Append the :meth:`pending` trades, if there are any. Only their keys are checked against the stored ones."""
+        rows, run = self.pending(staged_trades, strict=strict), run or self.next_run()
+        is_first = not self.table.exists()
+        if is_first or not rows.isEmpty():
+            with scratch_scope(self.table.spark):
+                audit = checks.enforce if is_first else partial(checks.enforce, changed=rows)
+                self.table.append(rows.withColumn("load_run", F.lit(run)), audit=audit, batch=run)
 
-        A trade can become visible after a load although it is stamped at or a little before the mark:
-        stamps are whole seconds, and files do not land in order. ``lookback_seconds`` picks those up
-        too, by comparing the keys stamped that long before the mark or later.
-        """
-        rows = trade_facts(staged_trades)
-        mark_us = self.high_water_mark()
-        if mark_us is not None:
-            is_new = F.col("ingested_at") > F.timestamp_micros(F.lit(mark_us))
-            fresh = rows.where(is_new)
-            if lookback_seconds is not None:
-                is_recent = F.col("ingested_at") >= F.timestamp_micros(F.lit(mark_us - lookback_seconds * 1_000_000))
-                loaded = self.table.read().where(is_recent).select("trade_key")
-                fresh = fresh.unionByName(rows.where(is_recent & ~is_new).join(loaded, "trade_key", "left_anti"))
-            rows = fresh
-        self._store(self.table.append, rows, audit)
-
-    def reload(self, staged_trades: DataFrame, *, audit: Audit | None = None) -> None:
-        """Replace the whole fact, for when a backfill has added raw rows behind the high-water mark."""
-        self._store(self.table.replace, trade_facts(staged_trades), audit)
-
-    def _store(self, write: Callable[..., None], rows: DataFrame, audit: Audit | None) -> None:
-        run = (self.table.last_batch() or 0) + 1
-        write(rows.withColumn("load_run", F.lit(run)), audit=audit, batch=run)
+    def reload(self, staged_trades: DataFrame, *, checks: Checks = Checks()) -> None:
+        """Replace the whole fact, for when the raw table itself was rebuilt."""
+        run = self.next_run()
+        rows = trade_facts(staged_trades).withColumn("load_run", F.lit(run))
+        self.table.replace(rows, audit=checks.enforce, batch=run)
 
 
 class MergedFact:
@@ -79,28 +100,28 @@ class MergedFact:
     def merge(self, staged_trades: DataFrame, delivery_no: int) -> None:
         """Insert unknown trades, and replace a known one only by a copy that was ingested earlier.
 
-        Of the stored table only keys and stamps are read, and only the days that lose a row are
-        rewritten. Repeating a delivery changes nothing.
+        Stored keys are reduced to the delivery's before they are joined or audited, and only the days
+        that lose a row are rewritten. Repeating a delivery changes nothing.
         """
-        offered = first_copies(trade_facts(staged_trades), "trade_key").select(
-            "*", F.lit(delivery_no).alias("delivery_no"), ingest_date()
-        )
+        delivered = trade_facts(staged_trades)
+        offered = first_copies(delivered, "trade_key")
+        offered = offered.select("*", F.lit(delivery_no).alias("delivery_no"), ingest_date())
         if not self.table.exists():
             self.table.append(offered, audit=FACT_CHECKS.enforce)
             return
 
         known = self.table.read().select(
-            "trade_key", F.col("ingested_at").alias("stored_at"), F.col("ingest_date").alias("stored_date")
+            "trade_key", F.col("ingested_at").alias("known_at"), F.col("ingest_date").alias("known_date")
         )
-        wins = F.isnull("stored_at") | (F.col("ingested_at") < F.col("stored_at"))
+        wins = F.isnull("known_at") | (F.col("ingested_at") < F.col("known_at"))
         with short_lived_tables(self.table.spark) as store:
-            accepted = store(offered.join(known, "trade_key", "left").where(wins))
+            accepted = store(offered.join(with_keys_of(known, delivered, "trade_key"), "trade_key", "left").where(wins))
             if not accepted.isEmpty():
                 self._apply(accepted)
 
     def _apply(self, accepted: DataFrame) -> None:
-        displacing = accepted.where(F.isnotnull("stored_date"))
-        days = partition_values(displacing, "stored_date")
+        displacing = accepted.where(F.isnotnull("known_date"))
+        days = partition_values(displacing, "known_date")
         kept = self.table.read(days).join(displacing.select("trade_key"), "trade_key", "left_anti")
-        rows = kept.unionByName(accepted.drop("stored_at", "stored_date"))
-        self.table.replace_partitions(rows, days, audit=FACT_CHECKS.enforce)
+        rows = kept.unionByName(accepted.drop("known_at", "known_date"))
+        self.table.replace_partitions(rows, days, audit=partial(FACT_CHECKS.enforce, changed=accepted))

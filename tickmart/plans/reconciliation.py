@@ -1,29 +1,120 @@
-"""Confirm that the warehouse holds what ingestion stored."""
+"""Confirm that the warehouse holds what ingestion stored, and mend it where it does not.
+
+All history is compared by one count and checksum per symbol and hour, which the map tasks add up.
+Single rows are only shuffled for the hours in which those differ.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import trade_date, utc_date
+from tickmart.functions.clock import trade_date, trade_window, utc_date
+from tickmart.marts.ohlcv import MART_COLUMNS
+from tickmart.marts.staging import as_ticks, stage_trades, trade_facts, with_asset
+from tickmart.operators.bars import finish, summary
 from tickmart.operators.stacking import stack
+from tickmart.plans.fact import store_stamp
+from tickmart.plans.warehouse import Warehouse
+from tickmart.sources.scratch import materialize
+from tickmart.sources.table import partition_values
 
+_TRADE = ["trade_id", "symbol", "price", "volume", "timestamp", "conditions", "ingested_at"]
+_HOUR = ["symbol", "window_start"]
+_BAR = ["open", "high", "low", "close", "trade_count"]
+_FAULTS = ["missing_count", "surplus_count", "wrong_bars"]
 
-def reconcile(ticks: DataFrame, fact: DataFrame, bars: DataFrame) -> DataFrame:
-    """The symbols and trade days for which raw ticks, fact rows and the bars' trade counts disagree.
 
-    Ticks ingested after the fact's last load are not due yet. A difference means that rows arrived
-    behind the high-water mark, which calls for a full refresh, or that a build stopped before the marts.
-    """
-    loaded_until = fact.agg(F.max("ingested_at")).scalar()
-    due = ticks.where(F.col("ingested_at") <= loaded_until)
-    layers = [
-        due.select("symbol", trade_date(), F.lit(1).alias("raw_count")),
-        fact.select("symbol", utc_date("trade_timestamp").alias("trade_date"), F.lit(1).alias("fact_count")),
-        bars.select("symbol", utc_date("window_start").alias("trade_date"), F.col("trade_count").alias("mart_count")),
-    ]
-    counts = ("raw_count", "fact_count", "mart_count")
-    return (
-        stack(layers)
-        .groupBy("symbol", "trade_date")
-        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
-        .where(F.greatest(*counts) != F.least(*counts))
+@dataclass(frozen=True)
+class Findings:
+    """``hours`` has the bars as they should be. ``rows`` has the trades whose copies in raw table and fact differ."""
+
+    hours: DataFrame
+    rows: DataFrame
+
+    def per_day(self) -> DataFrame:
+        """Per symbol and trade day: raw rows, those missing from the fact, its surplus rows, and wrong bars."""
+        lack = F.col("raw_copies") - F.col("fact_copies")
+        of_hours = self.hours.select(
+            "symbol",
+            utc_date("window_start").alias("trade_date"),
+            F.col("trade_count").alias("raw_count"),
+            F.col("bar_differs").cast("int").alias("wrong_bars"),
+        )
+        of_rows = self.rows.select(
+            "symbol",
+            trade_date(),
+            F.greatest(lack, F.lit(0)).alias("missing_count"),
+            F.greatest(-lack, F.lit(0)).alias("surplus_count"),
+        )
+        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("raw_count", *_FAULTS)]
+        return stack([of_hours, of_rows]).groupBy("symbol", "trade_date").agg(*totals)
+
+    def faulty_days(self) -> DataFrame:
+        """The rows of :meth:`per_day` that show a difference."""
+        return self.per_day().where(F.greatest(*_FAULTS) > 0)
+
+
+def due_ticks(warehouse: Warehouse, ticks: DataFrame) -> DataFrame:
+    """The raw ticks that were stored by the time of the fact's last load."""
+    mark = warehouse.fact.high_water_mark(ticks)
+    return ticks.limit(0) if mark is None else ticks.where(F.col(store_stamp(ticks)) <= mark)
+
+
+def audit(warehouse: Warehouse, ticks: DataFrame) -> Findings:
+    """Compare the stored fact and bars with raw ``ticks``. Rows match one to one if all their values are equal."""
+    checksum = F.sum(F.xxhash64(*_TRADE).cast("decimal(20)")).alias("checksum")
+    fact = as_ticks(warehouse.read("fct_trades"))
+    expected = finish(ticks.groupBy("symbol", trade_window()).agg(*summary(), checksum))
+    loaded = fact.groupBy("symbol", trade_window()).agg(F.struct(F.count("*"), checksum).alias("loaded"))
+    stored = warehouse.read("mart_ohlcv").groupBy(*_HOUR).agg(F.max(F.struct(*_BAR)).alias("bar"), F.count("*").alias("n"))
+    verdicts = {
+        "rows_differ": ~F.struct("trade_count", "checksum").eqNullSafe(F.col("loaded")),
+        "bar_differs": ~F.struct(*_BAR).eqNullSafe(F.when(F.col("n") == 1, F.col("bar"))),
+    }
+    hours = expected.join(loaded, _HOUR, "full").join(stored, _HOUR, "full").withColumns(verdicts)
+    hours = hours.withColumn("bar_differs", F.col("bar_differs") & F.isnotnull(F.coalesce("trade_count", "n")))
+    hours = materialize(hours.drop("checksum", "loaded", "bar", "n"))
+
+    suspects = materialize(hours.where("rows_differ").select(*_HOUR))
+    both = stack([ticks.select(*_TRADE, F.col(store_stamp(ticks)).alias("raw_stamp")), fact.select(*_TRADE)])
+    copies = (
+        both.select("*", trade_window())
+        .join(suspects, _HOUR, "left_semi")
+        .groupBy(*_TRADE)
+        .agg(
+            F.count("raw_stamp").alias("raw_copies"),
+            F.count_if(F.isnull("raw_stamp")).alias("fact_copies"),
+            F.min("raw_stamp").alias("stored_at"),
+        )
     )
+    return Findings(hours, materialize(copies.where(F.col("raw_copies") != F.col("fact_copies"))))
+
+
+def repair(warehouse: Warehouse, findings: Findings) -> None:
+    """Mend what an audit found, before any other write to the warehouse.
+
+    Missing trades become a load of their own, only loads with surplus rows are rewritten, and only
+    wrong bars get new values. After a crash, audit and repair again.
+    """
+    if not findings.rows.isEmpty():
+        _repair_fact(warehouse, findings.rows)
+    wrong = findings.hours.where("bar_differs")
+    if not wrong.isEmpty():
+        mart = warehouse.tables["mart_ohlcv"]
+        mended = with_asset(wrong.where(F.isnotnull("trade_count")), warehouse.read("dim_assets"))
+        mart.replace(mended.select(*MART_COLUMNS).unionByName(mart.read().join(wrong, _HOUR, "left_anti")))
+
+
+def _repair_fact(warehouse: Warehouse, differences: DataFrame) -> None:
+    """Equal rows cannot be told apart, so a trade with a surplus loses all its copies and is loaded afresh."""
+    table, run = warehouse.fact.table, warehouse.fact.next_run()
+    has_surplus = F.col("fact_copies") > F.col("raw_copies")
+    surplus = trade_facts(stage_trades(differences.where(has_surplus))).drop("stored_at")
+    loads = partition_values(table.read().join(surplus, surplus.columns, "left_semi"), "load_run")
+    stored = table.read(loads)
+
+    wanted = F.col("raw_copies") - F.when(has_surplus, 0).otherwise(F.col("fact_copies"))
+    copies = differences.withColumn("copy", F.explode(F.array_repeat(F.lit(True), wanted.cast("int"))))
+    added = trade_facts(stage_trades(copies)).withColumn("load_run", F.lit(run)).select(stored.columns)
+    table.replace_partitions(added.unionByName(stored.join(surplus, surplus.columns, "left_anti")), loads, batch=run)

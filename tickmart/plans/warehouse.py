@@ -14,18 +14,14 @@ from pyspark.sql import functions as F
 from tickmart.ingest.raw_store import RawStore
 from tickmart.marts import advisor, ohlcv, staging
 from tickmart.operators.stacking import stack
-from tickmart.plans.dimension import DIMENSION_CHECKS
+from tickmart.plans.dimension import DIMENSION_CHECKS, AssetDimension
 from tickmart.plans.fact import FACT_CHECKS, IncrementalFact
 from tickmart.quality.checks import Checks, Failures, QualityError
 from tickmart.session import configure, run_together
 from tickmart.sources.dataset import load
-from tickmart.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# How much later than its neighbours a frame may land and still reach the fact without a full refresh.
-FACT_LOOKBACK_SECONDS = 15 * 60
-
 
 class Sources(NamedTuple):
     """What the build reads. The field names are also the names of their SQL views."""
@@ -43,7 +39,7 @@ class Sources(NamedTuple):
     @classmethod
     def of_store(cls, store: RawStore, assets: DataFrame) -> "Sources":
         """What ingestion has stored up to now. A running collector does not change it afterwards."""
-        return cls(store.trades(), store.price_targets.read(), store.recommendations.read(), assets)
+        return cls(store.stored_trades(), store.price_targets.read(), store.recommendations.read(), assets)
 
 
 @dataclass(frozen=True)
@@ -123,8 +119,9 @@ class Warehouse:
         self.spark = configure(spark)
         self.full_refresh = full_refresh
         self.fact = IncrementalFact(spark, f"{root}/fct_trades")
+        self.dimension = AssetDimension(spark, f"{root}/dim_assets")
         self.tables = {
-            "dim_assets": Table(spark, f"{root}/dim_assets", sort_by=("symbol",)),
+            "dim_assets": self.dimension.table,
             "fct_trades": self.fact.table,
             "mart_ohlcv": ohlcv.ohlcv_table(spark, f"{root}/mart_ohlcv"),
             "mart_investment_advisor": advisor.advisor_table(spark, f"{root}/mart_investment_advisor"),
@@ -207,12 +204,14 @@ class Warehouse:
         try:
             if model.materialization == "view":
                 audit(self._views[model.name])
+            elif model is DIMENSION:
+                self.dimension.update(model.select(*inputs))
             elif model.materialization == "table":
                 self.tables[model.name].replace(model.select(*inputs), audit=audit)
             elif self.full_refresh:
-                self.fact.reload(*inputs, audit=audit)
+                self.fact.reload(*inputs, checks=model.checks)
             else:
-                self.fact.load(*inputs, lookback_seconds=FACT_LOOKBACK_SECONDS, audit=audit)
+                self.fact.load(*inputs, checks=model.checks)
         except QualityError as error:
             log.error("%s: %s", model.name, error)
             return error.failures

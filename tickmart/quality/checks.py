@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.operators.joins import lookup, with_keys_of
 from tickmart.operators.stacking import stack
-from tickmart.sources.scratch import materialize
+from tickmart.sources.scratch import materialize, scratch_scope
 
 # Number of failures by column and check name.
 Failures = dict[tuple[str, str], int]
@@ -35,20 +36,30 @@ class Checks:
         return key_checks + [(column, "not_null") for column in self.not_null]
 
     def run(self, rows: DataFrame) -> Failures:
-        """Run all checks in one scan. A failure is a null row, or a non-null key value that repeats."""
+        """A failure is a null row, or a non-null key value that repeats.
+
+        One scan does it all and shuffles only a hash of the key. The keys are compared if a hash repeats.
+        """
         if not self.names():
             return {}
         nulls = [F.count_if(F.isnull(column)).alias(f"{column}_nulls") for column in self.not_null]
         if self.unique is None:
-            totals = rows.agg(*nulls)
-        else:
-            per_key = rows.groupBy(self.unique).agg(F.count("*").alias("_uses"), *nulls)
-            repeats = F.count_if(F.isnotnull(self.unique) & (F.col("_uses") > 1))
-            totals = per_key.agg(repeats, *[F.sum(f"{column}_nulls") for column in self.not_null])
-        return {name: count or 0 for name, count in zip(self.names(), totals.first(), strict=True)}
-
-    def enforce(self, rows: DataFrame) -> None:
-        """Run all checks and raise :class:`QualityError` if any fails."""
+            return dict(zip(self.names(), rows.agg(*nulls).first(), strict=True))
+        per_hash = rows.groupBy(F.xxhash64(self.unique)).agg(F.count(self.unique).alias("_uses"), *nulls)
+        null_totals = [F.zeroifnull(F.sum(f"{column}_nulls")) for column in self.not_null]
+        repeats, *null_rows = per_hash.agg(F.count_if(F.col("_uses") > 1), *null_totals).first()
+        if repeats:
+            with scratch_scope(rows.sparkSession):
+                repeats = repeated_values(rows.select(self.unique), self.unique).count()
+        return dict(zip(self.names(), [repeats, *null_rows], strict=True))
+
+    def enforce(self, rows: DataFrame, changed: DataFrame | None = None) -> None:
+        """Run all checks and raise :class:`QualityError` if any fails.
+
+        If the table had passed before the rows ``changed`` came in, only rows with their keys are checked.
+        """
+        if changed is not None and self.unique is not None:
+            rows = with_keys_of(rows, changed, self.unique)
         failures = self.run(rows)
         if any(failures.values()):
             raise QualityError(failures)
@@ -80,9 +91,10 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     the suspects alone, which also clears those that merely share a hash.
     """
     hashed = rows.where(F.isnotnull(column)).withColumn("_hash", F.xxhash64(column))
-    suspects = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    suspects = hashed.groupBy("_hash").count().where(F.col("count") > 1).toDF("_hash", "_uses")
+    # Copies are alike in every column, so only their place in the input can spread them.
     return (
-        hashed.join(materialize(suspects), "_hash", "left_semi")
+        lookup(hashed, materialize(suspects), "_hash", size="_uses", spread_by=F.spark_partition_id())
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(F.col(column).cast("string").alias("key_value"))

@@ -1,16 +1,22 @@
 """A dataset is a folder with one ``<table>.parquet`` file or folder per input table."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickmart.operators.ordering import spread
 from tickmart.session import configure
 from tickmart.sources import files
 from tickmart.sources.schemas import SCHEMAS
+from tickmart.sources.table import Table
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
 # By default Spark skips files that are a week older than the newest, as restored or copied ones are.
 _ANY_AGE = "36500000d"
+# Only the newest of these rows counts, so a stream loses nothing by seeing one twice.
+_SNAPSHOT_TABLES = ("raw_price_targets", "raw_recommendations")
 _PAYLOAD_IDS = {"feed_frames": "frame_id", "target_responses": "response_id", "rating_responses": "response_id"}
 
 
@@ -20,7 +26,9 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_files(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
-    """Read ``path`` with the declared schema of ``table``."""
+    """Read ``path`` with the declared schema of ``table``. Of a :class:`Table`, only the published rows."""
+    if Table(spark, path).exists():
+        return Table(spark, path).read().select(StructType.fromDDL(SCHEMAS[table]).names)
     return configure(spark).read.schema(SCHEMAS[table]).format(file_format).load(path)
 
 
@@ -36,8 +44,29 @@ def stream_files(
     file_format: str = "parquet",
     batch_bytes: int | None = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
-    """Follow a folder, or replay one file, as a stream with the declared schema of ``table``."""
-    return _for_decoding(file_stream(spark, path, SCHEMAS[table], file_format, batch_bytes), path, table)
+    """Follow a folder, or replay one file, as a stream with the declared schema of ``table``.
+
+    Of a :class:`Table` of trades or frames, the stream has the rows that are published now; a restart
+    takes up what has been appended since. See :func:`confirm_source` for rows that were replaced.
+    """
+    source = path
+    if table not in _SNAPSHOT_TABLES and Table(spark, path).exists():
+        source = f"{path}/{{{','.join(Table(spark, path).folders()) or 'write_id='}}}"
+    return _for_decoding(file_stream(spark, source, SCHEMAS[table], file_format, batch_bytes), path, table)
+
+
+def confirm_source(spark: SparkSession, path: str, record_folder: str) -> None:
+    """Refuse to go on following a :class:`Table` in which rows were replaced, since they would count twice.
+
+    ``record_folder`` keeps the table's folders as of each start.
+    """
+    published = Table(spark, path).folders()
+    starts = files.matching_names(spark, f"{record_folder}/*.json")
+    followed = json.loads(files.read_text(spark, f"{record_folder}/{starts[-1]}")) if starts else []
+    if not set(followed) <= set(published):
+        raise ValueError(f"rows of {path} were replaced after they had been read: build a new live table")
+    if followed != published:
+        files.create_text(spark, f"{record_folder}/{len(starts):010d}.json", json.dumps(published))
 
 
 def file_stream(
@@ -50,6 +79,7 @@ def file_stream(
     """Every file that is or will be at ``path``, once, however old its modification time.
 
     A backlog is worked off oldest file first, in batches of about ``batch_bytes`` and at least one file.
+    With ``None``, a batch is all that has landed.
     """
     parent, separator, name = path.rpartition("/")
     # The file source refuses a lone file unless its name is written as a pattern.

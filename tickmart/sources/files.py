@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -46,9 +46,14 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
     try:
         yield created
     finally:
-        system, location = _locate(spark, created)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        remove_own(spark, created)
+
+
+def remove_own(spark: SparkSession, created: str) -> None:
+    """Remove a file or folder that the caller has itself created in this run, and nothing else."""
+    system, location = _locate(spark, created)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
@@ -85,3 +90,14 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def create_parquet(rows: DataFrame, folder: str, name: str) -> None:
+    """Write a bounded number of rows as one file that appears whole or not at all."""
+    spark = rows.sparkSession
+    with temporary_folder(spark, folder, "_draft") as draft:
+        rows.repartition(1).write.mode("append").parquet(draft)
+        system, written = _locate(spark, f"{draft}/{last_matching_name(spark, f'{draft}/part-*')}")
+        _, location = _locate(spark, f"{folder}/{name}")
+        if system.exists(location) or not system.rename(written, location):
+            raise FileExistsError(f"{folder}/{name}")

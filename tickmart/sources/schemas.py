@@ -3,6 +3,9 @@
 TARGET_VALUES = ("target_high", "target_low", "target_mean", "target_median", "number_of_analyst")
 RATING_COUNTS = ("strong_buy", "buy", "hold", "sell", "strong_sell")
 
+# The stamps that can tell when a trade was stored, each with the day by which such tables are partitioned.
+DAY_OF_STAMP = {"stored_at": "store_date", "ingested_at": "ingest_date"}
+
 _RESPONSES = "response_id bigint, request_symbol string, status int, body string, fetched_at timestamp"
 
 SCHEMAS = {

@@ -89,6 +89,8 @@ def _current_folder(spark: SparkSession) -> str:
 
 
 def _store(spark: SparkSession, parent: str, rows: DataFrame) -> DataFrame:
-    path = f"{files.make_temporary_folder(spark, parent, 'step')}/{uuid4().hex[:8]}"
+    if parent == shared_folder(spark):
+        parent = files.make_temporary_folder(spark, parent, "step")
+    path = f"{parent}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

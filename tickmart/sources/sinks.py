@@ -5,18 +5,23 @@ landed and then ends by itself. Progress is kept inside the output folder, so th
 record of what it holds cannot be separated.
 """
 
+import json
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickmart.sources import files
 from tickmart.sources.scratch import cached
-from tickmart.sources.table import Table
+from tickmart.sources.table import NUMBERED_RUNS, Batch, Table
 
 STOP_POLL_SECONDS = 0.25
 
+Start = Callable[[float | None], StreamingQuery]
+
 
 def append_stream(
     rows: DataFrame, path: str, interval: float | None, *, partition_by: str | None = None
@@ -26,16 +31,30 @@ def append_stream(
 
 
 def for_each_batch(
-    rows: DataFrame, path: str, interval: float | None, store: Callable[[DataFrame, int], None]
+    rows: DataFrame, path: str, interval: float | None, store: Callable[[DataFrame, Batch], None]
 ) -> StreamingQuery:
-    """Hand each batch and its number to ``store``, which must ignore a number it has already stored."""
-    return _paced(rows, path, interval).outputMode("update").foreachBatch(store).start()
+    """Hand each batch to ``store``, which must ignore one that it has already stored.
+
+    The batch's writer is the stream's id, which lasts as long as its checkpoint.
+    """
+
+    def identify(batch_rows: DataFrame, number: int) -> None:
+        stream = json.loads(files.read_text(rows.sparkSession, f"{path}/_checkpoint/metadata"))
+        store(batch_rows, Batch(number, stream["id"]))
+
+    return _paced(rows, path, interval).outputMode("update").foreachBatch(identify).start()
+
+
+def require_only_stream(table: Table, batch: Batch) -> None:
+    """Refuse a second stream, such as one that lost its checkpoint: it would add the same rows again."""
+    if others := table.writers() - {batch.writer, NUMBERED_RUNS}:
+        raise RuntimeError(f"{table.path} was written by another stream ({', '.join(others)}); build a new table")
 
 
 def upsert_stream(aggregates: DataFrame, table: Table, key: str, interval: float | None) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregation by upserting the rows that each batch changes."""
 
-    def store(changed: DataFrame, batch: int) -> None:
+    def store(changed: DataFrame, batch: Batch) -> None:
         with cached(changed):
             # The aggregation's state is only saved if the batch is computed, even when it is a repeat.
             changed.count()
@@ -44,21 +63,25 @@ def upsert_stream(aggregates: DataFrame, table: Table, key: str, interval: float
     return for_each_batch(aggregates, table.path, interval, store)
 
 
-def run_until(start: Callable[[float | None], StreamingQuery], interval: float, stop: Event | None) -> None:
-    """Run ``start(interval)`` until ``stop`` is set, then write what is pending. Without ``stop``, only that.
+def run_until(starts: Sequence[Start], interval: float, stop: Event | None) -> None:
+    """Run streams side by side until ``stop`` is set, then write what is pending. Without ``stop``, only that.
 
-    The closing run ends even while input keeps landing, which waiting for an idle stream would not.
+    The closing runs go in the given order, so one stream may feed the next. They end even while input
+    keeps landing, which waiting for an idle stream would not.
     """
     if stop is not None:
-        query = start(interval)
-        try:
-            while query.isActive and not stop.is_set():
+        with ExitStack() as running:
+            queries = []
+            for start in starts:
+                queries.append(start(interval))
+                running.callback(queries[-1].stop)
+            while all(query.isActive for query in queries) and not stop.is_set():
                 time.sleep(STOP_POLL_SECONDS)
-            if not query.isActive:
-                query.awaitTermination()
-        finally:
-            query.stop()
-    start(None).awaitTermination()
+            for query in queries:
+                if not query.isActive:
+                    query.awaitTermination()
+    for start in starts:
+        start(None).awaitTermination()
 
 
 def _paced(rows: DataFrame, path: str, interval: float | None) -> DataStreamWriter:

@@ -7,12 +7,14 @@ pointer file names the folders that make up the table::
     <table>/_published/0000000007.json
 
 A job that dies halfway thus leaves readers on the previous state, and a job can read the table that
-it is about to change. Nothing is ever deleted here. A table has one writer at a time.
+it is about to change. A table has one writer at a time.
 """
 
 import json
+from collections import Counter, deque
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,23 @@ Audit = Callable[[DataFrame], object]
 
 # Spark's folder name for rows whose partition column is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NUMBERED_RUNS = "runs"
+MAX_FOLDERS_PER_PARTITION = 100
+# For tables that change with every batch: how many further writes a reader has for finishing.
+KEPT_STATES = 20
+
+
+class Batch(NamedTuple):
+    """A write's place in the ascending sequence of its ``writer``: a stream's id, or a job that numbers its runs."""
+
+    number: int
+    writer: str = NUMBERED_RUNS
+    part: int = 0
+
+    @classmethod
+    def of(cls, batch: "Batch | int") -> "Batch":
+        """A plain number is that of a run."""
+        return batch if isinstance(batch, cls) else cls(batch)
 
 
 @dataclass(frozen=True)
@@ -35,11 +54,15 @@ class _Pointer:
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
-    batch: int | None = None
+    batches: dict[str, list[int]] = field(default_factory=dict)
+
+    @property
+    def name(self) -> str:
+        return f"_published/{self.number:010d}.json"
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return folder.partition("/")[2].partition("=")[2]
 
 
 def partition_values(rows: DataFrame, column: str) -> list[str]:
@@ -55,8 +78,11 @@ class Table:
     ``partition_by`` names a date or integer column. Each file is ordered by ``sort_by``; with
     ``clustered`` the files of one write also hold disjoint ranges, at the price of a range shuffle.
 
-    Writes take two options. ``audit`` receives the table as it would become and stops
-    publication by raising. ``batch`` is an ascending number that is published with the rows.
+    Writes take two options. ``audit`` receives the table as it would become and stops publication
+    by raising. ``batch`` is published with the rows, so that a repeat can be recognised.
+
+    With ``kept_states``, only that many earlier states stay readable: this object then removes the
+    folders and pointers that it wrote itself and has superseded. It never removes anything else.
     """
 
     spark: SparkSession
@@ -64,23 +90,34 @@ class Table:
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
     clustered: bool = False
+    kept_states: int | None = None
+    _made: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+    _superseded: deque[set[str]] = field(default_factory=deque, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether anything has been published, even if it had no rows."""
         return self._pointer().number > 0
 
-    def last_batch(self) -> int | None:
-        """The most recent batch number published."""
-        return self._pointer().batch
+    def writers(self) -> set[str]:
+        """All who have published a batch."""
+        return set(self._pointer().batches)
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether ``batch`` is a repeat: its number is not above the last one published."""
-        last = self.last_batch()
-        return last is not None and batch <= last
+    def last_batch(self, writer: str = NUMBERED_RUNS) -> int | None:
+        """The most recent batch number that ``writer`` has published."""
+        return self._pointer().batches.get(writer, [None])[0]
+
+    def has_batch(self, batch: Batch | int) -> bool:
+        """Whether ``batch`` is a repeat: it does not follow the last one of the same writer."""
+        number, writer, part = Batch.of(batch)
+        return [number, part] <= self._pointer().batches.get(writer, [])
+
+    def folders(self) -> list[str]:
+        """The folders of the published state, relative to the table."""
+        return self._pointer().folders
 
     def partitions(self) -> set[str]:
         """The values of ``partition_by`` that have rows."""
-        return {_partition_of(folder) for folder in self._pointer().folders}
+        return set(map(_partition_of, self.folders()))
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The published rows, of all partitions or of some. Later writes do not affect the result."""
@@ -109,13 +146,13 @@ class Table:
     def create(self, schema: str) -> None:
         """Publish an empty table with a DDL schema, unless the table exists."""
         if not self.exists():
-            self._publish(_Pointer(1, StructType.fromDDL(schema).jsonValue()))
+            self._publish(_Pointer(), _Pointer(1, StructType.fromDDL(schema).jsonValue()))
 
-    def append(self, rows: DataFrame, *, audit: Audit | None = None, batch: int | None = None) -> None:
+    def append(self, rows: DataFrame, *, audit: Audit | None = None, batch: Batch | int | None = None) -> None:
         """Add rows to the table."""
         self._write(rows, lambda folder: True, audit, batch)
 
-    def replace(self, rows: DataFrame, *, audit: Audit | None = None, batch: int | None = None) -> None:
+    def replace(self, rows: DataFrame, *, audit: Audit | None = None, batch: Batch | int | None = None) -> None:
         """Make ``rows`` the table's whole content."""
         self._write(rows, lambda folder: False, audit, batch)
 
@@ -125,7 +162,7 @@ class Table:
         partitions: Iterable[object],
         *,
         audit: Audit | None = None,
-        batch: int | None = None,
+        batch: Batch | int | None = None,
     ) -> None:
         """Retire the content of ``partitions`` and add ``rows``, in one step."""
         retired = set(map(str, partitions))
@@ -135,7 +172,7 @@ class Table:
         self,
         rows: DataFrame,
         keys: list[str],
-        batch: int,
+        batch: Batch | int,
         combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Put ``rows`` in place of the stored rows with the same non-null ``keys``, once per batch.
@@ -145,7 +182,7 @@ class Table:
         """
         if self.has_batch(batch):
             return
-        if not self._pointer().folders:
+        if not self.folders():
             self.replace(rows, batch=batch)
             return
 
@@ -160,29 +197,36 @@ class Table:
                 touched = partition_values(rows, self.partition_by)
                 self.replace_partitions(merged(self.read(touched)), touched, batch=batch)
 
+    def consolidate(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
+        """Rewrite each partition that appends have scattered over more than ``max_folders`` folders."""
+        scattered = [name for name, count in Counter(map(_partition_of, self.folders())).items() if count > max_folders]
+        if scattered:
+            self.replace_partitions(self.read(scattered), scattered)
+
     def unused_paths(self) -> list[str]:
         """Superseded, rejected or unfinished folders, then old pointers, for the site's retention job."""
         pointers = [f"_published/{name}" for name in files.matching_names(self.spark, f"{self.path}/_published/*.json")]
         writes = files.matching_names(self.spark, f"{self.path}/write_id=*")
         stored = [folder for write in writes for folder in self._partition_folders(write) or [write]]
-        current = set(self._pointer().folders)
+        current = set(self.folders())
         return [f"{self.path}/{name}" for name in stored + pointers[:-1] if name not in current]
 
-    def _write(self, rows: DataFrame, keep: Callable[[str], bool], audit: Audit | None, batch: int | None) -> None:
+    def _write(
+        self, rows: DataFrame, keep: Callable[[str], bool], audit: Audit | None, batch: Batch | int | None
+    ) -> None:
         configure(rows.sparkSession)
         before = self._pointer()
         write = f"write_id={before.number + 1}_{uuid4().hex[:8]}"
         self._arrange(rows).write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
         written = self._partition_folders(write) if self.partition_by else [write]
-        after = _Pointer(
-            number=before.number + 1,
-            schema=rows.schema.jsonValue(),
-            folders=[*filter(keep, before.folders), *written],
-            batch=before.batch if batch is None else batch,
-        )
+        batches = dict(before.batches)
+        if batch is not None:
+            number, writer, part = Batch.of(batch)
+            batches[writer] = [number, part]
+        after = _Pointer(before.number + 1, rows.schema.jsonValue(), [*filter(keep, before.folders), *written], batches)
         if audit is not None:
             audit(self._scan(after.folders, after.schema))
-        self._publish(after)
+        self._publish(before, after, written or [write])
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         order = [self.partition_by, *self.sort_by] if self.partition_by else self.sort_by
@@ -198,7 +242,7 @@ class Table:
 
     def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
         columns = StructType.fromJson(schema)
-        reader = self.spark.read.schema(StructType(list(columns)).add("write_id", "string"))
+        reader = configure(self.spark).read.schema(StructType(list(columns)).add("write_id", "string"))
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.option("basePath", self.path).parquet(*paths).select(columns.names)
 
@@ -208,6 +252,19 @@ class Table:
             return _Pointer()
         return _Pointer(**json.loads(files.read_text(self.spark, f"{self.path}/_published/{name}")))
 
-    def _publish(self, pointer: _Pointer) -> None:
-        path = f"{self.path}/_published/{pointer.number:010d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(pointer)))
+    def _publish(self, before: _Pointer, after: _Pointer, new_folders: Sequence[str] = ()) -> None:
+        if self._pointer().number != before.number:
+            raise FileExistsError(f"another writer has changed {self.path}")
+        files.create_text(self.spark, f"{self.path}/{after.name}", json.dumps(asdict(after)))
+        if self.kept_states is None:
+            return
+        self._made.update([after.name, *new_folders])
+        self._superseded.append(self._made.difference([after.name], after.folders, *self._superseded))
+        if len(self._superseded) > self.kept_states:
+            self._remove_own(self._superseded.popleft())
+
+    def _remove_own(self, names: set[str]) -> None:
+        self._made.difference_update(names)
+        writes = {name.partition("/")[0] for name in names} - {name.partition("/")[0] for name in self._made}
+        for name in names | writes:
+            files.remove_own(self.spark, f"{self.path}/{name}")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickmart.marts.advisor import current_advice
 from tickmart.sources.sinks import upsert_stream
-from tickmart.sources.table import Table
+from tickmart.sources.table import KEPT_STATES, Table
 from tickmart.streaming.live_table import REFRESH_SECONDS
 
 
@@ -18,7 +18,7 @@ class LiveAdvisor:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, sort_by=("symbol",))
+        self.table = Table(spark, path, sort_by=("symbol",), kept_states=KEPT_STATES)
 
     def start(
         self,

@@ -4,21 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmart.functions.clock import trade_time, traded_in_calendar
+from tickmart.functions.clock import ingest_date, trade_time, traded_in_calendar
 from tickmart.functions.prices import is_priced
 from tickmart.ingest.frames import valid_ticks
 from tickmart.ingest.raw_store import BATCH_INTERVAL_SECONDS
 from tickmart.marts.advisor import latest_targets
 from tickmart.operators.anchors import Band, anchor_moves
 from tickmart.operators.ordering import with_position
+from tickmart.operators.running import with_earlier_sum
 from tickmart.sources.scratch import materialize, short_lived_tables
 from tickmart.sources.sinks import append_stream
-from tickmart.sources.table import Table
+from tickmart.sources.table import KEPT_STATES, Batch, Table
 from tickmart.streaming.live_table import LiveTable
 
 ARRIVAL_ORDER = ("ingested_at", "timestamp", "trade_id")
+RANGE_TICKS = 1_000_000_000
 
-_ANCHOR_SCHEMA = "symbol string, price double, alert_count bigint, timestamp bigint"
+_ANCHOR_SCHEMA = (
+    "symbol string, price double, alert_count bigint, timestamp bigint, "
+    "last_arrival struct<ingested_at: timestamp, timestamp: bigint, trade_id: string>"
+)
 _BREACH_SCHEMA = (
     "frame_id bigint, tick_pos int, symbol string, trade_timestamp timestamp, price double, "
     "target_low double, target_high double, side string"
@@ -31,27 +36,52 @@ class PriceAlerts(LiveTable):
     Ticks count in order of arrival, and one that is older than a tick already seen is ignored. Between
     batches a symbol's state is one stored row. Within a batch even a single symbol is spread over tasks,
     which keyed streaming state could not do.
+
+    Landed files need not be in arrival order, so the stream must offer all that has landed as one batch.
+    That is cut here into ranges of arrival time with about ``range_ticks`` ticks, each committed by itself.
+    Ticks that land after later ones were judged are judged when they land, and counted in :meth:`notices`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, up: float = 1.02, down: float = 0.98):
-        self.table = Table(spark, f"{path}/alerts", sort_by=("symbol", "alert_no"))
-        self.anchors = Table(spark, f"{path}/anchors")
-        self.band = Band(up, down)
+    def __init__(
+        self, spark: SparkSession, path: str, up: float = 1.02, down: float = 0.98, range_ticks: int = RANGE_TICKS
+    ):
+        self.table = Table(spark, f"{path}/alerts", sort_by=("symbol", "alert_no"), kept_states=KEPT_STATES)
+        self.anchors = Table(spark, f"{path}/anchors", kept_states=KEPT_STATES)
+        self.band, self.range_ticks = Band(up, down), range_ticks
+
+    def add(self, ticks: DataFrame, batch: Batch | int) -> None:
+        """Judge a batch range by range. A repeat goes on after the last range that was finished."""
+        self.anchors.create(_ANCHOR_SCHEMA)
+        usable = ticks.where(is_priced() & ~F.isnan("price")).select("symbol", *ARRIVAL_ORDER, "price")
+        with short_lived_tables(self.table.spark) as store:
+            # Sorted files let each range skip the rest of the backlog.
+            staged = store(usable.sortWithinPartitions("ingested_at"))
+            for part, span in enumerate(self._ranges(staged) or [(0, 0)]):
+                in_range = F.col("ingested_at").between(*[F.timestamp_micros(F.lit(edge)) for edge in span])
+                self._judge(staged.where(in_range), Batch.of(batch)._replace(part=part))
+
+    def read(self) -> DataFrame:
+        """All alerts so far, numbered from 1 within each symbol."""
+        return self.table.read()
+
+    def _ranges(self, ticks: DataFrame) -> list[tuple[int, int]]:
+        """The first and last arrival of each range, in microseconds. One instant is never divided."""
+        instants = ticks.groupBy("ingested_at").count()
+        placed = with_earlier_sum(instants, "before", keys=[], segment=ingest_date(), order="ingested_at", value="count")
+        edges = [F.unix_micros(edge("ingested_at")) for edge in (F.min, F.max)]
+        return sorted(row[1:] for row in placed.groupBy(F.floor(F.col("before") / self.range_ticks)).agg(*edges).collect())
 
-    def add(self, ticks: DataFrame, batch: int) -> None:
-        """Append the batch's alerts, then move the anchors. A repeat does whichever is still missing."""
+    def _judge(self, ticks: DataFrame, batch: Batch) -> None:
+        """Append the range's alerts, then move the anchors. A repeat does whichever is still missing."""
         if self.anchors.has_batch(batch):
             return
-        self.anchors.create(_ANCHOR_SCHEMA)
         anchors = self.anchors.read()
+        reached = ticks.join(anchors.select("symbol", "last_arrival"), "symbol")
+        self._notice("behind_arrival", reached.where(F.struct(*ARRIVAL_ORDER) < F.col("last_arrival")), batch)
         # A stored anchor acts as its symbol's first tick: without an arrival time it sorts before all others.
-        arrivals = (
-            ticks.where(is_priced() & ~F.isnan("price"))
-            .select("symbol", *ARRIVAL_ORDER, "price")
-            .unionByName(anchors.drop("alert_count"), allowMissingColumns=True)
-        )
-        with short_lived_tables(ticks.sparkSession) as store:
-            ordered = store(with_position(arrivals, "symbol", *ARRIVAL_ORDER).drop("ingested_at"))
+        arrivals = ticks.unionByName(anchors.drop("alert_count"), allowMissingColumns=True)
+        with short_lived_tables(self.table.spark) as store:
+            ordered = store(with_position(arrivals.drop("last_arrival"), "symbol", *ARRIVAL_ORDER).drop("ingested_at"))
             moves = store(
                 anchor_moves(ordered, self.band)
                 .join(anchors.select("symbol", "alert_count"), "symbol", "left")
@@ -59,11 +89,8 @@ class PriceAlerts(LiveTable):
             )
             if not self.table.has_batch(batch):
                 self.table.append(_as_alerts(moves), batch=batch)
-            self.anchors.replace(_final_anchors(moves, ordered), batch=batch)
-
-    def read(self) -> DataFrame:
-        """All alerts so far, numbered from 1 within each symbol."""
-        return self.table.read()
+            self.anchors.replace(_final_anchors(moves, arrivals), batch=batch)
+        self.table.consolidate()
 
 
 def _as_alerts(moves: DataFrame) -> DataFrame:
@@ -77,7 +104,8 @@ def _final_anchors(moves: DataFrame, ticks: DataFrame) -> DataFrame:
     last_moves = moves.groupBy("symbol").agg(
         F.max_by("price", "alert_no").alias("price"), F.max("alert_no").alias("alert_count")
     )
-    return last_moves.join(ticks.groupBy("symbol").agg(F.max("timestamp").alias("timestamp")), "symbol")
+    last_arrival = F.max(F.coalesce("last_arrival", F.struct(*ARRIVAL_ORDER))).alias("last_arrival")
+    return last_moves.join(ticks.groupBy("symbol").agg(F.max("timestamp").alias("timestamp"), last_arrival), "symbol")
 
 
 class TargetBreaches:
@@ -89,12 +117,16 @@ class TargetBreaches:
     def start(
         self, frames: DataFrame, targets: DataFrame, interval: float | None = BATCH_INTERVAL_SECONDS
     ) -> StreamingQuery:
-        """Follow a stream of frames. ``targets`` are reduced once, at the start, to one row per symbol."""
+        """Follow a stream of frames. ``targets`` are reduced once, at the start, to one row per symbol.
+
+        Ticks whose time is no date are skipped, and counted in the stream's observed metric ``notices``.
+        """
         ranges = materialize(latest_targets(targets).select("symbol", "target_low", "target_high"))
         price = F.col("price")
         side = F.when(price > F.col("target_high"), "above").when(price < F.col("target_low"), "below")
         breaches = (
             valid_ticks(frames)
+            .observe("notices", F.count_if(~traded_in_calendar()).alias("outside_calendar"))
             .where(is_priced() & traded_in_calendar())
             .join(ranges, "symbol")
             .withColumn("side", side)

@@ -1,10 +1,12 @@
 """Drop the copies that retried inserts leave in the trade stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickmart.functions.clock import trade_date
-from tickmart.sources.scratch import cached
-from tickmart.sources.table import Table, partition_values
+from tickmart.operators.joins import with_keys_of
+from tickmart.sources.scratch import short_lived_tables
+from tickmart.sources.table import KEPT_STATES, Batch, Table
 from tickmart.streaming.live_table import LiveTable
 
 TRADE_COLUMNS = ["trade_id", "symbol", "price", "volume", "timestamp", "conditions"]
@@ -14,27 +16,40 @@ class UniqueTrades(LiveTable):
     """Each trade once. Rows that differ only in ``ingested_at`` are copies, however far apart they arrive.
 
     ``dropDuplicates`` would keep every trade in the state store for ever and send all copies of a trade
-    to one task. Copies share their trade time, so looking them up in the stored days of the batch suffices.
-    That is a scan of those days per batch: the busier the feed, the longer the interval should be.
+    to one task. Copies share their symbol and trade time, so a batch looks up its ids in just the stored
+    spans that it covers, and compares whole rows only where an id is known.
     """
 
+    ignores_repeats = True
+
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, partition_by="trade_date", sort_by=("symbol", "timestamp"))
+        self.table = Table(spark, path, "trade_date", sort_by=("symbol", "timestamp"), kept_states=KEPT_STATES)
 
-    def add(self, ticks: DataFrame, batch: int) -> None:
+    def add(self, ticks: DataFrame, batch: Batch | int) -> None:
         """Append the batch's trades that are not stored yet."""
         if self.table.has_batch(batch):
             return
         trades = ticks.select(TRADE_COLUMNS).distinct().select("*", trade_date())
-        if not self.table.partitions():
+        with short_lived_tables(self.table.spark) as store:
+            if self.table.folders():
+                trades = store(trades)
+                stored_ids = self._stored_near(trades).select("trade_id", "symbol", "timestamp", "trade_date")
+                hits = store(with_keys_of(stored_ids, trades, "trade_id"))
+                known = with_keys_of(self._stored_near(hits), hits, "trade_id")
+                trades = trades.join(known, TRADE_COLUMNS, "left_anti")
             self.table.append(trades, batch=batch)
-            return
-        with cached(trades):
-            stored = self.table.read(partition_values(trades, "trade_date"))
-            # In this direction a small batch is broadcast, and the stored days are scanned but not shuffled.
-            known = stored.join(trades, TRADE_COLUMNS, "left_semi")
-            self.table.append(trades.join(known, TRADE_COLUMNS, "left_anti"), batch=batch)
+        self.table.consolidate()
 
     def read(self) -> DataFrame:
         """The stored trades."""
         return self.table.read().select(TRADE_COLUMNS)
+
+    def _stored_near(self, trades: DataFrame) -> DataFrame:
+        """Stored rows within the symbols and, day by day, the times of ``trades``. The bounds reach the scan."""
+        bounds = [edge(name) for name in ("timestamp", "symbol") for edge in (F.min, F.max)]
+        spans = trades.groupBy(F.col("trade_date").cast("string")).agg(*bounds).collect()
+        if not spans:
+            return self.table.read([])
+        days, starts, ends, first_symbols, last_symbols = zip(*spans, strict=True)
+        in_time = " OR ".join(f"timestamp >= {a} AND timestamp <= {b}" for a, b in zip(starts, ends, strict=True))
+        return self.table.read(days).where(in_time).where(F.col("symbol").between(min(first_symbols), max(last_symbols)))

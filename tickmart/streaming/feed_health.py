@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickmart.functions.clock import HOUR_MS, period_start
 from tickmart.ingest.frames import decode_frames
 from tickmart.sources.sinks import upsert_stream
-from tickmart.sources.table import Table
+from tickmart.sources.table import KEPT_STATES, Table
 from tickmart.streaming.live_table import REFRESH_SECONDS
 
 FRAME_KINDS = ("trade", "ping", "other", "malformed")
@@ -34,7 +34,7 @@ class FeedHealth:
     """:func:`hourly_frame_counts` kept live. Its state grows by one small row per hour."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, sort_by=("window_start",))
+        self.table = Table(spark, path, sort_by=("window_start",), kept_states=KEPT_STATES)
 
     def start(self, frames: DataFrame, interval: float | None = REFRESH_SECONDS) -> StreamingQuery:
         """Follow a stream of frames and upsert the hours that each batch changes."""

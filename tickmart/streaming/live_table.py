@@ -1,29 +1,64 @@
 """What the jobs that follow the trade stream have in common."""
 
+import logging
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmart.functions.clock import traded_in_calendar
-from tickmart.sources.sinks import for_each_batch
-from tickmart.sources.table import Table
+from tickmart.sources.sinks import for_each_batch, require_only_stream
+from tickmart.sources.table import KEPT_STATES, Batch, Table
+
+log = logging.getLogger(__name__)
 
 REFRESH_SECONDS = 60.0
 
 
 class LiveTable(ABC):
-    """A table into which batches of ticks are merged, each exactly once."""
+    """A table into which batches of ticks are merged, each exactly once.
+
+    Numbered runs and one stream may both add to it, for instance to seed it before it goes live.
+    """
 
     table: Table
+    # Whether ticks that come a second time leave the table as it is.
+    ignores_repeats = False
 
     @abstractmethod
-    def add(self, ticks: DataFrame, batch: int) -> None:
-        """Merge one batch, unless its number shows that it is already in the table."""
+    def add(self, ticks: DataFrame, batch: Batch | int) -> None:
+        """Merge one batch, unless its writer has already done so."""
 
     def start(self, ticks: DataFrame, interval: float | None = REFRESH_SECONDS) -> StreamingQuery:
         """Follow a stream of raw ticks, with a batch every ``interval`` seconds or until it runs dry.
 
-        A tick whose time is no date at all is skipped; it would fail its batch on every restart.
+        A tick whose time is no date at all would fail its batch on every restart. It is skipped and
+        counted in :meth:`notices`.
         """
-        return for_each_batch(ticks.where(traded_in_calendar()), self.table.path, interval, self.add)
+        return for_each_batch(ticks, self.table.path, interval, self._take)
+
+    def notices(self) -> DataFrame:
+        """How many ticks could not be treated as usual, by ``reason``."""
+        self._notices.create("reason string, tick_count bigint")
+        return self._notices.read()
+
+    @cached_property
+    def _notices(self) -> Table:
+        return Table(self.table.spark, f"{self.table.path}/_notices", kept_states=KEPT_STATES)
+
+    def _take(self, ticks: DataFrame, batch: Batch) -> None:
+        if not self.ignores_repeats:
+            require_only_stream(self.table, batch)
+        self._notice("outside_calendar", ticks.where(~traded_in_calendar()), batch)
+        self.add(ticks.where(traded_in_calendar()), batch)
+
+    def _notice(self, reason: str, ticks: DataFrame, batch: Batch) -> None:
+        def add_up(counts: DataFrame) -> DataFrame:
+            return counts.groupBy("reason").agg(F.sum("tick_count").alias("tick_count"))
+
+        if count := ticks.count():
+            log.warning("%s: %d ticks of batch %d are %s", self.table.path, count, batch.number, reason)
+            row = self.table.spark.range(count, count + 1).select(F.lit(reason), "id").toDF("reason", "tick_count")
+            self._notices.upsert(row, ["reason"], batch._replace(writer=f"{batch.writer} {reason}"), add_up)

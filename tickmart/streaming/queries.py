@@ -6,14 +6,14 @@ from tickmart.marts.staging import with_asset
 from tickmart.sources.dataset import follow, load
 from tickmart.sources.scratch import scratch_path
 from tickmart.streaming.advisor import LiveAdvisor
-from tickmart.streaming.alerts import PriceAlerts, TargetBreaches
+from tickmart.streaming.alerts import RANGE_TICKS, PriceAlerts, TargetBreaches
 from tickmart.streaming.dedup import UniqueTrades
 from tickmart.streaming.feed_health import FeedHealth
 from tickmart.streaming.windows import LiveBars, SlidingActivity, TradeBursts
 
 
-def _catch_up(spark: SparkSession, job_type: type, *inputs: DataFrame) -> DataFrame:
-    job = job_type(spark, scratch_path(spark, job_type.__name__))
+def _catch_up(spark: SparkSession, job_type: type, *inputs: DataFrame, **options) -> DataFrame:
+    job = job_type(spark, scratch_path(spark, job_type.__name__), **options)
     job.start(*inputs, interval=None).awaitTermination()
     return job.read()
 
@@ -40,10 +40,10 @@ def stream_dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(spark, UniqueTrades, follow(spark, data_dir, "raw_trades"))
 
 
-def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_alerts(spark: SparkSession, data_dir: str, range_ticks: int = RANGE_TICKS) -> DataFrame:
     """An alert for every 2% that a price has moved since its last alert."""
-    # A stored table's files need not be in arrival order, but a batch is sorted into it whatever its size.
-    return _catch_up(spark, PriceAlerts, follow(spark, data_dir, "raw_trades", batch_bytes=None))
+    backlog = follow(spark, data_dir, "raw_trades", batch_bytes=None)
+    return _catch_up(spark, PriceAlerts, backlog, range_ticks=range_ticks)
 
 
 def stream_target_breaches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tickmart.functions.clock import DAY_MS, MINUTE_MS, date_of, period_no, trad
 from tickmart.functions.prices import is_priced
 from tickmart.operators.running import earlier_rows
 from tickmart.plans.bar_table import BarTable
-from tickmart.sources.table import Table
+from tickmart.sources.table import KEPT_STATES, Batch, Table
 from tickmart.streaming.live_table import LiveTable
 
 ACTIVITY = ("trade_count", "volume", "high", "low")
@@ -23,10 +23,10 @@ class SlidingActivity(LiveTable):
     """Volume and price range per symbol over periods of ``steps`` steps, one starting at every step."""
 
     def __init__(self, spark: SparkSession, path: str, step_ms: int = 5 * MINUTE_MS, steps: int = 3):
-        self.table = Table(spark, path, partition_by="start_date", sort_by=("symbol", "start"))
+        self.table = Table(spark, path, "start_date", sort_by=("symbol", "start"), kept_states=KEPT_STATES)
         self.step_ms, self.steps = step_ms, steps
 
-    def add(self, ticks: DataFrame, batch: int) -> None:
+    def add(self, ticks: DataFrame, batch: Batch | int) -> None:
         """Reduce the ticks per step first, so that only those sums are copied into overlapping periods."""
         step = period_no(F.col("timestamp"), self.step_ms).alias("step")
         per_step = _as_activity(ticks.where(is_priced())).groupBy("symbol", step).agg(*_total_activity())
@@ -56,10 +56,10 @@ class TradeBursts(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, pause_ms: int = MINUTE_MS):
-        self.table = Table(spark, path, partition_by="trade_date", sort_by=("symbol", "first_ms"))
+        self.table = Table(spark, path, "trade_date", sort_by=("symbol", "first_ms"), kept_states=KEPT_STATES)
         self.pause_ms = pause_ms
 
-    def add(self, ticks: DataFrame, batch: int) -> None:
+    def add(self, ticks: DataFrame, batch: Batch | int) -> None:
         """Reduce the ticks per slot of one pause, in which no burst can end, and unite the slots."""
         spans = (
             _as_activity(ticks)
