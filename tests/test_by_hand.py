@@ -48,8 +48,8 @@ def test_the_last_price_goes_by_trade_time_and_the_change_by_the_previous_traded
 
 
 def test_totals_count_copies_and_negative_volumes(run):
-    ticks = tick(1, volume=3), tick(1, volume=3), tick(2, volume=-1, at=HOUR_MS - 1), tick(3, at=HOUR_MS), tick(4, "acme")
-    totals = run("asset_totals", *ticks, assets=[("ACME", None, "Stock"), ("IDLE", "Idle", "Fund")])
+    ticks = tick(1, volume=3), tick(1, volume=3), tick(2, volume=-1, at=HOUR_MS - 1), tick(3, at=HOUR_MS)
+    totals = run("asset_totals", *ticks, tick(4, "acme"), assets=[("ACME", None, "Stock"), ("IDLE", "Idle", "Fund")])
     assert_rows(totals, [("ACME", "", "Stock", 6.0, 4, 2), ("acme", "", "", 1.0, 1, 1)])
 
 
@@ -136,8 +136,8 @@ def test_a_gain_equal_to_the_wanted_one_passes_and_ties_go_to_the_first_symbol(r
 
 def test_clean_bars_lose_copies_faults_and_spikes_but_keep_a_move_of_exactly_a_fifth(run):
     ticks = [tick(n, price=price, at=n) for n, price in enumerate([100, 100, 121, 100, 120, 100, 100])]
-    faults = tick(0, stored=5000), tick("free", price=0), tick("negative", volume=-1), tick("ahead", at=60_001, stored=0)
-    bars = run("ohlcv_clean_bars", *ticks, *faults)
+    faults = tick(0, stored=5000), tick("free", price=0), tick("negative", volume=-1)
+    bars = run("ohlcv_clean_bars", *ticks, *faults, tick("ahead", at=60_001, stored=0))
     assert_rows(bars.select("symbol", "high", "low", "volume", "trade_count"), [("ACME", 120.0, 100.0, 6.0, 6)])
     assert_rows(run("price_spikes", *ticks), [("ACME", 3, "2", after(2), 121.0, 100.0, "up")])
 
@@ -167,14 +167,19 @@ def test_a_week_starts_on_monday_and_averages_over_trades(run):
     bars = run("ohlcv_calendar_rollup", tick(1, price=10, at=-1), tick(2, price=11), tick(3, price=15, at=1))
     assert_rows(
         bars.where("grain != 'day'").select("grain", "period_start", "avg_price", "change_rate"),
-        [("week", date(2024, 12, 30), 10.0, None), ("week", MONDAY, 13.0, 0.5), ("month", date(2025, 1, 1), 12.0, None)],
+        [
+            ("week", date(2024, 12, 30), 10.0, None),
+            ("week", MONDAY, 13.0, 0.5),
+            ("month", date(2025, 1, 1), 12.0, None),
+        ],
     )
 
 
 def test_a_close_is_carried_for_72_hours(run):
     bars = run("ohlcv_gap_filled", tick(1, price=7), tick(2, price=9, at=74 * HOUR_MS))
     expected = [(after(hour * HOUR_MS), 7.0, int(hour == 0), hour) for hour in range(73)]
-    assert_rows(bars.select("window_start", "open", "trade_count", "stale_hours"), [*expected, (after(74 * HOUR_MS), 9.0, 1, 0)])
+    expected.append((after(74 * HOUR_MS), 9.0, 1, 0))
+    assert_rows(bars.select("window_start", "open", "trade_count", "stale_hours"), expected)
 
 
 def test_the_regular_session_opens_an_hour_earlier_in_summer(run):
@@ -192,8 +197,9 @@ def test_a_large_trade_is_not_split_between_turnover_bars(run):
 
 def test_only_the_last_trade_of_a_millisecond_has_weight_in_time(run):
     half = 30 * MINUTE_MS
-    ticks = tick("a", price=40, at=half), tick("b", price=10, volume=3, at=half), tick("c", price=16, volume=0, at=50 * MINUTE_MS)
-    assert_rows(run("vwap_twap_hourly", *ticks), [("ACME", after(0), 3, 22.0, 17.5, 12.0)])
+    ticks = tick("a", price=40, at=half), tick("b", price=10, volume=3, at=half)
+    prices = run("vwap_twap_hourly", *ticks, tick("c", price=16, volume=0, at=50 * MINUTE_MS))
+    assert_rows(prices, [("ACME", after(0), 3, 22.0, 17.5, 12.0)])
 
 
 def test_an_unchanged_price_keeps_its_side_overnight(run):
@@ -214,7 +220,8 @@ def test_returns_skip_empty_intervals_and_stop_at_midnight(run):
 
 def test_five_leaders_are_chosen_by_spread_then_symbol(run):
     highs = {"G": 103, **dict.fromkeys("ABCDE", 101), "F": 100}
-    leaders = run("volatility_leaders", *[tick(n, s, p, at=n) for s, high in highs.items() for n, p in enumerate([100, high])])
+    ticks = [tick(n, symbol, price, at=n) for symbol, high in highs.items() for n, price in enumerate([100, high])]
+    leaders = run("volatility_leaders", *ticks)
     assert_rows(leaders.select("spread_rank", "symbol"), list(enumerate("GABCD", start=1)))
 
 
@@ -225,15 +232,17 @@ def test_the_first_of_equal_extremes_is_charted(run):
 
 
 def test_the_median_of_two_bars_is_their_mean(run):
-    ticks = tick(1, volume=2), tick(2, volume=2, at=DAY_MS), tick(3, price=110, volume=3, at=DAY_MS + 1), tick(4, at=HOUR_MS)
-    assert_rows(run("intraday_profile", *ticks), [("ACME", 0, 2, 3, 0.75, 3.5, 0.05), ("ACME", 1, 1, 1, 0.25, 1.0, 0.0)])
+    ticks = tick(1, volume=2), tick(2, volume=2, at=DAY_MS), tick(3, price=110, volume=3, at=DAY_MS + 1)
+    profile = run("intraday_profile", *ticks, tick(4, at=HOUR_MS))
+    assert_rows(profile, [("ACME", 0, 2, 3, 0.75, 3.5, 0.05), ("ACME", 1, 1, 1, 0.25, 1.0, 0.0)])
 
 
 def test_a_target_can_be_hit_on_the_last_instant_of_its_year(run):
     year = 365 * DAY_MS
     ticks = tick(1, price=500), tick(2, at=1), tick(3, price=120, at=year), tick(4, price=130, at=year + 1)
     hits = run("target_first_hit", *ticks, raw_price_targets=[target(), target(median=130)])
-    assert_rows(hits.select("target_no", "start_price", "direction", "hit_at"), [(1, 100.0, "up", after(year)), (2, 100.0, "up", None)])
+    expected = [(1, 100.0, "up", after(year)), (2, 100.0, "up", None)]
+    assert_rows(hits.select("target_no", "start_price", "direction", "hit_at"), expected)
 
 
 def test_a_revision_is_compared_over_72_hours_on_each_side(run):
@@ -245,12 +254,14 @@ def test_a_revision_is_compared_over_72_hours_on_each_side(run):
 
 def test_a_missing_month_gives_no_rating_transition(run):
     counts = {"2025-01-01": (0, 5, 5, 0, 0), "2025-02-01": (0, 7, 3, 0, 0), "2025-04-01": (0, 0, 0, 9, 0)}
-    moves = run("rating_transitions", raw_recommendations=[("ACME", month, *n, after(0)) for month, n in counts.items()])
+    snapshots = [("ACME", month, *ratings, after(0)) for month, ratings in counts.items()]
+    moves = run("rating_transitions", raw_recommendations=snapshots)
     assert_rows(moves, [(date(2025, 2, 1), "Hold", "Buy", "upgrade", 1, 1.0)])
 
 
 def test_coverage_tells_the_first_thing_that_a_symbol_lacks(run):
     listed = [(symbol, symbol, "Stock") for symbol in ("ACME", "IDLE", "V:AB")]
-    coverage = run("symbol_coverage", tick(1), tick(2, "acme"), tick(3, "V:AB"), assets=listed, raw_price_targets=[target()])
+    ticks = tick(1), tick(2, "acme"), tick(3, "V:AB")
+    coverage = run("symbol_coverage", *ticks, assets=listed, raw_price_targets=[target()])
     expected = [("ACME", "no_analyst_data"), ("IDLE", "not_traded"), ("V:AB", "ok"), ("acme", "unlisted")]
     assert_rows(coverage.select("symbol", "status"), expected)

@@ -60,7 +60,8 @@ def test_rejects_retired_assets_and_compacted_trades_in_daily_operation(spark, e
     assert any("compacted_trades" in file for file in store.trades().inputFiles())
     assert_rows(store.quarantine().select("frame_id", "rejects.reason"), [(1, ["bad_symbol"])])
     assert run("reconcile", *warehouse, "--raw", raw, "--assets", assets) == 0
-    run("dashboard", *warehouse, "--symbols=ACME", "--start=2025-01-01", "--end=2025-02-01", "--output", tmp_path / "out")
+    january = "--start=2025-01-01", "--end=2025-02-01"
+    run("dashboard", *warehouse, "--symbols=ACME", *january, "--output", tmp_path / "out")
     answer = spark.read.parquet(str(tmp_path / "out")).select("panel", "asset_name", "trade_count")
     assert_rows(answer, [("series", "Acme", 3), ("total", "Acme", 3)])
 

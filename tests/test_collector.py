@@ -100,8 +100,9 @@ def test_a_backlog_is_stored_in_order_in_batches_of_the_set_size(spark, request,
     data_dir = request.getfixturevalue(dataset)
     per_frame = f"""
         SELECT frame_id, count(tick), count(*) - count(tick)
-        FROM (SELECT frame_id, 1 AS tick FROM ({INGEST_TRADES}) UNION ALL SELECT frame_id, NULL FROM ({FRAME_QUARANTINE}))
-        JOIN feed_frames USING (frame_id) GROUP BY received_at, frame_id ORDER BY received_at, frame_id
+        FROM (
+            SELECT frame_id, 1 AS tick FROM ({INGEST_TRADES}) UNION ALL SELECT frame_id, NULL FROM ({FRAME_QUARANTINE})
+        ) JOIN feed_frames USING (frame_id) GROUP BY received_at, frame_id ORDER BY received_at, frame_id
     """
     expected = rows_of(run_sql(data_dir, per_frame))
     size = sum(ticks for _, ticks, _ in expected) // 4 + 1
@@ -118,7 +119,8 @@ def test_sized_batches_go_on_after_a_crash_and_cannot_be_switched_off(spark, set
     sized = replace(settings, batch_ticks=2)
     run_collector(spark, sized)
     forget_last_commit(tmp_path / "raw" / "queue")
-    land(tmp_path / "frames", "feed_frames", [frame_row(4, ""), frame_row(3, "BOLT", "BOLT"), frame_row(2, "BOLT", "CRUX")])
+    backwards = [frame_row(4, ""), frame_row(3, "BOLT", "BOLT"), frame_row(2, "BOLT", "CRUX")]
+    land(tmp_path / "frames", "feed_frames", backwards)
     assert_rows(stored_per_frame(run_collector(spark, sized)), [(1, 1, 1, 0), (2, 2, 1, 0), (3, 2, 2, 0), (4, 3, 0, 1)])
     with pytest.raises(ValueError, match="with batch_ticks"):
         run_collector(spark, settings)

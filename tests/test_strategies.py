@@ -3,6 +3,7 @@
 import random
 from itertools import accumulate, product
 from math import comb
+from operator import mul
 from statistics import fmean
 
 import pytest
@@ -39,7 +40,7 @@ def account(bars: list[tuple[float, float]], signals: list[bool]) -> tuple[int,
 def test_trend_rules_equal_a_bar_by_bar_account(spark):
     draw, ticks, expected = random.Random(0), [tick("no price", "50 bars", 0, at=-HOUR_MS)], []
     for length in 50, 51, 101, 400:
-        prices = list(accumulate(range(2 * length), lambda price, _: price * draw.uniform(0.98, 1.021), initial=100.0))[1:]
+        prices = list(accumulate((draw.uniform(0.98, 1.021) for _ in range(2 * length)), mul))
         ticks += [tick(n, f"{length} bars", price, at=n // 2 * 3 * HOUR_MS + n % 2) for n, price in enumerate(prices)]
         bars, closes = list(zip(prices[::2], prices[1::2], strict=True)), prices[1::2]
         for fast, slow in product((5, 10, 20), (slow for slow in (50, 100, 200) if slow < length)):

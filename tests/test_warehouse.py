@@ -154,7 +154,8 @@ def test_the_dashboard_answers_from_the_last_build(warehouse, sources):
     first = ("series", instant(T0), 100.0, 2.0)
     assert_rows(ask(), [first, ("total", instant(T0 - DAY_MS), None, 2.0)])
     warehouse.refresh(sources(*ticks, tick(3, at=DAY_MS, stored=3 * DAY_MS)))
-    assert_rows(ask(), [first, ("series", instant(T0 + DAY_MS), 100.0, 1.0), ("total", instant(T0 - DAY_MS), None, 3.0)])
+    second = ("series", instant(T0 + DAY_MS), 100.0, 1.0)
+    assert_rows(ask(), [first, second, ("total", instant(T0 - DAY_MS), None, 3.0)])
 
 
 def test_an_audit_finds_lost_altered_and_stray_trades_and_a_repair_spares_sound_loads(warehouse, sources):
@@ -179,13 +180,16 @@ def test_a_crash_between_archiving_and_dropping_a_day_doubles_nothing(spark, tmp
         raise OSError("cluster lost")
 
     retained = RetainedTicks(spark, str(tmp_path), keep_days=2)
-    first = frame(spark, "raw_trades", [tick("expires", "OLD", 5, at=9), tick("stays", at=DAY_MS), tick(3, at=2 * DAY_MS)])
+    first = [tick("expires", "OLD", 5, at=9), tick("stays", at=DAY_MS), tick(3, at=2 * DAY_MS)]
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "replace_partitions", crash)
-        retained.add(first, 1)
+        retained.add(frame(spark, "raw_trades", first), 1)
     for _ in range(2):
         retained.add(frame(spark, "raw_trades", [tick("late", "OLD", 4, stored=2 * DAY_MS)]), 2)
-    expected = [("OLD", 1, 1, instant(T0 + 2 * DAY_MS), 1, 2, 2.0, 5.0), ("ACME", 2, 0, instant(T0 + DAY_MS), 2, 2, 2.0, 100.0)]
+    expected = [
+        ("OLD", 1, 1, instant(T0 + 2 * DAY_MS), 1, 2, 2.0, 5.0),
+        ("ACME", 2, 0, instant(T0 + DAY_MS), 2, 2, 2.0, 100.0),
+    ]
     assert_rows(retained.per_symbol(), expected)
 
 

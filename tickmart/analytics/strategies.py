@@ -67,8 +67,9 @@ def trend_rules(
     bar_no = F.col("bar_no")
     means = {f"mean_{length}": F.avg("close").over(history.rowsBetween(1 - length, 0)) for length in (*fast, *slow)}
     rules = list(product(fast, slow))
-    signals = F.array(*[(bar_no >= long) & (F.col(f"mean_{short}") > margin * F.col(f"mean_{long}")) for short, long in rules])
-    lengths = F.array(*[F.struct(F.lit(short).alias("fast_bars"), F.lit(long).alias("slow_bars")) for short, long in rules])
+    signals = F.array(*[(bar_no >= b) & (F.col(f"mean_{a}") > margin * F.col(f"mean_{b}")) for a, b in rules])
+    lengths = F.array(*[F.struct(F.lit(a).alias("fast_bars"), F.lit(b).alias("slow_bars")) for a, b in rules])
+    places = {"bar_no": F.row_number().over(history), "is_last": F.lead("close").over(history).isNull()}
 
     def signalled(bars_ago: int) -> Column:
         return F.coalesce(F.col(f"signals_{bars_ago}")[F.col("rule_no")], F.lit(False))
@@ -80,7 +81,7 @@ def trend_rules(
     growth = F.exp(F.zeroifnull(F.sum(traded_at)) + F.zeroifnull(F.sum(unsold_at)))
     return (
         spread(hourly_bars(ticks.where(is_priced())).select("symbol", "window_start", "open", "close"), "symbol")
-        .withColumns({"bar_no": F.row_number().over(history), "is_last": F.lead("close").over(history).isNull(), **means})
+        .withColumns(places | means)
         .withColumns({f"signals_{bars_ago}": F.lag(signals, bars_ago).over(history) for bars_ago in (1, 2)})
         .select("*", F.posexplode(lengths).alias("rule_no", "rule"))
         .where(bar_no > F.col("rule.slow_bars"))

@@ -200,8 +200,8 @@ def _compact(options: argparse.Namespace) -> None:
 
 def _retain(options: argparse.Namespace) -> None:
     """Add a run's trades to a live table with bars and last prices, and archive the days that have expired."""
-    spark = get_session()
-    RetainedTicks(spark, options.root, options.keep_days).add(read_files(spark, options.input, "raw_trades"), options.number)
+    ticks = read_files(get_session(), options.input, "raw_trades")
+    RetainedTicks(ticks.sparkSession, options.root, options.keep_days).add(ticks, options.number)
 
 
 def _unused(options: argparse.Namespace) -> None:

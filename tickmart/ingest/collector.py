@@ -13,10 +13,9 @@ from tickmart.ingest.raw_store import BATCH_INTERVAL_SECONDS, RawStore
 from tickmart.ingest.watchlists import watched_symbols
 from tickmart.operators.stacking import stack
 from tickmart.session import run_together
-from tickmart.sources import files
 from tickmart.sources.dataset import DEFAULT_BATCH_BYTES, read_files, read_payloads, stream_files
 from tickmart.sources.scratch import materialize
-from tickmart.sources.sinks import run_until
+from tickmart.sources.sinks import has_started, run_until
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +63,7 @@ def run_collector(spark: SparkSession, settings: CollectorSettings, stop: Event
     Without ``stop`` the collector only catches up with what has landed. Rejects go to the quarantine.
     """
     store, queue_path = RawStore(spark, settings.raw_root), f"{settings.raw_root}/queue"
-    has_queue, has_trades = (files.is_file(spark, f"{path}/_checkpoint/metadata") for path in (queue_path, store.trades_path))
+    has_queue, has_trades = has_started(spark, queue_path), has_started(spark, store.trades_path)
     if (has_queue or has_trades) and has_queue != (settings.batch_ticks is not None):
         raise ValueError(f"{settings.raw_root} was started {'with' if has_queue else 'without'} batch_ticks")
     store.create_tables()

@@ -14,6 +14,7 @@ from tickmart.sources.sinks import append_stream
 from tickmart.sources.table import Table
 
 BATCH_INTERVAL_SECONDS = 2.0
+FILE_ORDER = ("symbol", "timestamp")
 STORED_TRADES_SCHEMA = f"{TICK_SCHEMA}, batch_no bigint, stored_at timestamp, store_date date"
 
 
@@ -29,7 +30,7 @@ class RawStore:
         self.price_targets = Table(spark, f"{root}/price_targets", sort_by=("symbol", "last_updated"))
         self.recommendations = Table(spark, f"{root}/recommendations", sort_by=("symbol", "period"))
         # Its batch number is the last ``stored_at`` that it covers, in microseconds.
-        self._compacted = Table(spark, f"{root}/compacted_trades", "store_date", ("symbol", "timestamp"), clustered=True)
+        self._compacted = Table(spark, f"{root}/compacted_trades", "store_date", FILE_ORDER, clustered=True)
 
     def create_tables(self) -> None:
         """Create whichever of the tables is absent. Existing rows stay."""
@@ -104,7 +105,8 @@ class RawStore:
         ticks = self.spark.read.schema(STORED_TRADES_SCHEMA).parquet(self.trades_path)
         if micros is None:
             return ticks
-        return ticks.where((F.col("store_date") >= utc_date(_instant(micros))) & (F.col("stored_at") > _instant(micros)))
+        mark = _instant(micros)
+        return ticks.where((F.col("store_date") >= utc_date(mark)) & (F.col("stored_at") > mark))
 
 
 def _instant(micros: int) -> Column:

@@ -57,7 +57,7 @@ def learn_norms(bars: DataFrame) -> DataFrame:
 
 
 def score_bars(bars: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``, ``is_anomaly``, the measure that is ``most_unusual``, and whether the norm ``is_pooled``."""
+    """Add ``anomaly_score``, ``is_anomaly``, the ``most_unusual`` measure, and whether the norm ``is_pooled``."""
     norm = F.struct("means", "scales", "precision").alias("norm")
     pooled = norms.where(F.isnull("symbol")).select(norm).scalar()
     places = range(len(MEASURES))

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import ingest_date
+from tickmart.ingest.raw_store import FILE_ORDER
 from tickmart.sources.table import Table
 
-FILE_ORDER = ("symbol", "timestamp")
-
 
 def compact_trades(ticks: DataFrame, path: str) -> Table:
     """Write all ticks by ingestion day, sorted so that reads by symbol and time skip most row groups.

@@ -64,10 +64,10 @@ def due_ticks(warehouse: Warehouse, ticks: DataFrame) -> DataFrame:
 def audit(warehouse: Warehouse, ticks: DataFrame) -> Findings:
     """Compare the stored fact and bars with raw ``ticks``. Rows match one to one if all their values are equal."""
     checksum = F.sum(F.xxhash64(*_TRADE).cast("decimal(20)")).alias("checksum")
-    fact = as_ticks(warehouse.read("fct_trades"))
+    fact, mart = as_ticks(warehouse.read("fct_trades")), warehouse.read("mart_ohlcv")
     expected = finish(ticks.groupBy("symbol", trade_window()).agg(*summary(), checksum))
     loaded = fact.groupBy("symbol", trade_window()).agg(F.struct(F.count("*"), checksum).alias("loaded"))
-    stored = warehouse.read("mart_ohlcv").groupBy(*_HOUR).agg(F.max(F.struct(*_BAR)).alias("bar"), F.count("*").alias("n"))
+    stored = mart.groupBy(*_HOUR).agg(F.max(F.struct(*_BAR)).alias("bar"), F.count("*").alias("n"))
     verdicts = {
         "rows_differ": ~F.struct("trade_count", "checksum").eqNullSafe(F.col("loaded")),
         "bar_differs": ~F.struct(*_BAR).eqNullSafe(F.when(F.col("n") == 1, F.col("bar"))),

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import ingest_date
+from tickmart.ingest.raw_store import FILE_ORDER
 from tickmart.operators.bars import ordered_trade
 from tickmart.operators.stacking import stack
 from tickmart.plans.bar_table import BarTable
-from tickmart.plans.compaction import FILE_ORDER
 from tickmart.session import run_together
 from tickmart.sources.table import KEPT_STATES, Table
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from threading import Event
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickmart.sources import files
@@ -45,6 +45,11 @@ def for_each_batch(
     return _paced(rows, path, interval).outputMode("update").foreachBatch(identify).start()
 
 
+def has_started(spark: SparkSession, path: str) -> bool:
+    """Whether a stream has ever been started into ``path``."""
+    return files.is_file(spark, f"{path}/_checkpoint/metadata")
+
+
 def require_only_stream(table: Table, batch: Batch) -> None:
     """Refuse a second stream, such as one that lost its checkpoint: it would add the same rows again."""
     if others := table.writers() - {batch.writer, NUMBERED_RUNS}:

@@ -66,10 +66,11 @@ class PriceAlerts(LiveTable):
 
     def _ranges(self, ticks: DataFrame) -> list[tuple[int, int]]:
         """The first and last arrival of each range, in microseconds. One instant is never divided."""
-        instants = ticks.groupBy("ingested_at").count()
-        placed = with_earlier_sum(instants, "before", keys=[], segment=ingest_date(), order="ingested_at", value="count")
+        counts = ticks.groupBy("ingested_at").count()
+        placed = with_earlier_sum(counts, "before", keys=[], segment=ingest_date(), order="ingested_at", value="count")
         edges = [F.unix_micros(edge("ingested_at")) for edge in (F.min, F.max)]
-        return sorted(row[1:] for row in placed.groupBy(F.floor(F.col("before") / self.range_ticks)).agg(*edges).collect())
+        ranges = placed.groupBy(F.floor(F.col("before") / self.range_ticks)).agg(*edges)
+        return sorted(row[1:] for row in ranges.collect())
 
     def _judge(self, ticks: DataFrame, batch: Batch) -> None:
         """Append the range's alerts, then move the anchors. A repeat does whichever is still missing."""

@@ -52,4 +52,5 @@ class UniqueTrades(LiveTable):
             return self.table.read([])
         days, starts, ends, first_symbols, last_symbols = zip(*spans, strict=True)
         in_time = " OR ".join(f"timestamp >= {a} AND timestamp <= {b}" for a, b in zip(starts, ends, strict=True))
-        return self.table.read(days).where(in_time).where(F.col("symbol").between(min(first_symbols), max(last_symbols)))
+        in_symbols = F.col("symbol").between(min(first_symbols), max(last_symbols))
+        return self.table.read(days).where(in_time).where(in_symbols)
