@@ -35,9 +35,13 @@ def pages_with_shared_lines(seed):
     return numbered(chance, ["\n".join(line() for _ in range(chance.randint(1, 9))) for _ in range(150)])
 
 
-@pytest.mark.parametrize(("percent", "block_postings", "counter_bits"), [(80, 1024, 16), (80, 4, 16), (55, 10, 2)])
-def test_removed_lines_equal_brute_force(spark, monkeypatch, percent, block_postings, counter_bits):
+@pytest.mark.parametrize(
+    ("percent", "block_postings", "frequent_count", "counter_bits"),
+    [(80, 256, 4096, 16), (80, 4, 30, 16), (55, 10, 1, 2)],
+)
+def test_removed_lines_equal_brute_force(spark, monkeypatch, percent, block_postings, frequent_count, counter_bits):
     monkeypatch.setattr(line_dedup, "BLOCK_POSTINGS", block_postings)
+    monkeypatch.setattr(line_dedup, "FREQUENT_COUNT", frequent_count)
     rows = pages_with_shared_lines(block_postings)
     assert_rows(deduplicate_lines(documents(spark, rows), percent, counter_bits), brute_force(rows, percent))
 

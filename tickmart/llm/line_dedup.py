@@ -4,28 +4,44 @@ A line's distinct tokens are ordered from rare to common, and only a prefix of t
 inverted lists. Two postings of a list are a candidate if they pass the length filter, the positional
 filter and a parity check on the rest of the lines. Candidates are verified on the real words.
 
+A frequent token's list would grow with the corpus. It is divided by a second common token, which
+similar lines have within a prefix that is one longer (Wang et al., 2012).
+
 One earlier match is enough to remove a line. So each line first tries only its likeliest candidate,
-and long lists are searched in blocks, which keeps a mass of near copies linear. Lines that this leaves
-in doubt then try all their candidates in all blocks.
+and a long list is searched in blocks that each also get its earliest line. That keeps a mass of near
+copies linear. Lines that it leaves in doubt then try all their candidates, in all blocks that can have any.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.llm import arrays
-from tickmart.llm.steps import VECTOR_SCHEMA, bucket_count, identified, sum_vectors, texts, vector_parts, workspace
+from tickmart.llm.steps import (
+    VECTOR_SCHEMA,
+    bucket_count,
+    identified,
+    per_bucket,
+    sum_vectors,
+    texts,
+    vector_parts,
+    workspace,
+)
 from tickmart.llm.words import SLICE_ROW_BITS, Words, text_slices, word_set
 from tickmart.operators.joins import broadcast_if_few, salted_join
 from tickmart.sources.scratch import materialize
 
 PERCENT = 80
 COUNTER_BITS = 22
-BLOCK_POSTINGS = 1024
+FREQUENT_COUNT = 1024
+# Token pairs grow with the square of the prefix, so longer lines post single tokens only.
+MAX_PAIRED_SIZE = 256
+BLOCK_POSTINGS = 256
 BUCKET_POSTINGS = 250_000
 
 _PAIRS_AT_ONCE = 2**17
@@ -34,9 +50,12 @@ _RARITY_BITS = 6
 _HASH_BITS = 64 - SLICE_ROW_BITS - _RARITY_BITS
 _LINE = ["doc_id", "line_no"]
 _PREFIX_SCHEMA = (
-    "doc_id bigint, line_no int, high bigint, low bigint, size int, tokens array<bigint>, parities array<bigint>"
+    "doc_id bigint, line_no int, high bigint, low bigint, size int, "
+    "lists array<bigint>, positions array<int>, parities array<bigint>"
+)
+_CANDIDATE_SCHEMA = (
+    "doc_id bigint, line_no int, earlier_doc bigint, earlier_no int, list bigint, distance bigint, only boolean"
 )
-_CANDIDATE_SCHEMA = "doc_id bigint, line_no int, earlier_doc bigint, earlier_no int, distance bigint, only boolean"
 
 
 def deduplicate_lines(docs: DataFrame, percent: int = PERCENT, counter_bits: int = COUNTER_BITS) -> DataFrame:
@@ -85,8 +104,11 @@ def _rarities(corpus: DataFrame, counter_bits: int) -> Broadcast:
             yield vector_parts(counts)
 
     counts = sum_vectors(corpus.select("text").mapInArrow(count, VECTOR_SCHEMA), 2**counter_bits)
-    classes = np.minimum(2 * np.log2(counts + 1), 2**_RARITY_BITS - 1).astype(np.uint8)
-    return corpus.sparkSession.sparkContext.broadcast(classes)
+    return corpus.sparkSession.sparkContext.broadcast(_rarity_class(counts))
+
+
+def _rarity_class(counts: np.ndarray | int) -> np.ndarray:
+    return np.minimum(2 * np.log2(counts + 1), 2**_RARITY_BITS - 1).astype(np.uint8)
 
 
 def _lines(corpus: DataFrame) -> DataFrame:
@@ -94,35 +116,61 @@ def _lines(corpus: DataFrame) -> DataFrame:
 
 
 def _prefixes(corpus: DataFrame, rarities: Broadcast, percent: int) -> DataFrame:
-    """Per line: a 128-bit digest, the ``size`` of its set, its prefix ``tokens``, and the parities from each on.
-
-    Every token flips one of 64 bits, so two parities differ in no more bits than their sets in tokens.
-    """
+    """Per line: a 128-bit digest, the ``size`` of its set, and its postings."""
+    frequent_class = int(_rarity_class(FREQUENT_COUNT))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, token_bits = rarities.value, _RARITY_BITS + _HASH_BITS
-        counter_bits = len(classes).bit_length() - 1
         for batch in text_slices(batches):
-            words = Words(batch["text"])
-            hashes = words.hashes()
-            keys = arrays.owners(words.counts) << _RARITY_BITS | classes[(hashes >> 64 - counter_bits).view(np.int64)]
-            keys = np.sort(keys.view(np.uint64) << _HASH_BITS | hashes >> 64 - _HASH_BITS)
-            keys = keys[arrays.run_starts(keys)]
-            sizes = np.bincount((keys >> token_bits).view(np.int64), minlength=len(batch))
-            lengths = np.minimum(sizes, sizes * (100 - percent) // 100 + 1)
-            bounds, offsets = arrays.offsets_of(sizes), arrays.offsets_of(lengths)
-            prefix = arrays.ranges(bounds[:-1], lengths)
-            before = np.append(0, np.bitwise_xor.accumulate(np.uint64(1) << (keys & 63)).view(np.int64))
-            tokens = (keys[prefix] & 2**token_bits - 1).view(np.int64)
-            parities = before[prefix] ^ np.repeat(before[bounds[1:]], lengths)
+            tokens, sizes = _ordered_sets(Words(batch["text"]), rarities.value)
             described = batch.drop_columns("text").append_column("size", sizes.astype(np.int32))
-            described = described.append_column("tokens", arrays.list_column(tokens, offsets))
-            yield described.append_column("parities", arrays.list_column(parities, offsets))
+            for name, column in _postings(tokens, sizes, percent, frequent_class).items():
+                described = described.append_column(name, column)
+            yield described
 
     digest = {"high": F.xxhash64("text"), "low": F.xxhash64(F.lit(1), "text")}
     return _lines(corpus).withColumns(digest).mapInArrow(describe, _PREFIX_SCHEMA)
 
 
+def _ordered_sets(words: Words, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct tokens from rare to common, as rarity class and hash in one number, and how many."""
+    hashes, token_bits, counter_bits = words.hashes(), _RARITY_BITS + _HASH_BITS, len(classes).bit_length() - 1
+    keys = arrays.owners(words.counts) << _RARITY_BITS | classes[(hashes >> 64 - counter_bits).view(np.int64)]
+    keys = np.sort(keys.view(np.uint64) << _HASH_BITS | hashes >> 64 - _HASH_BITS)
+    keys = keys[arrays.run_starts(keys)]
+    return keys & 2**token_bits - 1, np.bincount((keys >> token_bits).view(np.int64), minlength=len(words.counts))
+
+
+def _postings(tokens: np.ndarray, sizes: np.ndarray, percent: int, frequent_class: int) -> dict[str, pa.Array]:
+    """Per line and posting: its list, how many tokens it skips, and the parity of the tokens from there on.
+
+    Every token flips one of 64 bits, so two parities differ in no more bits than their sets in tokens.
+    The lists of frequent tokens, the only ones that can be long, have negative numbers.
+    """
+
+    def can_pair(size: np.ndarray) -> np.ndarray:
+        return (size * percent > 100) & (size <= MAX_PAIRED_SIZE)
+
+    lengths, bounds = np.minimum(sizes, sizes * (100 - percent) // 100 + 1), arrays.offsets_of(sizes)
+    line, position = arrays.owners(lengths), arrays.ranges(0, lengths)
+    first = bounds[line] + position
+    frequent = tokens[first] >> _HASH_BITS >= frequent_class
+    all_partners_pair = can_pair(-(-sizes * percent // 100)) & can_pair(sizes * 100 // percent)
+    alone = ~(frequent & all_partners_pair[line])
+    counts = alone + (frequent & can_pair(sizes)[line]) * (lengths[line] - position)
+
+    entry, gap = arrays.owners(counts), arrays.ranges(1 - alone, counts)
+    last = first[entry] + gap
+    lists = tokens[last] + arrays.mix(tokens[first[entry]]) * (gap > 0)
+    parity_before = np.append(0, np.bitwise_xor.accumulate(np.uint64(1) << (tokens & 63)).view(np.int64))
+    columns = {
+        "lists": lists.view(np.int64) | frequent[entry].astype(np.int64) << 63,
+        "positions": (position[entry] + np.maximum(gap - 1, 0)).astype(np.int32),
+        "parities": parity_before[last] ^ parity_before[bounds[line[entry] + 1]],
+    }
+    offsets = arrays.offsets_of(counts)[arrays.offsets_of(lengths)]
+    return {name: arrays.list_column(values, offsets) for name, values in columns.items()}
+
+
 def _first_copies(lines: DataFrame) -> DataFrame:
     """The first of identical lines, and all without tokens. Spark drops most copies before the shuffle."""
     identity = F.when(F.col("size") == 0, F.struct(*_LINE))
@@ -132,48 +180,73 @@ def _first_copies(lines: DataFrame) -> DataFrame:
 
 def _later_matches(lines: DataFrame, corpus: DataFrame, percent: int) -> DataFrame:
     """``doc_id`` and ``line_no`` of the lines that have an earlier match."""
-    postings = lines.select(*_LINE, "size", "parities", F.posexplode("tokens").alias("position", "token"))
-    postings = postings.withColumn("parity", F.col("parities")[F.col("position")]).drop("parities")
-    blocks = postings.groupBy("token").agg(F.ceil(F.count("*") / BLOCK_POSTINGS).cast("int").alias("blocks"))
-    long_lists = broadcast_if_few(materialize(blocks.where(F.col("blocks") > 1)))
-    postings = postings.join(long_lists, "token", "left").fillna({"blocks": 1})
-    indexed = postings.withColumn("block", F.pmod(F.hash(*_LINE), F.col("blocks")))
-    tokens = lines.agg(F.sum(F.col("size") * (100 - percent) / 100 + 1).cast("bigint")).first()[0]
-    buckets = bucket_count(lines.sparkSession, tokens, BUCKET_POSTINGS)
+    entries = lines.select(*_LINE, "size", "positions", "parities", F.posexplode("lists").alias("entry", "list"))
+    details = F.get("positions", "entry").alias("position"), F.get("parities", "entry").alias("parity")
+    postings = entries.select(*_LINE, "size", "list", *details)
+    long_lists = materialize(_long_lists(postings, percent))
+    layouts = broadcast_if_few(long_lists.select("list", "blocks", "leading_blocks"))
+    postings = postings.join(layouts, "list", "left").fillna({"blocks": 1, "leading_blocks": 1})
+    leads, blocks, leading_blocks = _can_lead(percent), F.col("blocks"), F.col("leading_blocks")
+    block = F.pmod(F.hash(*_LINE), F.when(leads, leading_blocks).otherwise(blocks))
+    indexed = postings.where(leading_blocks > 0).withColumn("block", block)
+    earliest = long_lists.select("earliest.*", "blocks", "leading_blocks", _each_block(blocks))
+    buckets = bucket_count(lines.sparkSession, lines.agg(F.sum(F.size("positions"))).first()[0], BUCKET_POSTINGS)
 
     earlier = F.struct("distance", "earlier_doc", "earlier_no")
     alone = F.min("only") & (F.min(earlier.dropFields("distance")) == F.max(earlier.dropFields("distance")))
-    likeliest = _candidates(indexed, buckets, percent).groupBy(*_LINE)
-    likeliest = likeliest.agg(F.min(earlier).alias("earlier"), alone.alias("only"))
-    likeliest = materialize(likeliest.select(*_LINE, "earlier.*", "only"))
+    likeliest = _candidates(indexed.unionByName(earliest), buckets, percent).groupBy(*_LINE)
+    likeliest = likeliest.agg(F.min(earlier).alias("earlier"), F.when(~alone, F.collect_set("list")).alias("untried"))
+    likeliest = materialize(likeliest.select(*_LINE, "earlier.*", "untried"))
     matched = _verified(likeliest, corpus, percent)
 
-    in_long_list = postings.where(F.col("blocks") > 1).select(*_LINE)
-    doubtful = likeliest.where(~F.col("only")).select(*_LINE).union(in_long_list)
-    doubtful = materialize(doubtful.distinct().join(matched, _LINE, "left_anti"))
+    in_long_list = indexed.where(blocks > 1).select(*_LINE, "list")
+    doubtful = likeliest.select(*_LINE, F.explode("untried").alias("list")).union(in_long_list)
+    doubtful = materialize(doubtful.join(matched, _LINE, "left_anti"))
     if doubtful.isEmpty():
         return matched
-    probes = materialize(postings.join(broadcast_if_few(doubtful), _LINE, "left_semi"))
-    probed = indexed.join(broadcast_if_few(materialize(probes.select("token").distinct())), "token", "left_semi")
-    probes = probes.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    asked = materialize(doubtful.select("list").distinct())
+    probed = materialize(indexed.join(broadcast_if_few(asked), "list", "left_semi"))
+    probes = probed.join(doubtful, [*_LINE, "list"], "left_semi")
+    probes = probes.withColumn("block", _each_block(F.when(leads, blocks).otherwise(leading_blocks)))
     both = probes.withColumn("probing", F.lit(True)).unionByName(probed.withColumn("probing", F.lit(False)))
-    others = _candidates(both, buckets, percent).drop("distance", "only").distinct()
+    buckets = bucket_count(lines.sparkSession, both.count(), BUCKET_POSTINGS)
+    others = _candidates(both, buckets, percent).select(*_LINE, "earlier_doc", "earlier_no").distinct()
     return matched.union(_verified(materialize(others), corpus, percent))
 
 
+def _can_lead(percent: int) -> Column:
+    """Whether a posting is early enough in its line to match a line that is no shorter. Every pair needs one."""
+    return F.col("position").cast("bigint") * (100 + percent) <= F.col("size").cast("bigint") * (100 - percent)
+
+
+def _long_lists(postings: DataFrame, percent: int) -> DataFrame:
+    """Lists of several ``blocks``, how many of those hold the postings that can lead, and the ``earliest`` posting."""
+    sizes = {"blocks": F.count("*"), "leading_blocks": F.count_if(_can_lead(percent))}
+    blocks = [F.ceil(size / BLOCK_POSTINGS).cast("int").alias(name) for name, size in sizes.items()]
+    earliest = F.min(F.struct(*postings.columns)).alias("earliest")
+    return postings.where(F.col("list") < 0).groupBy("list").agg(*blocks, earliest).where(F.col("blocks") > 1)
+
+
+def _each_block(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+
+
 def _candidates(postings: DataFrame, buckets: int, percent: int) -> DataFrame:
     """Search each block of each list. If some postings are ``probing``, all their candidates; else the likeliest."""
 
     def search(bucket: pa.Table) -> pa.Table:
         return pa.concat_tables(_filter_pairs(bucket, percent))
 
-    listed = postings.withColumn("list", F.xxhash64("token", "block")).drop("token", "block", "blocks")
-    return listed.groupBy(F.pmod("list", F.lit(buckets))).applyInArrow(search, _CANDIDATE_SCHEMA)
+    # The blocks of a list go to different buckets, as far as there are enough.
+    bucket = F.pmod(F.hash("list").cast("bigint") + F.col("block"), F.lit(buckets)).cast("int")
+    dealt = postings.withColumn("bucket", bucket).drop("blocks", "leading_blocks")
+    return per_bucket(dealt, buckets, search, _CANDIDATE_SCHEMA)
 
 
 def _filter_pairs(bucket: pa.Table, percent: int) -> Iterator[pa.Table]:
-    """Pairs are judged as if this were their first common token, which holds in at least one list."""
-    ranks = np.unique(bucket["list"].to_numpy(), return_inverse=True)[1] << 32 | bucket["size"].to_numpy()
+    """Pairs are judged as if they had no skipped token in common, which holds in at least one list."""
+    blocks = arrays.mix(bucket["list"].to_numpy().view(np.uint64)) + bucket["block"].to_numpy().astype(np.uint64)
+    ranks = pd.factorize(blocks)[0] << 32 | bucket["size"].to_numpy()
     order = np.argsort(ranks)
     ranks, column = ranks[order], {name: bucket[name].to_numpy()[order] for name in bucket.column_names}
     doc_id, line_no, position = column["doc_id"], column["line_no"], column["position"]
@@ -184,7 +257,7 @@ def _filter_pairs(bucket: pa.Table, percent: int) -> Iterator[pa.Table]:
     partners = np.maximum(np.searchsorted(ranks, ranks - size + longest, "right") - following, 0)
     for part in arrays.chunks(partners, _PAIRS_AT_ONCE):
         short, long = part.start + arrays.owners(partners[part]), arrays.ranges(following[part], partners[part])
-        # The positional filter: the tokens before differ, and so does any surplus of the tokens after.
+        # The positional filter: the skipped tokens differ, and so does any surplus of the tokens after.
         surplus = np.abs(size[long] - position[long] - size[short] + position[short])
         after = np.maximum(surplus, np.bitwise_count(parity[short] ^ parity[long]))
         distance = position[short] + position[long] + after
@@ -205,6 +278,7 @@ def _filter_pairs(bucket: pa.Table, percent: int) -> Iterator[pa.Table]:
                 "line_no": line_no[later[chosen]],
                 "earlier_doc": doc_id[earlier[chosen]],
                 "earlier_no": line_no[earlier[chosen]],
+                "list": column["list"][later[chosen]],
                 "distance": distance[chosen],
                 "only": np.bincount(later)[later[chosen]] == 1,
             }
@@ -226,4 +300,4 @@ def _verified(candidates: DataFrame, corpus: DataFrame, percent: int) -> DataFra
     overlap = F.size(F.array_intersect("one", "other")).cast("bigint")
     similar = overlap * (100 + percent) >= (F.size("one").cast("bigint") + F.size("other")) * percent
     verdicts = sets.groupBy("later").agg(F.max(similar).alias("similar")).where("similar")
-    return materialize(verdicts.select(F.col("later")[0].alias("doc_id"), F.col("later")[1].cast("int").alias("line_no")))
+    return materialize(verdicts.select(F.col("later")[0], F.col("later")[1].cast("int")).toDF(*_LINE))

@@ -14,7 +14,6 @@ from tickmart.sources.scratch import scratch_scope
 
 VECTOR_PARTS = 64
 VECTOR_SCHEMA = "part int, values binary"
-BUCKETS_PER_PARTITION = 4
 
 _STEP_SETTINGS = {
     # Once a step is in shared storage, nothing will read its shuffle files again.
@@ -51,9 +50,14 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         yield keep
 
 
-def bucket_count(spark: SparkSession, total: int | None, per_bucket: int) -> int:
-    """Enough hash buckets for each to hold about ``per_bucket`` of a measured ``total``, and to fill all tasks."""
-    return max(-(-(total or 0) // per_bucket), BUCKETS_PER_PARTITION * shuffle_partitions(spark))
+def bucket_count(spark: SparkSession, total: int | None, each: int) -> int:
+    """Enough hash buckets to hold about ``each`` of a measured ``total``, and to fill all tasks."""
+    return max(-(-(total or 0) // each), shuffle_partitions(spark))
+
+
+def per_bucket(rows: DataFrame, buckets: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to the rows of each ``bucket``, numbered from 0, in a task of its own."""
+    return rows.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(work, schema)
 
 
 def vector_parts(vector: np.ndarray) -> pa.RecordBatch:
