@@ -17,11 +17,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.llm import arrays
+from tickmart.llm.shingles import ShingleSets
 from tickmart.llm.steps import (
     VECTOR_SCHEMA,
     bucket_count,
@@ -32,7 +34,7 @@ from tickmart.llm.steps import (
     vector_parts,
     workspace,
 )
-from tickmart.llm.words import SLICE_ROW_BITS, Words, text_slices, word_set
+from tickmart.llm.words import SLICE_ROW_BITS, Words, text_slices
 from tickmart.operators.joins import broadcast_if_few, salted_join
 from tickmart.sources.scratch import materialize
 
@@ -112,7 +114,7 @@ def _rarity_class(counts: np.ndarray | int) -> np.ndarray:
 
 
 def _lines(corpus: DataFrame) -> DataFrame:
-    return corpus.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    return corpus.select(*corpus.drop("text").columns, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
 
 
 def _prefixes(corpus: DataFrame, rarities: Broadcast, percent: int) -> DataFrame:
@@ -183,35 +185,49 @@ def _later_matches(lines: DataFrame, corpus: DataFrame, percent: int) -> DataFra
     entries = lines.select(*_LINE, "size", "positions", "parities", F.posexplode("lists").alias("entry", "list"))
     details = F.get("positions", "entry").alias("position"), F.get("parities", "entry").alias("parity")
     postings = entries.select(*_LINE, "size", "list", *details)
-    long_lists = materialize(_long_lists(postings, percent))
+    frequent = materialize(postings.where(F.col("list") < 0))
+    long_lists = materialize(_long_lists(frequent, percent))
     layouts = broadcast_if_few(long_lists.select("list", "blocks", "leading_blocks"))
-    postings = postings.join(layouts, "list", "left").fillna({"blocks": 1, "leading_blocks": 1})
     leads, blocks, leading_blocks = _can_lead(percent), F.col("blocks"), F.col("leading_blocks")
-    block = F.pmod(F.hash(*_LINE), F.when(leads, leading_blocks).otherwise(blocks))
-    indexed = postings.where(leading_blocks > 0).withColumn("block", block)
+    indexed = (
+        frequent.join(layouts, "list", "left")
+        .unionByName(postings.where(F.col("list") >= 0), allowMissingColumns=True)
+        .fillna({"blocks": 1, "leading_blocks": 1})
+        .where(leading_blocks > 0)
+        .withColumn("block", F.pmod(F.hash(*_LINE), F.when(leads, leading_blocks).otherwise(blocks)))
+    )
     earliest = long_lists.select("earliest.*", "blocks", "leading_blocks", _each_block(blocks))
     buckets = bucket_count(lines.sparkSession, lines.agg(F.sum(F.size("positions"))).first()[0], BUCKET_POSTINGS)
-
-    earlier = F.struct("distance", "earlier_doc", "earlier_no")
-    alone = F.min("only") & (F.min(earlier.dropFields("distance")) == F.max(earlier.dropFields("distance")))
-    likeliest = _candidates(indexed.unionByName(earliest), buckets, percent).groupBy(*_LINE)
-    likeliest = likeliest.agg(F.min(earlier).alias("earlier"), F.when(~alone, F.collect_set("list")).alias("untried"))
-    likeliest = materialize(likeliest.select(*_LINE, "earlier.*", "untried"))
+    likeliest = materialize(_likeliest(_candidates(indexed.unionByName(earliest), buckets, percent)))
     matched = _verified(likeliest, corpus, percent)
 
-    in_long_list = indexed.where(blocks > 1).select(*_LINE, "list")
+    in_long_list = frequent.join(layouts, "list").where(leading_blocks > 0).select(*_LINE, "list")
     doubtful = likeliest.select(*_LINE, F.explode("untried").alias("list")).union(in_long_list)
     doubtful = materialize(doubtful.join(matched, _LINE, "left_anti"))
     if doubtful.isEmpty():
         return matched
-    asked = materialize(doubtful.select("list").distinct())
-    probed = materialize(indexed.join(broadcast_if_few(asked), "list", "left_semi"))
-    probes = probed.join(doubtful, [*_LINE, "list"], "left_semi")
-    probes = probes.withColumn("block", _each_block(F.when(leads, blocks).otherwise(leading_blocks)))
+    return matched.union(_verified(materialize(_all_candidates(doubtful, indexed, percent)), corpus, percent))
+
+
+def _likeliest(candidates: DataFrame) -> DataFrame:
+    """Each line's nearest candidate, and if it has others, the lists that hold them as ``untried``."""
+    earlier = F.struct("distance", "earlier_doc", "earlier_no")
+    alone = F.min("only") & (F.min(earlier.dropFields("distance")) == F.max(earlier.dropFields("distance")))
+    untried = F.when(~alone, F.collect_set("list")).alias("untried")
+    per_line = candidates.groupBy(*_LINE).agg(F.min(earlier).alias("earlier"), untried)
+    return per_line.select(*_LINE, "earlier.*", "untried")
+
+
+def _all_candidates(doubtful: DataFrame, indexed: DataFrame, percent: int) -> DataFrame:
+    """Every candidate of some lines in some lists. Of a list, only what precedes those lines is read."""
+    asked = materialize(doubtful.groupBy("list").agg(F.max("doc_id").alias("last_doc")))
+    probed = indexed.join(broadcast_if_few(asked), "list").where(F.col("doc_id") <= F.col("last_doc"))
+    probed = materialize(probed.drop("last_doc"))
+    reach = F.when(_can_lead(percent), F.col("blocks")).otherwise(F.col("leading_blocks"))
+    probes = probed.join(doubtful, [*_LINE, "list"], "left_semi").withColumn("block", _each_block(reach))
     both = probes.withColumn("probing", F.lit(True)).unionByName(probed.withColumn("probing", F.lit(False)))
-    buckets = bucket_count(lines.sparkSession, both.count(), BUCKET_POSTINGS)
-    others = _candidates(both, buckets, percent).select(*_LINE, "earlier_doc", "earlier_no").distinct()
-    return matched.union(_verified(materialize(others), corpus, percent))
+    buckets = bucket_count(indexed.sparkSession, both.count(), BUCKET_POSTINGS)
+    return _candidates(both, buckets, percent).select(*_LINE, "earlier_doc", "earlier_no").distinct()
 
 
 def _can_lead(percent: int) -> Column:
@@ -287,17 +303,30 @@ def _filter_pairs(bucket: pa.Table, percent: int) -> Iterator[pa.Table]:
 
 def _verified(candidates: DataFrame, corpus: DataFrame, percent: int) -> DataFrame:
     """The later lines of the stored candidates whose words do reach the threshold."""
-    later, earlier = F.array(*_LINE).alias("later"), F.array("earlier_doc", "earlier_no").alias("earlier")
-    ends = candidates.select(F.explode(F.array(later, earlier)).alias("line"))
-    wanted = materialize(ends.groupBy(F.col("line")[0].alias("doc_id"), F.col("line")[1].alias("line_no")).count())
-    fetched = _lines(corpus).join(broadcast_if_few(wanted), _LINE)
-    fetched = materialize(fetched.select(F.array(*_LINE).alias("line"), "text", "count"))
-    pairs = candidates.select(later, earlier)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = ShingleSets(pc.split_pattern(batch["text"], "\n").flatten(), width=1)
+            pair = sets.rows // 2
+            overlap = np.bincount(pair[pd.Index(sets.ids * len(batch) + pair).duplicated()], minlength=len(batch))
+            similar = overlap * (100 + percent) >= (sets.sizes[::2] + sets.sizes[1::2]) * percent
+            yield batch.drop_columns("text").filter(similar)
+
+    pairs = candidates.select(F.array(*_LINE).alias("later"), F.array("earlier_doc", "earlier_no").alias("earlier"))
+    uses = materialize(pairs.select(F.explode(F.array(*pairs)).alias("line")).groupBy("line").count())
+    fetched = materialize(_with_texts(uses, corpus))
     for side, other in ("later", "earlier"), ("earlier", "later"):
-        of_side = fetched.toDF(side, f"{side}_text", "count")
+        of_side = fetched.toDF(side, "count", f"{side}_text")
         pairs = salted_join(pairs, of_side, side, size="count", spread_by=other).drop("count")
-    sets = pairs.select("later", word_set("later_text").alias("one"), word_set("earlier_text").alias("other"))
-    overlap = F.size(F.array_intersect("one", "other")).cast("bigint")
-    similar = overlap * (100 + percent) >= (F.size("one").cast("bigint") + F.size("other")) * percent
-    verdicts = sets.groupBy("later").agg(F.max(similar).alias("similar")).where("similar")
-    return materialize(verdicts.select(F.col("later")[0], F.col("later")[1].cast("int")).toDF(*_LINE))
+    later = F.col("later")
+    both = pairs.select(later[0], later[1].cast("int"), F.concat_ws("\n", "later_text", "earlier_text"))
+    return materialize(both.toDF(*_LINE, "text").mapInArrow(verify, "doc_id bigint, line_no int"))
+
+
+def _with_texts(wanted: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Add the ``text`` of each ``line``. A bit mask per document leaves nearly all other lines at the scan."""
+    line = F.col("line")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (line[1] % 64).cast("int"))
+    masks = materialize(wanted.groupBy(line[0].alias("doc_id")).agg(F.bit_or(bit).alias("mask")))
+    lines = _lines(corpus.join(broadcast_if_few(masks), "doc_id")).where(F.bit_get("mask", F.col("line_no") % 64) == 1)
+    return wanted.join(lines.select(F.array(*_LINE).alias("line"), "text"), "line")

@@ -57,7 +57,12 @@ def bucket_count(spark: SparkSession, total: int | None, each: int) -> int:
 
 def per_bucket(rows: DataFrame, buckets: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``work`` to the rows of each ``bucket``, numbered from 0, in a task of its own."""
-    return rows.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(work, schema)
+
+    def whole_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            yield from work(pa.Table.from_batches(parts)).to_batches()
+
+    return rows.repartitionById(buckets, "bucket").drop("bucket").mapInArrow(whole_bucket, schema)
 
 
 def vector_parts(vector: np.ndarray) -> pa.RecordBatch:

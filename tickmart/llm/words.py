@@ -1,13 +1,10 @@
 """Splitting a batch of texts into words, without a Python object per word."""
 
 from collections.abc import Iterable, Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tickmart.llm import arrays
 
@@ -83,9 +80,3 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
     for batch in batches:
         for rows in arrays.chunks(pc.binary_length(batch["text"]).to_numpy(), max_bytes, 2**SLICE_ROW_BITS):
             yield batch[rows]
-
-
-def word_set(text: Column | str) -> Column:
-    """The distinct words of a text under the ``LOWER_CASE`` rule, as a Spark expression."""
-    words = F.split(F.translate(text, ascii_uppercase, ascii_lowercase), f"[{WHITESPACE}]+")
-    return F.array_except(words, F.array(F.lit("")))
