@@ -46,12 +46,14 @@ class FrameQueue:
 
     def _enqueue(self, frames: DataFrame, landing: Batch) -> None:
         """Files are named by landing and batch, so that a repeated landing adds only what is missing."""
-        prefix, queued = f"{landing.number:010d}-", files.matching_names(self.spark, f"{self.path}/*.parquet")
-        earlier = [int(name.removesuffix(".parquet")[len(prefix) :]) for name in queued if name < prefix]
+        prefix = f"{landing.number:010d}-"
+        queued = files.matching_names(self.spark, f"{self.path}/{prefix}*.parquet")
+        newest = files.last_matching_name(self.spark, f"{self.path}/*.parquet")
+        first_no = int(newest.removesuffix(".parquet")[len(prefix) :]) + 1 - len(queued) if newest else 1
         with short_lived_tables(self.spark) as store:
             ranged = store(self._with_range(store(frames)).sortWithinPartitions("range"))
             ranges = sorted(row[0] for row in ranged.select("range").distinct().collect())
-            for batch_no, number in enumerate(ranges, start=max(earlier, default=0) + 1):
+            for batch_no, number in enumerate(ranges, start=first_no):
                 if (name := f"{prefix}{batch_no:010d}.parquet") not in queued:
                     rows = ranged.where(F.col("range") == number).select(frames.columns)
                     files.create_parquet(rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")), self.path, name)
