@@ -4,7 +4,7 @@ Suffixes that agree in their first ``length`` bytes must meet in one shard. Each
 therefore keyed by its *anchor*, the smallest hash among its substrings of a fixed size. Neighbouring
 windows mostly share their anchor, and travel together as one *fragment* of text.
 
-1. Anchors alone are exchanged. Text whose anchors occur nowhere else has no copy, and goes no further.
+1. Anchors alone are exchanged. Text whose anchors no other document has goes no further.
 2. The remaining passages are cut into fragments, and of identical fragments the first document's go on.
 3. Each shard sorts its suffixes. One whose longest previous factor is shorter than a window is a first copy.
 4. All other windows of the passages are later copies, and their bytes are cut from the documents.
@@ -14,12 +14,13 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.llm import arrays
-from tickmart.llm.steps import bucket_count, texts, workspace
+from tickmart.llm.steps import bucket_count, per_bucket, texts, workspace
 from tickmart.llm.suffixes import longest_previous_factors
 from tickmart.llm.words import text_slices
 from tickmart.operators.joins import broadcast_if_few
@@ -27,7 +28,7 @@ from tickmart.sources.scratch import materialize
 
 MATCH_BYTES = 50
 BUCKET_TEXT_BYTES = 8 * 2**20
-SHARD_SUFFIXES = 250_000
+SHARD_SUFFIXES = 400_000
 MAX_ANCHOR_FRAGMENTS = 4096
 
 _ANCHOR_BYTES = 20
@@ -66,7 +67,7 @@ def deduplicate_substrings(docs: DataFrame, length: int = MATCH_BYTES) -> DataFr
         suspected = materialize(_merged(_windows_with_shared_anchors(corpus, length)))
         passages = materialize(_passages(corpus.join(suspected, "doc_id"), length))
         fragments = materialize(_of_first_document(_fragments(passages, length)))
-        firsts = _per_document(_first_copies(_without_crowded_anchors(fragments, length), length), "firsts")
+        firsts = _per_document(_first_copies(fragments, length), "firsts")
         removals = keep(_removed_spans(suspected.join(firsts, "doc_id", "left"), length))
     result_schema = f"doc_id bigint, n_bytes bigint, spans array<{_SPAN}>, kept binary"
     return corpus.join(removals, "doc_id", "left").mapInArrow(_cut, result_schema)
@@ -112,10 +113,13 @@ def _split(data: bytes, offsets: np.ndarray, length: int) -> _Fragments:
     return _Fragments(row[whole], start, windows, arrays.mix(values[run[whole]]))
 
 
-def _repeats(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each value is the first of its kind, and whether there is another."""
-    first = arrays.run_starts(sorted_values)
-    return first, ~(first & np.roll(first, -1))
+def _shared(anchor: np.ndarray, doc_id: np.ndarray, known: np.ndarray | bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each occurrence stands for its anchor, and whether that is in several documents or ``known`` to be."""
+    number, distinct = pd.factorize(anchor)
+    delegate, shared = np.empty(len(distinct), np.int64), np.zeros(len(distinct), bool)
+    delegate[number] = np.arange(len(anchor))
+    shared[number[known | (doc_id != doc_id[delegate[number]])]] = True
+    return delegate[number] == np.arange(len(anchor)), shared[number]
 
 
 def _ranges(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Table:
@@ -133,9 +137,9 @@ def _per_document(ranges: DataFrame, name: str) -> DataFrame:
 def _windows_with_shared_anchors(corpus: DataFrame, length: int) -> DataFrame:
     """Ranges that include every window with a copy. Anchors travel as arrays, one row per slice and bucket.
 
-    An anchor that repeats within a slice is known to be shared. Only one occurrence then goes to its
-    bucket, so that a popular passage does not fill it; the others are dealt out evenly, with a negative
-    count to mark them.
+    An anchor in several documents of a slice is known to be shared. Only one occurrence then goes to its
+    bucket, so that a popular passage does not fill it, and the others are dealt out evenly. A negative
+    number of windows marks them all.
     """
     total = corpus.agg(F.sum(F.length("text"))).first()[0]
     buckets = bucket_count(corpus.sparkSession, total, BUCKET_TEXT_BYTES)
@@ -144,11 +148,10 @@ def _windows_with_shared_anchors(corpus: DataFrame, length: int) -> DataFrame:
         for batch in text_slices(batches, _ANCHOR_SLICE_BYTES):
             data, offsets = arrays.flat_bytes(batch["text"])
             found = _split(data, offsets, length)
-            by_anchor = np.argsort(found.anchor)
-            first, shared = np.empty((2, len(by_anchor)), bool)
-            first[by_anchor], shared[by_anchor] = _repeats(found.anchor[by_anchor])
             doc_id, start = batch["doc_id"].to_numpy()[found.row], found.start - offsets[found.row]
-            route = np.where(first, found.anchor, arrays.mix((doc_id + (start >> 16 << 40)).view(np.uint64)))
+            is_delegate, shared = _shared(found.anchor, doc_id)
+            anywhere = arrays.mix((doc_id + (start >> 16 << 40)).view(np.uint64))
+            route = np.where(shared & ~is_delegate, anywhere, found.anchor)
             bucket = ((route >> 32) * np.uint64(buckets) >> 32).view(np.int64)
             order = np.sort(bucket << 32 | np.arange(len(bucket))) & 2**32 - 1
             heads = np.flatnonzero(arrays.run_starts(bucket[order]))
@@ -165,13 +168,12 @@ def _windows_with_shared_anchors(corpus: DataFrame, length: int) -> DataFrame:
     def compare(bucket: pa.Table) -> pa.Table:
         names = "anchor", "doc_id", "start", "windows"
         anchor, doc_id, start, windows = (bucket[name].combine_chunks().flatten().to_numpy() for name in names)
-        by_anchor, shared = np.argsort(anchor), windows < 0
-        shared[by_anchor] |= _repeats(anchor[by_anchor])[1]
+        _, shared = _shared(anchor, doc_id, known=windows < 0)
         doc_id, start, end = doc_id[shared], start[shared], (start + np.abs(windows))[shared]
         opens = arrays.run_starts(doc_id) | (start != np.roll(end, 1))
         return _ranges(doc_id[opens], start[opens], end[np.roll(opens, -1)])
 
-    return corpus.mapInArrow(deal, _ANCHORS_SCHEMA).groupBy("bucket").applyInArrow(compare, _RANGES_SCHEMA)
+    return per_bucket(corpus.mapInArrow(deal, _ANCHORS_SCHEMA), buckets, compare, _RANGES_SCHEMA)
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
@@ -229,24 +231,20 @@ def _of_first_document(fragments: DataFrame) -> DataFrame:
 
 
 def _without_crowded_anchors(fragments: DataFrame, length: int) -> DataFrame:
-    """Give each fragment its ``shard``.
+    """A popular phrase is the anchor of as many different fragments as it has surroundings.
 
-    A popular phrase is the anchor of as many different fragments as it has surroundings. Those are cut
-    into single windows, which can be spread by a hash of all their bytes.
+    Those are cut into single windows, whose anchor can be a hash of all their bytes.
     """
-    windows = F.length("bytes") - length + 1
-    shards = bucket_count(fragments.sparkSession, fragments.agg(F.sum(windows)).first()[0], SHARD_SUFFIXES)
     crowded = fragments.groupBy("anchor").count().where(F.col("count") > MAX_ANCHOR_FRAGMENTS).select("anchor")
     crowded = broadcast_if_few(materialize(crowded))
     window = F.col("bytes").substr(F.col("skip") + 1, F.lit(length))
     singles = (
         fragments.join(crowded, "anchor", "left_semi")
-        .withColumn("skip", F.explode(F.sequence(F.lit(0), windows - 1)))
+        .withColumn("skip", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)))
         .select("doc_id", (F.col("start") + F.col("skip")).alias("start"), window.alias("bytes"))
         .withColumn("anchor", F.xxhash64("bytes"))
     )
-    spread = fragments.join(crowded, "anchor", "left_anti").unionByName(_of_first_document(singles))
-    return spread.withColumn("shard", F.pmod("anchor", F.lit(shards))).drop("anchor")
+    return fragments.join(crowded, "anchor", "left_anti").unionByName(_of_first_document(singles))
 
 
 def _first_copies(fragments: DataFrame, length: int) -> DataFrame:
@@ -262,7 +260,11 @@ def _first_copies(fragments: DataFrame, length: int) -> DataFrame:
         shift = (shard["start"].to_numpy() - offsets[:-1])[row]
         return _ranges(doc_id[row], start + shift, end + shift)
 
-    return fragments.groupBy("shard").applyInArrow(search, _RANGES_SCHEMA)
+    suffixes = fragments.agg(F.sum(F.length("bytes") - length + 1)).first()[0]
+    shards = bucket_count(fragments.sparkSession, suffixes, SHARD_SUFFIXES)
+    shard = F.pmod("anchor", F.lit(shards)).cast("int").alias("bucket")
+    spread = _without_crowded_anchors(fragments, length).select("doc_id", "start", "bytes", shard)
+    return per_bucket(spread, shards, search, _RANGES_SCHEMA)
 
 
 def _removed_spans(docs: DataFrame, length: int) -> DataFrame:
