@@ -71,7 +71,8 @@ def test_only_the_assistant_bears_loss_in_conversations(spark):
     encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=50256)
     # These turns are made up for the test.
     turns = [(1, 1, "assistant", "It is four."), (1, 0, "user", "Two plus two?"), (2, None, None, None)]
-    turns = frame(spark, "conv_id bigint, turn int, role string, text string", [*turns, turns[0], (None, 0, "user", "")])
+    turns += [turns[0], (None, 0, "user", "")]
+    turns = frame(spark, "conv_id bigint, turn int, role string, text string", turns)
     question, answer, nothing = plain_ids(encoder, ["Two plus two?", "It is four.", ""])
     mask = bytes(len(question) // 4) + b"\x01" * (len(answer) // 4)
     assert_rows(conversation_examples(turns, encoder), [(1, question + answer, mask), (2, nothing, b"\x00")])

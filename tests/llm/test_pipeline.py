@@ -63,4 +63,5 @@ def test_odd_rows_pass_through_each_stage(spark, tmp_path, stage, dropped):
 
 def test_a_run_over_empty_tables(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents=[], labels=[], benchmark=[]))
-    assert pieces.isEmpty() and pieces.columns == corpus_pipeline.pack_sequences(spark, documents(spark, []), "").columns
+    assert pieces.isEmpty()
+    assert pieces.columns == corpus_pipeline.pack_sequences(spark, documents(spark, []), "").columns

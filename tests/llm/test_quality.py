@@ -78,8 +78,8 @@ def test_held_out_clean_documents_stay_and_junk_goes(spark, sample_dir):
 
 
 def test_odd_rows(spark):
-    labels = frame(spark, "doc_id bigint, quality int", [(1, 1), (7, 1), (7, 1), (-9, 1), (4, None), (None, 1), (99, 1)])
-    docs = odd_documents(spark)
+    ratings = [(1, 1), (7, 1), (7, 1), (-9, 1), (4, None), (None, 1), (99, 1)]
+    docs, labels = odd_documents(spark), frame(spark, "doc_id bigint, quality int", ratings)
     verdicts = classify_quality(docs, train_quality_model(docs, labels)).collect()
     assert sorted(row.doc_id for row in verdicts) == sorted(dict(ODD_DOCS))
     by_id = {row.doc_id: row[1:] for row in verdicts}

@@ -8,7 +8,7 @@ compared byte for byte, and only then does the ledger record them as equal.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,8 @@ from tickmart.operators.joins import broadcast_if_few, salted_join
 from tickmart.session import settings, shuffle_partitions
 from tickmart.sources.dataset import DEFAULT_BATCH_BYTES, file_stream
 from tickmart.sources.scratch import materialize, scratch_path, short_lived_tables
-from tickmart.sources.sinks import for_each_batch
-from tickmart.sources.table import Table
+from tickmart.sources.sinks import for_each_batch, require_only_stream
+from tickmart.sources.table import KEPT_STATES, Batch, Table
 
 _SOURCE_SCHEMA = "doc_id bigint, text string"
 _LEDGER_SCHEMA = "doc_id bigint, code_points int, digest binary, content_key binary"
@@ -82,11 +82,12 @@ class ExactDeduplicator:
             "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "digest"
         )
 
-    @property
+    @cached_property
     def _ledger(self) -> Table:
-        return Table(self.spark, self.folder)
+        return Table(self.spark, self.folder, kept_states=KEPT_STATES)
 
-    def _record(self, arrivals_and_state: DataFrame, batch) -> None:
+    def _record(self, arrivals_and_state: DataFrame, batch: Batch) -> None:
+        require_only_stream(self._ledger, batch)
         with short_lived_tables(self.spark) as store:
             # State is only saved if the batch is computed, even when it is a repeat.
             rows = store(arrivals_and_state)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickmart.llm import arrays
 from tickmart.llm.steps import texts, workspace
-from tickmart.llm.vocabulary import most_frequent, word_counts
+from tickmart.llm.vocabulary import is_vocabulary_word, most_frequent, word_counts
 from tickmart.llm.words import Words, text_slices
 from tickmart.session import shuffle_partitions
 from tickmart.sources.scratch import materialize
@@ -191,8 +191,9 @@ class _Shard:
 
 def _vocabulary(counts: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
     """The vocabulary, and for each symbol the log of the share that one word has in it."""
-    head = most_frequent(counts.where(F.col("count") > 1), limit)
-    outside = counts.where(F.col("count") < head["count"][-1].as_py()) if len(head) else counts
+    eligible = is_vocabulary_word(min_count=2)
+    head = most_frequent(counts.where(eligible), limit)
+    outside = counts.where(~eligible | (F.col("count") < head["count"][-1].as_py())) if len(head) else counts
     spelling = np.zeros(_FIRST_WORD + len(head))
     for symbol, words in outside.groupBy(F.least(F.length("word"), F.lit(_RARE_LENGTHS))).count().collect():
         spelling[symbol] = -np.log(words + 1)

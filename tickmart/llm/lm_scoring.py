@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickmart.llm import arrays
 from tickmart.llm.log_bilinear import LogBilinear
 from tickmart.llm.steps import VECTOR_SCHEMA, sum_vectors, texts, vector_parts, workspace
-from tickmart.llm.vocabulary import most_frequent, word_counts
+from tickmart.llm.vocabulary import is_vocabulary_word, most_frequent, word_counts
 from tickmart.llm.words import Words, text_slices
 from tickmart.sources.scratch import materialize
 
@@ -100,7 +100,7 @@ def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> La
         counts, ends = keep(word_counts(corpus)), corpus.count()
         words, distinct_words = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         tokens, distinct_tokens = words + ends, distinct_words + (ends > 0)
-        head = most_frequent(counts, settings.head_words)
+        head = most_frequent(counts.where(is_vocabulary_word(min_count=1)), settings.head_words)
         unigram = _unigram(head["count"].to_numpy(), ends, tokens + distinct_tokens + 1, settings)
         network = LogBilinear.untrained(unigram, settings.context, settings.width)
         shared_head = spark.sparkContext.broadcast(head)

@@ -66,8 +66,8 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack((row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True)), limits)
 
-    usable = examples.select(F.col("example_id").cast("bigint"), "ids", "loss_mask").dropna(subset=["example_id", "ids"])
-    return usable.mapInArrow(pack, _PIECE_SCHEMA)
+    usable = examples.dropna(subset=["example_id", "ids"])
+    return usable.select(F.col("example_id").cast("bigint"), "ids", "loss_mask").mapInArrow(pack, _PIECE_SCHEMA)
 
 
 def pack_documents(docs: DataFrame, encoder: Encoder, limits: Limits = Limits()) -> DataFrame:

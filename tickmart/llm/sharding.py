@@ -36,12 +36,12 @@ class _Splitter(NamedTuple):
 def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, tolerance: float = TOLERANCE) -> DataFrame:
     """Sort documents by a bigint ``key``, then ``doc_id``, and cut them into ``shards`` of nearly equal bytes.
 
-    The default key is a hash of the text: it mixes the sources, and keeps equal texts together unless
-    the balance needs a cut between them. All columns are returned, with ``size`` (UTF-8 bytes of the
-    text, none for null, plus 16), ``shard``, and the gapless ``slot`` from 0 in the shard; these
+    The default key is a hash of the text, which mixes the sources. Rows with equal keys stay together
+    unless the balance needs a cut between them. All columns are returned, with ``size`` (UTF-8 bytes of
+    the text, none for null, plus 16), ``shard``, and the gapless ``slot`` from 0 in the shard; these
     replace columns of the same name.
 
-    A shard's bytes are within ``tolerance`` of the mean, or as close as whole documents allow, so a
+    A shard's bytes differ from the mean by at most the share ``tolerance`` or the largest document, so a
     very long text can leave a shard empty. Repeated rows stay together and get a slot each. A null
     key counts as 0, and rows without ``doc_id`` are left out.
     """
@@ -85,10 +85,13 @@ def _find_splitters(keys: DataFrame, shards: int, ranges_per_shard: int, toleran
         rows_below = list(accumulate((gap.rows for gap in gaps), initial=0))
         edges = [*(int.from_bytes(gap.least) for gap in gaps), int.from_bytes(gaps[-1].greatest) + 1]
         total, splitters, probes, settled = bytes_below[-1], [], set(), True
+        largest = max(gap.largest for gap in gaps)
         for number in range(1, ranges):
             goal = total * number / ranges
             allowed = total * (_INNER_TOLERANCE / ranges if number % ranges_per_shard else tolerance / 2 / shards)
             at = bisect_right(bytes_below, goal) - 1
+            if gaps[at].least[: _KEY_BYTES // 2] == gaps[at].greatest[: _KEY_BYTES // 2]:
+                allowed = max(allowed, largest / 2)
             nearest = at if goal - bytes_below[at] <= bytes_below[at + 1] - goal else at + 1
             splitters.append(_Splitter(edges[nearest], rows_below[nearest]))
             probes.update(edges[at : at + 2])
@@ -102,7 +105,7 @@ def _find_splitters(keys: DataFrame, shards: int, ranges_per_shard: int, toleran
 def _histogram(keys: DataFrame, probes: list[int]) -> list:
     """Bytes, rows and extreme keys of each gap between ``probes`` that has rows, in key order."""
     gaps = keys.withColumn("gap", _range_among(probes)).groupBy("gap")
-    totals = F.sum("size").alias("bytes"), F.count("*").alias("rows")
+    totals = F.sum("size").alias("bytes"), F.count("*").alias("rows"), F.max("size").alias("largest")
     return sorted(gaps.agg(*totals, F.min("key").alias("least"), F.max("key").alias("greatest")).collect())
 
 
@@ -117,7 +120,8 @@ def _range_among(boundaries: list[int]) -> Column:
 
     @F.arrow_udf("int")
     def search(keys: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(table, np.frombuffer(arrays.flat_bytes(keys)[0], key_type), "right"), pa.int32())
+        data, _ = arrays.flat_bytes(keys)
+        return pa.array(np.searchsorted(table, np.frombuffer(data, key_type), "right"), pa.int32())
 
     return search("key")
 

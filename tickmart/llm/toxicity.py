@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickmart.llm import arrays
 from tickmart.llm.kneser_ney import modified_discounts, smoothed_unigram
 from tickmart.llm.steps import labelled_sample, texts, workspace
-from tickmart.llm.vocabulary import most_frequent, word_counts
+from tickmart.llm.vocabulary import is_vocabulary_word, most_frequent, word_counts
 from tickmart.llm.words import ALPHANUMERIC, Words, text_slices
 from tickmart.sources.scratch import materialize
 
@@ -88,7 +88,8 @@ def train_toxicity_model(
     with workspace(spark):
         distinct = labelled_sample(docs, usable, max_labelled_docs).drop("doc_id").distinct()
         sample = materialize(distinct.withColumn("fold", F.pmod(F.hash("text"), CALIBRATION_FOLDS)))
-        words = most_frequent(materialize(word_counts(sample, ALPHANUMERIC).where(F.col("count") > 1)), MAX_WORDS)
+        repeated = materialize(word_counts(sample, ALPHANUMERIC).where(is_vocabulary_word(min_count=2)))
+        words = most_frequent(repeated, MAX_WORDS)
         vocabulary = spark.sparkContext.broadcast(words["word"].combine_chunks())
         counts = _PooledCounts(materialize(_count_expressions(sample, vocabulary)), len(words) + _FIRST_WORD)
         unseen = []

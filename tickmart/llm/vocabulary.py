@@ -3,12 +3,14 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.llm.words import LOWER_CASE, Words, text_slices
 
-COUNT_SLICE_BYTES = 8 * 2**20
+COUNT_SLICE_BYTES = 4 * 2**20
+# Longer words never enter a vocabulary, so that a number of words also bounds its bytes.
+MAX_WORD_BYTES = 128
 
 
 def word_counts(texts: DataFrame, rule: bytes = LOWER_CASE) -> DataFrame:
@@ -22,6 +24,11 @@ def word_counts(texts: DataFrame, rule: bytes = LOWER_CASE) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def is_vocabulary_word(min_count: int) -> Column:
+    """Whether a row of :func:`word_counts` may enter a vocabulary."""
+    return (F.col("count") >= min_count) & (F.length("word") <= MAX_WORD_BYTES)
+
+
 def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     """Collect at most ``limit`` rows of a stored table: those above some ``count``, the greatest first.
 
