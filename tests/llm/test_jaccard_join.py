@@ -42,6 +42,7 @@ def families(seed):
 def test_components_equal_brute_force(spark, monkeypatch, similarity, cheap_key_sets, block_docs):
     monkeypatch.setattr(jaccard_join, "CHEAP_KEY_SETS", cheap_key_sets)
     monkeypatch.setattr(jaccard_join, "BLOCK_DOCS", block_docs)
+    monkeypatch.setattr(jaccard_join, "STRAY_BLOCK_DOCS", block_docs + 1)
     rows = families(similarity.percent)
     assert_rows(similar_components(documents(spark, rows), similarity), brute_force(rows, *similarity))
 

@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickmart.llm import arrays
@@ -27,18 +27,21 @@ from tickmart.llm.shingles import ShingleSets
 from tickmart.llm.steps import texts, workspace
 from tickmart.llm.words import text_slices
 from tickmart.operators.components import connected_components
-from tickmart.operators.joins import broadcast_if_few, salted_join
+from tickmart.operators.joins import broadcast_if_few, lookup, salted_join
 from tickmart.sources.scratch import materialize
 
 CHEAP_KEY_SETS = 16
-BLOCK_DOCS = 256
+BLOCK_DOCS = 96
+# Blocks that meet each other are larger, because a text is shuffled once for each that it meets.
+STRAY_BLOCK_DOCS = 1024
 BLOCK_SHINGLES = 200_000
 
+_MEMBER = ["pivot", "doc_id"]
 _SET_SCHEMA = (
     "doc_id bigint, digest binary, n_shingles bigint, "
     "bands array<struct<band: bigint, spare: bigint, keys: array<bigint>>>"
 )
-_KEY_SCHEMA = "doc_id bigint, band bigint, spare bigint, key bigint, segment bigint, whole boolean"
+_KEY_SCHEMA = "doc_id bigint, band bigint, spare bigint, segments bigint, key bigint, segment bigint, whole boolean"
 
 
 class Similarity(NamedTuple):
@@ -104,7 +107,8 @@ def _keys_with_deletions(corpus: DataFrame, similarity: Similarity) -> DataFrame
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = ShingleSets(batch["text"], similarity.width).signatures(similarity.percent, deletions=True)
-            entries = {"doc_id": batch["doc_id"].to_numpy()[found.row], "band": found.band, "spare": found.spare}
+            doc_id, segments = batch["doc_id"].to_numpy()[found.row], found.segments[found.offsets[1:] - 1] + 1
+            entries = {"doc_id": doc_id, "band": found.band, "spare": found.spare, "segments": segments}
             repeated = {name: np.repeat(values, np.diff(found.offsets)) for name, values in entries.items()}
             yield pa.record_batch(repeated | {"key": found.keys, "segment": found.segments, "whole": found.whole})
 
@@ -113,21 +117,27 @@ def _keys_with_deletions(corpus: DataFrame, similarity: Similarity) -> DataFrame
 
 def _allocate_subsets(keys: DataFrame) -> DataFrame:
     costs = keys.groupBy("key").agg(F.count("*").alias("cost"))
-    return _without_costliest(keys, costs, F.lit(1))
+    return _without_costliest(keys, costs, units=F.lit(1), leads=F.lit(True))
 
 
 def _allocate_with_deletions(keys: DataFrame) -> DataFrame:
     """Leaving out any key of a segment loses its second unit, and leaving out the subset its first.
 
     A key that is no set's whole subset could only show a difference of two, and is never needed.
+
+    A subset that no other set has, even as a deletion, is one difference from every partner, and those
+    of two sets add up. So of two linked sets one ``leads``: it has at most half of the allowed differences
+    in such subsets. That spares a mass of pages which fill in one template too differently to link.
     """
     costs = keys.groupBy("key").agg(F.count("*").alias("cost"), F.max("whole").alias("needed"))
     first_of_segment = F.row_number().over(_costliest_first("segment")) == 1
     units = first_of_segment.cast("int") + F.col("whole").cast("int")
-    return _without_costliest(keys, costs.where("needed").drop("needed"), units)
+    private = F.col("segments") - F.count_if("whole").over(Window.partitionBy("doc_id", "band"))
+    leads = 2 * private < 2 * F.col("segments") - F.col("spare")
+    return _without_costliest(keys, costs.where("needed").drop("needed"), units, leads)
 
 
-def _without_costliest(keys: DataFrame, costs: DataFrame, units: Column) -> DataFrame:
+def _without_costliest(keys: DataFrame, costs: DataFrame, units: Column, leads: Column) -> DataFrame:
     """The shared keys that a set must post after spending its spare ``units``. Unshared keys find nothing."""
     shared = salted_join(keys, materialize(costs.where(F.col("cost") > 1)), "key", size="cost", spread_by="doc_id")
     ranked = shared.repartition("doc_id", "band").withColumn("units", units)
@@ -135,20 +145,23 @@ def _without_costliest(keys: DataFrame, costs: DataFrame, units: Column) -> Data
         {
             "spent": F.sum("units").over(_costliest_first()),
             "centrality": F.sum("cost").over(Window.partitionBy("doc_id", "band")),
+            "leads": leads,
         }
     )
-    return materialize(ranked.where(F.col("spent") > F.col("spare")).select("doc_id", "key", "cost", "centrality"))
+    posted = ranked.where(F.col("spent") > F.col("spare"))
+    return materialize(posted.select("doc_id", "key", "cost", "centrality", "leads"))
 
 
-def _costliest_first(*within: str):
+def _costliest_first(*within: str) -> WindowSpec:
     return Window.partitionBy("doc_id", "band", *within).orderBy(F.desc("cost"), F.desc("key"))
 
 
 def _groups(posted: DataFrame) -> DataFrame:
     """``pivot`` and ``doc_id``. Near copies share many keys, but nearly all of these lead to the same pivot."""
     central = F.max(F.struct("centrality", "doc_id"))["doc_id"]
-    lists = posted.groupBy("key").agg(central.alias("pivot"), F.count("*").alias("rows")).where(F.col("rows") > 1)
-    members = salted_join(posted.select("doc_id", "key"), materialize(lists), "key", size="rows", spread_by="doc_id")
+    lists = posted.groupBy("key").agg(central.alias("pivot"), F.count("*").alias("rows"), F.max("leads").alias("led"))
+    lists = materialize(lists.where((F.col("rows") > 1) & F.col("led")))
+    members = salted_join(posted.select("doc_id", "key"), lists, "key", size="rows", spread_by="doc_id")
     return members.select("pivot", "doc_id").distinct()
 
 
@@ -156,35 +169,65 @@ def _verify(members: DataFrame, candidates: DataFrame, similarity: Similarity) -
     """Links ``doc_id``, ``root`` that connect all that the linked pairs within the groups connect.
 
     Each block of a group is first verified with the pivot. Members that this connects to the pivot need
-    no comparison with each other. Only the strays of groups with several blocks then meet every block.
+    no comparison with each other. Only the strays of groups with several blocks then meet every block,
+    and not even those if too many of their shingles are theirs alone.
     """
-    blocked = materialize(_in_blocks(members, _block_counts(members)))
+    blocked = materialize(_in_blocks(members, materialize(_block_counts(members, BLOCK_DOCS))))
     own_blocks = F.when(F.col("doc_id") == F.col("pivot"), _every("blocks")).otherwise(F.array("block"))
     with_texts = blocked.join(candidates, "doc_id")
     first = materialize(_link_tiles(with_texts.withColumn("block", F.explode(own_blocks)), ["block"], similarity))
     links = first.select("doc_id", "root")
 
-    strays = blocked.where(F.col("blocks") > 1).join(first.where(~F.col("attached")), ["pivot", "doc_id"], "left_semi")
-    strays = materialize(strays.select("pivot", "doc_id", "n_shingles", F.col("blocks").alias("columns")))
+    strays = blocked.where(F.col("blocks") > 1).join(first.where(~F.col("attached")), _MEMBER, "left_semi")
+    strays = materialize(strays.select(*_MEMBER, "rows"))
     if not strays.isEmpty():
-        counts = _block_counts(strays)
-        rows = _in_blocks(strays, counts).join(candidates, "doc_id")
-        rows = rows.select("pivot", "doc_id", "text", "block", F.explode(_every("columns")).alias("column"))
-        affected = materialize(blocked.groupBy("pivot").count().join(counts.drop("rows"), "pivot"))
-        columns = blocked.select("pivot", "doc_id", F.col("block").alias("column"))
-        columns = salted_join(columns, affected, "pivot", size="count", spread_by="doc_id").join(candidates, "doc_id")
-        columns = columns.select("pivot", "doc_id", "text", F.explode(_every("blocks")).alias("block"), "column")
-        links = links.union(_link_tiles(rows.union(columns), ["block", "column"], similarity).select("doc_id", "root"))
+        groups = materialize(strays.select("pivot", "rows").distinct())
+        affected = lookup(members, groups, "pivot", size="rows", spread_by="doc_id").drop("rows")
+        linkable = materialize(_linkable(materialize(affected.join(candidates, "doc_id")), similarity))
+        strays = materialize(linkable.join(strays, _MEMBER, "left_semi"))
+        links = links.union(_link_strays(strays, linkable, similarity).select("doc_id", "root"))
     return links.where(F.col("doc_id") != F.col("root"))
 
 
-def _block_counts(members: DataFrame) -> DataFrame:
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES))
-    return materialize(members.groupBy("pivot").agg(blocks.alias("blocks"), F.count("*").alias("rows")))
+def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough shingles with their whole group to link with its smallest set."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = ShingleSets(batch["text"], similarity.width)
+            yield batch.select(_MEMBER).take(sets.rows).append_column("shingle", sets.hashes().view(np.int64))
+
+    shingles = members.mapInArrow(list_shingles, "pivot bigint, doc_id bigint, shingle bigint")
+    holders = shingles.groupBy("pivot", "shingle").agg(F.count("*").alias("sets"), F.min("doc_id").alias("doc_id"))
+    private = holders.where(F.col("sets") == 1).groupBy(*_MEMBER).agg(F.count("*").alias("private"))
+    sizes = materialize(members.groupBy("pivot").agg(F.min("n_shingles").alias("smallest"), F.count("*").alias("rows")))
+    sized = lookup(members.join(private, _MEMBER, "left"), sizes, "pivot", size="rows", spread_by="doc_id")
+    size, percent = F.col("n_shingles"), similarity.percent
+    enough = (size - F.zeroifnull("private")) * (100 + percent) >= (size + F.col("smallest")) * percent
+    return sized.where(enough).select(members.columns)
+
+
+def _link_strays(strays: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Verify each block of a group's strays with each block of all its members."""
+    of_strays = _block_counts(strays, STRAY_BLOCK_DOCS).select("pivot", F.col("blocks").alias("stray_blocks"))
+    grids = materialize(_block_counts(members, STRAY_BLOCK_DOCS).join(of_strays, "pivot"))
+    both = strays.withColumn("is_stray", F.lit(True)).unionByName(members.withColumn("is_stray", F.lit(False)))
+    stray_block = F.array(F.pmod(F.xxhash64("doc_id"), F.col("stray_blocks")))
+    tiles = (
+        _in_blocks(both, grids)
+        .withColumn("row", F.explode(F.when(F.col("is_stray"), stray_block).otherwise(_every("stray_blocks"))))
+        .withColumn("column", F.explode(F.when(F.col("is_stray"), _every("blocks")).otherwise(F.array("block"))))
+    )
+    return _link_tiles(tiles, ["row", "column"], similarity)
+
+
+def _block_counts(members: DataFrame, block_docs: int) -> DataFrame:
+    blocks = F.ceil(F.greatest(F.count("*") / block_docs, F.sum("n_shingles") / BLOCK_SHINGLES))
+    return members.groupBy("pivot").agg(blocks.alias("blocks"), F.count("*").alias("rows"))
 
 
 def _in_blocks(members: DataFrame, counts: DataFrame) -> DataFrame:
-    sized = salted_join(members, counts, "pivot", size="rows", spread_by="doc_id").drop("rows")
+    sized = salted_join(members, counts, "pivot", size="rows", spread_by="doc_id")
     return sized.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
 
 
@@ -207,7 +250,7 @@ def _link_tiles(tiles: DataFrame, coordinates: list[str], similarity: Similarity
 
 
 def _smallest_reachable(linked: np.ndarray) -> np.ndarray:
-    roots = np.arange(len(linked))
+    roots = np.arange(len(linked), dtype=np.int32)
     while ((lowest := np.where(linked, roots, len(roots)).min(axis=1)) < roots).any():
         roots = np.minimum(roots, lowest)
         roots = roots[roots]

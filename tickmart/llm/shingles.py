@@ -64,7 +64,7 @@ class ShingleSets:
         segment_counts = _max_difference(2 * top, percent) * 9 // 8 + 1
         spare = segment_counts * (1 + deletions) - _max_difference(size + np.minimum(top, reach[row]), percent) - 1
 
-        hashes = self._hashes()[arrays.ranges(arrays.offsets_of(self.sizes)[row], size)]
+        hashes = self.hashes()[arrays.ranges(arrays.offsets_of(self.sizes)[row], size)]
         offsets, segments = arrays.offsets_of(segment_counts), arrays.ranges(0, segment_counts)
         slot = np.repeat(offsets[:-1], size) + ((hashes >> 33).view(np.int64) * np.repeat(segment_counts, size) >> 31)
         keys = arrays.mix((np.repeat(band + 1, segment_counts) << 32 | segments).view(np.uint64))
@@ -82,15 +82,17 @@ class ShingleSets:
         is_shared = np.bincount(column) > 1
         entries = np.flatnonzero(is_shared[column])
         rows, columns = self.rows[entries], (np.cumsum(is_shared) - 1)[column[entries]]
-        overlap, total = np.zeros((len(self.sizes), len(self.sizes)), np.int64), is_shared.sum()
+        overlap, total = np.zeros((len(self.sizes), len(self.sizes)), np.int32), is_shared.sum()
         for first in range(0, total, _MATRIX_COLUMNS):
             inside = (columns >= first) & (columns < first + _MATRIX_COLUMNS)
             members = np.zeros((len(self.sizes), min(_MATRIX_COLUMNS, total - first)), np.float32)
             members[rows[inside], columns[inside] - first] = 1
-            overlap += (members @ members.T).astype(np.int64)
-        return (overlap > 0) & (100 * overlap >= percent * (self.sizes[:, None] + self.sizes - overlap))
+            overlap += (members @ members.T).astype(np.int32)
+        needed = (np.maximum(1, -(-percent * (size + self.sizes) // (100 + percent))) for size in self.sizes)
+        return np.array([common >= least for common, least in zip(overlap, needed, strict=True)])
 
-    def _hashes(self) -> np.ndarray:
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each shingle that is the same in every task."""
         spaced, _ = self._words.padded(self._words.hashes(), self._width, 0)
         rolled = np.zeros(len(spaced) - self._width + 1, np.uint64)
         for ahead in range(self._width):
