@@ -27,9 +27,12 @@ ODD_ROWS = [
 ]
 ODD_DOCS = [row for row in ODD_ROWS if row[0] is not None]
 
+# A second, different text under an id of ``ODD_ROWS``.
+REUSED_ID = (4, "a shorter text that sorts first")
+
 CLASHING_NAMES = (
     "anchor block count digest key label line_no lines n_lines n_shingles n_tokens n_words pivot range row score "
-    "shard size slot spans start staying word"
+    "shard size slot spans start staying word dotted.name"
 ).split()
 
 

@@ -3,7 +3,17 @@ from itertools import combinations
 
 import pytest
 
-from tests.llm.corpora import LONG_TEXT, ODD_DOCS, documents, edited, numbered, odd_documents, prose, words_of
+from tests.llm.corpora import (
+    LONG_TEXT,
+    ODD_DOCS,
+    REUSED_ID,
+    documents,
+    edited,
+    numbered,
+    odd_documents,
+    prose,
+    words_of,
+)
 from tests.support import assert_rows
 from tickmart.llm import jaccard_join
 from tickmart.llm.jaccard_join import Similarity, similar_components
@@ -19,7 +29,7 @@ def brute_force(rows, width, percent):
         if a & b and 100 * len(a & b) >= percent * len(a | b):
             merged = component[one] | component[other]
             component |= dict.fromkeys(merged, merged)
-    return [(doc_id, len(sets[doc_id]), min(component[doc_id])) for doc_id, _ in rows]
+    return [(doc_id, len(sets[doc_id]), min(component[doc_id])) for doc_id in sets]
 
 
 def families(seed):
@@ -49,11 +59,25 @@ def test_components_equal_brute_force(spark, monkeypatch, similarity, cheap_key_
 
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     more = [(20, "a b c d e f g h i"), (21, "a b c d e f g h"), (22, "b c d e f g h"), (23, f"{LONG_TEXT} more")]
-    docs = odd_documents(spark).unionByName(documents(spark, more), allowMissingColumns=True)
+    docs = odd_documents(spark).unionByName(documents(spark, [*more, REUSED_ID]), allowMissingColumns=True)
     expected = brute_force([*ODD_DOCS, *more], 5, 80)
     assert {(1, 0, 1), (2, 0, 2), (21, 4, 20), (22, 3, 22), (23, 29_997, 4)} <= set(expected)
     assert_rows(similar_components(docs), expected)
 
 
+def test_a_third_of_the_rows_in_one_group_of_near_copies_or_of_filled_in_templates(spark):
+    chance, words = random.Random(3), [f"w{number}" for number in range(100)]
+
+    def text(number: int) -> str:
+        at = chance.randrange(100)
+        near_copy = " ".join([*words[:at], f"own{number}", *words[at + 1 :]])
+        template = " ".join([*reversed(words), *(f"field{number}.{field}" for field in range(8))])
+        return (near_copy, template, prose(chance, 50))[number % 3]
+
+    result = similar_components(documents(spark, enumerate(map(text, range(3000)))), Similarity(3, 90))
+    apart = [(number, number) for number in range(3000) if number % 3]
+    assert_rows(result.drop("n_shingles"), [*apart, *((number, 0) for number in range(0, 3000, 3))])
+
+
 def test_an_empty_table(spark):
     assert similar_components(documents(spark, [])).isEmpty()

@@ -2,7 +2,17 @@ import random
 
 import pytest
 
-from tests.llm.corpora import LONG_TEXT, ODD_DOCS, documents, edited, numbered, odd_documents, prose, words_of
+from tests.llm.corpora import (
+    LONG_TEXT,
+    ODD_DOCS,
+    REUSED_ID,
+    documents,
+    edited,
+    numbered,
+    odd_documents,
+    prose,
+    words_of,
+)
 from tests.support import assert_rows
 from tickmart.llm import line_dedup
 from tickmart.llm.line_dedup import deduplicate_lines
@@ -20,7 +30,7 @@ def brute_force(rows, percent):
                 staying.append(line)
             earlier.add(own)
         results[doc_id] = doc_id, text and "\n".join(staying), len(lines), len(lines) - len(staying)
-    return [results[doc_id] for doc_id, _ in rows]
+    return list(results.values())
 
 
 def pages_with_shared_lines(seed):
@@ -48,7 +58,7 @@ def test_removed_lines_equal_brute_force(spark, monkeypatch, percent, block_post
 
 def test_odd_rows_the_threshold_and_matches_with_removed_lines(spark):
     more = [(20, "a b c d\nA b c d e\n\nb c d e\nb c d\n"), (21, f"{LONG_TEXT} more")]
-    docs = odd_documents(spark).unionByName(documents(spark, more), allowMissingColumns=True)
+    docs = odd_documents(spark).unionByName(documents(spark, [*more, REUSED_ID]), allowMissingColumns=True)
     result, expected = deduplicate_lines(docs), brute_force([*ODD_DOCS, *more], 80)
     assert {(1, None, 1, 0), (8, "", 1, 1), (20, "a b c d\n\nb c d\n", 6, 2), (21, "", 1, 1)} <= set(expected)
     assert_rows(result.select(*RESULT), expected)
@@ -56,5 +66,12 @@ def test_odd_rows_the_threshold_and_matches_with_removed_lines(spark):
     assert result.where("doc_id = 1").select("row", "lines", "staying").first() == ("clash",) * 3
 
 
+def test_one_text_of_very_many_lines_from_two_templates(spark):
+    distinct = [f"order {number} of customer c{number} was shipped on time today" for number in range(30_000)]
+    similar = [f"we hope that you like item {number} and will come back" for number in range(30_000)]
+    result = deduplicate_lines(documents(spark, [(1, "\n".join(distinct + similar))])).where("text != ''")
+    assert_rows(result, [(1, "\n".join([*distinct, similar[0]]), 60_000, 29_999)])
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).isEmpty()

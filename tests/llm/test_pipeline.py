@@ -49,8 +49,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     ("stage", "dropped"),
     [
         (corpus_pipeline.keep_good_quality, []),
-        (corpus_pipeline.remove_repeated_lines, [8]),
-        (corpus_pipeline.drop_near_duplicates, [8]),
+        (corpus_pipeline.remove_repeated_lines, [-9, 8]),
+        (corpus_pipeline.drop_near_duplicates, [-9, 8]),
         (corpus_pipeline.remove_benchmark_passages, [5]),
     ],
 )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm import test_lm_scoring, test_substring_dedup
 from tests.support import assert_matches_sql, assert_rows, rows_of
 from tickmart.llm import plain_sql, queries
+from tickmart.llm.__main__ import main
 from tickmart.llm.corpus import load
 
 
@@ -54,3 +55,8 @@ def test_substring_dedup_equals_brute_force(spark, sample_dir, rows):
         for doc_id, n_bytes, spans, kept in test_substring_dedup.brute_force(rows)
     ]
     assert_rows(queries.substring_dedup(spark, sample_dir), expected)
+
+
+def test_the_command_line_writes_a_query(spark, sample_dir, rows, tmp_path):
+    main(["sequence_packing", "--data", sample_dir, "--output", f"{tmp_path}/pieces"])
+    assert spark.read.parquet(f"{tmp_path}/pieces").where("start = 0").count() == len(rows)

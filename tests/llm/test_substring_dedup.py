@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from tests.llm.corpora import LONG_TEXT, ODD_DOCS, documents, edited, numbered, odd_documents, prose
+from tests.llm.corpora import LONG_TEXT, ODD_DOCS, REUSED_ID, documents, edited, numbered, odd_documents, prose
 from tests.support import assert_rows
 from tickmart.llm import substring_dedup
 from tickmart.llm.substring_dedup import deduplicate_substrings
@@ -21,7 +21,7 @@ def brute_force(rows, length=50):
         spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\x01+", removed)]
         kept = bytes(byte for byte, gone in zip(data, removed, strict=True) if not gone)
         results[doc_id] = doc_id, len(data), spans, kept
-    return [results[doc_id] for doc_id, _ in rows]
+    return list(results.values())
 
 
 @pytest.mark.parametrize(("length", "max_anchor_fragments"), [(50, 4096), (50, 2), (12, 5)])
@@ -49,7 +49,7 @@ def test_odd_rows_and_the_edges_of_the_rule(spark):
         (24, fifty[:49]),
         (25, LONG_TEXT[1000:]),
     ]
-    docs = odd_documents(spark).unionByName(documents(spark, more), allowMissingColumns=True)
+    docs = odd_documents(spark).unionByName(documents(spark, [*more, REUSED_ID]), allowMissingColumns=True)
     expected = brute_force([*ODD_DOCS, *more])
     assert {doc_id: kept for doc_id, _, spans, kept in expected if spans} == {8: b"", 23: b"<>", 25: b""}
     assert_rows(deduplicate_substrings(docs), expected)

@@ -61,18 +61,19 @@ def decontaminate(
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").dropna()
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0]
     blocks = -(-(size or 1) // block_bytes)
-    marked = identified(docs).withColumns(
-        {
-            "n_words": F.lit(0).cast("bigint"),
-            "spans": F.array().cast("array<struct<start: bigint, end: bigint>>"),
-            "item_ids": F.array().cast("array<string>"),
-        }
+    marked = identified(docs).select(
+        F.struct("*").dropFields("text").alias("row"),
+        F.col("text").cast("string"),
+        F.lit(0).cast("bigint").alias("n_words"),
+        F.array().cast("array<struct<start: bigint, end: bigint>>").alias("spans"),
+        F.array().cast("array<string>").alias("item_ids"),
     )
     for block in range(blocks):
         in_block = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct()
         phrases = docs.sparkSession.sparkContext.broadcast(_phrases(in_block.toArrow(), window))
         marked = _mark(materialize(marked) if block else marked, phrases, shard_bytes, cut=block == blocks - 1)
-    return marked
+    columns = {name: F.col("row")[name] for name in docs.columns} | {name: F.col(name) for name in marked.columns[1:]}
+    return marked.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def _phrases(items: pa.Table, window: int) -> _Phrases:

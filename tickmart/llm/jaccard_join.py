@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickmart.llm import arrays
 from tickmart.llm.shingles import ShingleSets
-from tickmart.llm.steps import texts, workspace
+from tickmart.llm.steps import one_per_id, texts, workspace
 from tickmart.llm.words import text_slices
 from tickmart.operators.components import connected_components
 from tickmart.operators.joins import broadcast_if_few, lookup, salted_join
@@ -52,17 +52,17 @@ class Similarity(NamedTuple):
 
 
 def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, and the smallest id that links lead to as ``component_id``.
+    """Per ``doc_id``: ``n_shingles``, and the smallest id that links lead to as ``component_id``.
 
     Words lie between white space, with A-Z in lower case. A text with too few words is one shingle; a
     null, empty or blank one has none and links with nothing. A pair exactly at the threshold links.
-    ``doc_id`` identifies a text: repeated rows get the same answer, and rows without one are left out.
-    Other columns are ignored.
+    Rows that share a ``doc_id`` are one document with the greatest of their texts, rows without one
+    are left out, and other columns are ignored.
     """
     if similarity.width < 1 or not 0 < similarity.percent <= 100:
         raise ValueError(f"shingles need a word and the threshold must be 1 to 100: {similarity}")
-    corpus = texts(docs)
     with workspace(docs.sparkSession) as keep:
+        corpus = one_per_id(texts(docs))
         sets = materialize(_sets(corpus, similarity))
         copies = materialize(_copies(sets))
         originals = sets.join(broadcast_if_few(copies.select("doc_id")), "doc_id", "left_anti")
@@ -70,10 +70,10 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
         posted = _allocate_subsets(subsets.select("doc_id", "band", "spare", F.explode("keys").alias("key")))
 
         verdicts = materialize(posted.groupBy("doc_id").agg((F.max("cost") > CHEAP_KEY_SETS).alias("crowded")))
-        candidates = materialize(corpus.join(broadcast_if_few(verdicts), "doc_id").dropDuplicates(["doc_id"]))
+        candidates = materialize(corpus.join(broadcast_if_few(verdicts), "doc_id"))
         crowded = _allocate_with_deletions(_keys_with_deletions(candidates.where("crowded"), similarity))
         groups = _groups(posted.where(F.col("cost") <= CHEAP_KEY_SETS).unionByName(crowded))
-        members = materialize(groups.join(sets.select("doc_id", "n_shingles").distinct(), "doc_id"))
+        members = materialize(groups.join(sets.select("doc_id", "n_shingles"), "doc_id"))
 
         links = _verify(members, candidates.drop("crowded"), similarity)
         components = connected_components(materialize(links.union(copies)))

@@ -27,7 +27,7 @@ from tickmart.llm.shingles import ShingleSets
 from tickmart.llm.steps import (
     VECTOR_SCHEMA,
     bucket_count,
-    identified,
+    one_per_id,
     per_bucket,
     sum_vectors,
     texts,
@@ -68,19 +68,20 @@ def deduplicate_lines(docs: DataFrame, percent: int = PERCENT, counter_bits: int
     The result has all columns of ``docs``, with the remaining lines as ``text``; ``n_lines`` and
     ``n_removed_lines`` are added, or replace columns of the same name.
 
-    Lines without tokens always stay, and a null text stays null and counts as one such line. ``doc_id``
-    identifies a text: repeated rows get the same answer, and rows without one are left out. Token
-    frequencies are kept in ``2 ** counter_bits`` hashed counters, which affects only the speed.
+    Lines without tokens always stay, and a null text stays null and counts as one such line. Of rows that
+    share a ``doc_id``, one with the greatest text stays; rows without one are left out. Token frequencies
+    are kept in ``2 ** counter_bits`` hashed counters, which affects only the speed.
     """
     if not 0 < percent <= 100:
         raise ValueError("the threshold must be 1 to 100")
+    docs = one_per_id(docs)
     corpus = texts(docs)
     with workspace(docs.sparkSession) as keep:
         lines = materialize(_first_copies(_prefixes(corpus, _rarities(corpus, counter_bits), percent)))
         staying = lines.select(*_LINE).join(_later_matches(lines, corpus, percent), _LINE, "left_anti")
         staying = keep(staying.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("staying")))
 
-    rows = identified(docs).select("doc_id", F.struct(*docs.drop("text")).alias("row"), "text")
+    rows = docs.select("doc_id", F.struct("*").dropFields("text").alias("row"), "text")
     split = rows.join(staying, "doc_id", "left").select(
         "row", F.split("text", "\n").alias("lines"), F.coalesce("staying", F.array()).alias("staying")
     )

@@ -12,7 +12,7 @@ from tickmart.llm.words import Words
 # The largest set of each size band; a band ends half again as high as the one before.
 _BAND_TOPS = np.unique((1.5 ** np.arange(64)).astype(np.int64))
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_MATRIX_COLUMNS = 2048
+_MATRIX_CELLS = 2**22
 
 
 class Signatures(NamedTuple):
@@ -83,9 +83,10 @@ class ShingleSets:
         entries = np.flatnonzero(is_shared[column])
         rows, columns = self.rows[entries], (np.cumsum(is_shared) - 1)[column[entries]]
         overlap, total = np.zeros((len(self.sizes), len(self.sizes)), np.int32), is_shared.sum()
-        for first in range(0, total, _MATRIX_COLUMNS):
-            inside = (columns >= first) & (columns < first + _MATRIX_COLUMNS)
-            members = np.zeros((len(self.sizes), min(_MATRIX_COLUMNS, total - first)), np.float32)
+        step = _MATRIX_CELLS // len(self.sizes)
+        for first in range(0, total, step):
+            inside = (columns >= first) & (columns < first + step)
+            members = np.zeros((len(self.sizes), min(step, total - first)), np.float32)
             members[rows[inside], columns[inside] - first] = 1
             overlap += (members @ members.T).astype(np.int32)
         needed = (np.maximum(1, -(-percent * (size + self.sizes) // (100 + percent))) for size in self.sizes)

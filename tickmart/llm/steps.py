@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.llm import arrays
+from tickmart.operators.joins import broadcast_if_few
 from tickmart.session import configure, settings, shuffle_partitions
-from tickmart.sources.scratch import scratch_scope
+from tickmart.sources.scratch import materialize, scratch_scope
 
 VECTOR_PARTS = 64
 VECTOR_SCHEMA = "part int, values binary"
@@ -37,6 +38,17 @@ def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return identified(docs).select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), *more)
 
 
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """One row per ``doc_id``: of several, one with the greatest text. Only the texts of such rows are shuffled."""
+    rows = identified(docs)
+    repeated = rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    if not repeated.count():
+        return rows
+    ids = broadcast_if_few(materialize(repeated))
+    chosen = rows.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.max_by(F.struct("*"), whole_text()))
+    return rows.join(ids, "doc_id", "left_anti").unionByName(chosen.toDF("id", "row").select("row.*"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFrame:
     """The texts of at most ``max_docs`` labelled documents, chosen by a hash of the id, with their labels."""
     present = labels.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")

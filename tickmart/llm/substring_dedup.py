@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.llm import arrays
-from tickmart.llm.steps import bucket_count, per_bucket, texts, workspace
+from tickmart.llm.steps import bucket_count, one_per_id, per_bucket, texts, workspace
 from tickmart.llm.suffixes import longest_previous_factors
 from tickmart.llm.words import text_slices
 from tickmart.operators.joins import broadcast_if_few
@@ -33,6 +33,7 @@ MAX_ANCHOR_FRAGMENTS = 4096
 
 _ANCHOR_BYTES = 20
 _MAX_FRAGMENT_WINDOWS = 127
+_MAX_PASSAGE_WINDOWS = 2**16
 _ANCHOR_SLICE_BYTES = 8 * 2**20
 _HASHED_AT_ONCE = 2**15
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -53,16 +54,16 @@ class _Fragments(NamedTuple):
 def deduplicate_substrings(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     """Remove each byte that a string of ``length`` bytes covers which also occurs under a smaller ``doc_id``.
 
-    Per row: ``doc_id``, ``n_bytes`` of the UTF-8 text, the maximal removed ``spans`` ``[start, end)``, and
+    Per ``doc_id``: ``n_bytes`` of the UTF-8 text, the maximal removed ``spans`` ``[start, end)``, and
     the ``kept`` bytes, which are binary because a cut may fall inside a character. Strings are judged on
     the input, never cross documents, and may repeat freely within the first document that has them.
 
-    A null text is empty, and a text shorter than ``length`` stays whole. ``doc_id`` identifies a text:
-    repeated rows get the same answer, and rows without one are left out. Other columns are ignored.
+    A null text is empty, and a text shorter than ``length`` stays whole. Rows that share a ``doc_id`` are
+    one document with the greatest of their texts, rows without one are left out, and other columns are ignored.
     """
     if length < 8:
         raise ValueError("matches must have at least 8 bytes")
-    corpus = texts(docs).withColumn("text", F.col("text").cast("binary"))
+    corpus = one_per_id(texts(docs)).withColumn("text", F.col("text").cast("binary"))
     with workspace(docs.sparkSession) as keep:
         suspected = materialize(_merged(_windows_with_shared_anchors(corpus, length)))
         passages = materialize(_passages(corpus.join(suspected, "doc_id"), length))
@@ -106,13 +107,18 @@ def _split(data: bytes, offsets: np.ndarray, length: int) -> _Fragments:
     runs = np.where(text_end > text_start, np.searchsorted(edges, text_end) - first_run, 0)
     row, run = arrays.owners(runs), arrays.ranges(first_run, runs)
     start, end = np.maximum(edges[run], text_start[row]), np.minimum(edges[run + 1], text_end[row])
-    pieces = -((start - end) // _MAX_FRAGMENT_WINDOWS)
-    whole = arrays.owners(pieces)
-    start = start[whole] + _MAX_FRAGMENT_WINDOWS * arrays.ranges(0, pieces)
-    windows = np.minimum(end[whole] - start, _MAX_FRAGMENT_WINDOWS)
+    whole, start, windows = _in_pieces(start, end, _MAX_FRAGMENT_WINDOWS)
     return _Fragments(row[whole], start, windows, arrays.mix(values[run[whole]]))
 
 
+def _in_pieces(start: np.ndarray, end: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut ranges into pieces of at most ``limit``: for each piece, its range, start and size."""
+    pieces = -((start - end) // limit)
+    whole = arrays.owners(pieces)
+    start = start[whole] + limit * arrays.ranges(0, pieces)
+    return whole, start, np.minimum(end[whole] - start, limit)
+
+
 def _shared(anchor: np.ndarray, doc_id: np.ndarray, known: np.ndarray | bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Whether each occurrence stands for its anchor, and whether that is in several documents or ``known`` to be."""
     number, distinct = pd.factorize(anchor)
@@ -194,21 +200,23 @@ def _passages(docs: DataFrame, length: int) -> DataFrame:
         for batch in text_slices(batches):
             data, offsets = arrays.flat_bytes(batch["text"])
             row = arrays.owners(batch["suspected"].value_lengths().to_numpy())
-            start, end = np.divmod(batch["suspected"].flatten().to_numpy(), 2**32)
-            text = _excerpts(data, offsets[row] + start, end - start + length - 1)
+            bounds = np.divmod(batch["suspected"].flatten().to_numpy(), 2**32)
+            whole, start, windows = _in_pieces(*bounds, _MAX_PASSAGE_WINDOWS)
+            row = row[whole]
+            text = _excerpts(data, offsets[row] + start, windows + length - 1)
             yield pa.record_batch({"doc_id": batch["doc_id"].take(row), "start": start, "text": text})
 
     return docs.mapInArrow(extract, "doc_id bigint, start bigint, text binary")
 
 
 def _excerpts(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    excerpts = np.frombuffer(data, np.uint8)[arrays.ranges(starts, lengths)]
-    return arrays.binary_column(excerpts, arrays.offsets_of(lengths))
+    spans = zip(starts.tolist(), (starts + lengths).tolist(), strict=True)
+    return pa.array([data[first:last] for first, last in spans], pa.binary())
 
 
 def _fragments(passages: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2**18):
+        for batch in text_slices(batches):
             data, offsets = arrays.flat_bytes(batch["text"])
             found = _split(data, offsets, length)
             start = found.start + (batch["start"].to_numpy() - offsets[:-1])[found.row]
