@@ -4,7 +4,7 @@ Each stage takes all that the one before it kept. Its result is written to the c
 and read back, so a lost executor never costs more than tasks of the running stage.
 
 All stages leave out rows without ``doc_id`` and drop extra columns. A null text is treated as an empty
-one, repeated rows share their fate, and an empty table stays empty.
+one, the two deduplicating stages keep one row per ``doc_id``, and an empty table stays empty.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from tickmart.llm.line_dedup import deduplicate_lines
 from tickmart.llm.packing import pack_documents
 from tickmart.llm.quality import classify_quality, train_quality_model
 from tickmart.llm.queries import word_encoder
-from tickmart.llm.steps import identified, workspace
+from tickmart.llm.steps import identified, one_per_id, workspace
 from tickmart.llm.words import WHITESPACE
 from tickmart.operators.joins import broadcast_if_few
 from tickmart.sources.scratch import materialize, scratch_scope
@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Of each group linked by 80% of their five-word shingles, keep the smallest id. Blank texts all stay."""
     with workspace(spark) as keep:
         later = keep(similar_components(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return _documents(docs).join(broadcast_if_few(later), "doc_id", "left_anti")
+    return one_per_id(_documents(docs)).join(broadcast_if_few(later), "doc_id", "left_anti")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
