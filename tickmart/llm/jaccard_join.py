@@ -10,8 +10,8 @@ common key.
 Deletions multiply the keys, so they are generated only for crowded sets: those that cannot do without
 a costly subset. Any link with an uncrowded set is found by subsets alone.
 
-Candidate pairs are never listed. Sets that post the same key join the group of their most central
-member, and groups are verified on the real words in tiles of bounded size.
+Candidate pairs are never listed. Sets that post the same key join the group of one central set,
+and groups are verified on the real words in tiles of bounded size.
 """
 
 from collections.abc import Iterator
@@ -157,12 +157,19 @@ def _costliest_first(*within: str) -> WindowSpec:
 
 
 def _groups(posted: DataFrame) -> DataFrame:
-    """``pivot`` and ``doc_id``. Near copies share many keys, but nearly all of these lead to the same pivot."""
-    central = F.max(F.struct("centrality", "doc_id"))["doc_id"]
-    lists = posted.groupBy("key").agg(central.alias("pivot"), F.count("*").alias("rows"), F.max("leads").alias("led"))
+    """``pivot`` and ``doc_id``, such that the sets which post a key are all in one group.
+
+    A key's most central set hands its sets on to the most central one that it has met itself. Near copies
+    share many keys, but nearly all of these then lead to the same pivot.
+    """
+    central = F.max(F.struct("centrality", "doc_id")).alias("central")
+    lists = posted.groupBy("key").agg(central, F.count("*").alias("rows"), F.max("leads").alias("led"))
     lists = materialize(lists.where((F.col("rows") > 1) & F.col("led")))
-    members = salted_join(posted.select("doc_id", "key"), lists, "key", size="rows", spread_by="doc_id")
-    return members.select("pivot", "doc_id").distinct()
+    met = salted_join(posted.select("doc_id", "key"), lists, "key", size="rows", spread_by="doc_id")
+    met = materialize(met.select("doc_id", "central", F.col("central.doc_id").alias("host")).distinct())
+    pivots = met.groupBy(F.col("doc_id").alias("host")).agg(F.max("central")["doc_id"].alias("pivot"))
+    hosts = materialize(met.groupBy("host").count().join(pivots, "host"))
+    return salted_join(met, hosts, "host", size="count", spread_by="doc_id").select(_MEMBER).distinct()
 
 
 def _verify(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -192,13 +199,16 @@ def _verify(members: DataFrame, candidates: DataFrame, similarity: Similarity) -
 def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that share enough shingles with their whole group to link with its smallest set."""
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = ShingleSets(batch["text"], similarity.width)
-            yield batch.select(_MEMBER).take(sets.rows).append_column("shingle", sets.hashes().view(np.int64))
+            in_group = sets.hashes().view(np.int64) + batch["pivot"].to_numpy()[sets.rows]
+            shingle, first, holders = np.unique(in_group, return_index=True, return_counts=True)
+            one_holder = batch.select(_MEMBER).take(sets.rows[first])
+            yield one_holder.append_column("shingle", shingle).append_column("sets", holders)
 
-    shingles = members.mapInArrow(list_shingles, "pivot bigint, doc_id bigint, shingle bigint")
-    holders = shingles.groupBy("pivot", "shingle").agg(F.count("*").alias("sets"), F.min("doc_id").alias("doc_id"))
+    counts = members.mapInArrow(count, "pivot bigint, doc_id bigint, shingle bigint, sets bigint")
+    holders = counts.groupBy("pivot", "shingle").agg(F.sum("sets").alias("sets"), F.min("doc_id").alias("doc_id"))
     private = holders.where(F.col("sets") == 1).groupBy(*_MEMBER).agg(F.count("*").alias("private"))
     sizes = materialize(members.groupBy("pivot").agg(F.min("n_shingles").alias("smallest"), F.count("*").alias("rows")))
     sized = lookup(members.join(private, _MEMBER, "left"), sizes, "pivot", size="rows", spread_by="doc_id")
