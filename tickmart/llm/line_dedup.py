@@ -81,19 +81,19 @@ def deduplicate_lines(docs: DataFrame, percent: int = PERCENT, counter_bits: int
         staying = lines.select(*_LINE).join(_later_matches(lines, corpus, percent), _LINE, "left_anti")
         staying = keep(staying.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("staying")))
 
-    rows = docs.select("doc_id", F.struct("*").dropFields("text").alias("row"), "text")
-    split = rows.join(staying, "doc_id", "left").select(
-        "row", F.split("text", "\n").alias("lines"), F.coalesce("staying", F.array()).alias("staying")
-    )
-    n_lines = F.coalesce(F.array_size("lines"), F.lit(1)).cast("bigint")
-    remaining = F.array_join(F.transform("staying", lambda line_no: F.get("lines", line_no)), "\n")
-    changed = {
-        "text": F.when(F.isnotnull("lines"), remaining),
+    def remaining(lines: Column) -> Column:
+        return F.array_join(F.transform(line_nos, lambda line_no: F.get(lines, line_no)), "\n")
+
+    line_nos, split = F.coalesce("staying", F.array()), F.split("text", "\n")
+    n_lines = F.coalesce(F.array_size(split), F.lit(1)).cast("bigint")
+    columns = {name: F.col("row")[name] for name in docs.columns} | {
+        # As an argument the text is split once. Catalyst would otherwise inline the split for every line.
+        "text": F.transform(F.array(split), lambda lines: F.when(lines.isNotNull(), remaining(lines)))[0],
         "n_lines": n_lines,
-        "n_removed_lines": n_lines - F.size("staying"),
+        "n_removed_lines": n_lines - F.size(line_nos),
     }
-    columns = {name: F.col("row")[name] for name in docs.columns} | changed
-    return split.select(*(column.alias(name) for name, column in columns.items()))
+    rows = docs.select("doc_id", F.struct("*").dropFields("text").alias("row"), "text")
+    return rows.join(staying, "doc_id", "left").select(*(column.alias(name) for name, column in columns.items()))
 
 
 def _rarities(corpus: DataFrame, counter_bits: int) -> Broadcast:
