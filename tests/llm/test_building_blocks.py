@@ -5,13 +5,16 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import words_of
+from tickmart import session
 from tickmart.llm import arrays
 from tickmart.llm.fm_index import FMIndex, suffix_array
 from tickmart.llm.shingles import ShingleSets
+from tickmart.llm.steps import VECTOR_SCHEMA, sum_vectors, vector_parts
 from tickmart.llm.suffixes import longest_previous_factors, previous_smaller
 from tickmart.llm.words import ALPHANUMERIC, Words
 
@@ -83,3 +86,13 @@ def test_linked_sets_share_more_segments_than_either_may_leave_out(texts, width,
         entries = [(a, b) for a in np.flatnonzero(found.row == one) for b in np.flatnonzero(found.row == other)]
         enough = any(len(keys[a] & keys[b]) > max(found.spare[a], found.spare[b]) for a, b in entries)
         assert enough or not linked[one, other]
+
+
+@pytest.mark.parametrize("partitions", ["8", "150"])
+def test_the_vectors_of_all_tasks_add_up_in_one_level_or_two(spark, partitions):
+    def vectors(batches):
+        return (vector_parts(np.arange(100) * factor) for batch in batches for factor in batch["id"].to_pylist())
+
+    with session.settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        total = sum_vectors(spark.range(10, numPartitions=5).mapInArrow(vectors, VECTOR_SCHEMA), 100)
+    assert list(total) == list(range(0, 4500, 45))

@@ -85,7 +85,10 @@ def vector_parts(vector: np.ndarray) -> pa.RecordBatch:
 
 
 def sum_vectors(parts: DataFrame, length: int) -> np.ndarray:
-    """Add up the tasks' vectors on the executors. Only the sum, of fixed ``length``, is collected."""
+    """Add up the tasks' vectors on the executors. Only the sum, of fixed ``length``, is collected.
+
+    A job with more partitions than a vector has parts adds them in two levels, so that all tasks take part.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -95,5 +98,9 @@ def sum_vectors(parts: DataFrame, length: int) -> np.ndarray:
         for part, total in sums.items():
             yield pa.record_batch({"part": np.int32([part]), "values": [total.astype(np.float32).tobytes()]})
 
+    lanes = -(-shuffle_partitions(parts.sparkSession) // VECTOR_PARTS)
+    if lanes > 1:
+        in_lanes = parts.withColumn("lane", F.spark_partition_id() % lanes)
+        parts = in_lanes.repartition("part", "lane").mapInArrow(add, VECTOR_SCHEMA)
     sums = sorted(parts.repartition("part").mapInArrow(add, VECTOR_SCHEMA).collect())
     return np.frombuffer(b"".join(values for _, values in sums) or bytes(4 * length), np.float32)
