@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 import os
 import time
@@ -36,6 +37,12 @@ def tick(trade_id, symbol="ACME", price=100.0, volume=1.0, at=0, stored=None, co
     return str(trade_id), symbol, float(price), float(volume), T0 + at, list(conditions), ingested_at
 
 
+def frame_row(frame_id: int, *symbols: str, received: int = 0) -> tuple:
+    """A made-up trade frame with one tick per symbol; ``received`` is milliseconds after ``T0``."""
+    ticks = [{"s": symbol, "p": 1, "v": 1, "t": T0} for symbol in symbols]
+    return frame_id, json.dumps({"type": "trade", "data": ticks}), instant(T0 + received)
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     """Rows under a DDL schema, or under that of the input table of this name."""
     columns = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
@@ -54,6 +61,14 @@ def land(folder: Path, table: str, rows: Iterable[Sequence], age_days: int = 0)
     (folder / ".landing").rename(folder / f"{len(os.listdir(folder)):04d}.parquet")
 
 
+def forget_last_commit(job_folder: Path) -> None:
+    """Leave the checkpoint as a crash between storing a batch and recording that would."""
+    (commits,) = job_folder.glob("**/_checkpoint/commits")
+    last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Plain tuples, with timestamps as UTC without a zone."""
     table = _as_arrow(result)

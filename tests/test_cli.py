@@ -2,8 +2,7 @@
 
 import pytest
 
-from tests.support import assert_rows, land, run_sql
-from tests.test_collector import frame_row
+from tests.support import assert_rows, frame_row, land, run_sql
 from tickmart.cli import main
 from tickmart.ingest.plain_sql import INGEST_TRADES
 from tickmart.ingest.raw_store import RawStore

@@ -11,8 +11,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import T0, assert_rows, frame, instant, land, plan_of, rows_of, run_sql
-from tests.test_streaming import forget_last_commit
+from tests.support import (
+    T0,
+    assert_rows,
+    forget_last_commit,
+    frame,
+    frame_row,
+    instant,
+    land,
+    plan_of,
+    rows_of,
+    run_sql,
+)
 from tickmart.functions.clock import DAY_MS
 from tickmart.ingest import queries
 from tickmart.ingest.collector import CollectorSettings, run_collector, stored_per_frame
@@ -24,11 +34,6 @@ from tickmart.sources.dataset import stream_files
 from tickmart.streaming.windows import LiveBars
 
 
-def frame_row(frame_id: int, *symbols: str, received: int = 0) -> tuple:
-    ticks = [{"s": symbol, "p": 1, "v": 1, "t": T0} for symbol in symbols]
-    return frame_id, json.dumps({"type": "trade", "data": ticks}), instant(T0 + received)
-
-
 @pytest.fixture
 def settings(spark, tmp_path):
     prices = dict.fromkeys(("targetHigh", "targetLow", "targetMean", "targetMedian", "numberOfAnalyst"), 5)

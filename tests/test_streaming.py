@@ -2,12 +2,22 @@
 
 import random
 from collections import defaultdict
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import T0, assert_matches_sql, assert_rows, frame, instant, land, rows_of, run_sql, tick
+from tests.support import (
+    T0,
+    assert_matches_sql,
+    assert_rows,
+    forget_last_commit,
+    frame,
+    instant,
+    land,
+    rows_of,
+    run_sql,
+    tick,
+)
 from tickmart.cli import main
 from tickmart.functions.clock import DAY_MS, MINUTE_MS
 from tickmart.marts.staging import with_asset
@@ -23,14 +33,6 @@ from tickmart.streaming.windows import LiveBars, SlidingActivity, TradeBursts
 IN_ARRIVAL_ORDER = "FROM raw_trades ORDER BY ingested_at, timestamp, trade_id"
 
 
-def forget_last_commit(job_folder: Path) -> None:
-    """Leave the checkpoint as a crash between storing a batch and recording that would."""
-    (commits,) = job_folder.glob("**/_checkpoint/commits")
-    last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
-    last.unlink()
-    (commits / f".{last.name}.crc").unlink(missing_ok=True)
-
-
 @pytest.fixture
 def run_in_pieces(spark, rough_dir, tmp_path):
     """Land the rough tables in two unordered halves. The second start also has to repeat the first batch."""

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from tickmart.operators.ordering import sort_by_range
 from tickmart.session import configure
 from tickmart.sources import files
-from tickmart.sources.scratch import cached
+from tickmart.sources.scratch import short_lived_tables
 
 Audit = Callable[[DataFrame], object]
 
@@ -190,7 +190,8 @@ class Table:
             revised = combine(rows.unionByName(stored.join(rows, keys, "left_semi"))) if combine else rows
             return revised.unionByName(stored.join(rows, keys, "left_anti"))
 
-        with cached(rows):
+        with short_lived_tables(self.spark) as store:
+            rows = store(rows)
             if self.partition_by is None:
                 self.replace(merged(self.read()), batch=batch)
             else:
