@@ -3,6 +3,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -46,6 +47,14 @@ def test_documents_come_back_whole_from_nearly_full_sequences(spark, sample_dir)
     assert "Exchange" not in plan_of(packed)
 
 
+def test_ids_stay_right_when_the_word_memory_overflows(sample_dir, monkeypatch):
+    monkeypatch.setattr("tickmart.llm.tokenizing.REMEMBERED_WORDS", 2000)
+    encoder, texts = word_encoder(), pq.read_table(f"{sample_dir}/documents.parquet")["text"].combine_chunks()
+    for start in range(0, 100, 20):
+        part = texts[start : start + 20]
+        assert encoder.encode(part) == plain_ids(encoder, part.to_pylist())
+
+
 def test_the_dot_product_pairs_examples_that_need_different_room():
     little_loss, all_loss = (60, 1, 5), (40, 1, 40)
     demands = np.array([all_loss, all_loss, little_loss, little_loss])
