@@ -173,3 +173,9 @@ def test_the_sample_is_uniform_weighted_and_repeatable(spark, data_dir):
 
     ticks = load(spark, data_dir, "raw_trades")
     assert_rows(sketches.sample_per_symbol(ticks.union(ticks).repartition(5)), sample)
+
+
+def test_equal_risk_weights_that_have_not_settled_are_refused(monkeypatch):
+    monkeypatch.setattr("tickmart.analytics.portfolio.MAX_NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        equal_risk_weights(np.random.default_rng(0).normal(size=(1, 5, 30)))

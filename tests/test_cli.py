@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import assert_rows, frame_row, land, run_sql
+from tests.support import assert_rows, frame_row, land, run_sql, tick
 from tickmart.cli import main
+from tickmart.functions.clock import DAY_MS
 from tickmart.ingest.plain_sql import INGEST_TRADES
 from tickmart.ingest.raw_store import RawStore
 from tickmart.sources.table import Table
@@ -92,6 +93,13 @@ def test_repeated_trades_fail_the_build_unless_copies_are_dropped(spark, rough_d
     assert run("reconcile", "--warehouse", tmp_path, "--data", rough_dir, "--repair") == 0
 
 
+def test_retention_archives_the_days_that_have_expired(spark, tmp_path):
+    land(tmp_path / "ticks", "raw_trades", [tick("old"), tick("new", at=DAY_MS)])
+    run("retain", "--input", tmp_path / "ticks", "--root", tmp_path, "--number", 1, "--keep-days", 1)
+    stored = [Table(spark, str(tmp_path / name)).read().select("trade_id").collect() for name in ("archive", "live")]
+    assert stored == [[("old",)], [("new",)]]
+
+
 def test_the_collector_names_its_missing_settings(capsys):
     with pytest.raises(SystemExit):
         run("collect", "--symbols", "ACME")

@@ -12,6 +12,7 @@ from tests.support import (
     assert_rows,
     forget_last_commit,
     frame,
+    frame_row,
     instant,
     land,
     rows_of,
@@ -84,6 +85,17 @@ def test_a_time_in_nanoseconds_does_not_stop_a_live_table(spark, tmp_path):
     assert_rows(bars.notices(), [("outside_calendar", 1)])
 
 
+def test_the_breach_stream_counts_the_ticks_that_it_cannot_date(spark, tmp_path):
+    frame_id, payload, received_at = frame_row(1, "ACME", "ACME")
+    land(tmp_path / "frames", "feed_frames", [(frame_id, payload.replace(str(T0), str(T0 * 10**6), 1), received_at)])
+    frames = stream_files(spark, str(tmp_path / "frames"), "feed_frames")
+    targets = frame(spark, "raw_price_targets", [("ACME", 9.0, 5.0, 7.0, 7.0, 1, "2025-01-01", instant(T0))])
+    breaches = TargetBreaches(spark, str(tmp_path / "job"))
+    query = breaches.start(frames, targets, None)
+    query.awaitTermination()
+    assert query.lastProgress.observedMetrics["notices"].outside_calendar == breaches.read().count() == 1
+
+
 def test_a_stream_adds_to_seeded_bars_but_not_to_those_of_another_stream(spark, tmp_path):
     land(tmp_path / "ticks", "raw_trades", [tick(2), tick(3)])
     bars, ticks = LiveBars(spark, str(tmp_path / "job")), stream_files(spark, str(tmp_path / "ticks"), "raw_trades")

@@ -58,6 +58,17 @@ def test_checks_count_null_rows_and_repeated_values(spark):
         checks.enforce(rows)
 
 
+@pytest.mark.parametrize(("model", "planted"), [(model, name) for model in MODELS for name in model.checks.names()])
+def test_each_check_of_the_build_catches_its_own_fault_among_new_rows(spark, model, planted):
+    (column, check), names = planted, model.checks.not_null
+    faulty = ["new" if name != column else "old" if check == "unique" else None for name in names]
+    schema = ", ".join(f"{name} string" for name in names)
+    old, new = frame(spark, schema, [["old"] * len(names)]), frame(spark, schema, [faulty])
+    with pytest.raises(QualityError) as caught:
+        model.checks.enforce(old.union(new), changed=new)
+    assert {name: count for name, count in caught.value.failures.items() if count} == {planted: 1}
+
+
 def test_two_incremental_builds_equal_the_marts_of_all_trades(spark, warehouse, rough_dir):
     whole = Sources.of_dataset(spark, rough_dir)
     whole = whole._replace(raw_trades=first_copies(whole.raw_trades))

@@ -54,8 +54,9 @@ class IncrementalFact:
     def pending(self, staged_trades: DataFrame, *, strict: bool = False) -> DataFrame:
         """The fact rows of the trades that are not loaded yet. Day folders before the mark are not opened.
 
-        Where stamps are whole seconds, a trade can be stored after a load and yet bear the mark's own
-        stamp. Unless ``strict``, such trades are found by comparing the keys of that one instant.
+        Ticks with one ``stored_at`` become visible together. But ``ingested_at`` is in whole seconds, so a
+        trade can be stored after a load and yet bear the mark's own stamp. Unless ``strict``, such trades
+        are found by comparing the keys of that one second.
         """
         mark, stamp = self.high_water_mark(staged_trades), store_stamp(staged_trades)
         if mark is None:
@@ -64,7 +65,7 @@ class IncrementalFact:
             staged_trades = staged_trades.where(F.col(DAY_OF_STAMP[stamp]) >= utc_date(mark))
         rows = trade_facts(staged_trades)
         later = rows.where(F.col(stamp) > mark)
-        if strict:
+        if strict or stamp == "stored_at":
             return later
         loaded = self.table.read().where(F.col(stamp) == mark).select("trade_key")
         return later.unionByName(rows.where(F.col(stamp) == mark).join(loaded, "trade_key", "left_anti"))
