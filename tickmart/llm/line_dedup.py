@@ -36,6 +36,7 @@ from tickmart.llm.steps import (
 )
 from tickmart.llm.words import SLICE_ROW_BITS, Words, text_slices
 from tickmart.operators.joins import broadcast_if_few, salted_join
+from tickmart.session import settings
 from tickmart.sources.scratch import materialize
 
 PERCENT = 80
@@ -50,6 +51,8 @@ _PAIRS_AT_ONCE = 2**17
 # Sorting one number per token orders a slice by line, then rarity, then hash.
 _RARITY_BITS = 6
 _HASH_BITS = 64 - SLICE_ROW_BITS - _RARITY_BITS
+# Postings have a fixed width, so Spark need not measure its Arrow batch after each one.
+_UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 _LINE = ["doc_id", "line_no"]
 _PREFIX_SCHEMA = (
     "doc_id bigint, line_no int, high bigint, low bigint, size int, "
@@ -199,7 +202,8 @@ def _later_matches(lines: DataFrame, corpus: DataFrame, percent: int) -> DataFra
     )
     earliest = long_lists.select("earliest.*", "blocks", "leading_blocks", _each_block(blocks))
     buckets = bucket_count(lines.sparkSession, lines.agg(F.sum(F.size("positions"))).first()[0], BUCKET_POSTINGS)
-    likeliest = materialize(_likeliest(_candidates(indexed.unionByName(earliest), buckets, percent)))
+    with settings(lines.sparkSession, _UNMEASURED_BATCHES):
+        likeliest = materialize(_likeliest(_candidates(indexed.unionByName(earliest), buckets, percent)))
     matched = _verified(likeliest, corpus, percent)
 
     in_long_list = frequent.join(layouts, "list").where(leading_blocks > 0).select(*_LINE, "list")
