@@ -126,6 +126,20 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert_rows(connected_components(frame(spark, "a int, b int", edges)), expected)
 
 
+@pytest.mark.parametrize("hub", [0, 30_000])
+def test_no_task_gets_all_the_links_of_a_hub(spark, monkeypatch, hub):
+    def measured_join(*arguments, **options):
+        joined = salted_join(*arguments, **options)
+        loads.append(largest_task(joined))
+        return joined
+
+    loads, edges = [], spark.range(-1, 24_000).select("id", F.lit(hub).alias("hub"))
+    monkeypatch.setattr("tickmart.operators.components.salted_join", measured_join)
+    with settings(spark, NO_HELP_FROM_SPARK):
+        assert_rows(connected_components(edges), [(node, -1) for node in {*range(24_000), hub}])
+    assert max(loads) < 24_000 / 3
+
+
 def test_correlations_survive_outliers_outside_the_common_days(spark):
     noise = np.random.default_rng(5).normal(0, 1, (3, 25))
     series = {

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.operators.joins import salted_join
 from tickmart.sources.scratch import materialize
 
 
@@ -10,36 +11,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For two-column undirected ``edges``, each ``node`` with the smallest node of its ``component``.
 
     That smallest node itself has no row. The number of steps is logarithmic in the longest chain, and
-    a hub is only ever aggregated or joined, never gathered. Each step is written to shared storage.
+    the links of a hub are dealt over many tasks. Each step is written to shared storage.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
-    links = links.where(F.col("child") != F.col("parent")).distinct()
-    while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+    links = materialize(links.where(F.col("child") != F.col("parent")).distinct())
+    while not _is_star_forest(nodes := _nodes(links)):
+        links = materialize(_large_star(links, nodes).distinct())
+        links = materialize(_small_star(links, _nodes(links)).distinct())
     return links.select(F.col("child").alias("node"), F.col("parent").alias("component"))
 
 
-def _smallest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("child").agg(F.min("parent").alias("smallest"))
+def _nodes(links: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``degree``, and the ``smallest`` of itself and its parents."""
+    ends = links.select(F.explode(F.array("child", "parent")).alias("node"), "parent")
+    return materialize(ends.groupBy("node").agg(F.min("parent").alias("smallest"), F.count("*").alias("degree")))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand every node's children over to its own smallest parent."""
-    grandparents = _smallest_parents(links).withColumnRenamed("child", "parent")
-    moved = links.join(grandparents, "parent", "left")
-    return moved.select("child", F.coalesce("smallest", "parent").alias("parent")).distinct()
+    moved = salted_join(links, nodes.withColumnRenamed("node", "parent"), "parent", size="degree", spread_by="child")
+    return moved.select("child", F.col("smallest").alias("parent"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach every node and its other parents to its smallest parent."""
     moving = F.when(F.col("parent") == F.col("smallest"), F.col("child")).otherwise(F.col("parent"))
-    moved = links.join(_smallest_parents(links), "child")
-    return moved.select(moving.alias("child"), F.col("smallest").alias("parent")).distinct()
+    moved = salted_join(links, nodes.withColumnRenamed("node", "child"), "child", size="degree", spread_by="parent")
+    return moved.select(moving.alias("child"), F.col("smallest").alias("parent"))
 
 
-def _is_star_forest(links: DataFrame) -> bool:
+def _is_star_forest(nodes: DataFrame) -> bool:
     """Whether every child is in exactly one link, so that it has one parent and is no parent itself."""
-    ends = links.select(F.posexplode(F.array("child", "parent")).alias("end", "node"))
-    unsettled = (F.min("end") == 0) & (F.count("*") > 1)
-    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    return nodes.where((F.col("smallest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
