@@ -1,18 +1,20 @@
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import ODD_DOCS, documents, odd_documents
+from tests.llm.corpora import CLASHING_NAMES, LONG_TEXT, ODD_DOCS, documents, odd_documents, prose
 from tests.support import assert_rows, frame, plan_of, rows_of
 from tickmart.llm.corpus import load
-from tickmart.llm.packing import Limits, conversation_examples, fill_sequences, pack_documents, pack_examples
-from tickmart.llm.queries import word_encoder
+from tickmart.llm.packing import Limits, fill_sequences, pack_conversations, pack_documents, pack_examples
+from tickmart.llm.queries import CONVERSATION_LIMITS, conversation_packing, word_encoder
 from tickmart.llm.tokenizing import Encoder
+from tickmart.operators.ordering import ROW_BITS
 
 
 def plain_ids(encoder, texts):
@@ -84,7 +86,35 @@ def test_only_the_assistant_bears_loss_in_conversations(spark):
     turns = frame(spark, "conv_id bigint, turn int, role string, text string", turns)
     question, answer, nothing = plain_ids(encoder, ["Two plus two?", "It is four.", ""])
     mask = bytes(len(question) // 4) + b"\x01" * (len(answer) // 4)
-    assert_rows(conversation_examples(turns, encoder), [(1, question + answer, mask), (2, nothing, b"\x00")])
+    pieces = pack_conversations(turns.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("clash"))), encoder)
+    assert_rows(pieces.select("example_id", "ids", "loss_mask"), [(1, question + answer, mask), (2, nothing, b"\x00")])
+    assert pack_conversations(turns.limit(0), encoder).isEmpty()
+
+
+@pytest.mark.usefixtures("small_pieces")
+def test_an_endless_conversation_is_gathered_in_parts_and_comes_back_whole(spark, monkeypatch):
+    monkeypatch.setattr("tickmart.llm.packing.PART_TOKENS", 500)
+    chance, encoder, limits = random.Random(7), word_encoder(), Limits(tokens=256, segments=4, loss_tokens=100)
+    # These turns are made up for the test.
+    texts = [*(prose(chance, chance.randint(0, 30)) for _ in range(300)), LONG_TEXT, "the end"]
+    turns = [(1, number, ("user", "assistant")[number % 2], text) for number, text in enumerate(texts)]
+    turns = frame(spark, "conv_id bigint, turn int, role string, text string", chance.sample(turns * 2, 2 * len(turns)))
+    pieces, ids = pack_conversations(turns, encoder, limits).collect(), plain_ids(encoder, texts)
+    checked_sequences(pieces, limits)
+    mask = b"".join(bytes([number % 2]) * (len(turn) // 4) for number, turn in enumerate(ids))
+    assert reassembled(pieces) == {1: b"".join(ids)} and reassembled(pieces, "loss_mask") == {1: mask}
+    assert {piece.example_tokens for piece in pieces} == {sum(piece.length for piece in pieces)} == {len(mask)}
+    assert len({piece.sequence_id >> ROW_BITS for piece in pieces}) > 4
+
+
+def test_the_sample_conversations_keep_their_tokens_and_loss_under_all_limits(spark, sample_dir):
+    turns, tokens = load(spark, sample_dir, "conversations").distinct().collect(), Counter()
+    for turn, ids in zip(turns, plain_ids(word_encoder(), [turn.text for turn in turns]), strict=True):
+        tokens[turn.conv_id, turn.role == "assistant"] += len(ids) // 4
+    pieces = conversation_packing(spark, sample_dir)
+    checked_sequences(pieces.collect(), CONVERSATION_LIMITS)
+    expected = {(conv, tokens[conv, False] + tokens[conv, True], tokens[conv, True]) for conv, _ in tokens}
+    assert_rows(pieces.groupBy("conv_id").sum("length", "loss_tokens"), expected)
 
 
 def test_odd_rows(spark):

@@ -1,7 +1,7 @@
 """Packing examples into training sequences, as vector bin packing (Panigrahy et al., 2011).
 
 An example needs room in three dimensions: tokens, one segment, and loss-bearing tokens. Each task
-packs its own rows in pools of bounded size, so token ids are never shuffled. To mix sources within
+packs its own rows in pools of bounded size, so packing needs no shuffle. To mix sources within
 sequences, repartition the input first.
 """
 
@@ -15,16 +15,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.llm.steps import texts, whole_text
+from tickmart.llm.steps import texts, whole_text, workspace
 from tickmart.llm.tokenizing import ID_TYPE, Encoder
 from tickmart.llm.words import text_slices
-from tickmart.operators.ordering import ROW_BITS
+from tickmart.operators.joins import salted_join
+from tickmart.operators.ordering import ROW_BITS, segment, with_position
+from tickmart.operators.running import with_earlier_sum
 from tickmart.session import configure
+from tickmart.sources.scratch import materialize
 
 POOL_PIECES = 2048
+PART_TOKENS = 2**16
 ENCODE_SLICE_BYTES = 4 * 2**20
 
-_EXAMPLE_SCHEMA = "example_id bigint, ids binary, loss_mask binary"
 _PIECE_SCHEMA = (
     "example_id bigint, example_tokens bigint, start bigint, length bigint, loss_tokens bigint, "
     "ids binary, loss_mask binary, sequence_id bigint, offset bigint"
@@ -39,6 +42,16 @@ class Limits(NamedTuple):
     loss_tokens: int = 2048
 
 
+class _Part(NamedTuple):
+    """The ids of an example from ``start`` on. Without ``example_tokens``, they are all of it."""
+
+    example_id: int
+    ids: bytes
+    loss_mask: bytes | None
+    start: int = 0
+    example_tokens: int | None = None
+
+
 class _Piece(NamedTuple):
     example_id: int
     example_tokens: int
@@ -64,7 +77,7 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     configure(examples.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack((row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True)), limits)
+        return _pack((part for batch in batches for part in map(_Part, *batch.to_pydict().values())), limits)
 
     usable = examples.dropna(subset=["example_id", "ids"])
     return usable.select(F.col("example_id").cast("bigint"), "ids", "loss_mask").mapInArrow(pack, _PIECE_SCHEMA)
@@ -78,35 +91,41 @@ def pack_documents(docs: DataFrame, encoder: Encoder, limits: Limits = Limits())
     """
     _require_room(limits)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[_Part]:
         for batch in text_slices(batches, ENCODE_SLICE_BYTES):
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
-                yield doc_id, ids, None
+                yield _Part(doc_id, ids, None)
 
     return texts(docs).mapInArrow(lambda batches: _pack(encode(batches), limits), _PIECE_SCHEMA)
 
 
-def conversation_examples(turns: DataFrame, encoder: Encoder, learned_role: str = "assistant") -> DataFrame:
-    """One example per ``conv_id``: its turns in order, each with an end id, and loss on ``learned_role`` only.
+def pack_conversations(
+    turns: DataFrame, encoder: Encoder, limits: Limits = Limits(), learned_role: str = "assistant"
+) -> DataFrame:
+    """Pack conversations as :func:`pack_examples` does, with loss on the turns of ``learned_role`` only.
+
+    ``example_id`` is the ``conv_id``; rows without one are left out, and other columns are ignored. An
+    example is its turns in order, each with an end id. Null turn numbers come first, ties are ordered by
+    role and a digest of the text, repeated rows count once, and a null text is empty.
 
-    Turns that tie are ordered by role and text, repeated rows count once, and a null text is empty.
+    A conversation is gathered in parts of about ``PART_TOKENS``, so no task holds the whole of an endless one.
     """
-    configure(turns.sparkSession)
+    _require_room(limits)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Part]:
         for batch in batches:
-            flat = batch["turns"].flatten()
-            ids = encoder.encode(flat.field("text"))
-            roles = zip(flat.field("role").to_pylist(), ids, strict=True)
-            masks = [bytes([role == learned_role]) * (len(turn) // ID_TYPE.itemsize) for role, turn in roles]
-            ends = np.cumsum(batch["turns"].value_lengths()).tolist()
-            spans = [slice(first, last) for first, last in zip([0, *ends], ends, strict=False)]
-            joined = [pa.array([b"".join(column[span]) for span in spans], pa.binary()) for column in (ids, masks)]
-            yield pa.record_batch([batch["conv_id"], *joined], ["example_id", "ids", "loss_mask"])
+            for conv_id, total, own in zip(*batch.to_pydict().values(), strict=True):
+                mask = b"".join(bytes([turn["role"] == learned_role]) * turn["tokens"] for turn in own)
+                yield _Part(conv_id, b"".join(turn["ids"] for turn in own), mask, own[0]["start"], total)
 
-    in_order = F.array_sort(F.collect_set(F.struct("turn", "role", whole_text().alias("text"))))
-    conversations = turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(in_order.alias("turns"))
-    return conversations.where(F.isnotnull("conv_id")).mapInArrow(encode, _EXAMPLE_SCHEMA)
+    part = F.floor(F.col("start") / max(PART_TOKENS, limits.tokens)).alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "tokens", "role", "ids"))).alias("turns")
+    with workspace(turns.sparkSession) as keep:
+        encoded = materialize(_encoded_turns(turns, encoder))
+        gathered = encoded.join(_turn_starts(encoded), "row").groupBy("conv_id", "total", part).agg(in_order)
+        # In a fixed order, a task that is run again fills the same sequences.
+        gathered = gathered.sortWithinPartitions("conv_id", "part").drop("part")
+        return keep(gathered.mapInArrow(lambda batches: _pack(parts(batches), limits), _PIECE_SCHEMA))
 
 
 def fill_sequences(demands: np.ndarray, limits: Limits) -> Iterator[list[int]]:
@@ -136,9 +155,33 @@ def _require_room(limits: Limits) -> None:
         raise ValueError(f"every limit must be at least 1: {limits}")
 
 
-def _pack(examples: Iterable[tuple], limits: Limits) -> Iterator[pa.RecordBatch]:
+def _encoded_turns(turns: DataFrame, encoder: Encoder) -> DataFrame:
+    """Each turn with a ``row`` number, and with its ``digest``, ``ids`` and ``tokens`` in place of its text."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, ENCODE_SLICE_BYTES):
+            yield batch.drop_columns("text").append_column("ids", pa.array(encoder.encode(batch["text"]), pa.binary()))
+
+    content = whole_text().alias("text"), F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+    usable = turns.where(F.isnotnull("conv_id")).select(F.col("conv_id").cast("bigint"), "turn", "role", *content)
+    encoded = usable.mapInArrow(encode, usable.drop("text").schema.add("ids", "binary"))
+    tokens = (F.length("ids") / ID_TYPE.itemsize).cast("bigint")
+    return encoded.withColumns({"row": F.monotonically_increasing_id(), "tokens": tokens})
+
+
+def _turn_starts(encoded: DataFrame) -> DataFrame:
+    """For one ``row`` of each distinct turn, its ``start`` among the ``total`` tokens of its conversation."""
+    order = "conv_id", "turn", "role", "digest"
+    distinct = encoded.groupBy(*order, "tokens").agg(F.min("row").alias("row"))
+    ordered = materialize(with_position(distinct, *order).select("conv_id", "position", "row", "tokens"))
+    starts = with_earlier_sum(ordered, "start", keys=["conv_id"], segment=segment(), order="position", value="tokens")
+    totals = materialize(ordered.groupBy("conv_id").agg(F.sum("tokens").alias("total"), F.count("*").alias("turns")))
+    return salted_join(starts, totals, "conv_id", size="turns", spread_by="row").select("row", "start", "total")
+
+
+def _pack(parts: Iterable[_Part], limits: Limits) -> Iterator[pa.RecordBatch]:
     sequence_id = TaskContext.get().partitionId() << ROW_BITS
-    for pool in batched((piece for example in examples for piece in _cut(*example, limits)), POOL_PIECES):
+    for pool in batched((piece for part in parts for piece in _cut(part, limits)), POOL_PIECES):
         placed = []
         for members in fill_sequences(np.array([(piece.length, 1, piece.loss_tokens) for piece in pool]), limits):
             offset = 0
@@ -151,9 +194,9 @@ def _pack(examples: Iterable[tuple], limits: Limits) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({name: pa.array(values, types.get(name, pa.int64())) for name, values in columns})
 
 
-def _cut(example_id: int, ids: bytes, mask: bytes | None, limits: Limits) -> Iterator[_Piece]:
+def _cut(part: _Part, limits: Limits) -> Iterator[_Piece]:
     """The fewest consecutive pieces that each fit an empty sequence."""
-    width = ID_TYPE.itemsize
+    ids, mask, width = part.ids, part.loss_mask, ID_TYPE.itemsize
     total, start = len(ids) // width, 0
     while start < total:
         length = min(limits.tokens, total - start)
@@ -161,5 +204,6 @@ def _cut(example_id: int, ids: bytes, mask: bytes | None, limits: Limits) -> Ite
         if len(bearing) > limits.loss_tokens:
             length = int(bearing[limits.loss_tokens])
         end, loss = start + length, min(len(bearing), limits.loss_tokens)
-        yield _Piece(example_id, total, start, length, loss, ids[width * start : width * end], mask and mask[start:end])
+        content = ids[width * start : width * end], mask and mask[start:end]
+        yield _Piece(part.example_id, part.example_tokens or total, part.start + start, length, loss, *content)
         start = end

@@ -11,7 +11,7 @@ from tickmart.llm.exact_dedup import deduplicate_files
 from tickmart.llm.jaccard_join import Similarity, similar_components
 from tickmart.llm.line_dedup import deduplicate_lines
 from tickmart.llm.lm_scoring import train_language_model
-from tickmart.llm.packing import pack_documents
+from tickmart.llm.packing import Limits, pack_conversations, pack_documents
 from tickmart.llm.quality import classify_quality, train_quality_model
 from tickmart.llm.sharding import assign_shards
 from tickmart.llm.steps import whole_text
@@ -22,6 +22,7 @@ from tickmart.sources.dataset import table_path
 
 SHARDS = 40
 TOXIC_SCORE = 0.3
+CONVERSATION_LIMITS = Limits(tokens=2048, segments=16, loss_tokens=1536)
 
 
 def word_encoder(folder: str | None = None) -> Encoder:
@@ -73,6 +74,20 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each conversation lies in sequences of 2,048 tokens, 16 segments and 1,536 assistant tokens."""
+    return pack_conversations(load(spark, data_dir, "conversations"), word_encoder(), CONVERSATION_LIMITS).select(
+        F.col("example_id").alias("conv_id"),
+        "start",
+        "length",
+        "loss_tokens",
+        F.crc32("ids").alias("ids_crc32"),
+        F.col("example_tokens").alias("conv_tokens"),
+        "sequence_id",
+        "offset",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of well-rated text, and whether its language accepts that."""
     docs = load(spark, data_dir, "documents")
