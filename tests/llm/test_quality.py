@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_DOCS, documents, odd_documents, prose, words_of
+from tests.llm.corpora import ODD_DOCS, documents, edited, odd_documents, prose, words_of
 from tests.support import assert_rows, frame
 from tickmart.llm.corpus import load
 from tickmart.llm.kneser_ney import modified_discounts, train_kneser_ney
@@ -77,6 +77,25 @@ def test_held_out_clean_documents_stay_and_junk_goes(spark, sample_dir):
     assert len(by_language) == 4 and all(abs(np.mean(kept) - 0.7) < 0.02 for kept in by_language.values())
 
 
+@pytest.mark.parametrize(("edits", "copy_is_trusted"), [(0, False), (0, True), (1, False)])
+def test_a_mass_of_copies_neither_costs_clean_documents_nor_lets_junk_in(spark, edits, copy_is_trusted):
+    def corpus(texts):
+        return documents(spark, enumerate(texts)).withColumn("lang", F.lit("en"))
+
+    chance = random.Random(6)
+    clean = [prose(chance, 150) for _ in range(600)]
+    # Junk that is made up for the test.
+    junk = [" ".join(f"#{chance.getrandbits(40):x}#" for _ in range(150)) for _ in range(20)]
+    labels = frame(spark, "doc_id bigint, quality int", [(number, 1) for number in range(500)])
+    model = train_quality_model(corpus(clean), labels)
+    alone = classify_quality(corpus(clean), model).orderBy("perplexity").collect()
+    original = clean[alone[0 if copy_is_trusted else 400].doc_id]
+    copies = [edited(chance, original, edits) for _ in range(400)]
+    verdicts = classify_quality(corpus(clean + junk + copies), model)
+    accepted = [row.accepted for row in verdicts.orderBy("doc_id").collect()]
+    assert np.mean(accepted[:600]) > 0.97 and not any(accepted[600:620]) and all(accepted[620:])
+
+
 def test_odd_rows(spark):
     ratings = [(1, 1), (7, 1), (7, 1), (-9, 1), (4, None), (None, 1), (99, 1)]
     docs, labels = odd_documents(spark), frame(spark, "doc_id bigint, quality int", ratings)

@@ -1,53 +1,65 @@
 """A quality filter: how surprising a document is to an n-gram model of trusted text, for its language."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.llm.kneser_ney import KneserNeyModel, train_kneser_ney
-from tickmart.llm.steps import identified, labelled_sample, workspace
+from tickmart.llm.steps import labelled_sample, texts, workspace
 from tickmart.operators.joins import salted_join
 from tickmart.sources.scratch import materialize
 
 MAX_TRUSTED_DOCS = 10_000
 QUANTILE = 0.75
 MARGIN = 3.0
+TRUSTED_QUANTILE = 0.99
 
 # Quantiles are exact on log perplexities of this precision, which bounds a language's histogram.
 _DECIMALS = 3
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, max_trusted_docs: int = MAX_TRUSTED_DOCS) -> KneserNeyModel:
+class QualityModel(NamedTuple):
+    """The ``ngrams`` of a sample of the trusted documents, and the ids of all that are ``trusted``."""
+
+    ngrams: KneserNeyModel
+    trusted: DataFrame
+
+
+def train_quality_model(docs: DataFrame, labels: DataFrame, max_trusted_docs: int = MAX_TRUSTED_DOCS) -> QualityModel:
     """Train on a hash sample of at most ``max_trusted_docs`` documents whose label has ``quality`` 1.
 
     A model finds its own training text very likely. The sample is thus also at most a quarter of
     ``docs``, which leaves the upper quantiles to text that the model has not seen.
     """
-    trusted = labels.where(F.col("quality") == 1).select("doc_id")
-    return train_kneser_ney(materialize(labelled_sample(docs, trusted, min(max_trusted_docs, docs.count() // 4))))
+    trusted = labels.where(F.col("quality") == 1).select("doc_id").distinct()
+    sample = labelled_sample(docs, trusted, min(max_trusted_docs, docs.count() // 4))
+    return QualityModel(train_kneser_ney(materialize(sample)), trusted)
 
 
 def classify_quality(
-    docs: DataFrame, model: KneserNeyModel, quantile: float = QUANTILE, margin: float = MARGIN
+    docs: DataFrame, model: QualityModel, quantile: float = QUANTILE, margin: float = MARGIN
 ) -> DataFrame:
     """Per ``doc_id``: ``lang``, ``n_tokens``, ``perplexity``, the language's ``max_perplexity``, and ``accepted``.
 
-    The limit comes from two quantiles of the log perplexity over all documents of the language: it
-    lies beyond ``quantile`` by ``margin`` times the distance from the median to there. With a margin
-    of 0 a fixed share is rejected; the default spares the clean documents however few are junk.
+    The limit comes from two quantiles of the log perplexity over all distinct texts of the language: it
+    lies beyond ``quantile`` by ``margin`` times the distance from the median to there. It is at
+    least the ``TRUSTED_QUANTILE`` of the trusted texts, which spares clean documents even if near copies
+    draw the two quantiles together. With a margin of 0, simply the share ``quantile`` of the documents stays.
 
     A document at the limit is accepted, so ties share their fate. A null language is a language of its
     own, and a null or empty text is a lone end token. Rows that share a ``doc_id`` are pooled under their
     smallest language, rows without one are left out, and other columns are ignored.
     """
-    languages = identified(docs).groupBy("doc_id").agg(F.min("lang").alias("lang"))
-    log_perplexity = F.round(-F.col("log_probability") / F.col("n_tokens"), _DECIMALS).alias("log_perplexity")
+    # As a join key, an array is equal to itself even if it holds a null.
+    language, content = F.array(F.min("lang")).alias("language"), F.min(F.xxhash64("text")).alias("content")
+    described = texts(docs, "lang").groupBy("doc_id").agg(language, content)
+    described = described.join(model.trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    log_perplexity = F.round(-F.col("log_probability") / F.col("n_tokens"), _DECIMALS)
     with workspace(docs.sparkSession) as keep:
-        scored = model.log_probabilities(docs).join(languages, "doc_id")
-        # As a join key, an array is equal to itself even if it holds a null.
-        scored = keep(scored.select("doc_id", F.array("lang").alias("language"), "n_tokens", log_perplexity))
-        marks = F.percentile("log_perplexity", [0.5, quantile])
-        limit = marks[1] + margin * (marks[1] - marks[0])
-        limits = keep(scored.groupBy("language").agg(limit.alias("limit"), F.count("*").alias("docs")))
+        scored = model.ngrams.log_probabilities(docs).join(described, "doc_id")
+        scored = keep(scored.withColumn("log_perplexity", log_perplexity).drop("log_probability"))
+        limits = keep(_limits(scored, quantile, margin))
     return salted_join(scored, limits, "language", size="docs", spread_by="doc_id").select(
         "doc_id",
         F.col("language")[0].alias("lang"),
@@ -56,3 +68,15 @@ def classify_quality(
         F.exp("limit").alias("max_perplexity"),
         (F.col("log_perplexity") <= F.col("limit")).alias("accepted"),
     )
+
+
+def _limits(scored: DataFrame, quantile: float, margin: float) -> DataFrame:
+    """Per ``language``: the ``limit`` of the log perplexity, and the number of ``docs``."""
+    distinct_texts = scored.groupBy("language", "content").agg(
+        F.min("log_perplexity").alias("value"), F.max("trusted").alias("trusted"), F.count("*").alias("docs")
+    )
+    marks = F.percentile("value", [0.5, quantile])
+    fence = marks[1] + margin * (marks[1] - marks[0])
+    floor = F.percentile(F.when(F.col("trusted"), F.col("value")), TRUSTED_QUANTILE)
+    limit = F.greatest(fence, floor) if margin else F.percentile("value", quantile, F.col("docs"))
+    return distinct_texts.groupBy("language").agg(limit.alias("limit"), F.sum("docs").alias("docs"))
