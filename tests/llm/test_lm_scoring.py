@@ -44,6 +44,14 @@ def test_joined_counts_are_exact_and_context_helps_on_held_out_text(spark):
     assert 0.1 < min(gains) and np.mean(gains) < log10(2)
 
 
+def test_words_outside_the_head_may_be_in_every_scored_text(spark):
+    too_long_for_the_head = "x" * 200
+    training = [(1, f"a a a b b rare {too_long_for_the_head}")]
+    rows = [(number, f"rare a {too_long_for_the_head} unseen rare") for number in range(2000)]
+    scores = train_language_model(documents(spark, training), Settings(head_words=2)).score(documents(spark, rows))
+    assert_rows(scores.select(*BASE), list(brute_force(rows, training)))
+
+
 def test_odd_rows(spark):
     scores = train_language_model(odd_documents(spark)).score(odd_documents(spark))
     assert_rows(scores.select(*BASE), list(brute_force(ODD_DOCS, ODD_DOCS)))

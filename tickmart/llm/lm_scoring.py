@@ -22,6 +22,7 @@ from tickmart.llm.log_bilinear import LogBilinear
 from tickmart.llm.steps import VECTOR_SCHEMA, sum_vectors, texts, vector_parts, workspace
 from tickmart.llm.vocabulary import is_vocabulary_word, most_frequent, word_counts
 from tickmart.llm.words import Words, text_slices
+from tickmart.operators.joins import salted_join
 from tickmart.sources.scratch import materialize
 
 SLICE_BYTES = 4 * 2**20
@@ -73,17 +74,10 @@ class LanguageModel:
         with workspace(spark) as keep:
             scored = texts(docs).mapInArrow(score_head, _PARTIAL_SCHEMA)
             partial = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-            # Frequent words are all in the head, so no word of the training text is a hot key here.
-            tails = (
-                partial.select("row", F.explode("tail").alias("word"))
-                .join(self.counts, "word")
-                .groupBy("row")
-                .agg(F.count("*").alias("tail_known"), F.sum(F.log10(F.col("count") + 1)).alias("tail_log_counts"))
-            )
             per_token = log10(self.train_tokens + self.distinct_tokens + 1)
             base = F.col("log_counts") + F.zeroifnull("tail_log_counts") - F.col("n_tokens") * per_token
             return keep(
-                partial.join(tails, "row", "left").select(
+                partial.join(self._tail_sums(partial), "row", "left").select(
                     "doc_id",
                     "n_tokens",
                     (F.col("n_known") + F.zeroifnull("tail_known")).alias("n_known"),
@@ -92,6 +86,16 @@ class LanguageModel:
                 )
             )
 
+    def _tail_sums(self, partial: DataFrame) -> DataFrame:
+        """Per ``row``, the sums over its known words outside the head, however often the scored text has them."""
+        asked = partial.select("row", F.explode("tail").alias("word"))
+        known = materialize(asked.groupBy("word").agg(F.count("*").alias("uses")).join(self.counts, "word"))
+        return (
+            salted_join(asked, known, "word", size="uses", spread_by="row")
+            .groupBy("row")
+            .agg(F.count("*").alias("tail_known"), F.sum(F.log10(F.col("count") + 1)).alias("tail_log_counts"))
+        )
+
 
 def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Count and learn from every token of ``docs``. The model's table lives in the caller's scratch scope."""
