@@ -58,6 +58,16 @@ def test_new_tables_are_readable_and_empty(spark, tmp_path):
     assert all(rows.isEmpty() for rows in (store.trades(), store.price_targets.read(), store.recommendations.read()))
 
 
+def test_a_restart_is_refused_while_the_clock_is_behind_the_stored_ticks(spark, settings, tmp_path, monkeypatch):
+    run_collector(spark, settings)
+    land(tmp_path / "frames", "feed_frames", [frame_row(2, "BOLT")])
+    with monkeypatch.context() as slow_clock, pytest.raises(RuntimeError, match="clock is behind"):
+        slow_clock.setattr("tickmart.ingest.raw_store.time_ns", lambda: time.time_ns() - 3600 * 10**9)
+        run_collector(spark, settings)
+    run_collector(spark, settings)
+    assert_rows(RawStore(spark, settings.raw_root).trades().select("symbol"), [("ACME",), ("BOLT",)])
+
+
 def test_registered_trades_and_a_follower_see_what_is_stored_later(spark, settings, tmp_path):
     store, bars = RawStore(spark, settings.raw_root), LiveBars(spark, str(tmp_path / "bars"))
     register_raw_tables(store, "early")

@@ -1,5 +1,7 @@
 """The append-only raw tables that ingestion fills and the warehouse reads."""
 
+from time import time_ns
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from tickmart.ingest.frames import QUARANTINE_SCHEMA, TICK_SCHEMA, rejected_fram
 from tickmart.session import configure
 from tickmart.sources import files
 from tickmart.sources.schemas import SCHEMAS
-from tickmart.sources.sinks import append_stream
+from tickmart.sources.sinks import append_stream, has_started
 from tickmart.sources.table import Table
 
 BATCH_INTERVAL_SECONDS = 2.0
@@ -54,7 +56,10 @@ class RawStore:
 
         A start continues where the last one ended, however it ended, and each tick is stored once. All
         ticks of a batch get its time as ``stored_at``; batches become visible whole and in that order.
+        Builds rely on that order, so a start is refused while the clock is behind the newest stored tick.
         """
+        if has_started(self.spark, self.trades_path) and not self._streamed_after(time_ns() // 1000).isEmpty():
+            raise RuntimeError(f"the clock is behind the ticks in {self.trades_path}: builds would miss new ones")
         files.make_folder(self.spark, self.trades_path)
         ticks = valid_ticks(_numbered(frames), "batch_no")
         if watched is not None:
