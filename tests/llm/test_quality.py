@@ -96,6 +96,31 @@ def test_a_mass_of_copies_neither_costs_clean_documents_nor_lets_junk_in(spark,
     assert np.mean(accepted[:600]) > 0.97 and not any(accepted[600:620]) and all(accepted[620:])
 
 
+@pytest.mark.parametrize(
+    ("flood", "trusted"),
+    [
+        ("distinct junk", range(500)),
+        ("distinct junk", range(120)),
+        ("near copies of junk", range(500)),
+        ("near copies of clean text", [*range(500), *range(620, 930)]),
+    ],
+)
+def test_a_third_of_the_rows_cannot_lift_the_limit(spark, flood, trusted):
+    chance = random.Random(6)
+    clean = [prose(chance, 150) for _ in range(600)]
+    # Junk that is made up for the test.
+    junk = [" ".join(f"#{chance.getrandbits(40):x}#" for _ in range(150)) for _ in range(330)]
+    original = junk[0] if "junk" in flood else clean[0]
+    added = junk[20:] if flood == "distinct junk" else [edited(chance, original, 1) for _ in range(310)]
+    docs = documents(spark, enumerate(clean + junk[:20] + added)).withColumn("lang", F.lit("en"))
+    labels = frame(spark, "doc_id bigint, quality int", [(number, 1) for number in trusted])
+    verdicts = classify_quality(docs, train_quality_model(docs, labels)).orderBy("doc_id").collect()
+    accepted = [row.accepted for row in verdicts]
+    assert np.mean(accepted[:600]) > 0.97 and not any(accepted[600:620])
+    assert set(accepted[620:]) == {"junk" not in flood}
+    assert verdicts[0].max_perplexity < 1.5 * max(row.perplexity for row in verdicts[:600])
+
+
 def test_odd_rows(spark):
     ratings = [(1, 1), (7, 1), (7, 1), (-9, 1), (4, None), (None, 1), (99, 1)]
     docs, labels = odd_documents(spark), frame(spark, "doc_id bigint, quality int", ratings)

@@ -1,12 +1,19 @@
 """A quality filter: how surprising a document is to an n-gram model of trusted text, for its language."""
 
+from collections.abc import Iterator
+from functools import reduce
+from math import log2
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.llm import arrays
 from tickmart.llm.kneser_ney import KneserNeyModel, train_kneser_ney
 from tickmart.llm.steps import labelled_sample, texts, workspace
+from tickmart.llm.words import Words, text_slices
 from tickmart.operators.joins import salted_join
 from tickmart.sources.scratch import materialize
 
@@ -14,27 +21,34 @@ MAX_TRUSTED_DOCS = 10_000
 QUANTILE = 0.75
 MARGIN = 3.0
 TRUSTED_QUANTILE = 0.99
+# Fewer unseen trusted texts than this say too little about a language's spread to bound its limit.
+MIN_UNSEEN_TEXTS = 5
 
 # Quantiles are exact on log perplexities of this precision, which bounds a language's histogram.
 _DECIMALS = 3
+_SHINGLE_WORDS = 3
 
 
 class QualityModel(NamedTuple):
-    """The ``ngrams`` of a sample of the trusted documents, and the ids of all that are ``trusted``."""
+    """The ``ngrams`` of a sample of trusted documents, all ``trusted`` ids, and the fingerprints ``seen`` in it."""
 
     ngrams: KneserNeyModel
     trusted: DataFrame
+    seen: DataFrame
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_trusted_docs: int = MAX_TRUSTED_DOCS) -> QualityModel:
     """Train on a hash sample of at most ``max_trusted_docs`` documents whose label has ``quality`` 1.
 
     A model finds its own training text very likely. The sample is thus also at most a quarter of
-    ``docs``, which leaves the upper quantiles to text that the model has not seen.
+    ``docs`` and three quarters of the trusted ones, which leaves the limits to text that it has not seen.
     """
     trusted = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    sample = labelled_sample(docs, trusted, min(max_trusted_docs, docs.count() // 4))
-    return QualityModel(train_kneser_ney(materialize(sample)), trusted)
+    present = trusted.join(docs.select("doc_id"), "doc_id", "left_semi").count()
+    size = min(max_trusted_docs, docs.count() // 4, present - present // 4)
+    sample = materialize(labelled_sample(docs, trusted, size))
+    seen = materialize(_fingerprinted(sample).select("fingerprint").distinct())
+    return QualityModel(train_kneser_ney(sample), trusted, seen)
 
 
 def classify_quality(
@@ -42,24 +56,27 @@ def classify_quality(
 ) -> DataFrame:
     """Per ``doc_id``: ``lang``, ``n_tokens``, ``perplexity``, the language's ``max_perplexity``, and ``accepted``.
 
-    The limit comes from two quantiles of the log perplexity over all distinct texts of the language: it
-    lies beyond ``quantile`` by ``margin`` times the distance from the median to there. It is at
-    least the ``TRUSTED_QUANTILE`` of the trusted texts, which spares clean documents even if near copies
-    draw the two quantiles together. With a margin of 0, simply the share ``quantile`` of the documents stays.
+    The limit is the ``TRUSTED_QUANTILE`` of the log perplexity over the language's trusted texts in ``docs``
+    that the model has not seen, so no amount of other text can move it. Copies and near copies count once.
+
+    With too few such texts to show that quantile, they only bound the limit from both sides, and with fewer
+    than ``MIN_UNSEEN_TEXTS`` only from below. Within the bounds it comes from all texts of the language: it
+    lies beyond ``quantile`` by ``margin`` times the distance from the median to there. With a margin of 0,
+    simply the share ``quantile`` of the documents stays.
 
     A document at the limit is accepted, so ties share their fate. A null language is a language of its
     own, and a null or empty text is a lone end token. Rows that share a ``doc_id`` are pooled under their
     smallest language, rows without one are left out, and other columns are ignored.
     """
     # As a join key, an array is equal to itself even if it holds a null.
-    language, content = F.array(F.min("lang")).alias("language"), F.min(F.xxhash64("text")).alias("content")
-    described = texts(docs, "lang").groupBy("doc_id").agg(language, content)
+    language, fingerprint = F.array(F.min("lang")).alias("language"), F.min("fingerprint").alias("fingerprint")
+    described = _fingerprinted(texts(docs, "lang")).groupBy("doc_id").agg(language, fingerprint)
     described = described.join(model.trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
     log_perplexity = F.round(-F.col("log_probability") / F.col("n_tokens"), _DECIMALS)
     with workspace(docs.sparkSession) as keep:
         scored = model.ngrams.log_probabilities(docs).join(described, "doc_id")
         scored = keep(scored.withColumn("log_perplexity", log_perplexity).drop("log_probability"))
-        limits = keep(_limits(scored, quantile, margin))
+        limits = keep(_limits(scored, model.seen, quantile, margin))
     return salted_join(scored, limits, "language", size="docs", spread_by="doc_id").select(
         "doc_id",
         F.col("language")[0].alias("lang"),
@@ -70,13 +87,37 @@ def classify_quality(
     )
 
 
-def _limits(scored: DataFrame, quantile: float, margin: float) -> DataFrame:
+def _fingerprinted(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` with a ``fingerprint`` of its least and greatest shingle hash, which most near copies share."""
+
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = Words(batch["text"])
+            histories = words.histories(words.hashes(), _SHINGLE_WORDS, 0)
+            shingles = reduce(lambda hashes, row: arrays.mix(hashes + row), histories, np.uint64(1))
+            starts = arrays.offsets_of(words.counts + 1)[:-1]
+            both = arrays.mix(np.minimum.reduceat(shingles, starts)) + np.maximum.reduceat(shingles, starts)
+            yield batch.drop_columns("text").append_column("fingerprint", both.view(np.int64))
+
+    return rows.mapInArrow(fingerprint, rows.drop("text").schema.add("fingerprint", "long"))
+
+
+def _limits(scored: DataFrame, seen: DataFrame, quantile: float, margin: float) -> DataFrame:
     """Per ``language``: the ``limit`` of the log perplexity, and the number of ``docs``."""
-    distinct_texts = scored.groupBy("language", "content").agg(
-        F.min("log_perplexity").alias("value"), F.max("trusted").alias("trusted"), F.count("*").alias("docs")
+    value = F.col("log_perplexity")
+    if not margin:
+        return scored.groupBy("language").agg(F.percentile(value, quantile).alias("limit"), F.count("*").alias("docs"))
+    distinct_texts = scored.groupBy("language", "fingerprint").agg(
+        F.max(value).alias("value"), F.max(F.when(F.col("trusted"), value)).alias("trusted"), F.count("*").alias("docs")
     )
+    distinct_texts = distinct_texts.join(seen.withColumn("seen", F.lit(True)), "fingerprint", "left")
     marks = F.percentile("value", [0.5, quantile])
     fence = marks[1] + margin * (marks[1] - marks[0])
-    floor = F.percentile(F.when(F.col("trusted"), F.col("value")), TRUSTED_QUANTILE)
-    limit = F.greatest(fence, floor) if margin else F.percentile("value", quantile, F.col("docs"))
+
+    unseen = F.when(F.isnull("seen"), F.col("trusted"))
+    count, median, floor = F.count(unseen), F.median(unseen), F.percentile(unseen, TRUSTED_QUANTILE)
+    # The highest of a few texts falls short of the quantile. Each halving of the tail is taken to go equally far.
+    stretch = F.greatest(F.lit(1), log2(0.5 / (1 - TRUSTED_QUANTILE)) / F.log2((count + 1) / 2))
+    ceiling = F.when(count >= MIN_UNSEEN_TEXTS, median + stretch * (floor - median))
+    limit = F.greatest(floor, F.least(fence, ceiling))
     return distinct_texts.groupBy("language").agg(limit.alias("limit"), F.sum("docs").alias("docs"))
