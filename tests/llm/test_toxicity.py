@@ -36,6 +36,19 @@ def test_both_class_models_are_normalised_after_every_context(model):
         assert np.exp(models.log_probabilities(context << 32 | symbols)).sum(axis=1) == pytest.approx(1, abs=1e-4)
 
 
+def test_rare_words_and_pairs_count_by_their_evidence_in_a_large_vocabulary(spark, forum):
+    chance, filler = random.Random(3), [f"filler{number}" for number in range(140_000)]
+    # Made-up posts: invented insults in one, two and three toxic ones, and a word pair whose order tells.
+    rare = ["blorp", "zib", "Zib", "quux", "Quux", "QUUX", "sod off", "Sod off", "off sod", "Off sod"]
+    added = [f"w1 {phrase} w2" for phrase in rare] + [" ".join(chance.sample(filler, len(filler))) for _ in range(4)]
+    docs = documents(spark, forum[0] + list(enumerate(added, 1000)))
+    labels = frame(spark, LABELS, forum[1] + [(1000 + number, int(number < 8)) for number in range(len(added))])
+    probes = [f"w1 {phrase} w2" for phrase in ("unheard", "blorp", "zib", "quux", "off sod", "sod off")]
+    scores = train_toxicity_model(docs, labels).score(documents(spark, enumerate(probes))).orderBy("doc_id").collect()
+    steps = np.diff([row.toxic - row.ordinary for row in scores])
+    assert 0.001 < steps[0] < steps[1] < steps[2] and steps[4] > 0.001
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     labels = frame(spark, LABELS, [(1, 0), (4, 0), (7, 1), (7, 1), (8, 0), (6, None), (None, 1), (99, 1)])

@@ -1,20 +1,22 @@
 """Toxicity scores from two class-conditional Kneser-Ney bigram models.
 
 Both models discount the same pooled counts, and each takes its class's share of every count. An
-expression has a share of its own only if its documents give evidence for one. A rare or even-handed
-bigram backs off to the share of its last word, and such a word to the shared counts, so it is equally
-likely in both models and adds no noise to the comparison.
+expression's own share is interpolated with its backoff, and weighs more the more evidence its documents
+give for it. A bigram backs off to the share of its last word, and a word to the shared counts. So a rare
+expression gives a weak signal, and an even-handed one is about equally likely in both models.
 
-The models are bounded and broadcast, and scoring is a single pass without a shuffle.
+The models hold every word and bigram of the labelled sample, whose size bounds them. They are broadcast,
+and scoring is a single pass without a shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +24,12 @@ from pyspark.sql import functions as F
 from tickmart.llm import arrays
 from tickmart.llm.kneser_ney import modified_discounts, smoothed_unigram
 from tickmart.llm.steps import labelled_sample, texts, workspace
-from tickmart.llm.vocabulary import is_vocabulary_word, most_frequent, word_counts
+from tickmart.llm.vocabulary import is_vocabulary_word, word_counts
 from tickmart.llm.words import ALPHANUMERIC, Words, text_slices
 from tickmart.sources.scratch import materialize
 
 MAX_LABELLED_DOCS = 20_000
-MAX_WORDS = 2**17
-MAX_BIGRAMS = 2**19
-# The likelihood-ratio statistic that chance exceeds once in a thousand times.
+# Twice the log likelihood ratio at which an expression's own shares weigh as much as its backoff.
 EVIDENCE = 10.83
 CALIBRATION_FOLDS = 4
 SLICE_BYTES = 4 * 2**20
@@ -38,21 +38,46 @@ _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 # A bigram is its context and word in one integer. A negative context stands for the word by itself.
 _WORD_BITS = 32
 _WORD_MASK = 2**_WORD_BITS - 1
+# Expressions are fetched and worked on in parts, which keeps the temporary arrays small.
+_FETCH_TOKENS = 2**19
+_BLOCK_EXPRESSIONS = 2**16
 _TALLIES = [f"{label}_{fold}" for label in ("ordinary", "toxic") for fold in range(CALIBRATION_FOLDS)]
 
 
 class ClassModels(NamedTuple):
-    """Interpolated bigram models. Each array has a row for the ordinary class and one for the toxic."""
+    """Interpolated models of the sorted ``bigrams``. The other arrays have an ordinary row and a toxic one."""
 
-    bigrams: pd.Index
+    bigrams: np.ndarray
     own: np.ndarray
     backoff: np.ndarray
     unigram: np.ndarray
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For both classes, the natural log probability of each bigram's word after its context."""
-        lower = self.backoff.take(grams >> _WORD_BITS, axis=1) * self.unigram.take(grams & _WORD_MASK, axis=1)
-        return np.log(self.own.take(self.bigrams.get_indexer(grams), axis=1) + lower)
+        grams, number = np.unique(grams, return_inverse=True)
+        probability = self.backoff.take(grams >> _WORD_BITS, axis=1) * self.unigram.take(grams & _WORD_MASK, axis=1)
+        if len(self.bigrams):
+            place = np.minimum(np.searchsorted(self.bigrams, grams), len(self.bigrams) - 1)
+            probability += self.own.take(place, axis=1) * (self.bigrams[place] == grams)
+        return np.log(probability).take(number, axis=1)
+
+    def __reduce__(self) -> tuple:
+        """Every executor keeps a broadcast on its disk, so the arrays travel compressed, byte position by position."""
+        packed = []
+        for table in self:
+            planes = table.ravel().view(np.uint8).reshape(-1, table.itemsize).T
+            packed.append((table.shape, table.dtype, [zstandard.compress(plane.tobytes(), 1) for plane in planes]))
+        return _unpack_models, (packed,)
+
+
+def _unpack_models(packed: list[tuple]) -> ClassModels:
+    tables = []
+    for shape, dtype, planes in packed:
+        tables.append(np.empty(shape, dtype))
+        data = tables[-1].ravel().view(np.uint8)
+        for position, plane in enumerate(planes):
+            data[position :: len(planes)] = np.frombuffer(zstandard.decompress(plane), np.uint8)
+    return ClassModels(*tables)
 
 
 @dataclass(frozen=True)
@@ -88,61 +113,78 @@ def train_toxicity_model(
     with workspace(spark):
         distinct = labelled_sample(docs, usable, max_labelled_docs).drop("doc_id").distinct()
         sample = materialize(distinct.withColumn("fold", F.pmod(F.hash("text"), CALIBRATION_FOLDS)))
-        repeated = materialize(word_counts(sample, ALPHANUMERIC).where(is_vocabulary_word(min_count=2)))
-        words = most_frequent(repeated, MAX_WORDS)
+        words = word_counts(sample, ALPHANUMERIC).where(is_vocabulary_word(min_count=1)).toArrow().sort_by("word")
         vocabulary = spark.sparkContext.broadcast(words["word"].combine_chunks())
         counts = _PooledCounts(materialize(_count_expressions(sample, vocabulary)), len(words) + _FIRST_WORD)
-        unseen = []
+        differences, answers = [], []
         for fold in range(CALIBRATION_FOLDS):
-            without = spark.sparkContext.broadcast(counts.class_models(np.arange(CALIBRATION_FOLDS) != fold))
-            unseen.append(_log_likelihoods(sample.where(F.col("fold") == fold), vocabulary, without).toArrow())
-            without.unpersist()
-    scores = pa.concat_tables(unseen)
-    curve = _fit_curve(scores["toxic"].to_numpy() - scores["ordinary"].to_numpy(), scores["label"].to_numpy())
-    models = spark.sparkContext.broadcast(counts.class_models(np.ones(CALIBRATION_FOLDS, bool)))
-    return ToxicityModel(vocabulary, models, *curve)
+            # A fold's text is smaller than the models, so it is fetched instead of broadcasting them.
+            batches = text_slices(sample.where(F.col("fold") == fold).toArrow().to_batches())
+            # Arrow holds on to the memory that it has freed, and the models' arrays cannot use that.
+            pa.default_memory_pool().release_unused()
+            for scores in _scored(batches, vocabulary.value, counts.class_models(np.arange(CALIBRATION_FOLDS) != fold)):
+                differences.extend(scores["toxic"].to_numpy() - scores["ordinary"].to_numpy())
+                answers.extend(scores["label"].to_numpy())
+    curve = _fit_curve(np.array(differences), np.array(answers))
+    models = counts.class_models(np.ones(CALIBRATION_FOLDS, bool))
+    del counts
+    return ToxicityModel(vocabulary, spark.sparkContext.broadcast(models), *curve)
 
 
 class _PooledCounts:
-    """The Kneser-Ney counts of both classes together, and the documents per class and fold behind them.
-
-    Bigrams beyond the ``MAX_BIGRAMS`` most frequent hand their whole count to the backoff.
-    """
+    """The Kneser-Ney counts of both classes together, and the documents per class and fold behind them."""
 
     def __init__(self, expressions: DataFrame, symbols: int):
         gram, count = F.col("gram"), F.col("count")
         bigrams, words = expressions.where(gram >= 0), expressions.where(gram < 0).toArrow()
-        kept = most_frequent(bigrams, MAX_BIGRAMS)
         endings = bigrams.groupBy(gram.bitwiseAND(_WORD_MASK).alias("word")).count().toArrow()
         counts_of_counts = np.array(bigrams.agg(*(F.count_if(count == times) for times in range(1, 5))).first())
 
         word = words["gram"].to_numpy() & _WORD_MASK
         self._word_docs = np.zeros((2, CALIBRATION_FOLDS, symbols), np.int32)
         self._word_docs[:, :, word] = self._documents(words)
-        self._grams, self._gram_docs = kept["gram"].to_numpy(), self._documents(kept)
-        frequencies = kept["count"].to_numpy()
-        self._discounted = frequencies - modified_discounts(counts_of_counts)[np.minimum(frequencies, 3)]
         # Every token is the context of one other, so a word's count is also its total as a context.
-        totals = np.maximum(np.bincount(word, words["count"].to_numpy(), symbols), 1)
-        self._left_over = totals - np.bincount(self._grams >> _WORD_BITS, self._discounted, symbols)
+        totals = np.maximum(np.bincount(word, words["count"].to_numpy(), symbols), 1).astype(np.int64)
+        size, filled = bigrams.count(), 0
+        self._grams, self._discounted = np.empty(size, np.int64), np.empty(size, np.float32)
+        self._gram_docs = np.empty((2, CALIBRATION_FOLDS, size), np.min_scalar_type(self._word_docs.max()))
+        self._left_over = totals.astype(np.float64)
+        for contexts in arrays.chunks(totals, _FETCH_TOKENS):
+            part = bigrams.where(F.shiftright(gram, _WORD_BITS).between(contexts.start, contexts.stop - 1))
+            part = part.toArrow().sort_by("gram")
+            rows, frequencies = slice(filled, filled + len(part)), part["count"].to_numpy()
+            self._grams[rows], self._gram_docs[:, :, rows] = part["gram"].to_numpy(), self._documents(part)
+            self._discounted[rows] = frequencies - modified_discounts(counts_of_counts)[np.minimum(frequencies, 3)]
+            self._left_over -= np.bincount(self._grams[rows] >> _WORD_BITS, self._discounted[rows], symbols)
+            filled = rows.stop
         continuations = np.bincount(endings["word"].to_numpy(), endings["count"].to_numpy(), symbols).astype(np.int64)
         discounts = modified_discounts(np.bincount(continuations, minlength=5)[1:5])
         self._unigram = smoothed_unigram(continuations, discounts)
 
     def class_models(self, folds: np.ndarray) -> ClassModels:
         """The two normalised models, by the labels of the chosen folds."""
-        context, word = self._grams >> _WORD_BITS, self._grams & _WORD_MASK
-        word_docs, gram_docs = self._word_docs[:, folds].sum(axis=1), self._gram_docs[:, folds].sum(axis=1)
+        word_docs = self._word_docs[:, folds].sum(axis=1)
         all_docs = word_docs[:, [_BOUNDARY]]
         prior = (all_docs + 1) / (all_docs.sum() + 2)
-        word_shares = _shares(word_docs, prior, _differs(word_docs, prior) & all_docs.all())
-        telling = _differs(gram_docs, word_shares[:, word]) & _differs(gram_docs, word_shares[:, context])
-        own = self._discounted * _shares(gram_docs, word_shares[:, word], telling & all_docs.all())
-        backoff, unigram = self._left_over * prior, self._unigram * word_shares
-        totals = backoff + np.stack([np.bincount(context, row, len(self._unigram)) for row in own])
-        own = np.pad(own / totals[:, context], ((0, 0), (0, 1)))
-        tables = own, backoff / totals, unigram / unigram.sum(axis=1, keepdims=True)
-        return ClassModels(pd.Index(self._grams), *(table.astype(np.float32) for table in tables))
+        parts = (word_docs[:, block] for block in _blocks(len(self._unigram)))
+        word_shares = np.hstack([_shares(docs, prior, _own_weight(docs, prior) * all_docs.all()) for docs in parts])
+        own = np.empty((2, len(self._grams)), np.float32)
+        unigram = self._unigram * word_shares
+        # A class's share of the backoff is its share of the unigrams, so a word tells as much in an unseen bigram.
+        backoff = self._left_over * unigram.sum(axis=1, keepdims=True)
+        totals = backoff.copy()
+        blocks = _blocks(len(self._grams))
+        for block in blocks:
+            context, word = self._grams[block] >> _WORD_BITS, self._grams[block] & _WORD_MASK
+            docs = self._gram_docs[:, folds, block].sum(axis=1, dtype=np.int64)
+            weight = np.minimum(_own_weight(docs, word_shares[:, word]), _own_weight(docs, word_shares[:, context]))
+            own[:, block] = self._discounted[block] * _shares(docs, word_shares[:, word], weight * all_docs.all())
+            for total, row in zip(totals, own[:, block].astype(np.float64), strict=True):
+                np.add.at(total, context, row)
+        for block in blocks:
+            own[:, block] /= totals[:, self._grams[block] >> _WORD_BITS]
+        tables = backoff / totals, unigram / unigram.sum(axis=1, keepdims=True)
+        return ClassModels(self._grams, own, *(table.astype(np.float32) for table in tables))
 
     @staticmethod
     def _documents(table: pa.Table) -> np.ndarray:
@@ -150,14 +192,31 @@ class _PooledCounts:
         return tallies.reshape(2, CALIBRATION_FOLDS, len(table))
 
 
-def _differs(docs: np.ndarray, expected_shares: np.ndarray) -> np.ndarray:
-    """Whether an expression's documents per class speak against the expected shares."""
-    expected = np.maximum(docs.sum(axis=0), 1) * expected_shares
-    return 2 * (docs * np.log(np.maximum(docs, 1) / expected)).sum(axis=0) > EVIDENCE
+def _blocks(size: int) -> list[slice]:
+    return [slice(start, start + _BLOCK_EXPRESSIONS) for start in range(0, size, _BLOCK_EXPRESSIONS)]
+
+
+def _own_weight(docs: np.ndarray, expected_shares: np.ndarray) -> np.ndarray:
+    """The probability that an expression has shares of its own, given its documents per class.
+
+    Own shares are taken to scatter around the expected ones by a beta distribution that is worth one document.
+    """
+    per_class = _log_rising(expected_shares, docs) - docs * np.log(expected_shares)
+    log_ratio = per_class.sum(axis=0) - _log_rising(1.0, docs.sum(axis=0))
+    return 1 / (1 + np.exp(EVIDENCE / 2 - log_ratio))
+
+
+def _log_rising(start: np.ndarray | float, factors: np.ndarray) -> np.ndarray:
+    """The log of ``start * (start + 1) * ...`` with so many ``factors``, by Stirling's series to within 0.001."""
+
+    def series(x: np.ndarray | float) -> np.ndarray:
+        return (x + 1.5) * np.log(x + 2) - x + 1 / (12 * (x + 2)) - np.log(x * (x + 1))
 
+    return series(start + factors) - series(start)
 
-def _shares(docs: np.ndarray, backoff_shares: np.ndarray, own: np.ndarray) -> np.ndarray:
-    return np.where(own, (docs + backoff_shares) / (docs.sum(axis=0) + 1), backoff_shares)
+
+def _shares(docs: np.ndarray, backoff_shares: np.ndarray, own_weight: np.ndarray) -> np.ndarray:
+    return own_weight * (docs + backoff_shares) / (docs.sum(axis=0) + 1) + (1 - own_weight) * backoff_shares
 
 
 def _bigrams(words: Words, vocabulary: pa.Array) -> np.ndarray:
@@ -191,16 +250,20 @@ def _log_likelihoods(rows: DataFrame, vocabulary: Broadcast, models: Broadcast)
     """Replace ``text`` with its mean log-likelihood per token in each class."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, SLICE_BYTES):
-            words = Words(batch["text"], ALPHANUMERIC)
-            tokens = words.counts + 1
-            per_class = models.value.log_probabilities(_bigrams(words, vocabulary.value)).astype(np.float64)
-            ordinary, toxic = (arrays.row_sums(row, arrays.offsets_of(tokens)) / tokens for row in per_class)
-            yield batch.drop_columns("text").append_column("ordinary", ordinary).append_column("toxic", toxic)
+        return _scored(batches, vocabulary.value, models.value)
 
     return rows.mapInArrow(score, rows.drop("text").schema.add("ordinary", "double").add("toxic", "double"))
 
 
+def _scored(batches: Iterable[pa.RecordBatch], vocabulary: pa.Array, models: ClassModels) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, SLICE_BYTES):
+        words = Words(batch["text"], ALPHANUMERIC)
+        tokens = words.counts + 1
+        per_class = models.log_probabilities(_bigrams(words, vocabulary)).astype(np.float64)
+        ordinary, toxic = (arrays.row_sums(row, arrays.offsets_of(tokens)) / tokens for row in per_class)
+        yield batch.drop_columns("text").append_column("ordinary", ordinary).append_column("toxic", toxic)
+
+
 def _fit_curve(differences: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of a logistic curve, by damped Newton steps on smoothed labels (Platt, 1999)."""
     toxic, ordinary = labels.sum(), len(labels) - labels.sum()
