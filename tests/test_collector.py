@@ -141,6 +141,23 @@ def test_sized_batches_go_on_after_a_crash_and_cannot_be_switched_off(spark, set
         run_collector(spark, settings)
 
 
+@pytest.mark.parametrize("interrupted", [False, True])
+def test_a_sized_batch_is_queued_by_several_tasks_and_stored_as_one(spark, settings, tmp_path, interrupted):
+    land(tmp_path / "frames", "feed_frames", [frame_row(number, "ACME") for number in range(2, 301)])
+    queue, stop = tmp_path / "raw" / "queue", Event()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(run_collector, spark, replace(settings, batch_ticks=100), stop if interrupted else None)
+        deadline = time.monotonic() + 120
+        while not list(queue.glob("*.parquet")) and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.02)
+        stop.set()
+    commits = running.result().stored_trades().groupBy("stored_at", "batch_no").count().orderBy("stored_at").collect()
+    assert [row[1:] for row in commits] == [(1, 100), (2, 100), (3, 100)]
+    assert len({row.stored_at for row in commits}) == 3 and not spark.streams.active
+    per_file = spark.read.parquet(f"{queue}/*.parquet").groupBy(F.input_file_name()).count()
+    assert per_file.agg(F.max("count")).first()[0] < 60
+
+
 def test_stopping_writes_the_frames_that_wait_for_the_next_batch(spark, settings, tmp_path):
     store, stop = RawStore(spark, settings.raw_root), Event()
     store.create_tables()

@@ -15,7 +15,7 @@ from tickmart.operators.stacking import stack
 from tickmart.session import run_together
 from tickmart.sources.dataset import DEFAULT_BATCH_BYTES, read_files, read_payloads, stream_files
 from tickmart.sources.scratch import materialize
-from tickmart.sources.sinks import has_started, run_until
+from tickmart.sources.sinks import Start, has_started, run_until
 
 log = logging.getLogger(__name__)
 
@@ -82,13 +82,19 @@ def run_collector(spark: SparkSession, settings: CollectorSettings, stop: Event
     )
     log.info("analyst data is loaded; storing trades from %s", settings.frames_path)
 
+    def readers(frames: DataFrame) -> list[Start]:
+        return [partial(store.ingest_trades, frames, watched=watched), partial(store.quarantine_rejects, frames)]
+
     landed = partial(stream_files, spark, settings.frames_path, "feed_frames", settings.file_format)
     if settings.batch_ticks is None:
-        frames, streams = landed(settings.batch_bytes), []
+        streams = readers(landed(settings.batch_bytes))
     else:
         queue = FrameQueue(spark, queue_path, settings.batch_ticks, watched)
-        frames, streams = queue.follow(), [partial(queue.fill, landed(batch_bytes=None))]
-    streams += [partial(store.ingest_trades, frames, watched=watched), partial(store.quarantine_rejects, frames)]
+        following = readers(queue.follow())
+        if has_queue:
+            # What an earlier start left in the queue is stored even if nothing more lands.
+            run_until(following, settings.batch_interval, stop=None)
+        streams = [partial(queue.fill, landed(batch_bytes=None), following)]
     run_until(streams, settings.batch_interval, stop)
     return store
 

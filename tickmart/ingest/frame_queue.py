@@ -1,26 +1,33 @@
 """Batches of a set number of ticks, in order of arrival.
 
-Spark limits a file stream's batches by whole files, in the order of their modification times. The
-queue therefore rewrites landed frames as one file per batch, one after another, for ingestion to follow.
+Spark can limit a file stream's batches only by files or bytes. The queue therefore rewrites landed frames,
+in one parallel job, as a folder per batch, and shows its readers the next folder when they have stored the last.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmart.functions.clock import MINUTE_MS, period_no
 from tickmart.ingest.frames import valid_ticks
-from tickmart.operators.ordering import spread
+from tickmart.operators.ordering import sort_by_range, spread
 from tickmart.operators.running import with_earlier_sum
+from tickmart.session import shuffle_partitions
 from tickmart.sources import files
 from tickmart.sources.dataset import file_stream
 from tickmart.sources.schemas import SCHEMAS
 from tickmart.sources.scratch import short_lived_tables
-from tickmart.sources.sinks import for_each_batch
+from tickmart.sources.sinks import Start, for_each_batch
 from tickmart.sources.table import Batch
 
+_POLL_SECONDS = 0.05
+
 
 @dataclass(frozen=True)
 class FrameQueue:
@@ -34,29 +41,45 @@ class FrameQueue:
     batch_ticks: int
     watched: DataFrame | None = None
 
-    def fill(self, frames: DataFrame, interval: float | None) -> StreamingQuery:
-        """Start cutting a stream of landed frames into batches. Each frame is queued once."""
-        return for_each_batch(frames, self.path, interval, self._enqueue)
+    def fill(self, frames: DataFrame, readers: Sequence[Start], interval: float | None) -> StreamingQuery:
+        """Start cutting a stream of landed frames into batches. Each frame is queued once.
+
+        ``readers`` start the streams that read :meth:`follow`. They run while there are batches to hand over.
+        """
+        return for_each_batch(frames, self.path, interval, partial(self._enqueue, readers))
 
     def follow(self) -> DataFrame:
         """The queued frames as a stream, one batch at a time, with a ``batch_no`` that counts from 1."""
         files.make_folder(self.spark, self.path)
-        queued = file_stream(self.spark, self.path, f"{SCHEMAS['feed_frames']}, batch_no bigint", batch_bytes=1)
+        queued = file_stream(self.spark, self.path, f"{SCHEMAS['feed_frames']}, batch_no bigint", batch_bytes=None)
         return spread(queued, "frame_id")
 
-    def _enqueue(self, frames: DataFrame, landing: Batch) -> None:
-        """Files are named by landing and batch, so that a repeated landing adds only what is missing."""
+    def _enqueue(self, readers: Sequence[Start], frames: DataFrame, landing: Batch) -> None:
+        """Folders are named by landing and batch, so that a repeated landing adds only what is missing."""
         prefix = f"{landing.number:010d}-"
         queued = files.matching_names(self.spark, f"{self.path}/{prefix}*.parquet")
         newest = files.last_matching_name(self.spark, f"{self.path}/*.parquet")
         first_no = int(newest.removesuffix(".parquet")[len(prefix) :]) + 1 - len(queued) if newest else 1
+        with files.temporary_folder(self.spark, self.path, "_draft") as draft:
+            numbers = self._write_batches(frames, first_no, draft)
+            with _running(readers) as catch_up:
+                for batch_no in numbers:
+                    if (name := f"{prefix}{batch_no:010d}.parquet") not in queued:
+                        catch_up()
+                        files.publish_folder(self.spark, f"{draft}/batch={batch_no}", f"{self.path}/{name}")
+                catch_up()
+
+    def _write_batches(self, frames: DataFrame, first_no: int, draft: str) -> range:
+        """Write a folder per batch and return their numbers. All tasks share the frames, whatever the batch size."""
         with short_lived_tables(self.spark) as store:
-            ranged = store(self._with_range(store(frames)).sortWithinPartitions("range"))
-            ranges = sorted(row[0] for row in ranged.select("range").distinct().collect())
-            for batch_no, number in enumerate(ranges, start=first_no):
-                if (name := f"{prefix}{batch_no:010d}.parquet") not in queued:
-                    rows = ranged.where(F.col("range") == number).select(frames.columns)
-                    files.create_parquet(rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")), self.path, name)
+            ranged = store(self._with_range(store(frames)))
+            ranges = ranged.select("range").distinct().toArrow().sort_by("range")
+            numbers = range(first_no, first_no + len(ranges))
+            numbering = self.spark.createDataFrame(ranges.append_column("batch_no", pa.array(numbers, pa.int64())))
+            rows = ranged.join(numbering, "range").select(*frames.columns, "batch_no", F.col("batch_no").alias("batch"))
+            shared_out = sort_by_range(rows, "batch", "frame_id", partitions=shuffle_partitions(self.spark))
+            shared_out.write.mode("append").partitionBy("batch").parquet(draft)
+        return numbers
 
     def _with_range(self, frames: DataFrame) -> DataFrame:
         ticks = valid_ticks(frames)
@@ -66,3 +89,21 @@ class FrameQueue:
         minute, arrival = period_no(F.unix_millis("received_at"), MINUTE_MS), F.struct("received_at", "frame_id")
         placed = with_earlier_sum(sized, "ticks_before", keys=[], segment=minute, order=arrival, value="count")
         return placed.withColumn("range", F.floor(F.col("ticks_before") / self.batch_ticks))
+
+
+@contextmanager
+def _running(readers: Sequence[Start]) -> Iterator[Callable[[], None]]:
+    """Run the streams during the block, with a function that waits until they have stored all that they can see."""
+    queries = []
+
+    def catch_up() -> None:
+        for query in queries:
+            query.processAllAvailable()
+            if not query.isActive:
+                raise RuntimeError("a reader of the queue was stopped")
+
+    with ExitStack() as running:
+        for start in readers:
+            queries.append(start(_POLL_SECONDS))
+            running.callback(queries[-1].stop)
+        yield catch_up

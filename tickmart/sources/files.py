@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -92,12 +92,8 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
         raise FileExistsError(path)
 
 
-def create_parquet(rows: DataFrame, folder: str, name: str) -> None:
-    """Write a bounded number of rows as one file that appears whole or not at all."""
-    spark = rows.sparkSession
-    with temporary_folder(spark, folder, "_draft") as draft:
-        rows.repartition(1).write.mode("append").parquet(draft)
-        system, written = _locate(spark, f"{draft}/{last_matching_name(spark, f'{draft}/part-*')}")
-        _, location = _locate(spark, f"{folder}/{name}")
-        if system.exists(location) or not system.rename(written, location):
-            raise FileExistsError(f"{folder}/{name}")
+def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a folder that the caller has written its final name, in one step. Nothing existing is replaced."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
