@@ -17,10 +17,10 @@ from tickmart.llm.line_dedup import deduplicate_lines
 from tickmart.llm.packing import pack_documents
 from tickmart.llm.quality import classify_quality, train_quality_model
 from tickmart.llm.queries import word_encoder
-from tickmart.llm.steps import identified, one_per_id, workspace
+from tickmart.llm.steps import identified, one_per_id, small_batches, workspace
 from tickmart.llm.words import WHITESPACE
 from tickmart.operators.joins import broadcast_if_few
-from tickmart.sources.scratch import materialize, scratch_scope
+from tickmart.sources.scratch import scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,14 +45,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that repeat a benchmark item, and drop the documents that this leaves blank."""
-    return _after_cutting(decontaminate(_documents(docs), load(spark, sf_dir, "benchmark")), F.size("spans") > 0)
+    with small_batches(spark), workspace(spark) as keep:
+        marked = decontaminate(_documents(docs), load(spark, sf_dir, "benchmark"))
+        return keep(_after_cutting(marked, F.size("spans") > 0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens."""
-    return pack_documents(docs, word_encoder()).withColumnsRenamed(
-        {"example_id": "doc_id", "example_tokens": "doc_tokens"}
-    )
+    with small_batches(spark), workspace(spark) as keep:
+        pieces = keep(pack_documents(docs, word_encoder()))
+    return pieces.withColumnsRenamed({"example_id": "doc_id", "example_tokens": "doc_tokens"})
 
 
 STAGES = [
@@ -69,7 +71,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = load(spark, sf_dir, "documents")
     with scratch_scope(spark) as keep:
         for _, stage in STAGES[:-1]:
-            docs = materialize(stage(spark, docs, sf_dir))
+            with scratch_scope(spark) as hand_on:
+                docs = hand_on(stage(spark, docs, sf_dir))
         return keep(STAGES[-1][1](spark, docs, sf_dir))
 
 

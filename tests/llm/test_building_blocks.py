@@ -1,7 +1,9 @@
 """The array routines that run inside tasks, against brute force."""
 
 from itertools import combinations
+from mmap import PAGESIZE
 from os.path import commonprefix
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from tickmart import session
 from tickmart.llm import arrays
 from tickmart.llm.fm_index import FMIndex, suffix_array
 from tickmart.llm.shingles import ShingleSets
-from tickmart.llm.steps import VECTOR_SCHEMA, sum_vectors, vector_parts
+from tickmart.llm.steps import VECTOR_SCHEMA, frees_memory, sum_vectors, vector_parts
 from tickmart.llm.suffixes import longest_previous_factors, previous_smaller
 from tickmart.llm.words import ALPHANUMERIC, Words
 
@@ -88,6 +90,21 @@ def test_linked_sets_share_more_segments_than_either_may_leave_out(texts, width,
         assert enough or not linked[one, other]
 
 
+def test_a_finished_task_gives_its_working_memory_back():
+    def resident() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * PAGESIZE
+
+    @frees_memory
+    def task(batches):
+        columns = [pa.repeat(1, 2**13) for _ in range(2**11)]
+        yield resident(), columns[::64]
+
+    allocator = pa.default_memory_pool().backend_name
+    ((peak, results),) = task(iter([]))
+    assert peak - resident() > 64 * 2**20
+    assert results == [pa.repeat(1, 2**13)] * 32 and pa.default_memory_pool().backend_name == allocator
+
+
 @pytest.mark.parametrize("partitions", ["8", "150"])
 def test_the_vectors_of_all_tasks_add_up_in_one_level_or_two(spark, partitions):
     def vectors(batches):

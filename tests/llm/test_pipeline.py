@@ -61,6 +61,28 @@ def test_odd_rows_pass_through_each_stage(spark, tmp_path, stage, dropped):
     assert sorted([row.doc_id for row in kept.collect()] + dropped) == [-9, -9, 1, 2, 3, 4, 5, 6, 7, 8]
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_a_stage_hands_its_text_to_python_in_small_batches(spark, tmp_path, monkeypatch, stage):
+    # Four megabytes of junk in one file, made up for the test.
+    chance = random.Random(5)
+    words = [chance.randbytes(250).hex() for _ in range(400)]
+    rows = [(doc_id, " ".join(chance.sample(words, 20)), "en", "test", 10_019) for doc_id in range(400)]
+    docs = materialize(frame(spark, SCHEMAS["documents"], rows).coalesce(1))
+    map_in_arrow = type(docs).mapInArrow
+
+    def small(batch):
+        if batch.nbytes > 3 * 2**20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def watched(table, task, schema):
+        return map_in_arrow(table, lambda batches: task(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    result = stage(spark, docs, write_tables(spark, tmp_path, labels=[], benchmark=[(1, "a question")]))
+    assert {row.doc_id for row in result.select("doc_id").collect()} == set(range(400))
+
+
 def test_a_run_over_empty_tables(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents=[], labels=[], benchmark=[]))
     assert pieces.isEmpty()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickmart.llm import arrays
 from tickmart.llm.fm_index import TERMINATOR, FMIndex
-from tickmart.llm.steps import identified
+from tickmart.llm.steps import frees_memory, identified
 from tickmart.llm.words import ALPHANUMERIC, Words
 from tickmart.sources.scratch import materialize
 
@@ -88,6 +88,7 @@ def _phrases(items: pa.Table, window: int) -> _Phrases:
 
 
 def _mark(docs: DataFrame, phrases: Broadcast, shard_bytes: int, cut: bool) -> DataFrame:
+    @frees_memory
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in arrays.chunks(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), shard_bytes):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickmart.llm import arrays
 from tickmart.llm.shingles import ShingleSets
-from tickmart.llm.steps import one_per_id, texts, workspace
+from tickmart.llm.steps import frees_memory, one_per_id, small_batches, texts, workspace
 from tickmart.llm.words import text_slices
 from tickmart.operators.components import connected_components
 from tickmart.operators.joins import broadcast_if_few, lookup, salted_join
@@ -61,7 +61,7 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     if similarity.width < 1 or not 0 < similarity.percent <= 100:
         raise ValueError(f"shingles need a word and the threshold must be 1 to 100: {similarity}")
-    with workspace(docs.sparkSession) as keep:
+    with small_batches(docs.sparkSession), workspace(docs.sparkSession) as keep:
         corpus = one_per_id(texts(docs))
         sets = materialize(_sets(corpus, similarity))
         copies = materialize(_copies(sets))
@@ -82,6 +82,7 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def _sets(corpus: DataFrame, similarity: Similarity) -> DataFrame:
+    @frees_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = ShingleSets(batch["text"], similarity.width)
@@ -104,6 +105,7 @@ def _copies(sets: DataFrame) -> DataFrame:
 
 
 def _keys_with_deletions(corpus: DataFrame, similarity: Similarity) -> DataFrame:
+    @frees_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = ShingleSets(batch["text"], similarity.width).signatures(similarity.percent, deletions=True)
@@ -199,6 +201,7 @@ def _verify(members: DataFrame, candidates: DataFrame, similarity: Similarity) -
 def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that share enough shingles with their whole group to link with its smallest set."""
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = ShingleSets(batch["text"], similarity.width)

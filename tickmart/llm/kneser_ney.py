@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.llm import arrays
-from tickmart.llm.steps import texts, workspace
+from tickmart.llm.steps import frees_memory, small_batches, texts, workspace
 from tickmart.llm.vocabulary import is_vocabulary_word, most_frequent, word_counts
 from tickmart.llm.words import Words, text_slices
 from tickmart.session import shuffle_partitions
@@ -71,10 +71,12 @@ class KneserNeyModel:
         copies = np.ceil(shuffle_partitions(docs.sparkSession) * loads / loads.sum()).astype(int)
         first_task, task_count = _per_shard(arrays.offsets_of(copies)), _per_shard(copies)
 
+        @frees_memory
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, SLICE_BYTES):
                 yield from _document_blocks(batch, vocabulary.value, order, shard_count)
 
+        @frees_memory
         def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = _Shard(np.empty(0, np.int64), np.empty(0, np.int64), shared.value)
             for batch in batches:
@@ -115,10 +117,11 @@ def train_kneser_ney(
     if not 2 <= order <= 64 // _BITS or vocabulary_words > _SYMBOLS - _FIRST_WORD:
         raise ValueError(f"the order must be 2 to 4, and the vocabulary at most {_SYMBOLS - _FIRST_WORD} words")
     spark, corpus = docs.sparkSession, texts(docs)
-    with workspace(spark) as keep:
+    with small_batches(spark), workspace(spark) as keep:
         words, spelling = _vocabulary(materialize(word_counts(corpus)), vocabulary_words)
         vocabulary = spark.sparkContext.broadcast(words)
 
+        @frees_memory
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, SLICE_BYTES):
                 grams = _ngrams(Words(batch["text"]), vocabulary.value, order)

@@ -27,8 +27,10 @@ from tickmart.llm.shingles import ShingleSets
 from tickmart.llm.steps import (
     VECTOR_SCHEMA,
     bucket_count,
+    frees_memory,
     one_per_id,
     per_bucket,
+    small_batches,
     sum_vectors,
     texts,
     vector_parts,
@@ -79,7 +81,7 @@ def deduplicate_lines(docs: DataFrame, percent: int = PERCENT, counter_bits: int
         raise ValueError("the threshold must be 1 to 100")
     docs = one_per_id(docs)
     corpus = texts(docs)
-    with workspace(docs.sparkSession) as keep:
+    with small_batches(docs.sparkSession), workspace(docs.sparkSession) as keep:
         lines = materialize(_first_copies(_prefixes(corpus, _rarities(corpus, counter_bits), percent)))
         staying = lines.select(*_LINE).join(_later_matches(lines, corpus, percent), _LINE, "left_anti")
         staying = keep(staying.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("staying")))
@@ -102,6 +104,7 @@ def deduplicate_lines(docs: DataFrame, percent: int = PERCENT, counter_bits: int
 def _rarities(corpus: DataFrame, counter_bits: int) -> Broadcast:
     """For each hashed counter, a class that rises with the logarithm of its count over the whole corpus."""
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2**counter_bits, np.float32)
         for batch in text_slices(batches):
@@ -125,6 +128,7 @@ def _prefixes(corpus: DataFrame, rarities: Broadcast, percent: int) -> DataFrame
     """Per line: a 128-bit digest, the ``size`` of its set, and its postings."""
     frequent_class = int(_rarity_class(FREQUENT_COUNT))
 
+    @frees_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             tokens, sizes = _ordered_sets(Words(batch["text"]), rarities.value)
@@ -309,6 +313,7 @@ def _filter_pairs(bucket: pa.Table, percent: int) -> Iterator[pa.Table]:
 def _verified(candidates: DataFrame, corpus: DataFrame, percent: int) -> DataFrame:
     """The later lines of the stored candidates whose words do reach the threshold."""
 
+    @frees_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = ShingleSets(pc.split_pattern(batch["text"], "\n").flatten(), width=1)

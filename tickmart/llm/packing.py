@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.llm.steps import texts, whole_text, workspace
+from tickmart.llm.steps import frees_memory, texts, whole_text, workspace
 from tickmart.llm.tokenizing import ID_TYPE, Encoder
 from tickmart.llm.words import text_slices
 from tickmart.operators.joins import salted_join
@@ -96,7 +96,7 @@ def pack_documents(docs: DataFrame, encoder: Encoder, limits: Limits = Limits())
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
                 yield _Part(doc_id, ids, None)
 
-    return texts(docs).mapInArrow(lambda batches: _pack(encode(batches), limits), _PIECE_SCHEMA)
+    return texts(docs).mapInArrow(frees_memory(lambda batches: _pack(encode(batches), limits)), _PIECE_SCHEMA)
 
 
 def pack_conversations(

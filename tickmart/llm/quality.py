@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickmart.llm import arrays
 from tickmart.llm.kneser_ney import KneserNeyModel, train_kneser_ney
-from tickmart.llm.steps import labelled_sample, texts, workspace
+from tickmart.llm.steps import frees_memory, labelled_sample, small_batches, texts, workspace
 from tickmart.llm.words import Words, text_slices
 from tickmart.operators.joins import salted_join
 from tickmart.sources.scratch import materialize
@@ -47,7 +47,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_trusted_docs: in
     present = trusted.join(docs.select("doc_id"), "doc_id", "left_semi").count()
     size = min(max_trusted_docs, docs.count() // 4, present - present // 4)
     sample = materialize(labelled_sample(docs, trusted, size))
-    seen = materialize(_fingerprinted(sample).select("fingerprint").distinct())
+    with small_batches(docs.sparkSession):
+        seen = materialize(_fingerprinted(sample).select("fingerprint").distinct())
     return QualityModel(train_kneser_ney(sample), trusted, seen)
 
 
@@ -73,7 +74,7 @@ def classify_quality(
     described = _fingerprinted(texts(docs, "lang")).groupBy("doc_id").agg(language, fingerprint)
     described = described.join(model.trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
     log_perplexity = F.round(-F.col("log_probability") / F.col("n_tokens"), _DECIMALS)
-    with workspace(docs.sparkSession) as keep:
+    with small_batches(docs.sparkSession), workspace(docs.sparkSession) as keep:
         scored = model.ngrams.log_probabilities(docs).join(described, "doc_id")
         scored = keep(scored.withColumn("log_perplexity", log_perplexity).drop("log_probability"))
         limits = keep(_limits(scored, model.seen, quantile, margin))
@@ -90,6 +91,7 @@ def classify_quality(
 def _fingerprinted(rows: DataFrame) -> DataFrame:
     """Replace ``text`` with a ``fingerprint`` of its least and greatest shingle hash, which most near copies share."""
 
+    @frees_memory
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Words(batch["text"])

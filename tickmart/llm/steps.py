@@ -1,7 +1,8 @@
 """Spark steps that the operators share."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from tickmart.sources.scratch import materialize, scratch_scope
 
 VECTOR_PARTS = 64
 VECTOR_SCHEMA = "part int, values binary"
+BATCH_BYTES = 2 * 2**20
+
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _STEP_SETTINGS = {
     # Once a step is in shared storage, nothing will read its shuffle files again.
@@ -62,6 +66,36 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         yield keep
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand rows to Python about ``BATCH_BYTES`` at a time in the jobs of the block. No row is ever divided.
+
+    A batch is held several times over outside the executor's heap, and by default it may have 64 MB.
+    """
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
+def frees_memory(task: Task) -> Task:
+    """Make a function for ``mapInArrow`` return its working memory to the system when it ends.
+
+    Workers are reused, and NumPy's allocator and Arrow's would each keep what earlier steps have needed.
+    During the task both use the same one, so either can take what the other has freed.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+        usual.release_unused()
+        pa.set_memory_pool(shared)
+        try:
+            yield from task(batches)
+        finally:
+            # This acts on whichever pool is the default, so it has to come first.
+            shared.release_unused()
+            pa.set_memory_pool(usual)
+
+    return run
+
+
 def bucket_count(spark: SparkSession, total: int | None, each: int) -> int:
     """Enough hash buckets to hold about ``each`` of a measured ``total``, and to fill all tasks."""
     return max(-(-(total or 0) // each), shuffle_partitions(spark))
@@ -70,6 +104,7 @@ def bucket_count(spark: SparkSession, total: int | None, each: int) -> int:
 def per_bucket(rows: DataFrame, buckets: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``work`` to the rows of each ``bucket``, numbered from 0, in a task of its own."""
 
+    @frees_memory
     def whole_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := list(batches):
             yield from work(pa.Table.from_batches(parts)).to_batches()

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.llm.steps import frees_memory
 from tickmart.llm.words import LOWER_CASE, Words, text_slices
 
 COUNT_SLICE_BYTES = 4 * 2**20
@@ -16,6 +17,7 @@ MAX_WORD_BYTES = 128
 def word_counts(texts: DataFrame, rule: bytes = LOWER_CASE) -> DataFrame:
     """The exact ``count`` of every binary ``word``. Counts are added up inside the tasks before the shuffle."""
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, COUNT_SLICE_BYTES):
             yield pa.record_batch(Words(batch["text"], rule).strings().value_counts().flatten(), ["word", "count"])
