@@ -1,5 +1,6 @@
 """The daily build and the jobs that maintain stored tables."""
 
+import random
 import re
 from datetime import date
 
@@ -24,6 +25,7 @@ from tickmart.plans.reconciliation import audit, due_ticks, repair
 from tickmart.plans.retention import RetainedTicks
 from tickmart.plans.warehouse import MODELS, Sources, Warehouse
 from tickmart.quality.checks import Checks, QualityError
+from tickmart.session import settings
 from tickmart.sources.dataset import load
 from tickmart.sources.table import Table
 
@@ -220,6 +222,46 @@ def test_merging_keeps_the_earliest_copy_and_rewrites_only_its_day(spark, tmp_pa
     assert fact.table.read([date(2025, 1, 7)]).inputFiles() == untouched
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_merging_compares_the_keys_themselves_when_all_hashes_collide(spark, tmp_path, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("tickmart.operators.joins.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr(F, "xxhash64", lambda key: F.length(key).cast("bigint"))
+    fact = MergedFact(spark, str(tmp_path))
+    first = [tick("a", stored=5000), tick("b", stored=5000), tick("c", stored=DAY_MS), tick("c", stored=2 * DAY_MS)]
+    second = [tick("a", stored=5000), tick("A", stored=5000), tick("b", stored=4000), tick("c", stored=9000)]
+    for number, ticks in enumerate([first, second], start=1):
+        fact.merge(stage_trades(frame(spark, "raw_trades", ticks)), number)
+    stored = fact.read().select("trade_key", F.unix_millis("ingested_at") - T0, "delivery_no")
+    assert_rows(stored, [("a", 5000, 1), ("A", 5000, 2), ("b", 4000, 2), ("c", 9000, 2)])
+
+
+def test_merging_refuses_a_trade_without_a_time_of_ingestion(spark, tmp_path):
+    fact = MergedFact(spark, str(tmp_path))
+    fact.merge(stage_trades(frame(spark, "raw_trades", [tick("a")])), 1)
+    with pytest.raises(QualityError):
+        fact.merge(stage_trades(frame(spark, "raw_trades", [tick("a"), (*tick("b")[:-1], None)])), 2)
+    assert_rows(fact.read().select("trade_key"), [("a",)])
+
+
+def test_large_deliveries_shuffle_a_new_trade_once_and_of_a_repeated_one_only_the_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickmart.operators.joins.MAX_BROADCAST_ROWS", 10)
+    fact, chance, context = MergedFact(spark, str(tmp_path)), random.Random(3), spark.sparkContext._jsc.sc()
+    # Made up for the test: each half has a megabyte of keys and two of symbols, which do not compress.
+    times = [0] * 1000 + [DAY_MS] * 1000
+    ticks = [tick(chance.randbytes(500).hex(), chance.randbytes(1000).hex(), at=at) for at in times]
+
+    def shuffled() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    for number, (rows, megabytes) in enumerate([(ticks[:1000], 3), (ticks[1000:], 3), (ticks[1000:], 2)], start=1):
+        before = shuffled()
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            fact.merge(stage_trades(frame(spark, "raw_trades", rows)), number)
+        assert (shuffled() - before) / 1e6 == pytest.approx(megabytes, abs=0.5)
+    assert_rows(fact.read().groupBy("delivery_no").count(), [(1, 1000), (2, 1000)])
+
+
 def test_merged_bars_equal_a_rebuild_however_the_ticks_are_split(spark, tmp_path, rough_dir):
     ticks, bars = load(spark, rough_dir, "raw_trades"), BarTable(spark, str(tmp_path))
     for run in (0, 1, 1, 2):

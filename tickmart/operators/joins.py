@@ -11,12 +11,17 @@ MAX_SALTED_KEYS = 50_000
 ROWS_PER_SALT = 128
 
 
+def are_few(rows: DataFrame) -> bool:
+    """Whether a narrow, fixed-width key for each of ``rows`` is safe to broadcast."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Count a stored table of narrow, fixed-width rows, and mark it for broadcast if that is safe.
 
     The other side of the join then needs no shuffle. With more rows it is an ordinary shuffled join.
     """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+    return F.broadcast(keys) if are_few(keys) else keys
 
 
 def with_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

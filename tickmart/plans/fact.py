@@ -1,5 +1,6 @@
 """Two ways to load the trade fact: append what was newly stored, or upsert by trade."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,14 +8,16 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.clock import ingest_date, utc_date
 from tickmart.marts.staging import first_copies, trade_facts
-from tickmart.operators.joins import with_keys_of
+from tickmart.operators.joins import are_few, with_keys_of
 from tickmart.quality.checks import Checks
 from tickmart.sources.schemas import DAY_OF_STAMP
-from tickmart.sources.scratch import scratch_scope, short_lived_tables
+from tickmart.sources.scratch import materialize, scratch_scope
 from tickmart.sources.table import Table, partition_values
 
 FACT_ORDER = ("symbol", "trade_timestamp")
 FACT_CHECKS = Checks(unique="trade_key", not_null=("trade_key", "symbol"))
+# A trade without its time of ingestion could not be compared with a later copy.
+MERGE_CHECKS = Checks(unique=FACT_CHECKS.unique, not_null=(*FACT_CHECKS.not_null, "ingested_at"))
 
 
 def store_stamp(trades: DataFrame) -> str:
@@ -101,28 +104,68 @@ class MergedFact:
     def merge(self, staged_trades: DataFrame, delivery_no: int) -> None:
         """Insert unknown trades, and replace a known one only by a copy that was ingested earlier.
 
-        Stored keys are reduced to the delivery's before they are joined or audited, and only the days
-        that lose a row are rewritten. Repeating a delivery changes nothing.
+        What the table already holds is recognised by key and time alone, and a trade without a rival is
+        shuffled only to be written. Only the days that lose a row are rewritten. Repeating a delivery
+        changes nothing.
         """
-        delivered = trade_facts(staged_trades)
-        offered = first_copies(delivered, "trade_key")
-        offered = offered.select("*", F.lit(delivery_no).alias("delivery_no"), ingest_date())
-        if not self.table.exists():
-            self.table.append(offered, audit=FACT_CHECKS.enforce)
-            return
-
-        known = self.table.read().select(
-            "trade_key", F.col("ingested_at").alias("known_at"), F.col("ingest_date").alias("known_date")
+        delivered = trade_facts(staged_trades).select("*", F.lit(delivery_no).alias("delivery_no"), ingest_date())
+        is_first = not self.table.exists()
+        stored = delivered.limit(0) if is_first else self.table.read()
+        with scratch_scope(self.table.spark):
+            offered = delivered if is_first else self._without_repeats(delivered)
+            if not is_first and offered.isEmpty():
+                return
+            unrivalled, contested, rivals = _split_by_rivalry(offered, _known(stored))
+            winners = materialize(first_copies(contested, "trade_key").join(rivals, "trade_key", "left").where(_wins()))
+            accepted = unrivalled.unionByName(winners.drop("known_at", "known_date"))
+            if is_first:
+                self.table.append(accepted, audit=MERGE_CHECKS.enforce)
+            elif not accepted.isEmpty():
+                self._apply(accepted, winners.where(F.isnotnull("known_date")))
+
+    def _without_repeats(self, delivered: DataFrame) -> DataFrame:
+        """Leave out the trades that the delivery's own days already hold with the same or an earlier time."""
+        days = sorted(self.table.partitions().intersection(partition_values(delivered, "ingest_date")))
+        if not days:
+            return delivered
+        on_stored_day = F.col("ingest_date").isin(list(map(date.fromisoformat, days))).eqNullSafe(True)
+        again = delivered.where(on_stored_day)
+        earliest = (
+            again.select("trade_key", "ingested_at")
+            .unionByName(_known(self.table.read(days)), allowMissingColumns=True)
+            .groupBy("trade_key")
+            .agg(F.min("ingested_at").alias("ingested_at"), F.min("known_at").alias("known_at"))
         )
-        wins = F.isnull("known_at") | (F.col("ingested_at") < F.col("known_at"))
-        with short_lived_tables(self.table.spark) as store:
-            accepted = store(offered.join(with_keys_of(known, delivered, "trade_key"), "trade_key", "left").where(wins))
-            if not accepted.isEmpty():
-                self._apply(accepted)
-
-    def _apply(self, accepted: DataFrame) -> None:
-        displacing = accepted.where(F.isnotnull("known_date"))
+        remaining = materialize(with_keys_of(again, earliest.where(_wins()), "trade_key"))
+        return delivered.where(~on_stored_day).unionByName(remaining)
+
+    def _apply(self, accepted: DataFrame, displacing: DataFrame) -> None:
         days = partition_values(displacing, "known_date")
         kept = self.table.read(days).join(displacing.select("trade_key"), "trade_key", "left_anti")
-        rows = kept.unionByName(accepted.drop("known_at", "known_date"))
-        self.table.replace_partitions(rows, days, audit=partial(FACT_CHECKS.enforce, changed=accepted))
+        audit = partial(MERGE_CHECKS.enforce, changed=accepted)
+        self.table.replace_partitions(kept.unionByName(accepted), days, audit=audit)
+
+
+def _known(stored: DataFrame) -> DataFrame:
+    return stored.select("trade_key", F.col("ingested_at").alias("known_at"), F.col("ingest_date").alias("known_date"))
+
+
+def _wins() -> Column:
+    return F.isnull("known_at") | (F.col("ingested_at") < F.col("known_at"))
+
+
+def _split_by_rivalry(offered: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Offered rows whose key is certain to occur nowhere else, the other offered rows, and their known rivals.
+
+    Only hashes are shuffled to tell them apart; keys that merely share one are left to the exact comparison.
+    If too many hashes repeat to be broadcast, all rows are left to it.
+    """
+    key_hash = F.xxhash64("trade_key")
+    if not known.isEmpty() and are_few(offered):
+        known = with_keys_of(known, offered, "trade_key")
+    uses = offered.select("trade_key").union(known.select("trade_key")).groupBy(key_hash.alias("_shared")).count()
+    shared = materialize(uses.where(F.col("count") > 1).select("_shared"))
+    if not are_few(shared):
+        return offered.limit(0), offered, known
+    by_hash = F.broadcast(shared), key_hash == F.col("_shared")
+    return offered.join(*by_hash, "left_anti"), offered.join(*by_hash, "left_semi"), known.join(*by_hash, "left_semi")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.operators.joins import lookup, with_keys_of
+from tickmart.operators.joins import are_few, lookup, with_keys_of
 from tickmart.operators.stacking import stack
 from tickmart.sources.scratch import materialize, scratch_scope
 
@@ -56,9 +56,12 @@ class Checks:
     def enforce(self, rows: DataFrame, changed: DataFrame | None = None) -> None:
         """Run all checks and raise :class:`QualityError` if any fails.
 
-        If the table had passed before the rows ``changed`` came in, only rows with their keys are checked.
+        If the table had passed before the rows ``changed`` came in, only rows with their keys can fail.
         """
         if changed is not None and self.unique is not None:
+            # Picking out many keys would shuffle the table's rows, while checking it all shuffles only hashes.
+            if not are_few(changed) and not any(self.run(rows).values()):
+                return
             rows = with_keys_of(rows, changed, self.unique)
         failures = self.run(rows)
         if any(failures.values()):
